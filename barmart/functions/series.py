@@ -33,15 +33,6 @@ def following(value: Column | str, bars: int = 1) -> Column:
     return F.lead(value, bars).over(history())
 
 
-def moving_average(value: Column | str, bars: int) -> Column:
-    return F.avg(value).over(trailing(bars))
-
-
-def moving_deviation(value: Column | str, bars: int) -> Column:
-    """Population standard deviation: null without values, 0 for a single one."""
-    return F.stddev_pop(value).over(trailing(bars))
-
-
 def simple_return(close: str = "close", prev_close: str = "prev_close") -> Column:
     """Change over the previous close. Unlike a ratio minus one, this makes 100 to 102 exactly 0.02."""
     return F.try_divide(F.col(close) - F.col(prev_close), prev_close)

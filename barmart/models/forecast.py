@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from barmart.defaults import LONG_FRAME, SHORT_FRAME
 from barmart.functions import series
+from barmart.operators.frames import Deviation, with_trailing
 from barmart.operators.metrics import usable_returns
 from barmart.runtime import materialize
 from barmart.tables import BAR_KEY
@@ -36,12 +37,9 @@ def examples(bars: DataFrame) -> DataFrame:
     `actual` is the volatility of the next short frame and `known_on` that frame's last day. Both are null
     if the history ends earlier.
     """
-    trailing = usable_returns(bars).select(
-        *BAR_KEY,
-        F.row_number().over(series.history()).alias("number"),
-        series.moving_deviation("return", SHORT_FRAME).alias("short"),
-        series.moving_deviation("return", LONG_FRAME).alias("long"),
-    )
+    numbered = usable_returns(bars).withColumn("number", F.row_number().over(series.history()))
+    features = {"short": Deviation("return", SHORT_FRAME), "long": Deviation("return", LONG_FRAME)}
+    trailing = with_trailing(numbered, features).select(*BAR_KEY, "number", *features)
     ahead = {
         "actual": series.following("short", SHORT_FRAME),
         "known_on": series.following("trade_date", SHORT_FRAME),

@@ -92,26 +92,38 @@ def with_upsert_action(batch: DataFrame, raw: DataFrame) -> DataFrame:
     )
 
 
-def fetch_counts(candles: DataFrame, requests: DataFrame) -> DataFrame:
-    """Distinct candles per request and listed ticker, zeros included, with each request's total."""
-    fetched = candles.groupBy(*_LOAD_TICKER).agg(F.count_distinct("candle_id").alias("fetched_rows"))
-    counts = request_entries(requests).join(fetched, _LOAD_TICKER, "left").fillna({"fetched_rows": 0})
-    load_rows = F.sum("fetched_rows").over(Window.partitionBy("load_id"))
-    return counts.select(*_LOAD_TICKER, "fetched_rows", load_rows.alias("load_rows"))
-
-
-def outcomes(candles: DataFrame, requests: DataFrame) -> DataFrame:
-    """Each request's status (no_tickers, rolled_back, no_data or applied) and its candle counts."""
+def landed_counts(candles: DataFrame, requests: DataFrame) -> DataFrame:
+    """Per load and ticker, how many distinct candles landed, are undatable and were wanted."""
     distinct = dated(candles).select("candle_id", *_LOAD_TICKER, "trade_date").distinct()
-    counts = (
+    return (
         distinct.join(request_entries(requests), _LOAD_TICKER, "left")
-        .groupBy("load_id")
+        .groupBy(*_LOAD_TICKER)
         .agg(
             F.count("*").alias("landed_rows"),
             F.count_if(F.isnull("trade_date")).alias("undatable_rows"),
             F.count_if(_within_request()).alias("wanted_rows"),
         )
     )
+
+
+def fetch_counts(landed: DataFrame, requests: DataFrame) -> DataFrame:
+    """From `landed_counts`: the candles per request and listed ticker, zeros included, and their total."""
+    fetched = F.coalesce("landed_rows", F.lit(0))
+    return (
+        request_entries(requests)
+        .join(landed, _LOAD_TICKER, "left")
+        .select(
+            *_LOAD_TICKER,
+            fetched.alias("fetched_rows"),
+            F.sum(fetched).over(Window.partitionBy("load_id")).alias("load_rows"),
+        )
+    )
+
+
+def outcomes(landed: DataFrame, requests: DataFrame) -> DataFrame:
+    """From `landed_counts`: each request's status (no_tickers, rolled_back, no_data, applied) and counts."""
+    figures = ["landed_rows", "undatable_rows", "wanted_rows"]
+    counts = landed.groupBy("load_id").agg(*(F.sum(name).alias(name) for name in figures))
     status = (
         F.when(F.col("listed") == 0, "no_tickers")
         .when(F.col("undatable_rows") > 0, "rolled_back")
@@ -121,7 +133,7 @@ def outcomes(candles: DataFrame, requests: DataFrame) -> DataFrame:
     return (
         requests.select("load_id", F.size(ticker_list("tickers")).alias("listed"))
         .join(counts, "load_id", "left")
-        .fillna(0, ["landed_rows", "undatable_rows", "wanted_rows"])
+        .fillna(0, figures)
         .select(
             "load_id",
             status.alias("status"),

@@ -1,17 +1,22 @@
-"""Per-bar metrics. Each operator adds columns, and Catalyst prunes those that a query does not select.
+"""Per-bar metrics. Inputs have one row per instrument and day, and any chain of operators costs one shuffle.
 
-Inputs have one row per instrument and day. Any chain of these operators costs one shuffle.
+A missing operand or a zero divisor gives null, nothing is filled in, and later bars never change earlier
+rows. Frames are shorter at the start of a history.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barmart import defaults
 from barmart.functions import series
+from barmart.operators.frames import Deviation, Mean, with_trailing
+
+FRAMES = (defaults.SHORT_FRAME, defaults.LONG_FRAME)
 
 # How far, in powers of e, weights may grow within one block of an exponential average.
 _BLOCK_GROWTH = 100
@@ -39,29 +44,38 @@ def usable_returns(bars: DataFrame, limit: float = defaults.PLAUSIBLE_MOVE) -> D
     return with_returns(bars).where(F.abs("return") <= limit)
 
 
-def with_metrics(
-    bars: DataFrame, short: int = defaults.SHORT_FRAME, long: int = defaults.LONG_FRAME
-) -> DataFrame:
-    """Add the eleven mart metrics, `prev_close` and `first_close`. Frame lengths show in the names.
+def with_cumulative_return(bars: DataFrame) -> DataFrame:
+    """Add `first_close` and the return since. A null or zero first close voids the whole history."""
+    anchored = bars.withColumn("first_close", F.first("close").over(series.so_far()))
+    return anchored.withColumn("cumulative_return", series.growth("close", "first_close"))
 
-    A missing operand or a zero divisor gives null, and later bars never change earlier rows.
-    """
-    framed = with_returns(bars).withColumns(
-        {
-            **{f"volatility_{frame}": series.moving_deviation("return", frame) for frame in (short, long)},
-            **{f"ma_{frame}": series.moving_average("close", frame) for frame in (short, long)},
-            f"avg_volume_{short}": series.moving_average("volume", short),
-            "first_close": F.first("close").over(series.so_far()),
-            "rolling_max_close": F.max("close").over(series.so_far()),
-        }
-    )
-    return framed.withColumns(
-        {
-            "cumulative_return": series.growth("close", "first_close"),
-            f"volume_ratio_{short}": F.try_divide("volume", f"avg_volume_{short}"),
-            "drawdown": series.growth("close", "rolling_max_close"),
-        }
-    )
+
+def with_drawdown(bars: DataFrame) -> DataFrame:
+    """Add `rolling_max_close`, the highest close so far, and `drawdown`, the fall from it."""
+    peaked = bars.withColumn("rolling_max_close", F.max("close").over(series.so_far()))
+    return peaked.withColumn("drawdown", series.growth("close", "rolling_max_close"))
+
+
+def with_volatility(bars: DataFrame, frames: Sequence[int] = FRAMES) -> DataFrame:
+    """Add `volatility_N` for each frame: the population deviation of its returns, not annualised."""
+    return with_trailing(with_returns(bars), _volatilities(frames))
+
+
+def with_moving_averages(bars: DataFrame, frames: Sequence[int] = FRAMES) -> DataFrame:
+    """Add `ma_N` for each frame: its mean close."""
+    return with_trailing(bars, _moving_averages(frames))
+
+
+def with_volume_ratio(bars: DataFrame, frame: int = defaults.SHORT_FRAME) -> DataFrame:
+    """Add `avg_volume_N`, which includes the bar itself, and `volume_ratio_N`, its volume over that."""
+    return _relative_volume(with_trailing(bars, _average_volume(frame)), frame)
+
+
+def with_metrics(bars: DataFrame, frames: Sequence[int] = FRAMES) -> DataFrame:
+    """Add all of the above: the eleven mart metrics. Volume is averaged over the first frame."""
+    running = with_drawdown(with_cumulative_return(with_returns(bars)))
+    statistics = _volatilities(frames) | _moving_averages(frames) | _average_volume(frames[0])
+    return _relative_volume(with_trailing(running, statistics), frames[0])
 
 
 def metrics_since_change(bars: DataFrame, changed_bars: DataFrame) -> DataFrame:
@@ -103,3 +117,19 @@ def with_ewma_volatility(bars: DataFrame, decay: float = 0.94) -> DataFrame:
     return blocks.withColumn("closings", closings).select(
         *bars.columns, F.sqrt(variance).alias("ewma_volatility")
     )
+
+
+def _volatilities(frames: Sequence[int]) -> dict[str, Mean]:
+    return {f"volatility_{frame}": Deviation("return", frame) for frame in frames}
+
+
+def _moving_averages(frames: Sequence[int]) -> dict[str, Mean]:
+    return {f"ma_{frame}": Mean("close", frame) for frame in frames}
+
+
+def _average_volume(frame: int) -> dict[str, Mean]:
+    return {f"avg_volume_{frame}": Mean("volume", frame)}
+
+
+def _relative_volume(averaged: DataFrame, frame: int) -> DataFrame:
+    return averaged.withColumn(f"volume_ratio_{frame}", F.try_divide("volume", f"avg_volume_{frame}"))

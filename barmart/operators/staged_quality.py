@@ -21,11 +21,13 @@ def profile(bars: DataFrame, instruments: DataFrame) -> DataFrame:
     return staging.with_ticker(figures, instruments).select("ticker", *figures.columns[1:]).orderBy("ticker")
 
 
-def duplicates(bars: DataFrame, instruments: DataFrame, raw: DataFrame) -> DataFrame:
-    """Repeated days of known instruments among the `stored` bars and the `incoming` raw rows."""
-    stored = staging.with_ticker(_repeated(bars, BAR_KEY, "stored"), instruments).drop("instrument_id")
-    incoming = _repeated(raw, TICKER_DAY, "incoming").join(instruments.select("ticker"), "ticker")
-    return stored.unionByName(incoming).select("checked", *TICKER_DAY, "cnt").orderBy(*TICKER_DAY, "checked")
+def duplicates(bars: DataFrame, instruments: DataFrame, raw: DataFrame | None = None) -> DataFrame:
+    """Repeated days of known instruments among the `stored` bars and, if given, the `incoming` raw rows."""
+    found = staging.with_ticker(_repeated(bars, BAR_KEY, "stored"), instruments).drop("instrument_id")
+    if raw is not None:
+        incoming = _repeated(raw, TICKER_DAY, "incoming").join(instruments.select("ticker"), "ticker")
+        found = found.unionByName(incoming)
+    return found.select("checked", *TICKER_DAY, "cnt").orderBy(*TICKER_DAY, "checked")
 
 
 def reconcile(raw: DataFrame, instruments: DataFrame, bars: DataFrame) -> DataFrame:

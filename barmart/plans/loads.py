@@ -9,12 +9,22 @@ from enum import StrEnum
 
 from pyspark.sql import DataFrame
 
+from barmart.operators.loading import accepted, latest_candles
+from barmart.operators.staging import with_instrument_id
 from barmart.plans.marts import mart_reports, write_mart, write_marts
 from barmart.plans.raw import load_reports, log_load_totals, upsert_requested
 from barmart.plans.reporting import Reports, publish
 from barmart.plans.staging import register_instruments, stage_bars, staging_reports
 from barmart.sources.warehouse import Transaction, Warehouse
-from barmart.tables import MARKET_DATA, MARKET_METRICS, ORPHAN_BARS, RAW_BARS, WAREHOUSE_TABLES
+from barmart.tables import (
+    INSTRUMENTS,
+    MARKET_DATA,
+    MARKET_METRICS,
+    ORPHAN_BARS,
+    RAW_BARS,
+    STAGED_BARS,
+    WAREHOUSE_TABLES,
+)
 
 log = logging.getLogger(__name__)
 
@@ -42,9 +52,10 @@ def full_rebuild(
     with warehouse.transaction() as changes:
         # Quarantined bars go too, because their ids mean nothing once instruments are numbered afresh.
         changes.drop(ORPHAN_BARS, *reversed(WAREHOUSE_TABLES))
-        upsert_requested(changes, candles, requests)
+        changes.create(*WAREHOUSE_TABLES)
+        changes.replace(RAW_BARS, latest_candles(accepted(candles, requests)))
         register_instruments(changes, changes.read(RAW_BARS), now)
-        stage_bars(changes)
+        changes.replace(STAGED_BARS, with_instrument_id(changes.read(RAW_BARS), changes.read(INSTRUMENTS)))
         write_marts(changes)
     return _report(warehouse, candles, requests)
 

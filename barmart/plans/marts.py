@@ -14,17 +14,15 @@ from barmart.runtime import materialize, run_together
 from barmart.sources.warehouse import Snapshot, Transaction, Warehouse
 from barmart.tables import INSTRUMENTS, MARKET_DATA, MARKET_METRICS, RAW_BARS, STAGED_BARS, Table
 
-MARTS = (MARKET_DATA, MARKET_METRICS)
-
-# Names the staged folders from which the current marts were computed.
-_BASIS = "mart_basis"
+# Each mart, and the operator that derives its rows from staged bars.
+MARTS = {MARKET_DATA: metrics.with_prev_close, MARKET_METRICS: metrics.with_metrics}
 
 
 def write_mart(changes: Transaction, mart: Table) -> None:
-    """Replace one mart from the staged bars of known instruments; only its own columns are computed."""
+    """Replace one mart from the staged bars of known instruments."""
     bars = staging.of_instruments(changes.read(STAGED_BARS), changes.read(INSTRUMENTS))
-    changes.replace(mart, metrics.with_metrics(bars))
-    changes.notes[_BASIS] = changes.folders(STAGED_BARS)
+    changes.replace(mart, MARTS[mart](bars))
+    changes.notes[mart.name] = _basis(changes)
 
 
 def write_marts(changes: Transaction) -> None:
@@ -32,9 +30,9 @@ def write_marts(changes: Transaction) -> None:
 
 
 def catch_up_marts(changes: Transaction) -> None:
-    """Rebuild the marts unless they were computed from the staged bars as these are now."""
-    current = changes.notes.get(_BASIS) == changes.folders(STAGED_BARS)
-    if not (current and all(mart in changes for mart in MARTS)):
+    """Rebuild the marts unless both were computed from the staging layer as it is now."""
+    basis = _basis(changes)
+    if not all(mart in changes and changes.notes.get(mart.name, []) == basis for mart in MARTS):
         write_marts(changes)
 
 
@@ -45,7 +43,7 @@ def refresh_marts(changes: Transaction, changed_bars: DataFrame) -> DataFrame:
     """
     refreshed = materialize(metrics.metrics_since_change(changes.read(STAGED_BARS), changed_bars))
     run_together(changes.spark, [partial(changes.merge, mart, refreshed) for mart in MARTS])
-    changes.notes[_BASIS] = changes.folders(STAGED_BARS)
+    changes.notes.update(dict.fromkeys((mart.name for mart in MARTS), _basis(changes)))
     return refreshed
 
 
@@ -74,3 +72,8 @@ def partial_refresh(warehouse: Warehouse, now: datetime | None = None) -> DataFr
         catch_up_marts(changes)
         register_instruments(changes, changes.read(RAW_BARS), now)
         return refresh_marts(changes, stage_bars(changes))
+
+
+def _basis(snapshot: Snapshot) -> list[str]:
+    """What identifies a state of the staging layer: its folders, which never change once written."""
+    return sorted(snapshot.folders(INSTRUMENTS) + snapshot.folders(STAGED_BARS))

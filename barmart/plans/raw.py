@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barmart.operators import loading, raw_quality
-from barmart.plans.reporting import Reports, publish
+from barmart.plans.reporting import Reports, export, publish
 from barmart.runtime import materialize
 from barmart.sources.warehouse import Snapshot, Transaction, Warehouse
 from barmart.tables import RAW_BARS, WAREHOUSE_TABLES
@@ -26,9 +26,10 @@ def upsert_requested(changes: Transaction, candles: DataFrame, requests: DataFra
 
 
 def load_reports(snapshot: Snapshot, candles: DataFrame, requests: DataFrame) -> Reports:
+    landed = materialize(loading.landed_counts(candles, requests))
     return {
-        "report_load_outcomes": loading.outcomes(candles, requests),
-        "report_load_counts": loading.fetch_counts(candles, requests),
+        "report_load_outcomes": loading.outcomes(landed, requests),
+        "report_load_counts": loading.fetch_counts(landed, requests),
         "report_raw_coverage": raw_quality.coverage(snapshot.read(RAW_BARS)).orderBy("ticker"),
     }
 
@@ -66,7 +67,7 @@ def store_combined_batch(warehouse: Warehouse, feeds: Mapping[str, DataFrame]) -
     if all(loading.combine_feeds({name: feed}).isEmpty() for name, feed in feeds.items()):
         log.warning("No feed delivered a datable candle; nothing was written")
         return batch
-    return publish(warehouse, {"landed_bars": batch})["landed_bars"]
+    return export(warehouse, "landed_bars", batch)
 
 
 def raw_checks(warehouse: Warehouse) -> DataFrame:

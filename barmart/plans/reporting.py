@@ -29,3 +29,8 @@ def publish(warehouse: Warehouse, results: Reports) -> Reports:
         replace_all(changes, contents)
     log.info("Published %s", ", ".join(results))
     return {table.name: changes.read(table) for table in contents}
+
+
+def export(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
+    """Store one result as a plain Parquet folder that replaces the earlier one whole, and read it back."""
+    return publish(warehouse, {name: rows})[name]

@@ -53,11 +53,11 @@ def stage_bars(changes: Transaction) -> DataFrame:
 
 
 def staging_reports(snapshot: Snapshot) -> Reports:
-    raw, instruments, bars = map(snapshot.read, (RAW_BARS, INSTRUMENTS, STAGED_BARS))
+    instruments, bars = map(snapshot.read, (INSTRUMENTS, STAGED_BARS))
     return {
         "report_instruments": staging.instrument_list(instruments),
         "report_staging_profile": staged_quality.profile(bars, instruments),
-        "report_staging_duplicates": staged_quality.duplicates(bars, instruments, raw),
+        "report_staging_duplicates": staged_quality.duplicates(bars, instruments),
     }
 
 

@@ -2,12 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barmart.operators.metrics import with_metrics
-from barmart.operators.staging import with_ticker
 from barmart.runtime import scratch_folder
+from barmart.sources.files import Folder
 from barmart.sources.landing import read_files, stream_files
-from barmart.sources.warehouse import Warehouse
-from barmart.tables import INSTRUMENTS, STAGED_BARS, Table
+from barmart.sources.warehouse import Warehouse, period_for
+from barmart.tables import CANDLES, RAW_BARS, STAGED_BARS, Table
 
 
 def read(spark: SparkSession, folder: str, table: Table) -> DataFrame:
@@ -22,23 +21,15 @@ def stream(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     return stream_files(spark, _location(folder, table), table)
 
 
-def staged_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    """Every staged bar with its metrics, of which Spark computes only those that are used."""
-    return with_metrics(read(spark, folder, STAGED_BARS))
+def staged_bars(spark: SparkSession, folder: str) -> DataFrame:
+    return read(spark, folder, STAGED_BARS)
 
 
-def named_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    """The metrics of known instruments, with their tickers."""
-    return with_ticker(staged_metrics(spark, folder), read(spark, folder, INSTRUMENTS))
-
-
-def new_warehouse(spark: SparkSession) -> Warehouse:
-    return Warehouse(spark, scratch_folder(spark, "warehouse"))
-
-
-def warehouse_with(spark: SparkSession, folder: str, *tables: Table) -> Warehouse:
-    """A new warehouse that starts with the given input tables, read in place."""
-    warehouse = new_warehouse(spark)
+def new_warehouse(spark: SparkSession, folder: str, *tables: Table) -> Warehouse:
+    """A scratch warehouse, laid out for the size of the input, that starts with the given input tables."""
+    inputs = Folder(spark, folder)
+    size = max(inputs.size(f"{table.name}.parquet") for table in (CANDLES, RAW_BARS, STAGED_BARS))
+    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"), period_for(size))
     with warehouse.transaction() as changes:
         for table in tables:
             changes.adopt(table, _location(folder, table))

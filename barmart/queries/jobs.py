@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barmart.operators.staging import with_instrument_id, with_is_new, with_ticker
 from barmart.plans import loads, maintenance, marts, raw, recovery, staging
-from barmart.queries.inputs import new_warehouse, read, read_each, warehouse_with
+from barmart.queries.inputs import new_warehouse, read, read_each
 from barmart.runtime import materialize
 from barmart.sources.warehouse import Warehouse
 from barmart.tables import (
@@ -43,14 +43,14 @@ _STORED_LAYERS = (RAW_BARS, INSTRUMENTS, STAGED_BARS)
 
 def raw_load(spark: SparkSession, folder: str) -> DataFrame:
     """The raw table after every requested load has been applied, or rejected whole."""
-    warehouse = warehouse_with(spark, folder, RAW_BARS)
+    warehouse = new_warehouse(spark, folder, RAW_BARS)
     raw.raw_load(warehouse, *read_each(spark, folder, CANDLES, LOAD_REQUESTS))
     return warehouse.read(RAW_BARS)
 
 
 def instrument_insert(spark: SparkSession, folder: str, now: datetime = RUN_TIME) -> DataFrame:
     """The instrument list after the raw table's unseen tickers have got the next free ids."""
-    instruments = staging.instrument_insert(warehouse_with(spark, folder, RAW_BARS, INSTRUMENTS), now)
+    instruments = staging.instrument_insert(new_warehouse(spark, folder, RAW_BARS, INSTRUMENTS), now)
     return instruments.select("ticker", "instrument_id", "exchange", "currency", "created_at", "is_new")
 
 
@@ -62,7 +62,7 @@ def resolve_instrument_id(spark: SparkSession, folder: str) -> DataFrame:
 
 def staging_load(spark: SparkSession, folder: str) -> DataFrame:
     """The staged bars, with their instruments, after the raw table has been staged."""
-    warehouse = warehouse_with(spark, folder, *_STORED_LAYERS)
+    warehouse = new_warehouse(spark, folder, *_STORED_LAYERS)
     staging.staging_load(warehouse)
     bars, instruments = map(warehouse.snapshot().read, (STAGED_BARS, INSTRUMENTS))
     return bars.join(instruments, "instrument_id").select(
@@ -72,7 +72,7 @@ def staging_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def mart_market_data(spark: SparkSession, folder: str) -> DataFrame:
     """The first mart as stored: the bars of known instruments with the previous bar's close."""
-    warehouse = warehouse_with(spark, folder, INSTRUMENTS, STAGED_BARS)
+    warehouse = new_warehouse(spark, folder, INSTRUMENTS, STAGED_BARS)
     with warehouse.transaction() as changes:
         marts.write_mart(changes, MARKET_DATA)
     return warehouse.read(MARKET_DATA)
@@ -80,19 +80,19 @@ def mart_market_data(spark: SparkSession, folder: str) -> DataFrame:
 
 def mart_rebuild(spark: SparkSession, folder: str) -> DataFrame:
     """The metrics mart after both marts have been replaced from the staged bars."""
-    warehouse = warehouse_with(spark, folder, INSTRUMENTS, STAGED_BARS)
+    warehouse = new_warehouse(spark, folder, INSTRUMENTS, STAGED_BARS)
     marts.mart_rebuild(warehouse)
     return warehouse.read(MARKET_METRICS)
 
 
 def mart_validation(spark: SparkSession, folder: str) -> DataFrame:
     """The row counts of both freshly built marts, and the dates they cover."""
-    return marts.mart_rebuild(warehouse_with(spark, folder, INSTRUMENTS, STAGED_BARS))["report_mart_summary"]
+    return marts.mart_rebuild(new_warehouse(spark, folder, INSTRUMENTS, STAGED_BARS))["report_mart_summary"]
 
 
 def mart_partial_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The metrics that are merged into the stored marts when the raw table is staged over them."""
-    warehouse = warehouse_with(spark, folder, *_STORED_LAYERS)
+    warehouse = new_warehouse(spark, folder, *_STORED_LAYERS)
     with warehouse.transaction() as changes:
         marts.write_marts(changes)
     refreshed = with_ticker(marts.partial_refresh(warehouse), warehouse.read(INSTRUMENTS))
@@ -101,14 +101,14 @@ def mart_partial_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 def full_rebuild(spark: SparkSession, folder: str) -> DataFrame:
     """The metrics of a warehouse that is built from the requested candles alone."""
-    warehouse = new_warehouse(spark)
+    warehouse = new_warehouse(spark, folder)
     loads.full_rebuild(warehouse, *read_each(spark, folder, CANDLES, LOAD_REQUESTS))
     return stored_metrics(warehouse).select(*TICKER_DAY, "instrument_id", "close", *METRICS)
 
 
 def incremental_load(spark: SparkSession, folder: str) -> DataFrame:
     """The metrics after the requested candles have been added to the stored layers."""
-    warehouse = warehouse_with(spark, folder, *_STORED_LAYERS)
+    warehouse = new_warehouse(spark, folder, *_STORED_LAYERS)
     loads.incremental_load(warehouse, *read_each(spark, folder, CANDLES, LOAD_REQUESTS))
     flagged = with_is_new(stored_metrics(warehouse), read(spark, folder, INSTRUMENTS))
     return flagged.select(*TICKER_DAY, "instrument_id", "is_new", "close", *METRICS)
@@ -116,7 +116,7 @@ def incremental_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_restart(spark: SparkSession, folder: str) -> DataFrame:
     """Each instrument's rows per layer after a load that was stopped twice and started again."""
-    warehouse = warehouse_with(spark, folder, *_STORED_LAYERS)
+    warehouse = new_warehouse(spark, folder, *_STORED_LAYERS)
     stops = [loads.Step.STAGED_BARS, loads.Step.MARKET_METRICS]
     recovery.load_with_stops(warehouse, *read_each(spark, folder, CANDLES, LOAD_REQUESTS), stops)
     return recovery.rows_per_layer(warehouse.snapshot())
@@ -144,7 +144,7 @@ def drop_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 def table_sql(spark: SparkSession, folder: str, statement: str = YEARLY_TRADING_SUMMARY) -> DataFrame:
     """Ad hoc SQL over the staging tables; by default, trading per exchange, currency and year."""
-    return warehouse_with(spark, folder, INSTRUMENTS, STAGED_BARS).sql(statement)
+    return new_warehouse(spark, folder, INSTRUMENTS, STAGED_BARS).sql(statement)
 
 
 def stored_metrics(warehouse: Warehouse) -> DataFrame:
@@ -153,6 +153,6 @@ def stored_metrics(warehouse: Warehouse) -> DataFrame:
 
 
 def _warehouse_with_copies(spark: SparkSession, folder: str, *tables: Table) -> Warehouse:
-    warehouse = new_warehouse(spark)
+    warehouse = new_warehouse(spark, folder)
     maintenance.import_tables(warehouse, {table: read(spark, folder, table) for table in tables})
     return warehouse

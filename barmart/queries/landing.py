@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from barmart.operators import loading, revisions
 from barmart.plans import raw
-from barmart.queries.inputs import new_warehouse, read, read_each, warehouse_with
+from barmart.queries.inputs import new_warehouse, read, read_each
 from barmart.sources import decoding
 from barmart.tables import (
     CANDLE_CSV_LINES,
@@ -35,7 +35,7 @@ def union_batches(spark: SparkSession, folder: str) -> DataFrame:
         "json": candle_scan_json(spark, folder).where("readable"),
         "csv": candle_scan_csv(spark, folder).where(F.isnull("bad_line")),
     }
-    return raw.store_combined_batch(new_warehouse(spark), feeds)
+    return raw.store_combined_batch(new_warehouse(spark, folder), feeds)
 
 
 def candles_to_bars(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,17 +51,19 @@ def request_filter(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_counts(spark: SparkSession, folder: str) -> DataFrame:
     """How many candles each load fetched for each ticker it asked for, zeros included."""
-    return loading.fetch_counts(*read_each(spark, folder, CANDLES, LOAD_REQUESTS))
+    candles, requests = read_each(spark, folder, CANDLES, LOAD_REQUESTS)
+    return loading.fetch_counts(loading.landed_counts(candles, requests), requests)
 
 
 def load_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each load is applied, rolled back, refused or empty, and how many rows it upserts."""
-    return loading.outcomes(*read_each(spark, folder, CANDLES, LOAD_REQUESTS))
+    candles, requests = read_each(spark, folder, CANDLES, LOAD_REQUESTS)
+    return loading.outcomes(loading.landed_counts(candles, requests), requests)
 
 
 def raw_upsert_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert all candles into the raw table, and tell which rows were inserted, updated or unchanged."""
-    actions = raw.upsert_batch(warehouse_with(spark, folder, RAW_BARS), read(spark, folder, CANDLES))
+    actions = raw.upsert_batch(new_warehouse(spark, folder, RAW_BARS), read(spark, folder, CANDLES))
     return actions.select(*TICKER_DAY, "action", *VALUES, "old_close", "old_volume")
 
 

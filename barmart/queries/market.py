@@ -5,9 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from barmart.models import anomalies, clusters, extreme_moves, factor, forecast, histories, regimes
-from barmart.operators import correlation, estimates, events, market
-from barmart.queries.inputs import read, staged_metrics
-from barmart.tables import CANDLES, STAGED_BARS
+from barmart.operators import correlation, estimates, events, market, metrics
+from barmart.queries.inputs import read, staged_bars
+from barmart.tables import CANDLES
 
 # Models learn from the days before this one, and predict from it on.
 TRAINING_CUTOFF = date(2025, 7, 1)
@@ -15,22 +15,22 @@ TRAINING_CUTOFF = date(2025, 7, 1)
 
 def market_breadth_index(spark: SparkSession, folder: str) -> DataFrame:
     """Each day's advancers, decliners, typical return and equal-weight index level."""
-    return market.breadth(read(spark, folder, STAGED_BARS))
+    return market.breadth(staged_bars(spark, folder))
 
 
 def market_beta(spark: SparkSession, folder: str) -> DataFrame:
     """How strongly each instrument moved with the rest of the market in each year."""
-    return market.betas(read(spark, folder, STAGED_BARS))
+    return market.betas(staged_bars(spark, folder))
 
 
 def volume_spike_followup(spark: SparkSession, folder: str) -> DataFrame:
     """Mean returns from five bars before a volume spike to ten bars after it."""
-    return events.returns_around_spikes(read(spark, folder, STAGED_BARS))
+    return events.returns_around_spikes(staged_bars(spark, folder))
 
 
 def approx_return_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated percentiles of all daily returns per year, tails included."""
-    return estimates.return_quantiles(staged_metrics(spark, folder))
+    return estimates.return_quantiles(metrics.with_returns(staged_bars(spark, folder)))
 
 
 def approx_feed_coverage(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,7 +40,7 @@ def approx_feed_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 def review_sample(spark: SparkSession, folder: str) -> DataFrame:
     """A repeatable random sample of five bars from every instrument and year."""
-    return estimates.yearly_sample(read(spark, folder, STAGED_BARS))
+    return estimates.yearly_sample(staged_bars(spark, folder))
 
 
 def approx_correlated_pairs(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,38 +60,38 @@ def market_factor(spark: SparkSession, folder: str) -> DataFrame:
 
 def clipped_return_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Each instrument's normal return and volatility, with outliers removed until none is left."""
-    return histories.clipped_stats(read(spark, folder, STAGED_BARS))
+    return histories.clipped_stats(staged_bars(spark, folder))
 
 
 def garch_volatility(spark: SparkSession, folder: str) -> DataFrame:
     """A conditional volatility model per instrument, and its forecast for the next bar."""
-    return histories.garch(read(spark, folder, STAGED_BARS))
+    return histories.garch(staged_bars(spark, folder))
 
 
 def volatility_forecast(spark: SparkSession, folder: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
     """The forecast and the actual volatility of the next 20 bars, from `cutoff` on."""
-    return forecast.forecast_from(read(spark, folder, STAGED_BARS), cutoff)
+    return forecast.forecast_from(staged_bars(spark, folder), cutoff)
 
 
 def extreme_move_classifier(spark: SparkSession, folder: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
     """The predicted chance of a move beyond 5%, and whether it came, from `cutoff` on."""
-    return extreme_moves.predict_from(read(spark, folder, STAGED_BARS), cutoff)
+    return extreme_moves.predict_from(staged_bars(spark, folder), cutoff)
 
 
 def risk_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """The instruments in four groups of similar volatility and liquidity."""
-    return clusters.cluster(clusters.risk_profiles(read(spark, folder, STAGED_BARS)))
+    return clusters.cluster(clusters.risk_profiles(staged_bars(spark, folder)))
 
 
 def bar_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every bar, ranked by how unusual its return, range and volume are for its instrument."""
-    return anomalies.anomaly_scores(read(spark, folder, STAGED_BARS))
+    return anomalies.anomaly_scores(staged_bars(spark, folder))
 
 
 def market_regimes(spark: SparkSession, folder: str) -> DataFrame:
     """Every trading day, labelled as calm or turbulent."""
-    return regimes.label_days(regimes.daily_turbulence(read(spark, folder, STAGED_BARS)))
+    return regimes.label_days(regimes.daily_turbulence(staged_bars(spark, folder)))
 
 
 def _yearly_series(spark: SparkSession, folder: str) -> DataFrame:
-    return correlation.yearly_series(read(spark, folder, STAGED_BARS))
+    return correlation.yearly_series(staged_bars(spark, folder))

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from barmart import defaults
 from barmart.operators import constraints, loading, raw_quality, staged_quality
 from barmart.plans import maintenance, raw
-from barmart.queries.inputs import read, read_each, warehouse_with
+from barmart.queries.inputs import new_warehouse, read, read_each
 from barmart.tables import CANDLES, INSTRUMENTS, RAW_BARS, STAGED_BARS, TICKER_DAY, VALUES
 
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
     """Nulls per required column of the candles and the stored tables. A batch with any is not written."""
     batch = loading.with_raw_defaults(loading.dated(read(spark, folder, CANDLES)))
-    maintenance.try_insert(warehouse_with(spark, folder, RAW_BARS), RAW_BARS, batch)
+    maintenance.try_insert(new_warehouse(spark, folder, RAW_BARS), RAW_BARS, batch)
     findings = {CANDLES.name: constraints.required_nulls(batch, TICKER_DAY)} | {
         table.name: constraints.required_nulls(read(spark, folder, table), table.required)
         for table in (RAW_BARS, INSTRUMENTS, STAGED_BARS)
@@ -27,7 +27,7 @@ def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
 def check_unique_key(spark: SparkSession, folder: str) -> DataFrame:
     """The keys that appending the candles to the raw table would repeat. Such a batch is not written."""
     batch = loading.with_raw_defaults(loading.storable(read(spark, folder, CANDLES)))
-    maintenance.try_insert(warehouse_with(spark, folder, RAW_BARS), RAW_BARS, batch)
+    maintenance.try_insert(new_warehouse(spark, folder, RAW_BARS), RAW_BARS, batch)
     stored = read(spark, folder, RAW_BARS).where(F.col("source") == defaults.SOURCE)
     return constraints.key_collisions(batch, stored, TICKER_DAY)
 
@@ -35,13 +35,13 @@ def check_unique_key(spark: SparkSession, folder: str) -> DataFrame:
 def check_foreign_key(spark: SparkSession, folder: str) -> DataFrame:
     """The staged bars whose instrument is unknown. A batch with any is not written."""
     bars, instruments = read_each(spark, folder, STAGED_BARS, INSTRUMENTS)
-    maintenance.try_insert(warehouse_with(spark, folder, INSTRUMENTS), STAGED_BARS, bars)
+    maintenance.try_insert(new_warehouse(spark, folder, INSTRUMENTS), STAGED_BARS, bars)
     return constraints.orphans(bars, instruments)
 
 
 def raw_checks(spark: SparkSession, folder: str) -> DataFrame:
     """The raw layer's duplicates, null counts, anomalies and coverage in one report."""
-    return raw.raw_checks(warehouse_with(spark, folder, RAW_BARS))
+    return raw.raw_checks(new_warehouse(spark, folder, RAW_BARS))
 
 
 def raw_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,7 +81,7 @@ def ticker_variants(spark: SparkSession, folder: str) -> DataFrame:
 
 def bad_bar_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Store the clean and the suspect raw bars apart, and return the suspect ones with their reasons."""
-    stored = raw.quarantine_suspect_bars(warehouse_with(spark, folder, RAW_BARS))
+    stored = raw.quarantine_suspect_bars(new_warehouse(spark, folder, RAW_BARS))
     return stored["raw_bars_quarantine"].drop("ingested_at")
 
 

@@ -6,22 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barmart.operators import rankings, summaries
-from barmart.plans import analysis, marts
-from barmart.plans.reporting import publish
-from barmart.queries.inputs import (
-    named_metrics,
-    new_warehouse,
-    read,
-    read_each,
-    staged_metrics,
-    warehouse_with,
+from barmart.operators.metrics import (
+    with_drawdown,
+    with_metrics,
+    with_moving_averages,
+    with_returns,
+    with_volatility,
+    with_volume_ratio,
 )
+from barmart.operators.staging import with_ticker
+from barmart.plans import analysis, marts
+from barmart.plans.reporting import export
+from barmart.queries.inputs import new_warehouse, read_each
 from barmart.tables import INSTRUMENTS, MARKET_METRICS, STAGED_BARS
 
 
 def analysis_reports(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of all nine standard reports, from one stored metrics mart."""
-    warehouse = warehouse_with(spark, folder, INSTRUMENTS, STAGED_BARS)
+    warehouse = new_warehouse(spark, folder, INSTRUMENTS, STAGED_BARS)
     with warehouse.transaction() as changes:
         marts.write_mart(changes, MARKET_METRICS)
     return analysis.report_lines(analysis.standard_reports(warehouse))
@@ -29,52 +31,54 @@ def analysis_reports(spark: SparkSession, folder: str) -> DataFrame:
 
 def worst_returns(spark: SparkSession, folder: str) -> DataFrame:
     """The ten worst daily returns, once with and once without the unknown ones."""
-    return _with_and_without_nulls(rankings.worst_returns, named_metrics(spark, folder))
+    return _with_and_without_nulls(rankings.worst_returns, _named(spark, folder, with_returns))
 
 
 def best_returns(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best daily returns."""
-    return rankings.best_returns(named_metrics(spark, folder))
+    return rankings.best_returns(_named(spark, folder, with_returns))
 
 
 def deepest_drawdowns(spark: SparkSession, folder: str) -> DataFrame:
     """The ten days with the deepest drawdown, once with and once without the unknown ones."""
-    return _with_and_without_nulls(rankings.deepest_drawdowns, named_metrics(spark, folder))
+    return _with_and_without_nulls(rankings.deepest_drawdowns, _named(spark, folder, with_drawdown))
 
 
 def largest_drawdowns(spark: SparkSession, folder: str) -> DataFrame:
     """The twenty deepest drawdown days and their closes, once with and once without the unknown ones."""
-    return _with_and_without_nulls(rankings.largest_drawdowns, named_metrics(spark, folder))
+    return _with_and_without_nulls(rankings.largest_drawdowns, _named(spark, folder, with_drawdown))
 
 
 def volume_spikes(spark: SparkSession, folder: str) -> DataFrame:
     """The ten bars whose volume stands highest above its 20-bar mean."""
-    return rankings.volume_spikes(named_metrics(spark, folder))
+    return rankings.volume_spikes(_named(spark, folder, with_volume_ratio))
 
 
 def above_ma20(spark: SparkSession, folder: str) -> DataFrame:
     """The ten latest bars that closed above their 20-bar mean."""
-    return rankings.above_average(named_metrics(spark, folder))
+    return rankings.above_average(_named(spark, folder, with_moving_averages))
 
 
 def daily_top_movers(spark: SparkSession, folder: str) -> DataFrame:
     """Every trading day's ten biggest gainers and losers."""
-    return rankings.daily_movers(named_metrics(spark, folder))
+    return rankings.daily_movers(_named(spark, folder, with_returns))
 
 
 def extreme_moves(spark: SparkSession, folder: str) -> DataFrame:
     """How many daily moves exceed 2% in either direction, and 5%."""
-    return summaries.move_counts(named_metrics(spark, folder))
+    return summaries.move_counts(_named(spark, folder, with_returns))
 
 
 def yearly_avg_return(spark: SparkSession, folder: str) -> DataFrame:
     """The mean daily return per ticker and year, not compounded."""
-    return summaries.yearly_mean(*_metrics_and_instruments(spark, folder), "return", "avg_return")
+    bars, instruments = read_each(spark, folder, STAGED_BARS, INSTRUMENTS)
+    return summaries.yearly_mean(with_returns(bars), instruments, "return", "avg_return")
 
 
 def yearly_avg_volatility(spark: SparkSession, folder: str) -> DataFrame:
     """The mean 20-bar volatility per ticker and year."""
-    return summaries.yearly_mean(*_metrics_and_instruments(spark, folder), "volatility_20", "avg_volatility")
+    bars, instruments = read_each(spark, folder, STAGED_BARS, INSTRUMENTS)
+    return summaries.yearly_mean(with_volatility(bars), instruments, "volatility_20", "avg_volatility")
 
 
 def yearly_compound_return(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,7 +88,8 @@ def yearly_compound_return(spark: SparkSession, folder: str) -> DataFrame:
 
 def instrument_risk_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Each ticker's mean return, volatility, tail loss and deepest drawdown."""
-    return summaries.risk_summary(*_metrics_and_instruments(spark, folder))
+    bars, instruments = read_each(spark, folder, STAGED_BARS, INSTRUMENTS)
+    return summaries.risk_summary(with_drawdown(with_returns(bars)), instruments)
 
 
 def latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,14 +99,16 @@ def latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 def dashboard_feed(spark: SparkSession, folder: str) -> DataFrame:
     """The dashboard's series, exported and read back."""
-    series = summaries.dashboard_series(*_metrics_and_instruments(spark, folder))
-    return _exported(analysis.DASHBOARD_FEED, series)
+    bars, instruments = read_each(spark, folder, STAGED_BARS, INSTRUMENTS)
+    series = summaries.dashboard_series(with_metrics(bars), instruments)
+    return export(new_warehouse(spark, folder), analysis.DASHBOARD_FEED, series)
 
 
 def dashboard_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """The dashboard's totals per ticker and for the market by month, year and all time, as stored."""
-    totals = summaries.dashboard_totals(*_metrics_and_instruments(spark, folder))
-    return _exported(analysis.DASHBOARD_TOTALS, totals)
+    bars, instruments = read_each(spark, folder, STAGED_BARS, INSTRUMENTS)
+    totals = summaries.dashboard_totals(with_returns(bars), instruments)
+    return export(new_warehouse(spark, folder), analysis.DASHBOARD_TOTALS, totals)
 
 
 def _with_and_without_nulls(ranking: Callable[..., DataFrame], metrics: DataFrame) -> DataFrame:
@@ -112,9 +119,7 @@ def _with_and_without_nulls(ranking: Callable[..., DataFrame], metrics: DataFram
     return kept.union(dropped)
 
 
-def _metrics_and_instruments(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    return staged_metrics(spark, folder), read(spark, folder, INSTRUMENTS)
-
-
-def _exported(name: str, rows: DataFrame) -> DataFrame:
-    return publish(new_warehouse(rows.sparkSession), {name: rows})[name]
+def _named(spark: SparkSession, folder: str, metric: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The bars of known instruments with a metric. Tickers join last, so they are not shuffled with bars."""
+    bars, instruments = read_each(spark, folder, STAGED_BARS, INSTRUMENTS)
+    return with_ticker(metric(bars), instruments)

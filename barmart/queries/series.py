@@ -3,60 +3,66 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barmart.operators import events, metrics, resampling
-from barmart.queries.inputs import read, staged_metrics
-from barmart.tables import BAR_KEY, STAGED_BARS
+from barmart.queries.inputs import staged_bars
+from barmart.tables import BAR_KEY
 
 
 def daily_returns(spark: SparkSession, folder: str) -> DataFrame:
     """Every bar's simple and logarithmic return over the previous bar."""
-    return staged_metrics(spark, folder).select(*BAR_KEY, "close", "prev_close", "return", "log_return")
+    rows = metrics.with_returns(staged_bars(spark, folder))
+    return rows.select(*BAR_KEY, "close", "prev_close", "return", "log_return")
 
 
 def cumulative_return(spark: SparkSession, folder: str) -> DataFrame:
     """Every bar's return since the instrument's first bar."""
-    return staged_metrics(spark, folder).select(*BAR_KEY, "close", "first_close", "cumulative_return")
+    rows = metrics.with_cumulative_return(staged_bars(spark, folder))
+    return rows.select(*BAR_KEY, "close", "first_close", "cumulative_return")
 
 
 def rolling_volatility(spark: SparkSession, folder: str) -> DataFrame:
     """The standard deviation of daily returns over the last 20 and 50 bars."""
-    return staged_metrics(spark, folder).select(*BAR_KEY, "volatility_20", "volatility_50")
+    rows = metrics.with_volatility(staged_bars(spark, folder))
+    return rows.select(*BAR_KEY, "volatility_20", "volatility_50")
 
 
 def moving_averages(spark: SparkSession, folder: str) -> DataFrame:
     """The mean close over the last 20 and 50 bars."""
-    return staged_metrics(spark, folder).select(*BAR_KEY, "close", "ma_20", "ma_50")
+    rows = metrics.with_moving_averages(staged_bars(spark, folder))
+    return rows.select(*BAR_KEY, "close", "ma_20", "ma_50")
 
 
 def volume_ratio_20(spark: SparkSession, folder: str) -> DataFrame:
     """Each bar's volume against the mean of the last 20 bars."""
-    return staged_metrics(spark, folder).select(*BAR_KEY, "volume", "avg_volume_20", "volume_ratio_20")
+    rows = metrics.with_volume_ratio(staged_bars(spark, folder))
+    return rows.select(*BAR_KEY, "volume", "avg_volume_20", "volume_ratio_20")
 
 
 def drawdown(spark: SparkSession, folder: str) -> DataFrame:
     """How far each close lies below the highest close so far."""
-    return staged_metrics(spark, folder).select(*BAR_KEY, "close", "rolling_max_close", "drawdown")
+    rows = metrics.with_drawdown(staged_bars(spark, folder))
+    return rows.select(*BAR_KEY, "close", "rolling_max_close", "drawdown")
 
 
 def ewma_volatility(spark: SparkSession, folder: str) -> DataFrame:
     """An exponentially weighted volatility over each instrument's whole history."""
-    return metrics.with_ewma_volatility(read(spark, folder, STAGED_BARS)).select(*BAR_KEY, "ewma_volatility")
+    return metrics.with_ewma_volatility(staged_bars(spark, folder)).select(*BAR_KEY, "ewma_volatility")
 
 
 def period_bars(spark: SparkSession, folder: str) -> DataFrame:
     """The daily bars condensed into weekly and monthly ones."""
-    return resampling.period_bars(read(spark, folder, STAGED_BARS))
+    return resampling.period_bars(staged_bars(spark, folder))
 
 
 def filled_daily_closes(spark: SparkSession, folder: str) -> DataFrame:
     """All instruments on one trading calendar, with the last known close carried over missing days."""
-    return resampling.filled_closes(read(spark, folder, STAGED_BARS))
+    return resampling.filled_closes(staged_bars(spark, folder))
 
 
 def moving_average_crossings(spark: SparkSession, folder: str) -> DataFrame:
     """The bars on which the close crosses its 20-bar mean, or that mean crosses the 50-bar one."""
-    return events.crossings(staged_metrics(spark, folder))
+    return events.crossings(metrics.with_moving_averages(staged_bars(spark, folder)))
 
 
 def drawdown_episodes(spark: SparkSession, folder: str) -> DataFrame:
     """Every decline from a peak, with its trough, depth, length and recovery."""
-    return events.drawdown_episodes(read(spark, folder, STAGED_BARS))
+    return events.drawdown_episodes(staged_bars(spark, folder))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barmart.operators.staging import with_is_new
-from barmart.queries.inputs import new_warehouse, read, stream, warehouse_with
+from barmart.queries.inputs import new_warehouse, read, stream
 from barmart.queries.jobs import stored_metrics
 from barmart.runtime import scratch_folder
 from barmart.sources.landing import read_files
@@ -13,7 +13,7 @@ from barmart.tables import CANDLES, INSTRUMENTS, METRICS, RAW_BARS, STAGED_BARS,
 
 def stream_raw_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The raw table after all candles have streamed in; the latest fetch of each bar stays."""
-    warehouse = warehouse_with(spark, folder, RAW_BARS)
+    warehouse = new_warehouse(spark, folder, RAW_BARS)
     candles.upsert_raw(stream(spark, folder, CANDLES), warehouse).awaitTermination()
     return warehouse.read(RAW_BARS)
 
@@ -28,7 +28,7 @@ def stream_deduplicate(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_instrument_registry(spark: SparkSession, folder: str) -> DataFrame:
     """The instruments after every streamed ticker has been registered, with its first and last fetch."""
-    warehouse = warehouse_with(spark, folder, INSTRUMENTS)
+    warehouse = new_warehouse(spark, folder, INSTRUMENTS)
     candles.register_tickers(stream(spark, folder, CANDLES), warehouse).awaitTermination()
     instruments, activity = map(warehouse.snapshot().read, (INSTRUMENTS, candles.TICKER_ACTIVITY))
     return (
@@ -40,27 +40,27 @@ def stream_instrument_registry(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_feed_monitor(spark: SparkSession, folder: str) -> DataFrame:
     """Deliveries and their faults per hour, counted while the candles land."""
-    warehouse = new_warehouse(spark)
+    warehouse = new_warehouse(spark, folder)
     candles.monitor_feed(stream(spark, folder, CANDLES), warehouse).awaitTermination()
     return warehouse.read(candles.FEED_QUALITY)
 
 
 def stream_mart_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The metrics mart after all raw bars have streamed through staging."""
-    warehouse = new_warehouse(spark)
+    warehouse = new_warehouse(spark, folder)
     bars.refresh_layers(stream(spark, folder, RAW_BARS), warehouse).awaitTermination()
     return stored_metrics(warehouse).select(*TICKER_DAY, "close", *METRICS)
 
 
 def stream_latest_drawdown(spark: SparkSession, folder: str) -> DataFrame:
     """Each instrument's latest close, peak, drawdown and cumulative return, kept current as bars arrive."""
-    warehouse = new_warehouse(spark)
+    warehouse = new_warehouse(spark, folder)
     bars.track_drawdown(stream(spark, folder, STAGED_BARS), warehouse).awaitTermination()
     return warehouse.read(bars.LATEST_DRAWDOWN)
 
 
 def stream_extreme_move_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """The alerts for moves beyond 5% that stand once all bars have arrived."""
-    warehouse = warehouse_with(spark, folder, INSTRUMENTS)
+    warehouse = new_warehouse(spark, folder, INSTRUMENTS)
     bars.alert_extreme_moves(stream(spark, folder, STAGED_BARS), warehouse).awaitTermination()
     return warehouse.read(bars.ALERTS)

@@ -1,5 +1,7 @@
 """Small file operations on whichever file system a location names (HDFS, an object store, a disk)."""
 
+from urllib.parse import urlsplit
+
 from pyspark.sql import SparkSession
 
 
@@ -7,8 +9,7 @@ class Folder:
     """A location, addressed by paths relative to it."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._jvm = spark._jvm
-        self._make_path = self._jvm.org.apache.hadoop.fs.Path
+        self._make_path = spark._jvm.org.apache.hadoop.fs.Path
         path = self._make_path(str(location))
         self._system = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._root = self._system.makeQualified(path)
@@ -16,7 +17,12 @@ class Folder:
 
     def resolve(self, path: str) -> str:
         """The full form of a relative path; a path that is already full stays as it is."""
-        return self._path(path).toString()
+        return path if urlsplit(path).scheme else f"{self.location}/{path}"
+
+    def size(self, pattern: str) -> int:
+        """The bytes in and below the paths that match a glob pattern."""
+        matches = self._system.globStatus(self._path(pattern)) or []
+        return sum(self._system.getContentSummary(match.getPath()).getLength() for match in matches)
 
     def is_file(self) -> bool:
         return self._system.isFile(self._root)

@@ -20,8 +20,11 @@ from barmart.operators import constraints
 from barmart.sources.files import Folder
 from barmart.tables import Table
 
-_YEAR = "trade_year"
-_UNSPLIT = "all"
+PERIODS = ("year", "quarter", "month", "week")
+
+_PERIOD = "period_start"
+# The name of the only part of a table that is not split into periods.
+_WHOLE = "all"
 
 
 class MissingTable(LookupError):
@@ -53,17 +56,24 @@ class Snapshot:
         """Small values that jobs publish together with their tables, such as their progress."""
         return self._manifest["notes"]
 
-    def folders(self, table: Table, years: Collection[int] | None = None) -> list[str]:
-        """The Parquet folders of the table, or those that can hold rows of the given years."""
+    def periods_of(self, rows: DataFrame) -> set[str] | None:
+        """The storage periods in which `rows` have a trade date; None if this warehouse has no periods."""
+        if not self._manifest["period"]:
+            return None
+        starts = rows.select(F.trunc("trade_date", self._manifest["period"]).alias(_PERIOD)).distinct()
+        return {row[0] for row in starts.select(F.col(_PERIOD).cast("string")).collect()}
+
+    def folders(self, table: Table, periods: Collection[str] | None = None) -> list[str]:
+        """The Parquet folders of the table, or those that can hold rows of the given periods."""
         return [
             self._folder.resolve(path)
             for part, path in self._parts(table).items()
-            if years is None or part == _UNSPLIT or int(part) in years
+            if _overlaps(part, periods)
         ]
 
-    def read(self, table: Table, years: Collection[int] | None = None) -> DataFrame:
-        """The table's rows. `years` only skips folders; rows of other years may still be among them."""
-        folders = self.folders(table, years)
+    def read(self, table: Table, periods: Collection[str] | None = None) -> DataFrame:
+        """The table's rows. `periods` only skips folders; rows of other periods may still be among them."""
+        folders = self.folders(table, periods)
         if folders:
             return self.spark.read.schema(table.ddl).parquet(*folders)
         nulls = (F.lit(None).cast(kind).alias(name) for name, kind in table.columns.items())
@@ -101,7 +111,7 @@ class Transaction(Snapshot):
 
     def adopt(self, table: Table, location: str) -> None:
         """Use existing Parquet files as the table, unchecked and in place. They are only ever read."""
-        self._set(table, {_UNSPLIT: Folder(self.spark, location).location})
+        self._set(table, {_WHOLE: Folder(self.spark, location).location})
 
     def drop(self, *tables: Table) -> None:
         """Drop the tables where they exist."""
@@ -110,7 +120,7 @@ class Transaction(Snapshot):
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make `rows` the whole content of the table."""
-        self._set(table, self._write(table, _laid_out(table, table.conform(rows))))
+        self._set(table, self._write(table, self._laid_out(table, table.conform(rows))))
 
     def insert(self, table: Table, rows: DataFrame) -> None:
         """Append rows to a keyed table, or refuse them all if any would break a constraint."""
@@ -122,45 +132,46 @@ class Transaction(Snapshot):
     ) -> None:
         """Insert `rows`, each replacing the stored row with its key, and remove the keys in `delete`.
 
-        With `latest`, a stored row stays if it is greater in that column. Only the years that hold a given
+        With `latest`, a stored row stays if it is greater in that column. Only the periods that hold a given
         key are read and rewritten. Finding them takes a pass over the input, so materialize a costly one.
         """
-        incoming = table.conform(rows).withColumn("origin", F.lit(1))
+        rows = table.conform(rows)
+        incoming = rows.withColumns({"is_incoming": F.lit(True), "is_removal": F.lit(False)})
         if delete is not None:
-            removals = delete.select(*table.key, F.lit(2).alias("origin"))
+            removals = delete.select(*table.key, F.lit(True).alias("is_removal"))
             incoming = incoming.unionByName(removals, allowMissingColumns=True)
-        years = years_of(incoming) if table.by_year else None
-        if not years and (table.by_year or incoming.isEmpty()):
+        periods = self.periods_of(incoming) if table.is_daily else None
+        if periods == set() or (periods is None and incoming.isEmpty()):
             return
 
-        stored = self.read(table, years).withColumn("origin", F.lit(0))
-        rivals = _laid_out(table, stored.unionByName(incoming))
-        if table.parent:
-            # One shuffle then serves the choice below and the checks of both key and parent.
-            rivals = rivals.repartition(*table.parent.key)
-        origin = F.col("origin")
-        standing = F.struct(origin == 2, latest, origin) if latest else origin
-        best = F.max(standing).over(Window.partitionBy(*_layout(table), *table.key))
-        winners = rivals.withColumn("wins", standing == best).where(F.col("wins") & (origin < 2))
-
-        untouched = {
-            part: path
-            for part, path in self._parts(table).items()
-            if part != _UNSPLIT and int(part) not in years
-        }
-        self._set(table, untouched | self._write(table, winners.drop("wins", "origin")))
+        untouched = {part: path for part, path in self._parts(table).items() if not _overlaps(part, periods)}
+        if self.folders(table, periods) or delete is not None:
+            stored = self.read(table, periods).withColumn("is_removal", F.lit(False))
+            rivals = self._laid_out(table, stored.unionByName(incoming, allowMissingColumns=True))
+            merged = _winners(table, rivals, self._layout(table), latest)
+        else:
+            merged = self._laid_out(table, rows)
+        self._set(table, untouched | self._write(table, merged))
 
     def _write(self, table: Table, rows: DataFrame) -> dict[str, str]:
-        path = f"data/{table.name}-{uuid.uuid4().hex}"
+        """Write laid-out rows to a new folder, and return the path of each part."""
+        path, layout = f"data/{table.name}-{uuid.uuid4().hex}", self._layout(table)
         self.written.append(path)
-        checked = constraints.guarded(table, rows, self._parents(table), _layout(table))
+        checked = constraints.guarded(table, rows, self._parents(table), layout)
         with constraints.raising_violations():
-            checked.write.parquet(self._folder.resolve(path), partitionBy=_layout(table) or None)
-        if not table.by_year:
-            return {_UNSPLIT: path}
-        names = (name for name in self._folder.names_in(path) if name.startswith(_YEAR))
+            checked.write.parquet(self._folder.resolve(path), partitionBy=layout or None)
+        if not layout:
+            return {_WHOLE: path}
+        names = (name for name in self._folder.names_in(path) if name.startswith(_PERIOD))
         return {name.partition("=")[2]: f"{path}/{name}" for name in names}
 
+    def _layout(self, table: Table) -> list[str]:
+        return [_PERIOD] if table.is_daily and self._manifest["period"] else []
+
+    def _laid_out(self, table: Table, rows: DataFrame) -> DataFrame:
+        period = self._manifest["period"]
+        return rows.withColumn(_PERIOD, F.trunc("trade_date", period)) if self._layout(table) else rows
+
     def _parents(self, table: Table) -> DataFrame | None:
         return self.read(table.parent) if table.parent else None
 
@@ -169,12 +180,20 @@ class Transaction(Snapshot):
 
 
 class Warehouse:
-    """The tables under `location`, on any file system that Spark can write to."""
+    """The tables under `location`, on any file system that Spark can write to.
 
-    def __init__(self, spark: SparkSession, location: str):
+    Daily tables are split by `period`, so that a merge rewrites only the periods it touches. Shorter
+    periods make daily loads cheaper and files smaller; None suits a small warehouse. An existing warehouse
+    keeps the period that it was created with.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, period: str | None = "year"):
+        if period not in (None, *PERIODS):
+            raise ValueError(f"period must be None or one of {', '.join(PERIODS)}")
         self.spark = spark
         self._folder = Folder(spark, location)
         self.location = self._folder.location
+        self._initial_period = period
         names = self._folder.names_in("manifests")
         self._version = max((int(name[:-5]) for name in names if name.endswith(".json")), default=0)
         self._own_folders: set[str] = set()
@@ -202,9 +221,9 @@ class Warehouse:
             for path in changes.written:
                 self._folder.remove(path)
             raise
+        self._own_folders.update(changes.written)
         if after != before:
             self._publish(version + 1, after)
-        self._own_folders.update(changes.written)
 
     def purge(self, keep_versions: int = 1) -> None:
         """Remove the folders that this object wrote and that the newest versions no longer use."""
@@ -213,7 +232,10 @@ class Warehouse:
             self._own_folders.discard(path)
 
     def unused_folders(self, keep_versions: int = 1) -> list[str]:
-        """The data folders that the newest versions do not use, for a retention policy to remove."""
+        """The data folders that the newest versions do not use, for a retention policy to remove.
+
+        Ask while no job is writing: the folders of an unfinished transaction are not in use yet either.
+        """
         present = {f"data/{name}" for name in self._folder.names_in("data")}
         return [self._folder.resolve(path) for path in sorted(present - self._folders_in_use(keep_versions))]
 
@@ -222,7 +244,7 @@ class Warehouse:
             raise ValueError("The current version must be kept")
         latest = self._latest_version()
         return {
-            path.partition(f"/{_YEAR}=")[0]
+            path.partition(f"/{_PERIOD}=")[0]
             for version in range(max(1, latest - keep_versions + 1), latest + 1)
             for entry in self._manifest(version)["tables"].values()
             for path in entry["parts"].values()
@@ -237,7 +259,7 @@ class Warehouse:
 
     def _manifest(self, version: int) -> dict:
         if version == 0:
-            return {"tables": {}, "notes": {}}
+            return {"period": self._initial_period, "tables": {}, "notes": {}}
         return json.loads(self._folder.read_text(_manifest_path(version)))
 
     def _publish(self, version: int, manifest: dict) -> None:
@@ -248,17 +270,26 @@ class Warehouse:
             raise ConcurrentWrite(f"Version {version} of {self.location} was published by another writer")
 
 
-def years_of(rows: DataFrame) -> set[int]:
-    """The calendar years in which `rows` have a trade date."""
-    return {row[0] for row in rows.select(F.year("trade_date")).distinct().collect()}
+def period_for(table_bytes: int) -> str | None:
+    """A period that suits daily tables of this size. Splitting a small one would only multiply its files."""
+    if table_bytes < 2**30:
+        return None
+    return "year" if table_bytes < 2**40 else "month"
 
 
-def _layout(table: Table) -> list[str]:
-    return [_YEAR] if table.by_year else []
+def _winners(table: Table, rivals: DataFrame, layout: list[str], latest: str | None) -> DataFrame:
+    """The row that stays for each key. Two incoming rows with one key both stay, and fail the write."""
+    if table.parent:
+        # One shuffle then serves the choice below and the checks of both key and parent.
+        rivals = rivals.repartition(*table.parent.key)
+    standing = F.struct("is_removal", *([latest] if latest else []), "is_incoming")
+    best = F.max(standing).over(Window.partitionBy(*layout, *table.key))
+    judged = rivals.withColumn("stays", (standing == best) & ~F.col("is_removal"))
+    return judged.where("stays").select(*table.columns, *layout)
 
 
-def _laid_out(table: Table, rows: DataFrame) -> DataFrame:
-    return rows.withColumn(_YEAR, F.year("trade_date")) if table.by_year else rows
+def _overlaps(part: str, periods: Collection[str] | None) -> bool:
+    return periods is None or part == _WHOLE or part in periods
 
 
 def _manifest_path(version: int) -> str:

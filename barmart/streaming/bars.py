@@ -14,7 +14,7 @@ from barmart.operators import metrics, staging
 from barmart.plans.marts import catch_up_marts, refresh_marts
 from barmart.plans.staging import register_instruments
 from barmart.runtime import materialize, run_together
-from barmart.sources.warehouse import Transaction, Warehouse, years_of
+from barmart.sources.warehouse import Transaction, Warehouse
 from barmart.streaming import sinks
 from barmart.tables import (
     BAR_KEY,
@@ -53,17 +53,17 @@ def refresh_layers(raw_bars: DataFrame, warehouse: Warehouse, interval: str | No
         catch_up_marts(changes)
         newest = F.max(F.struct("ingested_at", *VALUES)).alias("newest")
         arrivals = batch.groupBy(*RAW_BARS.key).agg(newest).select(*RAW_BARS.key, "newest.*")
-        years, *_ = run_together(
+        periods, *_ = run_together(
             changes.spark,
             [
-                partial(years_of, batch),
+                partial(changes.periods_of, batch),
                 partial(changes.merge, RAW_BARS, arrivals, latest="ingested_at"),
                 partial(register_instruments, changes, batch),
             ],
         )
         days = batch.select(*TICKER_DAY).distinct()
-        rivals = changes.read(RAW_BARS, years).join(days, list(TICKER_DAY), "left_semi")
-        pending = staging.pending_bars(rivals, changes.read(INSTRUMENTS), changes.read(STAGED_BARS, years))
+        rivals = changes.read(RAW_BARS, periods).join(days, list(TICKER_DAY), "left_semi")
+        pending = staging.pending_bars(rivals, changes.read(INSTRUMENTS), changes.read(STAGED_BARS, periods))
         changed = materialize(pending)
         changes.merge(STAGED_BARS, changed)
         refresh_marts(changes, changed)

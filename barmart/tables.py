@@ -6,7 +6,6 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True, eq=False)
@@ -38,13 +37,12 @@ class Table:
         return [name for name in self.columns if name in self.key or name in self.not_null]
 
     @property
-    def by_year(self) -> bool:
-        """Daily tables are stored by year, so that a merge rewrites only the years it touches."""
+    def is_daily(self) -> bool:
         return "trade_date" in self.key
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """This table's columns of `rows`, in its order and with its types."""
-        return rows.select(*(F.col(name).cast(kind) for name, kind in self.columns.items()))
+        return rows.selectExpr(*(f"CAST(`{name}` AS {kind})" for name, kind in self.columns.items()))
 
 
 PRICES = ("open", "high", "low", "close")
