@@ -6,15 +6,16 @@ import logging
 from collections.abc import Callable
 from datetime import datetime
 from enum import StrEnum
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from barmart.operators.loading import accepted, latest_candles
 from barmart.operators.staging import with_instrument_id
 from barmart.plans.marts import mart_reports, write_mart, write_marts
-from barmart.plans.raw import load_reports, log_load_totals, upsert_requested
+from barmart.plans.raw import apply_loads, load_records, raw_reports
 from barmart.plans.reporting import Reports, publish
 from barmart.plans.staging import register_instruments, stage_bars, staging_reports
+from barmart.runtime import run_together
 from barmart.sources.warehouse import Transaction, Warehouse
 from barmart.tables import (
     INSTRUMENTS,
@@ -52,12 +53,12 @@ def full_rebuild(
     with warehouse.transaction() as changes:
         # Quarantined bars go too, because their ids mean nothing once instruments are numbered afresh.
         changes.drop(ORPHAN_BARS, *reversed(WAREHOUSE_TABLES))
-        changes.create(*WAREHOUSE_TABLES)
-        changes.replace(RAW_BARS, latest_candles(accepted(candles, requests)))
+        changes.notes.clear()
+        apply_loads(changes, candles, requests)
         register_instruments(changes, changes.read(RAW_BARS), now)
         changes.replace(STAGED_BARS, with_instrument_id(changes.read(RAW_BARS), changes.read(INSTRUMENTS)))
         write_marts(changes)
-    return _report(warehouse, candles, requests)
+    return _report(warehouse)
 
 
 def incremental_load(
@@ -74,26 +75,27 @@ def incremental_load(
     Given the same `run_id`, it skips the stages that are already published; use a new id for new input.
     """
     actions: dict[Step, Callable[[Transaction], object]] = {
-        Step.RAW: lambda changes: upsert_requested(changes, candles, requests),
+        Step.RAW: lambda changes: apply_loads(changes, candles, requests),
         Step.INSTRUMENTS: lambda changes: register_instruments(changes, changes.read(RAW_BARS), now),
         Step.STAGED_BARS: stage_bars,
         Step.MARKET_DATA: lambda changes: write_mart(changes, MARKET_DATA),
         Step.MARKET_METRICS: lambda changes: write_mart(changes, MARKET_METRICS),
     }
+
+    def perform(changes: Transaction, step: Step) -> None:
+        before_step(step)
+        actions[step](changes)
+
     progress = warehouse.snapshot().notes.get(_PROGRESS, {})
     finished = progress["stages"] if run_id and progress.get("run_id") == run_id else 0
     for number, stage in enumerate(_STAGES[finished:], start=finished + 1):
         with warehouse.transaction() as changes:
-            for step in stage:
-                before_step(step)
-                actions[step](changes)
+            run_together(warehouse.spark, [partial(perform, changes, step) for step in stage])
             changes.notes[_PROGRESS] = {"run_id": run_id, "stages": number}
-    return _report(warehouse, candles, requests)
+    return _report(warehouse)
 
 
-def _report(warehouse: Warehouse, candles: DataFrame, requests: DataFrame) -> Reports:
+def _report(warehouse: Warehouse) -> Reports:
     snapshot = warehouse.snapshot()
-    results = load_reports(snapshot, candles, requests) | staging_reports(snapshot) | mart_reports(snapshot)
-    reports = publish(warehouse, results)
-    log_load_totals(reports)
-    return reports
+    validations = raw_reports(snapshot) | staging_reports(snapshot) | mart_reports(snapshot)
+    return load_records(snapshot) | publish(warehouse, validations)

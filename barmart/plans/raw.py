@@ -4,51 +4,43 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barmart.operators import loading, raw_quality
-from barmart.plans.reporting import Reports, export, publish
-from barmart.runtime import materialize
+from barmart.plans.reporting import Reports, export, publish, read_results, write_results
+from barmart.runtime import materialize, run_together
 from barmart.sources.warehouse import Snapshot, Transaction, Warehouse
 from barmart.tables import RAW_BARS, WAREHOUSE_TABLES
 
 log = logging.getLogger(__name__)
 
+_OUTCOMES, _COUNTS = "report_load_outcomes", "report_load_counts"
 _TURNED_AWAY = ("no_tickers", "rolled_back")
 
 
-def upsert_requested(changes: Transaction, candles: DataFrame, requests: DataFrame) -> None:
-    """Create missing tables, and upsert the latest accepted candle of each ticker and day."""
+def apply_loads(changes: Transaction, candles: DataFrame, requests: DataFrame) -> None:
+    """Create missing tables, upsert the accepted candles, and record what became of every load."""
     changes.create(*WAREHOUSE_TABLES)
-    changes.merge(RAW_BARS, materialize(loading.latest_candles(loading.accepted(candles, requests))))
+    run_together(changes.spark, [partial(step, changes, candles, requests) for step in (_upsert, _record)])
 
 
-def load_reports(snapshot: Snapshot, candles: DataFrame, requests: DataFrame) -> Reports:
-    landed = materialize(loading.landed_counts(candles, requests))
-    return {
-        "report_load_outcomes": loading.outcomes(landed, requests),
-        "report_load_counts": loading.fetch_counts(landed, requests),
-        "report_raw_coverage": raw_quality.coverage(snapshot.read(RAW_BARS)).orderBy("ticker"),
-    }
+def load_records(snapshot: Snapshot) -> Reports:
+    """What the last run did with each load, and how many candles it found per requested ticker."""
+    return read_results(snapshot, [_OUTCOMES, _COUNTS])
 
 
-def log_load_totals(reports: Reports) -> None:
-    """Log the loads and upserted rows per status, as a warning where loads were refused or rejected."""
-    totals = reports["report_load_outcomes"].groupBy("status").agg(F.count("*"), F.sum("affected_rows"))
-    for status, loads, rows in sorted(totals.collect()):
-        level = logging.WARNING if status in _TURNED_AWAY else logging.INFO
-        log.log(level, "%s: %d loads, %d rows upserted", status, loads, rows)
+def raw_reports(snapshot: Snapshot) -> Reports:
+    return {"report_raw_coverage": raw_quality.coverage(snapshot.read(RAW_BARS)).orderBy("ticker")}
 
 
 def raw_load(warehouse: Warehouse, candles: DataFrame, requests: DataFrame) -> Reports:
     """Apply the requested loads to the raw table. A failed or empty run leaves its rows as they were."""
     with warehouse.transaction() as changes:
-        upsert_requested(changes, candles, requests)
-    reports = publish(warehouse, load_reports(changes, candles, requests))
-    log_load_totals(reports)
-    return reports
+        apply_loads(changes, candles, requests)
+    return load_records(changes) | publish(warehouse, raw_reports(changes))
 
 
 def upsert_batch(warehouse: Warehouse, candles: DataFrame) -> DataFrame:
@@ -79,3 +71,23 @@ def quarantine_suspect_bars(warehouse: Warehouse) -> Reports:
     """Split the raw table into `raw_bars_clean` and `raw_bars_quarantine`, leaving it as it is."""
     clean, suspect = raw_quality.split_suspect(warehouse.read(RAW_BARS))
     return publish(warehouse, {"raw_bars_clean": clean, "raw_bars_quarantine": suspect})
+
+
+def _upsert(changes: Transaction, candles: DataFrame, requests: DataFrame) -> None:
+    winners = loading.latest_candles(loading.accepted(candles, requests))
+    if changes.folders(RAW_BARS):
+        changes.merge(RAW_BARS, materialize(winners))
+    else:
+        changes.replace(RAW_BARS, winners)
+
+
+def _record(changes: Transaction, candles: DataFrame, requests: DataFrame) -> None:
+    landed = materialize(loading.landed_counts(candles, requests))
+    write_results(
+        changes,
+        {_OUTCOMES: loading.outcomes(landed, requests), _COUNTS: loading.fetch_counts(landed, requests)},
+    )
+    totals = load_records(changes)[_OUTCOMES].groupBy("status").agg(F.count("*"), F.sum("affected_rows"))
+    for status, loads, rows in sorted(totals.collect()):
+        level = logging.WARNING if status in _TURNED_AWAY else logging.INFO
+        log.log(level, "%s: %d loads, %d rows upserted", status, loads, rows)

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from barmart.runtime import run_together
-from barmart.sources.warehouse import Transaction, Warehouse
+from barmart.sources.warehouse import Snapshot, Transaction, Warehouse
 from barmart.tables import Table
 
 Reports = dict[str, DataFrame]
@@ -22,13 +22,22 @@ def replace_all(changes: Transaction, contents: Mapping[Table, DataFrame]) -> No
     run_together(changes.spark, [partial(changes.replace, table, rows) for table, rows in contents.items()])
 
 
+def write_results(changes: Transaction, results: Reports) -> None:
+    """Store each result under its name, in place of the earlier one."""
+    replace_all(changes, {Table.like(name, rows): rows for name, rows in results.items()})
+    log.info("Wrote %s", ", ".join(results))
+
+
+def read_results(snapshot: Snapshot, names: Iterable[str]) -> Reports:
+    stored = {table.name: table for table in snapshot.tables}
+    return {name: snapshot.read(stored[name]) for name in names}
+
+
 def publish(warehouse: Warehouse, results: Reports) -> Reports:
-    """Store each result under its name, replacing the earlier ones together, and return what was stored."""
-    contents = {Table.like(name, rows): rows for name, rows in results.items()}
+    """Replace the earlier results all at once, and return what was stored."""
     with warehouse.transaction() as changes:
-        replace_all(changes, contents)
-    log.info("Published %s", ", ".join(results))
-    return {table.name: changes.read(table) for table in contents}
+        write_results(changes, results)
+    return read_results(changes, results)
 
 
 def export(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:

@@ -24,6 +24,7 @@ SESSION_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -31,9 +32,9 @@ SESSION_SETTINGS = {
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
-    """A session with the settings the jobs are tuned for; `settings` overrides them."""
-    builder = SparkSession.builder.appName("barmart").config(map={**SESSION_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """The active session as it is, or else a new one that is tuned for the jobs; `settings` override."""
+    builder = SparkSession.builder.appName("barmart").config(map=SESSION_SETTINGS | (settings or {}))
+    return SparkSession.getActiveSession() or (builder.master(master) if master else builder).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:

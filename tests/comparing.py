@@ -21,6 +21,11 @@ def run_sql(folder: str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
+    """The given columns as sorted tuples."""
+    return [tuple(row) for row in frame.select(*columns).orderBy(*columns).collect()]
+
+
 def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table, in_order: bool = False) -> None:
     tables = [rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected)]
     assert _signature(tables[0]) == _signature(tables[1])

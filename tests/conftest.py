@@ -6,8 +6,6 @@ import pytest
 from barmart import Warehouse, build_session
 from tests import samples
 
-pytest.register_assert_rewrite("tests.comparing")
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -23,6 +21,21 @@ def spark():
     return session
 
 
+@pytest.fixture
+def configure(spark):
+    """Change Spark SQL settings for one test."""
+    earlier = {}
+
+    def change(settings):
+        for name, value in settings.items():
+            earlier.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in earlier.items():
+        spark.conf.set(name, value)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
