@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from functools import partial
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
@@ -14,7 +15,7 @@ from barmart.runtime import materialize, run_together
 
 _FEATURES = ("volatility", "liquidity")
 _POINTS_PER_TASK = 500_000
-# A deviation below this share of the mean is rounding, and the feature counts as constant.
+# A deviation below this share of the mean is rounding, and such a constant feature separates nothing.
 _CONSTANT_SHARE = 1e-14
 
 
@@ -37,20 +38,21 @@ def cluster(profiles: DataFrame, groups: int = 4, starts: int = 3) -> DataFrame:
     count, *moments = profiles.agg(
         F.count("*"), *(F.array(F.avg(name), F.stddev_pop(name)) for name in _FEATURES)
     ).first()
-    if count == 0:
+    standardised = [
+        (F.col(name) - mean) / deviation
+        for name, (mean, deviation) in zip(_FEATURES, moments, strict=True)
+        if count and deviation > _CONSTANT_SHARE * abs(mean)
+    ]
+    if not standardised:
         return profiles.withColumn("cluster", F.lit(0))
 
-    standardised = (
-        (F.col(name) - mean) / deviation if deviation > _CONSTANT_SHARE * abs(mean) else F.lit(0.0)
-        for name, (mean, deviation) in zip(_FEATURES, moments, strict=True)
-    )
     points = materialize(
         profiles.withColumn("features", array_to_vector(F.array(*standardised)))
         .repartition(math.ceil(count / _POINTS_PER_TASK), "instrument_id")
         .sortWithinPartitions("instrument_id")
     )
-    fits = [KMeans(k=groups, seed=seed, initSteps=groups, maxIter=300) for seed in range(starts)]
-    models = run_together(points.sparkSession, [lambda fit=fit: fit.fit(points) for fit in fits])
+    attempts = (KMeans(k=groups, seed=seed, initSteps=groups, maxIter=300) for seed in range(starts))
+    models = run_together(points.sparkSession, [partial(attempt.fit, points) for attempt in attempts])
     best = min(models, key=_badness)
 
     centres = [tuple(centre) for centre in best.clusterCenters()]

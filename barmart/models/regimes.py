@@ -21,6 +21,10 @@ _PHASES = (
 _HALF_WEIGHT_INSTRUMENTS = 10
 # Before any evidence, a phase is expected to last about a month.
 _PRIOR_STAYS, _PRIOR_SWITCHES = 190.0, 10.0
+# Turbulence scatters in proportion to its level, so its logarithm is modelled; this keeps that finite.
+_QUIETEST = 0.1
+# Any day fits either state at least this well, so that one freak day does not make a phase.
+_FLUKE = 0.01
 _MAX_ITERATIONS = 200
 _TOLERANCE = 1e-4
 
@@ -56,7 +60,7 @@ def label_days(days: DataFrame) -> DataFrame:
 def _label(days: pd.DataFrame) -> pd.DataFrame:
     days = days.sort_values("trade_date")
     weights = (days["instruments"] / (days["instruments"] + _HALF_WEIGHT_INSTRUMENTS)).to_numpy()
-    probability = _fit(np.sqrt(days["turbulence"].fillna(1.0).to_numpy()), weights)
+    probability = _fit(np.log(days["turbulence"].fillna(1.0).to_numpy() + _QUIETEST), weights)
     turbulent = probability > 0.5
     return days.assign(
         turbulent_probability=probability,
@@ -78,7 +82,7 @@ def _fit(levels: np.ndarray, weights: np.ndarray) -> np.ndarray:
         errors = weights[:, None] * (levels[:, None] - means) ** 2
         variance = max((states * errors).sum() / len(observed), _TOLERANCE**2)
         counts = moves + np.where(np.eye(2), _PRIOR_STAYS, _PRIOR_SWITCHES)
-        likelihoods = np.exp((errors.min(axis=1, keepdims=True) - errors) / (2 * variance))
+        likelihoods = np.exp((errors.min(axis=1, keepdims=True) - errors) / (2 * variance)) + _FLUKE
         earlier = states
         states, moves = _smooth(likelihoods, counts / counts.sum(axis=1, keepdims=True))
         if np.abs(states - earlier).mean() < _TOLERANCE:

@@ -7,16 +7,16 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barmart.runtime import materialize
+from barmart.runtime import materialize, materialize_as_table
 
 
 def connected_components(edges: DataFrame, scope: str) -> DataFrame:
     """Label the ends of undirected edges `(scope, a, b)`, giving rows of `(scope, node, component)`.
 
     Each value of `scope` is a graph of its own, and a component is labelled with one of its nodes. In every
-    step each node merges into its foremost neighbour. Steps alternate between the lowest id, which closes
-    stars and cliques at once, and a hashed order, which shrinks any graph by a constant factor on average.
-    So even a chain takes a logarithmic number of steps. Every step is checkpointed.
+    step each node merges into its foremost neighbour. At first that is the lowest id, which closes stars and
+    cliques at once. Later steps use a hashed order, which shrinks any graph by a constant factor on average,
+    so even a chain takes a logarithmic number of steps. Every step is saved in the shared folder.
     """
     steps: list[DataFrame] = []
     edges = materialize(edges.select(scope, "a", "b").distinct())
@@ -26,7 +26,7 @@ def connected_components(edges: DataFrame, scope: str) -> DataFrame:
         for end in ("a", "b"):
             edges = _relabel(edges, end, leaders, scope)
         contracted = edges.select(scope, F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        edges = materialize(contracted.where(F.col("a") != F.col("b")).distinct())
+        edges = materialize_as_table(contracted.where(F.col("a") != F.col("b")).distinct())
     return reduce(lambda later, step: _relabel(step, "component", later, scope), reversed(steps))
 
 
@@ -34,7 +34,7 @@ def _leaders(edges: DataFrame, scope: str, step: int) -> DataFrame:
     """Every node with the foremost of its neighbours and itself."""
 
     def ranked(end: str) -> Column:
-        rank = F.xxhash64(F.lit(step), end) if step % 2 else F.col(end)
+        rank = F.xxhash64(F.lit(step), end) if step else F.col(end)
         return F.struct(rank.alias("rank"), F.col(end).alias("id"))
 
     foremost = F.least(ranked("a"), ranked("b")).alias("foremost")

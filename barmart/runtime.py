@@ -64,6 +64,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """As `materialize`, but as Parquet files, whose size the planner measures.
+
+    A checkpoint keeps the estimate of the plan that made it. Joins multiply estimates, so in a loop they
+    would soon have millions of digits, and planning would take longer than the work.
+    """
+    spark = rows.sparkSession
+    location = scratch_folder(spark, "table")
+    rows.write.parquet(location)
+    return spark.read.schema(rows.schema).parquet(location)
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions side by side; once all have ended, return results or raise."""
     with ThreadPoolExecutor() as pool:
