@@ -185,7 +185,7 @@ def _settle_crowds(
     components = materialize(connected_components(_spanning_links(trial, series, search), "year"))
 
     labelled = _with_component(members, components)
-    counts = labelled.join(crowded, _BUCKET).groupBy(*_BUCKET, "component").count()
+    counts = labelled.groupBy(*_BUCKET, "component").count()
     largest = materialize(counts.groupBy(*_BUCKET).agg(F.max_by("component", "count").alias("largest")))
     settled = F.col("component").eqNullSafe(F.col("largest")).alias("settled")
     links = components.withColumnsRenamed({"node": "a", "component": "b"})

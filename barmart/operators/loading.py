@@ -20,6 +20,7 @@ from barmart.functions.values import five_values, nan_as_null
 from barmart.tables import RAW_BARS, TICKER_DAY, VALUES
 
 _LOAD_TICKER = ["load_id", "ticker"]
+_LANDED_FIGURES = ["landed_rows", "undatable_rows", "wanted_rows"]
 
 
 def dated(candles: DataFrame) -> DataFrame:
@@ -58,16 +59,16 @@ def request_entries(requests: DataFrame) -> DataFrame:
     )
 
 
-def requested(candles: DataFrame, requests: DataFrame) -> DataFrame:
-    """The dated candles whose ticker and date their load asked for. Redeliveries stay."""
-    matched = dated(candles).join(request_entries(requests), _LOAD_TICKER)
+def requested(dated_candles: DataFrame, requests: DataFrame) -> DataFrame:
+    """The candles whose ticker and date their load asked for."""
+    matched = dated_candles.join(request_entries(requests), _LOAD_TICKER)
     return matched.where(_within_request()).drop("start_date", "end_date")
 
 
 def accepted(candles: DataFrame, requests: DataFrame) -> DataFrame:
     """The requested candles of the loads that hold no undatable candle; other loads are rejected whole."""
     rejected = dated(candles).where(F.isnull("trade_date")).select("load_id").distinct()
-    return requested(candles, requests.join(rejected, "load_id", "left_anti"))
+    return requested(dated(candles), requests.join(rejected, "load_id", "left_anti"))
 
 
 def latest_candles(candles: DataFrame, source: str = defaults.SOURCE) -> DataFrame:
@@ -97,12 +98,14 @@ def landed_counts(candles: DataFrame, requests: DataFrame) -> DataFrame:
     distinct = dated(candles).select("candle_id", *_LOAD_TICKER, "trade_date").distinct()
     return (
         distinct.join(request_entries(requests), _LOAD_TICKER, "left")
-        .groupBy(*_LOAD_TICKER)
+        # Grouping by the bare join keys would rely on the join's partitions, and bar splitting a hot one.
+        .groupBy(F.struct(*_LOAD_TICKER).alias("entry"))
         .agg(
             F.count("*").alias("landed_rows"),
             F.count_if(F.isnull("trade_date")).alias("undatable_rows"),
             F.count_if(_within_request()).alias("wanted_rows"),
         )
+        .select("entry.*", *_LANDED_FIGURES)
     )
 
 
@@ -122,8 +125,7 @@ def fetch_counts(landed: DataFrame, requests: DataFrame) -> DataFrame:
 
 def outcomes(landed: DataFrame, requests: DataFrame) -> DataFrame:
     """From `landed_counts`: each request's status (no_tickers, rolled_back, no_data, applied) and counts."""
-    figures = ["landed_rows", "undatable_rows", "wanted_rows"]
-    counts = landed.groupBy("load_id").agg(*(F.sum(name).alias(name) for name in figures))
+    counts = landed.groupBy("load_id").agg(*(F.sum(name).alias(name) for name in _LANDED_FIGURES))
     status = (
         F.when(F.col("listed") == 0, "no_tickers")
         .when(F.col("undatable_rows") > 0, "rolled_back")
@@ -133,7 +135,7 @@ def outcomes(landed: DataFrame, requests: DataFrame) -> DataFrame:
     return (
         requests.select("load_id", F.size(ticker_list("tickers")).alias("listed"))
         .join(counts, "load_id", "left")
-        .fillna(0, figures)
+        .fillna(0, _LANDED_FIGURES)
         .select(
             "load_id",
             status.alias("status"),

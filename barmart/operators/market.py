@@ -14,9 +14,9 @@ from barmart.operators import sessions
 from barmart.operators.metrics import usable_returns
 from barmart.runtime import materialize
 
-# A quantile sketch of this accuracy errs by 1 in 10,000 positions, so these two enclose the median.
-_SKETCH_ACCURACY = 10_000
-_MEDIAN_BRACKET = [0.4995, 0.5005]
+# A quantile sketch of this accuracy errs by 1 in 1,000 positions at most, so these two enclose the median.
+_SKETCH_ACCURACY = 1_000
+_MEDIAN_BRACKET = [0.495, 0.505]
 _FLAT_DEVIATION = 1e-9
 
 
@@ -72,7 +72,7 @@ def _exact_medians(returns: DataFrame, brackets: DataFrame) -> DataFrame:
     """Each day's exact median, given two values per day that enclose it.
 
     Moving the returns outside the bracket onto its ends leaves the middle positions as they are, and
-    leaves about a thousandth of a day's distinct values to be counted and ordered.
+    leaves about a hundredth of a day's distinct values to be counted and ordered.
     """
     clamped = F.least(F.greatest("return", F.col("bracket")[0]), F.col("bracket")[1])
     counts = sessions.join_daily(returns, brackets).groupBy("trade_date", clamped.alias("value")).count()

@@ -54,4 +54,7 @@ def _with_position(sliced: DataFrame, group: list[str], name: str) -> DataFrame:
     pieces = sliced.groupBy(*group, SLICE).agg(F.count("*").alias("size"), F.min(_SEQUENCE).alias("first"))
     earlier_rows = F.sum("size").over(Window.partitionBy(*group).orderBy(SLICE)) - F.col("size")
     shifts = pieces.select(*group, SLICE, (earlier_rows + 1 - F.col("first")).alias(name))
+    if not group:
+        # One row per shuffle partition.
+        shifts = F.broadcast(shifts)
     return sliced.join(shifts, [*group, SLICE]).withColumn(name, F.col(name) + F.col(_SEQUENCE))

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +12,8 @@ from barmart.runtime import materialize
 from barmart.tables import TICKER_DAY
 
 _DELIVERY_ORDER = ("fetched_at", "candle_id")
+# A hot bar holds more than one in this many candles, which bounds the broadcast list of hot bars.
+_MAX_HOT_BARS = 200_000
 
 
 def bar_versions(candles: DataFrame, hot_deliveries: int = 10_000) -> DataFrame:
@@ -23,25 +23,18 @@ def bar_versions(candles: DataFrame, hot_deliveries: int = 10_000) -> DataFrame:
     into slices that are condensed in parallel and stitched together; the result is the same either way.
     """
     deliveries = storable(candles).select(*TICKER_DAY, *_DELIVERY_ORDER, five_values().alias("values"))
-    counts = deliveries.groupBy(*TICKER_DAY).count()
-    hot_bars = materialize(counts.where(F.col("count") > hot_deliveries))
+    limit = max(hot_deliveries, candles.count() // _MAX_HOT_BARS)
+    hot_bars = materialize(deliveries.groupBy(*TICKER_DAY).count().where(F.col("count") > limit))
     if hot_bars.isEmpty():
         versions = _versions(deliveries, TICKER_DAY)
     else:
-        cold = _versions(deliveries.join(hot_bars, list(TICKER_DAY), "left_anti"), TICKER_DAY)
-        hot = _sliced_versions(deliveries.join(hot_bars, list(TICKER_DAY), "left_semi"))
-        versions = cold.unionByName(hot)
+        cold, hot = (deliveries.join(F.broadcast(hot_bars), list(TICKER_DAY), how) for how in ("anti", "semi"))
+        versions = _versions(cold, TICKER_DAY).unionByName(_sliced_versions(hot))
     return versions.select(
         *TICKER_DAY, F.col("version").cast("int"), "values.*", "valid_from", "valid_to", "deliveries"
     )
 
 
-def known_at(versions: DataFrame, moment: datetime) -> DataFrame:
-    """The version of each bar that was current at `moment`."""
-    superseded = F.coalesce(F.col("valid_to") <= moment, F.lit(False))
-    return versions.where((F.col("valid_from") <= moment) & ~superseded)
-
-
 def _versions(deliveries: DataFrame, group: tuple[str, ...]) -> DataFrame:
     """Condense each group's deliveries into numbered runs, with a single shuffle."""
     in_order = Window.partitionBy(*group).orderBy(*_DELIVERY_ORDER)

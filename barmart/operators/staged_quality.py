@@ -106,8 +106,8 @@ def mart_summary(market_data: DataFrame, metrics: DataFrame) -> DataFrame:
 
 
 def preview(mart: DataFrame, rows: int = 10) -> DataFrame:
-    """The first rows of a mart by key, for a look by eye."""
-    return mart.orderBy(*BAR_KEY).limit(rows)
+    """Any few rows of a mart, for a look by eye. They are fetched now, which reads only the first files."""
+    return mart.sparkSession.createDataFrame(mart.limit(rows).toArrow(), mart.schema)
 
 
 def _repeated(rows: DataFrame, key: tuple[str, ...], label: str) -> DataFrame:

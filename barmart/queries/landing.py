@@ -45,8 +45,9 @@ def candles_to_bars(spark: SparkSession, folder: str) -> DataFrame:
 
 def request_filter(spark: SparkSession, folder: str) -> DataFrame:
     """The distinct candles that match their load's ticker list and date range."""
-    kept = loading.requested(*read_each(spark, folder, CANDLES, LOAD_REQUESTS))
-    return kept.select("candle_id", "load_id", *TICKER_DAY, "close").distinct()
+    candles, requests = read_each(spark, folder, CANDLES, LOAD_REQUESTS)
+    distinct = loading.dated(candles).select("candle_id", "load_id", *TICKER_DAY, "close").distinct()
+    return loading.requested(distinct, requests).select(*distinct.columns)
 
 
 def load_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,6 +25,9 @@ PERIODS = ("year", "quarter", "month", "week")
 _PERIOD = "period_start"
 # The name of the only part of a table that is not split into periods.
 _WHOLE = "all"
+# In a merge, the highest standing decides a key. A removal outranks every row.
+_STANDING = "merge_standing"
+_REMOVAL = 2**63 - 1
 
 
 class MissingTable(LookupError):
@@ -132,13 +135,14 @@ class Transaction(Snapshot):
     ) -> None:
         """Insert `rows`, each replacing the stored row with its key, and remove the keys in `delete`.
 
-        With `latest`, a stored row stays if it is greater in that column. Only the periods that hold a given
-        key are read and rewritten. Finding them takes a pass over the input, so materialize a costly one.
+        With `latest`, a stored row stays if it is later in that timestamp column. Only the periods that hold
+        a given key are rewritten. Finding them takes a pass over the input, so materialize a costly one.
         """
         rows = table.conform(rows)
-        incoming = rows.withColumns({"is_incoming": F.lit(True), "is_removal": F.lit(False)})
+        standing = 2 * F.unix_micros(latest) if latest else F.lit(0)
+        incoming = rows.withColumn(_STANDING, standing + 1)
         if delete is not None:
-            removals = delete.select(*table.key, F.lit(True).alias("is_removal"))
+            removals = delete.select(*table.key, F.lit(_REMOVAL).alias(_STANDING))
             incoming = incoming.unionByName(removals, allowMissingColumns=True)
         periods = self.periods_of(incoming) if table.is_daily else None
         if periods == set() or (periods is None and incoming.isEmpty()):
@@ -146,9 +150,8 @@ class Transaction(Snapshot):
 
         untouched = {part: path for part, path in self._parts(table).items() if not _overlaps(part, periods)}
         if self.folders(table, periods) or delete is not None:
-            stored = self.read(table, periods).withColumn("is_removal", F.lit(False))
-            rivals = self._laid_out(table, stored.unionByName(incoming, allowMissingColumns=True))
-            merged = _winners(table, rivals, self._layout(table), latest)
+            rivals = self.read(table, periods).withColumn(_STANDING, standing).unionByName(incoming)
+            merged = _winners(table, self._laid_out(table, rivals), self._layout(table))
         else:
             merged = self._laid_out(table, rows)
         self._set(table, untouched | self._write(table, merged))
@@ -277,15 +280,15 @@ def period_for(table_bytes: int) -> str | None:
     return "year" if table_bytes < 2**40 else "month"
 
 
-def _winners(table: Table, rivals: DataFrame, layout: list[str], latest: str | None) -> DataFrame:
-    """The row that stays for each key. Two incoming rows with one key both stay, and fail the write."""
+def _winners(table: Table, rivals: DataFrame, layout: list[str]) -> DataFrame:
+    """The rows that no row with their key outranks. Two incoming ones both stay, and fail the write."""
     if table.parent:
         # One shuffle then serves the choice below and the checks of both key and parent.
         rivals = rivals.repartition(*table.parent.key)
-    standing = F.struct("is_removal", *([latest] if latest else []), "is_incoming")
+    standing = F.col(_STANDING)
     best = F.max(standing).over(Window.partitionBy(*layout, *table.key))
-    judged = rivals.withColumn("stays", (standing == best) & ~F.col("is_removal"))
-    return judged.where("stays").select(*table.columns, *layout)
+    judged = rivals.withColumn("goes", (standing < best) | (standing == _REMOVAL))
+    return judged.where("goes IS NOT TRUE").select(*table.columns, *layout)
 
 
 def _overlaps(part: str, periods: Collection[str] | None) -> bool:

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -32,9 +35,15 @@ FEED_QUALITY = Table(
 )
 
 
-def deduplicate(candles: DataFrame, output: str, checkpoint: str, interval: str | None = None) -> StreamingQuery:
-    """Append each candle's first delivery to a Parquet folder. The state holds ids only."""
-    firsts = candles.dropDuplicates(["candle_id"])
+def deduplicate(
+    candles: DataFrame, output: str, checkpoint: str, interval: str | None = None
+) -> StreamingQuery:
+    """Append each candle's first delivery to a Parquet folder. The state holds ids only.
+
+    A streaming deduplication does not combine on the map side, so copies that lie close together are
+    dropped beforehand. Otherwise a flood of one candle would all be shuffled into one task.
+    """
+    firsts = candles.mapInArrow(_without_copies, candles.schema).dropDuplicates(["candle_id"])
     return sinks.start(firsts.writeStream.format("parquet").option("path", output), checkpoint, interval)
 
 
@@ -98,3 +107,9 @@ def monitor_feed(candles: DataFrame, warehouse: Warehouse, interval: str | None
         )
     )
     return sinks.merge_batches(hourly, warehouse, FEED_QUALITY, interval)
+
+
+def _without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        _, first_rows = np.unique(batch["candle_id"], return_index=True)
+        yield batch.take(first_rows)

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from barmart import runtime
 from barmart.operators import loading, metrics, ordering, revisions
 from barmart.operators.market import breadth
-from barmart.queries import landing_sql, market, quality, reports, series
-from barmart.queries.inputs import read, staged_bars
-from barmart.tables import CANDLES, LOAD_REQUESTS, MARKET_METRICS
+from barmart.queries import landing, landing_sql, market, quality, reports, series
+from barmart.queries.inputs import read, read_each, staged_bars
+from barmart.tables import CANDLES, LOAD_REQUESTS, MARKET_METRICS, PRICES
 from tests.comparing import assert_same_rows, run_sql
-from tests.samples import frame, request
+from tests.samples import request, write_folder
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -75,27 +75,42 @@ def test_the_generated_code_of_the_metrics_is_short_enough_to_be_compiled(
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
 
 
-def test_a_hot_load_is_split_when_requests_are_too_large_to_broadcast(spark, configure):
-    configure(
-        NO_BROADCASTS
-        | {
-            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
-        }
-    )
-    candles = spark.range(60_000, numPartitions=8).selectExpr(
+@pytest.fixture(scope="module")
+def hot_folder(spark, tmp_path_factory):
+    """Two thirds of the candles belong to one load, ticker and day."""
+    folder = tmp_path_factory.mktemp("hot")
+    spark.range(60_000, numPartitions=8).selectExpr(
         "id AS candle_id",
         "if(id % 3 > 0, 0, id % 50) AS load_id",
         "'ZORVA' AS ticker",
-        "'2024-01-02' AS begin",
-        *(f"double(id) AS {price}" for price in ("open", "high", "low", "close")),
-        "id AS volume",
-        "timestamp_seconds(id) AS fetched_at",
-    )
-    requests = frame(spark, LOAD_REQUESTS, [request(load, None) for load in range(50)])
-    winners = loading.latest_candles(loading.accepted(runtime.materialize(candles), requests))
-    assert "SortMergeJoin(skew=true)" in final_plan(winners)
+        "string(date_add(DATE '2020-01-01', int(if(id % 3 > 0, 0, id % 999)))) AS begin",
+        *(f"double(id div 7) AS {price}" for price in PRICES),
+        "1L AS volume",
+        "timestamp_seconds(id div 5000) AS fetched_at",
+    ).write.parquet(str(folder / "candles.parquet"))
+    return write_folder(folder, {LOAD_REQUESTS: [request(load, None) for load in range(50)]})
+
+
+def load_winners(spark, folder):
+    return loading.latest_candles(loading.accepted(*read_each(spark, folder, CANDLES, LOAD_REQUESTS)))
+
+
+@pytest.mark.parametrize("query", [load_winners, landing.request_filter, landing.load_outcomes])
+def test_a_hot_load_is_split_when_requests_are_too_large_to_broadcast(spark, configure, hot_folder, query):
+    small_limits = {
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    configure(NO_BROADCASTS | small_limits)
+    assert re.search(r"SortMergeJoin\(skew=true\) \[load_id#\w+, ticker", final_plan(query(spark, hot_folder)))
+
+
+def test_versions_of_a_bar_that_was_delivered_over_and_over(spark, configure, hot_folder):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    assert_same_rows(landing.candle_revisions(spark, hot_folder), run_sql(hot_folder, landing_sql.BAR_VERSIONS))
 
 
 @pytest.mark.parametrize("hot_deliveries", [0, 5])
