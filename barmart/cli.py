@@ -13,11 +13,11 @@ from barmart import defaults
 from barmart.plans import analysis, loads, maintenance, marts, raw, staging
 from barmart.plans.reporting import Reports
 from barmart.runtime import build_session
-from barmart.sources import landing
+from barmart.sources import decoding, landing
 from barmart.sources.warehouse import PERIODS, Warehouse
 from barmart.streaming import bars as bar_streams
 from barmart.streaming import candles as candle_streams
-from barmart.tables import CANDLES, LOAD_REQUESTS, RAW_BARS, STAGED_BARS, WAREHOUSE_TABLES
+from barmart.tables import CANDLE_RESPONSES, CANDLES, LOAD_REQUESTS, RAW_BARS, STAGED_BARS, WAREHOUSE_TABLES
 
 Options = argparse.Namespace
 
@@ -63,6 +63,7 @@ def _parser() -> argparse.ArgumentParser:
     load = _add_feed_options(command("load", _load))
     load.add_argument("--run-id", help="give the same id again to resume a stopped load")
     _add_feed_options(command("load-raw", _load_raw))
+    command("load-responses", _load_responses).add_argument("location", help="Parquet table of responses")
     command("stage", _stage)
     command("build-marts", _build_marts)
     command("refresh", _refresh)
@@ -122,6 +123,12 @@ def _load_raw(warehouse: Warehouse, options: Options) -> Reports:
     return raw.raw_load(warehouse, *_feed(warehouse, options))
 
 
+def _load_responses(warehouse: Warehouse, options: Options) -> Reports:
+    """Decode JSON feed responses and upsert them into the raw table, each as one load."""
+    responses = landing.read_files(warehouse.spark, options.location, CANDLE_RESPONSES)
+    return raw.raw_load(warehouse, *decoding.responses_as_loads(responses))
+
+
 def _stage(warehouse: Warehouse, _: Options) -> Reports:
     """Register new tickers and stage the raw table."""
     return staging.staging_load(warehouse)

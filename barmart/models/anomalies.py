@@ -10,7 +10,7 @@ from barmart import defaults
 from barmart.functions import series
 from barmart.operators.metrics import with_returns
 from barmart.operators.ordering import numbered
-from barmart.runtime import materialize
+from barmart.runtime import materialize, materialize_as_table
 from barmart.tables import BAR_KEY
 
 FEATURES = ("return", "range", "volume")
@@ -61,35 +61,36 @@ def _features(bars: DataFrame) -> DataFrame:
 
 
 def _deviations(features: DataFrame) -> DataFrame:
-    """Each feature in robust standard deviations. Short histories lean on the market's normal."""
-    quartiles = [F.percentile_approx(name, [0.25, 0.5, 0.75]).alias(f"{name}_quartiles") for name in FEATURES]
-    counts = [F.count(name).alias(f"{name}_bars") for name in FEATURES]
-    own = materialize(features.groupBy("instrument_id").agg(*quartiles, *counts))
-
-    def figures(name: str) -> dict[str, Column]:
-        quartile = F.col(f"{name}_quartiles")
-        return {f"{name}_centre": quartile[1], f"{name}_spread": (quartile[2] - quartile[0]) / _QUARTILE_SPAN}
-
-    blends, market_figures = {}, []
-    for name in FEATURES:
-        weight = F.col(f"{name}_bars")
-        for label, figure in figures(name).items():
-            market_figures.append(F.try_divide(F.sum(figure * weight), F.sum(weight)).alias(label))
-            blends[label] = (F.coalesce(figure * weight, F.lit(0.0)), weight)
-    market = own.agg(*market_figures).first()
-    normals = own.select(
-        "instrument_id",
-        *(
-            ((total + _PRIOR_BARS * (market[label] or 0.0)) / (weight + _PRIOR_BARS)).alias(label)
-            for label, (total, weight) in blends.items()
-        ),
-    )
+    """Each feature in robust standard deviations from its instrument's centre."""
 
     def deviation(name: str) -> Column:
         spread = F.greatest(f"{name}_spread", F.lit(_SMALLEST_SPREAD))
         return ((F.col(name) - F.col(f"{name}_centre")) / spread).alias(f"{name}_z")
 
-    return features.join(normals, "instrument_id").select(*BAR_KEY, *map(deviation, FEATURES))
+    return features.join(_normals(features), "instrument_id").select(*BAR_KEY, *map(deviation, FEATURES))
+
+
+def _normals(features: DataFrame) -> DataFrame:
+    """Each instrument's centre and spread of every feature. Short histories lean on the market's."""
+
+    def summary(name: str) -> Column:
+        quartiles = F.percentile_approx(name, [0.25, 0.5, 0.75])
+        spread = (quartiles[2] - quartiles[0]) / _QUARTILE_SPAN
+        return F.struct(F.count(name).alias("bars"), quartiles[1].alias("centre"), spread.alias("spread"))
+
+    summaries = (summary(name).alias(name) for name in FEATURES)
+    own = materialize_as_table(features.groupBy("instrument_id").agg(*summaries))
+    weighted = {
+        f"{name}_{figure}": (F.col(name)[figure] * F.col(name)["bars"], F.col(name)["bars"])
+        for name in FEATURES
+        for figure in ("centre", "spread")
+    }
+    market = own.agg(*(F.try_divide(F.sum(total), F.sum(bars)) for total, bars in weighted.values())).first()
+    blended = (
+        ((F.zeroifnull(total) + _PRIOR_BARS * (prior or 0.0)) / (bars + _PRIOR_BARS)).alias(label)
+        for (label, (total, bars)), prior in zip(weighted.items(), market, strict=True)
+    )
+    return own.select("instrument_id", *blended)
 
 
 def _distance(ordinary: DataFrame, deviations: list[Column]) -> Column:

@@ -24,9 +24,9 @@ _WEIGHT_DECIMALS = 5
 
 def examples(bars: DataFrame, threshold: float = defaults.EXTREME_MOVE) -> DataFrame:
     """Each usable return after the first short frame, with `features` drawn from earlier bars only."""
-    spread = F.least(F.abs(series.log_ratio("high", "low")), F.lit(defaults.PLAUSIBLE_MOVE))
+    spread = F.abs(series.log_ratio("high", "low"))
     sized = with_usable_return(bars).withColumns(
-        {"move": F.abs("return"), "spread": F.when(series.log_ratio("high", "low").isNotNull(), spread)}
+        {"move": F.abs("return"), "spread": F.when(spread <= defaults.PLAUSIBLE_MOVE, spread)}
     )
 
     def recent(size: str, start: int) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barmart.functions import values
-from barmart.functions.tickers import normal_form
+from barmart.functions.tickers import normal_form, ticker_list
 from barmart.operators import sessions
 from barmart.operators.staging import source_precedence
 from barmart.tables import TICKER_DAY, VALUES
@@ -69,6 +69,28 @@ def gaps(raw: DataFrame) -> DataFrame:
     return missing.select("ticker", "gap_start", "gap_end", length.alias("missing_sessions"))
 
 
+def refetch_ranges(missing: DataFrame, within_days: int = 30) -> DataFrame:
+    """The date ranges to request again, from `gaps`. Gaps at most `within_days` apart share one request.
+
+    `requestable` is false for a ticker that a typed list cannot spell, such as a padded one.
+    """
+    by_date = Window.partitionBy("ticker").orderBy("gap_start")
+    is_far = F.datediff("gap_start", F.lag("gap_end").over(by_date)) > within_days
+    return (
+        missing.withColumn("is_far", is_far)
+        .withColumn("request", F.count_if("is_far").over(by_date))
+        .groupBy("ticker", "request")
+        .agg(
+            F.min("gap_start").alias("start_date"),
+            F.max("gap_end").alias("end_date"),
+            F.count("*").alias("gaps"),
+            F.sum("missing_sessions").alias("missing_sessions"),
+        )
+        .drop("request")
+        .withColumn("requestable", ticker_list("ticker") == F.array("ticker"))
+    )
+
+
 def source_disagreements(raw: DataFrame) -> DataFrame:
     """The ticker-days whose sources differ, the fields they differ in, and the source that wins."""
     partly_null = {name: F.count(name).between(1, F.count("*") - 1) for name in VALUES}

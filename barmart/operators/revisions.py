@@ -28,7 +28,8 @@ def bar_versions(candles: DataFrame, hot_deliveries: int = 10_000) -> DataFrame:
     if hot_bars.isEmpty():
         versions = _versions(deliveries, TICKER_DAY)
     else:
-        cold, hot = (deliveries.join(F.broadcast(hot_bars), list(TICKER_DAY), how) for how in ("anti", "semi"))
+        cold = deliveries.join(F.broadcast(hot_bars), list(TICKER_DAY), "left_anti")
+        hot = deliveries.join(F.broadcast(hot_bars), list(TICKER_DAY), "left_semi")
         versions = _versions(cold, TICKER_DAY).unionByName(_sliced_versions(hot))
     return versions.select(
         *TICKER_DAY, F.col("version").cast("int"), "values.*", "valid_from", "valid_to", "deliveries"

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barmart.functions import series, values
@@ -72,27 +72,38 @@ def price_jumps(bars: DataFrame, factor: float = 2.0) -> DataFrame:
     `kind` is `rebound` for a return to the level of two bars back, `unconfirmed` on the last bar, `spike`
     if the next close returns to the old level, and otherwise `shift`.
     """
-
-    def far(one: str, other: str) -> Column:
-        return (F.col(one) >= factor * F.col(other)) | (F.col(other) >= factor * F.col(one))
-
-    neighbours = bars.where(F.col("close") > 0).withColumns(
-        {
-            "prev_close": series.previous("close"),
-            "older_close": series.previous("close", 2),
-            "next_close": series.following("close"),
-        }
-    )
     kind = (
-        F.when(~far("close", "older_close"), "rebound")
+        F.when(~_far("close", "older_close", factor), "rebound")
         .when(F.isnull("next_close"), "unconfirmed")
-        .when(~far("next_close", "prev_close"), "spike")
+        .when(~_far("next_close", "prev_close", factor), "spike")
         .otherwise("shift")
     )
-    ratio = F.col("close") / F.col("prev_close")
-    return neighbours.where(far("close", "prev_close")).select(
-        *BAR_KEY, "prev_close", "close", ratio.alias("ratio"), kind.alias("kind")
-    )
+    jumps = _with_neighbours(bars).where(_far("close", "prev_close", factor))
+    return jumps.select(*BAR_KEY, "prev_close", "close", "ratio", kind.alias("kind"))
+
+
+def adjusted_closes(bars: DataFrame, factor: float = 1.8) -> DataFrame:
+    """The positive closes restated at the latest price level, so that a split no longer looks like a crash.
+
+    A jump by `factor` counts as a split, in the nearest whole ratio, if the bars on both sides confirm their
+    levels. It scales all closes before it. A jump that the next bar takes back is a misprint, and gets no
+    adjusted close. `factor` is below 2 because the price also moves on the day that it is halved.
+    """
+
+    def nearer(neighbour: str, one: str, other: str) -> Column:
+        return F.abs(series.log_ratio(neighbour, one)) < F.abs(series.log_ratio(neighbour, other))
+
+    is_rebound = F.coalesce(nearer("older_close", "close", "prev_close"), F.lit(False))
+    leaves = _far("close", "prev_close", factor) & ~is_rebound
+    comes_back = nearer("next_close", "prev_close", "close")
+    ratio = F.col("ratio")
+    split = F.when(leaves & ~comes_back, F.when(ratio > 1, F.rint(ratio)).otherwise(1 / F.rint(1 / ratio)))
+
+    newest_first = Window.partitionBy("instrument_id").orderBy(F.desc("trade_date"))
+    later_splits = F.product(split).over(newest_first.rowsBetween(Window.unboundedPreceding, -1))
+    scaled = _with_neighbours(bars).withColumn("adjustment", F.coalesce(later_splits, F.lit(1.0)))
+    adjusted = F.when(leaves & comes_back, None).otherwise(F.col("close") * F.col("adjustment"))
+    return scaled.select(*BAR_KEY, "close", "adjustment", adjusted.alias("adjusted_close"))
 
 
 def mart_summary(market_data: DataFrame, metrics: DataFrame) -> DataFrame:
@@ -110,6 +121,21 @@ def preview(mart: DataFrame, rows: int = 10) -> DataFrame:
     return mart.sparkSession.createDataFrame(mart.limit(rows).toArrow(), mart.schema)
 
 
+def _with_neighbours(bars: DataFrame) -> DataFrame:
+    """The bars with a positive close, with the closes around them and the `ratio` to the previous one."""
+    neighbours = {
+        "older_close": series.previous("close", 2),
+        "prev_close": series.previous("close"),
+        "next_close": series.following("close"),
+    }
+    positive = bars.where(F.col("close") > 0).withColumns(neighbours)
+    return positive.withColumn("ratio", F.col("close") / F.col("prev_close"))
+
+
+def _far(one: str, other: str, factor: float) -> Column:
+    return (F.col(one) >= factor * F.col(other)) | (F.col(other) >= factor * F.col(one))
+
+
 def _repeated(rows: DataFrame, key: tuple[str, ...], label: str) -> DataFrame:
     counts = rows.groupBy(*key).agg(F.count("*").alias("cnt"))
     return counts.where(F.col("cnt") > 1).withColumn("checked", F.lit(label))

@@ -8,9 +8,11 @@ from barmart.operators.staging import with_instrument_id, with_is_new, with_tick
 from barmart.plans import loads, maintenance, marts, raw, recovery, staging
 from barmart.queries.inputs import new_warehouse, read, read_each
 from barmart.runtime import materialize
+from barmart.sources.decoding import responses_as_loads
 from barmart.sources.warehouse import Warehouse
 from barmart.tables import (
     BAR_KEY,
+    CANDLE_RESPONSES,
     CANDLES,
     INSTRUMENTS,
     LOAD_REQUESTS,
@@ -48,6 +50,13 @@ def raw_load(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.read(RAW_BARS)
 
 
+def response_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw table after every undecoded feed response has been loaded, or rejected whole."""
+    warehouse = new_warehouse(spark, folder, RAW_BARS)
+    raw.raw_load(warehouse, *responses_as_loads(read(spark, folder, CANDLE_RESPONSES)))
+    return warehouse.read(RAW_BARS)
+
+
 def instrument_insert(spark: SparkSession, folder: str, now: datetime = RUN_TIME) -> DataFrame:
     """The instrument list after the raw table's unseen tickers have got the next free ids."""
     instruments = staging.instrument_insert(new_warehouse(spark, folder, RAW_BARS, INSTRUMENTS), now)

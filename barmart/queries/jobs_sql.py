@@ -10,6 +10,7 @@ from barmart.queries.inputs_sql import (
     YEAR,
     metrics_of,
 )
+from barmart.queries.landing_sql import DECODED_RESPONSES
 
 _LOADED = f"""{REQUESTED}, loaded AS (
     SELECT 'main' AS source, ticker, trade_date, {VALUES}, fetched_at AS ingested_at
@@ -42,6 +43,18 @@ def _staged_from(raw: str) -> str:
 
 LOADED_RAW_BARS = f"WITH {_LOADED} FROM upserted"
 
+RAW_BARS_FROM_RESPONSES = f"""
+WITH load_requests AS (
+    SELECT DISTINCT response_id AS load_id, fetched_at AS requested_at, ticker AS tickers,
+           NULL::DATE AS start_date, NULL::DATE AS end_date
+    FROM candle_responses
+), candles AS (
+    SELECT decoded.*, position AS candle_id, load_id, requested_at AS fetched_at
+    FROM ({DECODED_RESPONSES}) decoded JOIN load_requests ON load_id = response_id
+), {_LOADED}
+FROM upserted
+"""
+
 EXTENDED_INSTRUMENTS = f"""
 SELECT ticker, instrument_id, exchange, currency, created_at, false AS is_new FROM stg_instruments
 UNION ALL

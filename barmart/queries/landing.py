@@ -20,7 +20,7 @@ from barmart.tables import (
 
 def candle_scan_json(spark: SparkSession, folder: str) -> DataFrame:
     """The JSON feed responses as typed candles, with one marked row for each unreadable response."""
-    return decoding.decode_responses(read(spark, folder, CANDLE_RESPONSES))
+    return decoding.decode_responses(read(spark, folder, CANDLE_RESPONSES)).drop("fetched_at")
 
 
 def candle_scan_csv(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barmart import defaults
-from barmart.operators import constraints, loading, raw_quality, staged_quality
+from barmart.operators import constraints, loading, raw_quality, staged_quality, staging
 from barmart.plans import maintenance, raw
 from barmart.queries.inputs import new_warehouse, read, read_each
 from barmart.tables import CANDLES, INSTRUMENTS, RAW_BARS, STAGED_BARS, TICKER_DAY, VALUES
@@ -69,6 +69,11 @@ def raw_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return raw_quality.gaps(read(spark, folder, RAW_BARS))
 
 
+def refetch_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Each ticker's gaps, joined into date ranges that are worth one request each."""
+    return raw_quality.refetch_ranges(raw_gaps(spark, folder))
+
+
 def source_disagreement(spark: SparkSession, folder: str) -> DataFrame:
     """The ticker-days on which raw sources disagree, and the source that staging takes."""
     return raw_quality.source_disagreements(read(spark, folder, RAW_BARS))
@@ -85,6 +90,11 @@ def bad_bar_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return stored["raw_bars_quarantine"].drop("ingested_at")
 
 
+def instrument_list(spark: SparkSession, folder: str) -> DataFrame:
+    """The instruments with their exchange, currency and creation time, sorted by ticker."""
+    return staging.instrument_list(read(spark, folder, INSTRUMENTS))
+
+
 def staging_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Each staged instrument's date span and bar count."""
     return _profile(spark, folder, "min_date", "max_date", "total_rows")
@@ -120,6 +130,11 @@ def price_jumps(spark: SparkSession, folder: str) -> DataFrame:
     return staged_quality.price_jumps(read(spark, folder, STAGED_BARS))
 
 
+def split_adjusted_closes(spark: SparkSession, folder: str) -> DataFrame:
+    """The closes with unadjusted splits undone and one-day misprints blanked."""
+    return staged_quality.adjusted_closes(read(spark, folder, STAGED_BARS))
+
+
 def _profile(spark: SparkSession, folder: str, *figures: str) -> DataFrame:
     profile = staged_quality.profile(*read_each(spark, folder, STAGED_BARS, INSTRUMENTS))
     return profile.select("ticker", *figures)

@@ -78,6 +78,17 @@ SELECT ticker, min(trade_date) AS gap_start, max(trade_date) AS gap_end, count(*
 FROM absent GROUP BY ticker, gap
 """
 
+REFETCH_RANGES = rf"""
+WITH marked AS (
+    SELECT *, coalesce(gap_start - lag(gap_end) OVER (PARTITION BY ticker ORDER BY gap_start), 0) > 30 AS far
+    FROM ({RAW_GAPS})
+), grouped AS (SELECT *, sum(far::INT) OVER (PARTITION BY ticker ORDER BY gap_start) AS request FROM marked)
+SELECT ticker, min(gap_start) AS start_date, max(gap_end) AS end_date, count(*) AS gaps,
+       sum(missing_sessions)::BIGINT AS missing_sessions,
+       ticker = upper(ticker) AND NOT regexp_matches(ticker, '^$|,|^[\s\pZ]|[\s\pZ]$') AS requestable
+FROM grouped GROUP BY ticker, request
+"""
+
 _DIFFERING = ", ".join(f"if(count(DISTINCT [{name}]) > 1, '{name}', NULL)" for name in tables.VALUES)
 SOURCE_DISAGREEMENTS = f"""
 SELECT ticker, trade_date, count(*) AS sources, concat_ws(',', {_DIFFERING}) AS differing_fields,
@@ -102,6 +113,8 @@ SELECT source, ticker, trade_date, {VALUES}, concat_ws(',', {_REASONS}) AS reaso
 FROM raw_bars_daily WHERE reasons <> ''
 """
 
+INSTRUMENT_LIST = "SELECT * EXCLUDE (instrument_id) FROM stg_instruments ORDER BY ticker"
+
 STAGING_COVERAGE = f"SELECT ticker, {_SPAN} FROM {_KNOWN_BARS} GROUP BY ALL ORDER BY ticker"
 
 STAGING_NULL_COUNTS = f"SELECT ticker, {_tallies(*_NULLS)} FROM {_KNOWN_BARS} GROUP BY ALL ORDER BY ticker"
@@ -146,15 +159,36 @@ SELECT instrument_id, min(trade_date) AS start_date, max(trade_date) AS end_date
 FROM islands WHERE close IS NOT NULL GROUP BY instrument_id, close, island HAVING bars >= 5
 """
 
-PRICE_JUMPS = f"""
-WITH around AS (
+_AROUND = f"""around AS (
     SELECT *, lag(close) OVER history AS prev_close, lag(close, 2) OVER history AS older,
            lead(close) OVER history AS later
     FROM stg_bars_daily WHERE close > 0 {HISTORY}
-)
+)"""
+PRICE_JUMPS = f"""
+WITH {_AROUND}
 SELECT instrument_id, trade_date, prev_close, close, close / prev_close AS ratio,
        CASE WHEN close < 2 * older AND older < 2 * close THEN 'rebound'
             WHEN later IS NULL THEN 'unconfirmed'
             WHEN later < 2 * prev_close AND prev_close < 2 * later THEN 'spike' ELSE 'shift' END AS kind
 FROM around WHERE greatest(close, prev_close) >= 2 * least(close, prev_close)
 """
+
+ADJUSTED_CLOSES = f"""
+WITH {_AROUND}, jumps AS (
+    SELECT instrument_id, trade_date, abs(ln(later / prev_close)) < abs(ln(later / close)) AS is_misprint,
+           if(close > prev_close, round_even(close / prev_close, 0),
+              1 / round_even(prev_close / close, 0)) AS ratio
+    FROM around
+    WHERE greatest(close, prev_close) >= 1.8 * least(close, prev_close)
+      AND (abs(ln(older / close)) < abs(ln(older / prev_close))) IS NOT TRUE
+), scaled AS (
+    SELECT *, (
+        SELECT coalesce(product(ratio), 1) FROM jumps
+        WHERE NOT is_misprint AND instrument_id = bar.instrument_id AND trade_date > bar.trade_date
+    ) AS adjustment
+    FROM around bar
+)
+SELECT instrument_id, trade_date, close, adjustment,
+       if(is_misprint, NULL, close * adjustment) AS adjusted_close
+FROM scaled LEFT JOIN jumps USING (instrument_id, trade_date)
+"""

@@ -6,7 +6,8 @@ from barmart.queries.inputs_sql import NAMED_METRICS, STAGED_METRICS, YEAR
 def _top(order: str, columns: str, count: int = 10, condition: str = "true") -> str:
     return f"""
 WITH {NAMED_METRICS}
-SELECT row_number() OVER (ORDER BY {order}, ticker, trade_date)::INT AS position, ticker, trade_date, {columns}
+SELECT row_number() OVER (ORDER BY {order}, ticker, trade_date)::INT AS position,
+       ticker, trade_date, {columns}
 FROM named WHERE {condition} QUALIFY position <= {count}
 """
 
@@ -44,7 +45,8 @@ FROM (SELECT coalesce(return, 0) AS change FROM named)
 """
 
 REPORT_LINES = f"""
-SELECT 'above_ma20' AS report, ticker, trade_date::TEXT AS period, ma_20 AS value, close FROM ({ABOVE_AVERAGE})
+SELECT 'above_ma20' AS report, ticker, trade_date::TEXT AS period, ma_20 AS value, close
+FROM ({ABOVE_AVERAGE})
 UNION ALL SELECT 'best_returns', ticker, trade_date::TEXT, return_pct, NULL FROM ({BEST_RETURNS})
 UNION ALL SELECT 'volume_spikes', ticker, trade_date::TEXT, volume_ratio_20, NULL FROM ({VOLUME_SPIKES})
 UNION ALL SELECT 'worst_returns', ticker, trade_date::TEXT, return_pct, NULL

@@ -6,15 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barmart.functions.values import nan_as_null
-from barmart.tables import CANDLES, PRICES, VALUES
-
-# The JSON types that each field accepts, as `schema_of_variant` names them.
-_JSON_TYPES = {
-    "begin": ["STRING"],
-    **dict.fromkeys(PRICES, ["BIGINT", "DECIMAL", "DOUBLE"]),
-    "volume": ["BIGINT"],
-}
-_JSON_CANDLES = "array<struct<" + ", ".join(f"`{name}`: variant" for name in _JSON_TYPES) + ">>"
+from barmart.runtime import materialize_as_table
+from barmart.tables import CANDLES, LOAD_REQUESTS, VALUES
+
+_VALUE_FIELDS = ", ".join(f"{name} {CANDLES.columns[name]}" for name in VALUES)
+
+# `begin` is read as a variant because a string field would also take numbers and objects, as their text.
+_JSON_CANDLES = f"array<struct<`begin` variant, {_VALUE_FIELDS}>>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # The grammar of a well-formed line. Spark's reader alone would also take `Inf`, `1d` or a stray quote.
@@ -26,7 +24,7 @@ _CSV_LINE = (
     rf',(?:"{_CSV_INTEGER}"|{_CSV_INTEGER})\z'
 )
 _CSV_FIELDS = ("ticker", "begin", *VALUES)
-_CSV_CANDLE = ", ".join(f"`{name}` {CANDLES.columns[name]}" for name in _CSV_FIELDS) + ", unparsed string"
+_CSV_CANDLE = f"ticker string, `begin` string, {_VALUE_FIELDS}, unparsed string"
 _CSV_OPTIONS = {"escape": '"', "columnNameOfCorruptRecord": "unparsed"}
 
 
@@ -36,24 +34,37 @@ def decode_responses(responses: DataFrame) -> DataFrame:
     A field of the wrong JSON type is null and leaves the others intact. A body that is not one array of
     objects gives a single row with position 0 and `readable` false.
     """
-    distinct = responses.select("response_id", "ticker", "body").distinct()
-    elements = distinct.select("response_id", "ticker", _once(_parse_body()).alias("parsed")).select(
-        "response_id",
-        "ticker",
-        F.posexplode(F.coalesce(_candles_if_readable(F.col("parsed")), F.array(F.lit(None)))).alias(
-            "index", "candle"
-        ),
+    body = F.col("body")
+    candles = F.when(_is_array_of_objects(body), F.from_json(body, _JSON_CANDLES, _STRICT_JSON))
+    elements = responses.distinct().select(
+        "*", F.posexplode(candles.otherwise(F.array(F.lit(None)))).alias("index", "candle")
     )
-    readable = F.isnotnull("candle")
+    readable, begin = F.isnotnull("candle"), F.col("candle.begin")
     return elements.select(
         "response_id",
         F.when(readable, F.col("index") + 1).otherwise(0).alias("position"),
         "ticker",
         readable.alias("readable"),
-        *(_typed_field(name) for name in _JSON_TYPES),
+        F.when(F.schema_of_variant(begin) == "STRING", begin.cast("string")).alias("begin"),
+        *(f"candle.{name}" for name in VALUES),
+        "fetched_at",
     )
 
 
+def responses_as_loads(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Candles and requests for the loader, taking each response as one load of its ticker.
+
+    Within a response the later element wins. An unreadable one yields a candle without a date, so its load
+    is reported as rolled back. The candles are materialized, because the loader reads them several times.
+    """
+    decoded = decode_responses(responses)
+    candles = decoded.withColumnsRenamed({"response_id": "load_id", "position": "candle_id"})
+    renamed = {"response_id": "load_id", "fetched_at": "requested_at", "ticker": "tickers"}
+    unbounded = {"start_date": F.lit(None), "end_date": F.lit(None)}
+    requests = LOAD_REQUESTS.conform(responses.withColumnsRenamed(renamed).withColumns(unbounded))
+    return materialize_as_table(CANDLES.conform(candles)), requests.distinct()
+
+
 def decode_csv_lines(lines: DataFrame) -> DataFrame:
     """One row per data line: its seven typed fields, or its whole text in `bad_line`."""
     text = F.col("line_text")
@@ -75,25 +86,19 @@ def _once(parse: Column) -> Column:
     return F.explode(F.array(parse))
 
 
-def _parse_body() -> Column:
-    """Parse the body inside an outer array, followed by a marker candle that carries the body's hash.
+def _is_array_of_objects(body: Column) -> Column:
+    """Whether the whole text is one JSON array of objects; null counts as no.
 
-    The parser stops after the first complete value and would overlook trailing text. Here it reaches the
-    marker as the second element only if the body is exactly one value.
+    Spark's parser forgives errors inside the fields it is asked for, so this pass asks for none of the
+    body's. It also stops after the first complete value and would overlook trailing text. So the body goes
+    into an outer array, before a marker with its own hash, which is reached only if the body is one value.
     """
-    marker = F.xxhash64("body")
-    wrapped = F.concat(F.lit("["), "body", F.lit(',[{"volume":'), marker.cast("string"), F.lit("}]]"))
-    arrays = F.from_json(wrapped, f"array<{_JSON_CANDLES}>", _STRICT_JSON)
-    return F.struct(arrays.alias("arrays"), marker.alias("marker"))
-
-
-def _candles_if_readable(parsed: Column) -> Column:
-    candles, trailer = F.get(parsed["arrays"], 0), F.get(parsed["arrays"], 1)
-    whole = F.get(trailer, 0)["volume"].try_cast("bigint") == parsed["marker"]
-    return F.when(whole & F.forall(candles, F.isnotnull), candles)
+    marker = F.xxhash64(body)
+    wrapped = F.concat(F.lit("["), body, F.lit(',[{"end marker":'), marker.cast("string"), F.lit("}]]"))
+    parsed = F.from_json(wrapped, "array<array<struct<`end marker` bigint>>>", _STRICT_JSON)
 
+    def is_whole(arrays: Column) -> Column:
+        elements, trailer = F.get(arrays, 0), F.get(arrays, 1)
+        return F.forall(elements, F.isnotnull) & (F.get(trailer, 0)["end marker"] == marker)
 
-def _typed_field(name: str) -> Column:
-    field = F.col("candle")[name]
-    json_type = F.substring_index(F.schema_of_variant(field), "(", 1)
-    return F.when(json_type.isin(_JSON_TYPES[name]), field.try_cast(CANDLES.columns[name])).alias(name)
+    return F.exists(F.array(parsed), is_whole)

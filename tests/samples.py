@@ -39,8 +39,9 @@ def flat(close: float | None, volume: int | None = 100) -> tuple:
     return close, close, close, close, volume
 
 
-def candle(candle_id: int, ticker: str | None, number: int, close: float | None, at: float = 0, load: int = 1):
-    return candle_id, load, ticker, f"{day(number)} 00:00:00", *flat(close), hour(at)
+def candle(candle_id: int, ticker: str | None, number: int, close: float | None, at: float = 0) -> tuple:
+    """A candle of load 1."""
+    return candle_id, 1, ticker, f"{day(number)} 00:00:00", *flat(close), hour(at)
 
 
 def raw_bar(ticker: str | None, number: int, close: float | None, at: float = 0, source: str = "main"):
@@ -137,7 +138,8 @@ def awkward_tables() -> dict[Table, list[tuple]]:
         *["AAA,2024-01-02 00:00:00,1,2.5,.5,-2,10"] * 2,
         '"A,""B""","2024-01-03","1","",NaN,1e2,"-7"',
         " a ,nonsense,,,,,9223372036854775807",
-        *[",,,,,,", "", " ", header, "A,2024-01-02,1,2", "A,2024-01-02,1,1,1,1,1,1", '"A,2024-01-02,1,1,1,1,1'],
+        *[",,,,,,", "", " ", header],
+        *["A,2024-01-02,1,2", "A,2024-01-02,1,1,1,1,1,1", '"A,2024-01-02,1,1,1,1,1'],
         *(f"A,2024-01-02,{price},1,1,1,1" for price in ['"1,5"', "n/a", "Inf", "1d", " 1"]),
         *(f"A,2024-01-02,1,1,1,1,{volume}" for volume in ["1.5", "NaN", "9223372036854775808"]),
     ]

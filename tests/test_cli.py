@@ -32,8 +32,8 @@ def landed(tmp_path):
 
 
 def test_rebuild_analyse_export_and_drop(run, landed, warehouse):
-    printed = run("rebuild", "--candles", landed, "--tickers", " aaa, ,bbb", "--start", day(1), "--end", day(2))
-    assert "report_mart_summary" in printed
+    selection = ["--tickers", " aaa, ,bbb", "--start", day(1), "--end", day(2)]
+    assert "report_mart_summary" in run("rebuild", "--candles", landed, *selection)
     assert warehouse.read(MARKET_METRICS).count() == 3
     assert "Best daily returns" in run("analyse")
     assert "dashboard_feed in file:" in run("export-dashboard")

@@ -152,7 +152,8 @@ def test_an_upsert_refreshes_the_time_of_unchanged_rows_and_spares_other_sources
     adopt(warehouse, write_folder(tmp_path, {RAW_BARS: stored}), [RAW_BARS])
     actions = raw.upsert_batch(warehouse, frame(spark, CANDLES, [candle(1, "A", 1, 1.0, at=9)]))
     assert rows_of(actions, "action") == [("unchanged",)]
-    assert_same_rows(warehouse.read(RAW_BARS), frame(spark, RAW_BARS, [raw_bar("A", 1, 1.0, at=9), stored[1]]))
+    expected = frame(spark, RAW_BARS, [raw_bar("A", 1, 1.0, at=9), stored[1]])
+    assert_same_rows(warehouse.read(RAW_BARS), expected)
 
 
 def test_clean_and_suspect_bars_add_up_to_the_raw_table(warehouse, awkward_folder):

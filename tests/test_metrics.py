@@ -103,3 +103,9 @@ def test_equalling_the_peak_ends_a_drawdown_episode(spark):
 def test_jumps_are_told_apart(spark):
     bars = frame(spark, STAGED_BARS, history(1, [10.0, 100.0, 0.0, 10.0, 10.0, 5.0, 5.0, 50.0]))
     assert column(staged_quality.price_jumps(bars), "kind") == ["spike", "rebound", "shift", "unconfirmed"]
+
+
+def test_splits_are_undone_and_misprints_blanked(spark):
+    bars = frame(spark, STAGED_BARS, history(1, [80.0, 800.0, 80.0, 21.0, 20.0, 41.0, 40.0]))
+    adjusted = column(staged_quality.adjusted_closes(bars), "adjusted_close")
+    assert adjusted == [40.0, None, 40.0, 42.0, 40.0, 41.0, 40.0]

@@ -31,6 +31,7 @@ CASES = [
     (landing.raw_upsert_changes, landing_sql.UPSERT_ACTIONS),
     (landing.candle_revisions, landing_sql.BAR_VERSIONS),
     (jobs.raw_load, jobs_sql.LOADED_RAW_BARS),
+    (jobs.response_load, jobs_sql.RAW_BARS_FROM_RESPONSES),
     (jobs.instrument_insert, jobs_sql.EXTENDED_INSTRUMENTS),
     (jobs.resolve_instrument_id, jobs_sql.RESOLVED_RAW_BARS),
     (jobs.staging_load, jobs_sql.LOADED_STAGING),
@@ -53,9 +54,11 @@ CASES = [
     (quality.raw_anomalies, quality_sql.RAW_ANOMALIES),
     (quality.raw_coverage, quality_sql.RAW_COVERAGE),
     (quality.raw_gaps, quality_sql.RAW_GAPS),
+    (quality.refetch_requests, quality_sql.REFETCH_RANGES),
     (quality.source_disagreement, quality_sql.SOURCE_DISAGREEMENTS),
     (quality.ticker_variants, quality_sql.TICKER_VARIANTS),
     (quality.bad_bar_quarantine, quality_sql.SUSPECT_BARS),
+    (quality.instrument_list, quality_sql.INSTRUMENT_LIST),
     (quality.staging_coverage, quality_sql.STAGING_COVERAGE),
     (quality.staging_null_counts, quality_sql.STAGING_NULL_COUNTS),
     (quality.staging_anomalies, quality_sql.STAGING_ANOMALIES),
@@ -63,6 +66,7 @@ CASES = [
     (quality.layer_reconciliation, quality_sql.LAYER_RECONCILIATION),
     (quality.stale_price_runs, quality_sql.STALE_RUNS),
     (quality.price_jumps, quality_sql.PRICE_JUMPS),
+    (quality.split_adjusted_closes, quality_sql.ADJUSTED_CLOSES),
     (series.daily_returns, series_sql.DAILY_RETURNS),
     (series.cumulative_return, series_sql.CUMULATIVE_RETURNS),
     (series.rolling_volatility, series_sql.ROLLING_VOLATILITY),
@@ -104,6 +108,7 @@ CASES = [
 SORTED = {
     jobs.instrument_insert,
     quality.raw_coverage,
+    quality.instrument_list,
     quality.staging_coverage,
     quality.staging_null_counts,
     quality.staging_anomalies,

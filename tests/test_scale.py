@@ -17,6 +17,7 @@ from tests.comparing import assert_same_rows, run_sql
 from tests.samples import request, write_folder
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 def final_plan(rows):
@@ -49,7 +50,8 @@ def test_a_query_over_histories_shuffles_once(spark, realistic_folder, query):
 
 
 @pytest.mark.parametrize(
-    "query", [reports.worst_returns, reports.above_ma20, reports.instrument_risk_summary, reports.extreme_moves]
+    "query",
+    [reports.worst_returns, reports.above_ma20, reports.instrument_risk_summary, reports.extreme_moves],
 )
 def test_a_large_instrument_list_costs_no_second_shuffle_of_bars(spark, realistic_folder, configure, query):
     configure(NO_BROADCASTS)
@@ -64,7 +66,8 @@ def test_an_instrument_filter_and_the_column_choice_reach_the_scan(spark, realis
 
 def test_top_lists_are_cut_before_any_shuffle(spark, realistic_folder):
     assert "TakeOrderedAndProject" in final_plan(reports.best_returns(spark, realistic_folder))
-    assert re.search("WindowGroupLimit.*Partial", final_plan(reports.daily_top_movers(spark, realistic_folder)))
+    movers = reports.daily_top_movers(spark, realistic_folder)
+    assert re.search("WindowGroupLimit.*Partial", final_plan(movers))
 
 
 def test_the_generated_code_of_the_metrics_is_short_enough_to_be_compiled(
@@ -99,36 +102,40 @@ def load_winners(spark, folder):
 def test_a_hot_load_is_split_when_requests_are_too_large_to_broadcast(spark, configure, hot_folder, query):
     small_limits = {
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
     }
-    configure(NO_BROADCASTS | small_limits)
-    assert re.search(r"SortMergeJoin\(skew=true\) \[load_id#\w+, ticker", final_plan(query(spark, hot_folder)))
+    configure(NO_BROADCASTS | NO_COALESCING | small_limits)
+    plan = final_plan(query(spark, hot_folder))
+    assert re.search(r"SortMergeJoin\(skew=true\) \[load_id#\w+, ticker", plan)
 
 
 def test_versions_of_a_bar_that_was_delivered_over_and_over(spark, configure, hot_folder):
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    assert_same_rows(landing.candle_revisions(spark, hot_folder), run_sql(hot_folder, landing_sql.BAR_VERSIONS))
+    configure(NO_COALESCING)
+    versions = landing.candle_revisions(spark, hot_folder)
+    assert_same_rows(versions, run_sql(hot_folder, landing_sql.BAR_VERSIONS))
 
 
 @pytest.mark.parametrize("hot_deliveries", [0, 5])
-def test_versions_are_the_same_when_bars_are_cut_into_slices(spark, awkward_folder, configure, hot_deliveries):
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "150"})
+def test_slicing_does_not_change_versions(spark, awkward_folder, configure, hot_deliveries):
+    configure(NO_COALESCING | {"spark.sql.shuffle.partitions": "150"})
     versions = revisions.bar_versions(read(spark, awkward_folder, CANDLES), hot_deliveries)
     assert_same_rows(versions, run_sql(awkward_folder, landing_sql.BAR_VERSIONS))
 
 
 def test_ranks_and_numbers_hold_across_slices_and_long_ties(spark, configure):
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    rows = spark.range(5000).selectExpr("id", "int(id % 10 = 0) AS part", "if(id % 2 = 1, 40, id % 97) AS score")
+    configure(NO_COALESCING)
+    rows = spark.range(5000).selectExpr(
+        "id", "int(id % 10 = 0) AS part", "if(id % 2 = 1, 40, id % 97) AS score"
+    )
     by_score = Window.partitionBy("part").orderBy(F.desc("score"))
     assert_same_rows(
         ordering.ranked_descending(rows, "part", "score", "id", "place"),
         rows.withColumn("place", F.rank().over(by_score).cast("bigint")),
     )
-    assert_same_rows(ordering.numbered(rows, [F.desc("id")], "place"), rows.withColumn("place", 5000 - rows.id))
+    backwards = ordering.numbered(rows, [F.desc("id")], "place")
+    assert_same_rows(backwards, rows.withColumn("place", 5000 - rows.id))
     slices = ordering.sorted_slices(rows, "part", F.desc("score"), "id").groupBy(ordering.SLICE).count()
     assert slices.agg(F.max("count")).first()[0] < 5000 / 5
 

@@ -94,7 +94,8 @@ def test_instrument_registry_never_changes_an_id(warehouse, awkward_folder, run_
 
 def test_feed_monitor(awkward_folder, run_in_parts):
     *_, final = run_in_parts(candles.monitor_feed, CANDLES)
-    assert_same_rows(final.read(candles.FEED_QUALITY), run_sql(awkward_folder, streams_sql.HOURLY_FEED_QUALITY))
+    expected = run_sql(awkward_folder, streams_sql.HOURLY_FEED_QUALITY)
+    assert_same_rows(final.read(candles.FEED_QUALITY), expected)
 
 
 def test_mart_refresh(warehouse, awkward_folder, run_in_parts):
@@ -133,4 +134,5 @@ def test_deduplicate(spark, awkward_folder, land, tmp_path):
     output = str(tmp_path / "firsts")
     for part in shuffled_thirds(CANDLES):
         candles.deduplicate(land(CANDLES, part), output, str(tmp_path / "checkpoint")).awaitTermination()
-    assert_same_rows(read_files(spark, output, CANDLES), run_sql(awkward_folder, streams_sql.DISTINCT_CANDLES))
+    expected = run_sql(awkward_folder, streams_sql.DISTINCT_CANDLES)
+    assert_same_rows(read_files(spark, output, CANDLES), expected)

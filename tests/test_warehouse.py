@@ -25,7 +25,8 @@ def merge(warehouse, rows, **options):
 
 
 def data_folders(warehouse):
-    return sorted(path.name.partition("-")[0] for path in Path(urlsplit(warehouse.location).path).glob("data/*"))
+    root = Path(urlsplit(warehouse.location).path)
+    return sorted(path.name.partition("-")[0] for path in root.glob("data/*"))
 
 
 @pytest.mark.parametrize("period", [None, "year", "month"])
@@ -146,6 +147,6 @@ def test_purge_spares_kept_versions_and_folders_that_are_partly_in_use(warehouse
 def test_sql_sees_every_table_and_leaves_no_view_behind(spark, warehouse):
     store(warehouse, INSTRUMENTS, [instrument(1, "A")])
     maintenance.create_tables(warehouse)
-    answer = warehouse.sql("SELECT ticker FROM stg_instruments ANTI JOIN mart_market_data USING (instrument_id)")
-    assert rows_of(answer, "ticker") == [("A",)]
+    statement = "SELECT ticker FROM stg_instruments ANTI JOIN mart_market_data USING (instrument_id)"
+    assert rows_of(warehouse.sql(statement), "ticker") == [("A",)]
     assert not spark.catalog.tableExists(INSTRUMENTS.name)
