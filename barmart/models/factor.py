@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barmart.functions.dates import year_label
+from barmart.operators.correlation import as_matrix
 
 _GRAM = "year int, gram binary"
 # How many partial matrices one task adds up before the final sum.
@@ -33,11 +34,10 @@ def factor_loadings(series: DataFrame, min_series: int = 3) -> DataFrame:
         .groupBy("year", "branch")
         .applyInPandas(_summed_grams, _GRAM)
         .groupBy("year")
-        .applyInPandas(_factor, "year int, series bigint, factor array<double>, explained_share double")
+        .applyInPandas(_factor, "year int, series bigint, factor binary, explained_share double")
         .where(F.col("series") >= min_series)
     )
-    terms = F.zip_with("vector", "factor", lambda own, common: own * common)
-    loading = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
+    loading = F.pandas_udf(_dot_products, "double")("vector", "factor")
     # One row per year, so the broadcast does not grow with the number of instruments.
     return series.join(F.broadcast(factors), "year").select(
         year_label("year").alias("year"), "instrument_id", loading.alias("loading"), "explained_share"
@@ -49,7 +49,7 @@ def _partial_grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     grams: dict[int, np.ndarray] = {}
     for batch in batches:
         for year, vectors in batch.groupby("year")["vector"]:
-            matrix = np.column_stack([np.stack(vectors), np.ones(len(vectors))])
+            matrix = np.column_stack([as_matrix(vectors), np.ones(len(vectors))])
             grams[year] = grams.get(year, 0) + matrix.T @ matrix
     for year, gram in grams.items():
         yield pd.DataFrame({"year": [year], "gram": [gram.tobytes()]})
@@ -68,12 +68,17 @@ def _factor(partials: pd.DataFrame) -> pd.DataFrame:
         {
             "year": [partials["year"].iat[0]],
             "series": [int(count)],
-            "factor": [factor],
+            "factor": [factor.tobytes()],
             "explained_share": [variances[-1] / count],
         }
     )
 
 
+def _dot_products(vectors: pd.Series, others: pd.Series) -> pd.Series:
+    pairs = zip(vectors, others, strict=True)
+    return pd.Series([np.frombuffer(one) @ np.frombuffer(other) for one, other in pairs], dtype=float)
+
+
 def _total(partials: pd.DataFrame) -> np.ndarray:
     flat = sum(np.frombuffer(gram) for gram in partials["gram"])
     return flat.reshape(math.isqrt(len(flat)), -1)

@@ -24,7 +24,7 @@ from barmart.functions.dates import year_label
 from barmart.operators import sessions
 from barmart.operators.components import connected_components
 from barmart.operators.metrics import usable_returns
-from barmart.runtime import materialize
+from barmart.runtime import materialize_as_table
 
 _SERIES = ["year", "instrument_id"]
 _BUCKET = ["year", "band", "bucket"]
@@ -59,7 +59,7 @@ class Search:
 
         def copies(choice: tuple[int, int]) -> float:
             bands, bits = choice
-            return bands * max(1, series * _BACKGROUND_AGREEMENT**bits / self.block_size)
+            return bands * (1 + series * _BACKGROUND_AGREEMENT**bits / self.block_size)
 
         return min(choices, key=copies)
 
@@ -67,7 +67,8 @@ class Search:
 def yearly_series(bars: DataFrame, min_returns: int = 100) -> DataFrame:
     """`(year, instrument_id, vector)` over the year's sessions, with 0 where there is no usable return.
 
-    Series that are constant or have fewer than `min_returns` are left out. The result is materialized.
+    Series that are constant or have fewer than `min_returns` are left out. A vector is packed doubles, which
+    cross shuffles and Arrow as one value instead of hundreds. The result is materialized.
     """
     in_year = Window.partitionBy("year")
     slots = (
@@ -85,8 +86,13 @@ def yearly_series(bars: DataFrame, min_returns: int = 100) -> DataFrame:
         .agg(F.collect_list(F.struct("slot", "return")).alias("days"), is_constant.alias("is_constant"))
         .where((F.size("days") >= min_returns) & ~F.col("is_constant"))
     )
-    vector = F.pandas_udf(_unit_vectors, "array<double>")("length", "days.slot", "days.return")
-    return materialize(sparse.select(*_SERIES, vector.alias("vector")))
+    vector = F.pandas_udf(_unit_vectors, "binary")("length", "days.slot", "days.return")
+    return materialize_as_table(sparse.select(*_SERIES, vector.alias("vector")))
+
+
+def as_matrix(vectors: pd.Series) -> np.ndarray:
+    """Packed vectors of one year as the rows of a matrix."""
+    return np.frombuffer(b"".join(vectors)).reshape(len(vectors), -1)
 
 
 def correlated_pairs(series: DataFrame, search: Search = Search(miss_chance=1e-3)) -> DataFrame:
@@ -131,17 +137,17 @@ def comovement_groups(series: DataFrame, search: Search = Search()) -> DataFrame
         F.min("instrument_id").alias("group_id"), F.count("*").alias("group_size")
     )
     # Materialized, the groups reach the join through a plain shuffle, so Spark can split a huge one.
-    return labelled.join(materialize(groups), ["year", "component"]).select(
+    return labelled.join(materialize_as_table(groups), ["year", "component"]).select(
         year_label("year").alias("year"), "instrument_id", "group_id", "group_size"
     )
 
 
 def _unit_vectors(lengths: pd.Series, slots: pd.Series, returns: pd.Series) -> pd.Series:
-    def unit_vector(length: int, filled: np.ndarray, values: np.ndarray) -> np.ndarray:
+    def unit_vector(length: int, filled: np.ndarray, values: np.ndarray) -> bytes:
         vector = np.zeros(length)
         vector[filled] = values
         vector -= vector.mean()
-        return vector / np.linalg.norm(vector)
+        return (vector / np.linalg.norm(vector)).tobytes()
 
     return pd.Series(map(unit_vector, lengths, slots, returns))
 
@@ -154,7 +160,7 @@ def _bucket_members(series: DataFrame, search: Search) -> DataFrame:
         parts = []
         for year, own in vectors.groupby(years):
             bands, bits = hashing[year]
-            matrix = np.stack(own)
+            matrix = as_matrix(own)
             planes = np.random.default_rng(year).standard_normal((bands, matrix.shape[1], bits))
             buckets = np.column_stack([(matrix @ band > 0) @ (1 << np.arange(bits)) for band in planes])
             parts.append(pd.Series(list(buckets), own.index))
@@ -163,7 +169,7 @@ def _bucket_members(series: DataFrame, search: Search) -> DataFrame:
     if not any(bits for _, bits in hashing.values()):
         return series.select(*_SERIES, F.lit(0).alias("band"), F.lit(0).alias("bucket"))
     signed = series.select(*_SERIES, F.pandas_udf(signatures, "array<bigint>")("year", "vector").alias("all"))
-    return materialize(signed).select(*_SERIES, F.posexplode("all").alias("band", "bucket"))
+    return materialize_as_table(signed).select(*_SERIES, F.posexplode("all").alias("band", "bucket"))
 
 
 def _settle_crowds(
@@ -175,18 +181,18 @@ def _settle_crowds(
     work, and it connects any group that fills a noticeable share of the bucket.
     """
     sizes = members.groupBy(*_BUCKET).agg(_blocks(F.count("*"), search).alias("blocks"))
-    crowded = materialize(sizes.where(F.col("blocks") > _CROWDED_BLOCKS))
+    crowded = materialize_as_table(sizes.where(F.col("blocks") > _CROWDED_BLOCKS))
     if crowded.isEmpty():
         return members.withColumn("settled", F.lit(False)), None
 
     deals = members.join(crowded, _BUCKET).withColumn("low", F.explode(F.lit([0, 1])))
     own_block = F.pmod(F.xxhash64("instrument_id", "low"), "blocks")
     trial = deals.withColumns({"high": own_block, "diagonal": F.lit(True), "is_left": F.lit(True)})
-    components = materialize(connected_components(_spanning_links(trial, series, search), "year"))
+    components = materialize_as_table(connected_components(_spanning_links(trial, series, search), "year"))
 
     labelled = _with_component(members, components)
     counts = labelled.groupBy(*_BUCKET, "component").count()
-    largest = materialize(counts.groupBy(*_BUCKET).agg(F.max_by("component", "count").alias("largest")))
+    largest = materialize_as_table(counts.groupBy(*_BUCKET).agg(F.max_by("component", "count").alias("largest")))
     settled = F.col("component").eqNullSafe(F.col("largest")).alias("settled")
     links = components.withColumnsRenamed({"node": "a", "component": "b"})
     return labelled.join(largest, _BUCKET, "left").select(*members.columns, settled), links
@@ -200,7 +206,7 @@ def _all_tiles(members: DataFrame, search: Search) -> DataFrame:
         _blocks(F.count_if(~settled), search).alias("open_blocks"),
         _blocks(F.count_if(settled), search).alias("settled_blocks"),
     )
-    searched = materialize(sizes.where((F.col("size") > 1) & (open_blocks > 0)))
+    searched = materialize_as_table(sizes.where((F.col("size") > 1) & (open_blocks > 0)))
 
     draw = F.xxhash64("instrument_id")
     block = F.when(settled, open_blocks + F.pmod(draw, settled_blocks)).otherwise(F.pmod(draw, open_blocks))
@@ -248,15 +254,17 @@ def _reach(linked: np.ndarray, start: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _multiply(tile: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The ids of a tile's two blocks, and the correlations between them."""
-    ids, vectors = tile["instrument_id"].to_numpy(), np.stack(tile["vector"])
+    ids, vectors = tile["instrument_id"].to_numpy(), as_matrix(tile["vector"])
     left = tile["is_left"].to_numpy()
     right = left if tile["diagonal"].iat[0] else ~left
     return ids[left], ids[right], vectors[left] @ vectors[right].T
 
 
 def _with_vectors(tiles: DataFrame, series: DataFrame) -> GroupedData:
+    """Join the vectors last, and by a shuffle, which spreads the making of their copies over all tasks."""
     tile = [*_BUCKET, "low", "high"]
-    return tiles.select(*tile, "instrument_id", "diagonal", "is_left").join(series, _SERIES).groupBy(*tile)
+    places = tiles.select(*tile, "instrument_id", "diagonal", "is_left")
+    return places.join(series.hint("merge"), _SERIES).groupBy(*tile)
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame
 
 from barmart.operators import metrics, staged_quality, staging
 from barmart.plans.reporting import Reports, publish
-from barmart.plans.staging import quarantine_orphans, register_instruments, stage_bars
+from barmart.plans.staging import catch_up_staging, quarantine_orphans
 from barmart.runtime import materialize, run_together
 from barmart.sources.warehouse import Snapshot, Transaction, Warehouse
-from barmart.tables import INSTRUMENTS, MARKET_DATA, MARKET_METRICS, RAW_BARS, STAGED_BARS, Table
+from barmart.tables import INSTRUMENTS, MARKET_DATA, MARKET_METRICS, STAGED_BARS, Table
 
 # Each mart, and the operator that derives its rows from staged bars.
 MARTS = {MARKET_DATA: metrics.with_prev_close, MARKET_METRICS: metrics.with_metrics}
@@ -20,8 +20,11 @@ MARTS = {MARKET_DATA: metrics.with_prev_close, MARKET_METRICS: metrics.with_metr
 
 def write_mart(changes: Transaction, mart: Table) -> None:
     """Replace one mart from the staged bars of known instruments."""
-    bars = staging.of_instruments(changes.read(STAGED_BARS), changes.read(INSTRUMENTS))
-    changes.replace(mart, MARTS[mart](bars))
+    changes.drop(mart)
+    changes.create(mart)
+    if changes.folders(STAGED_BARS):
+        bars = staging.of_instruments(changes.read(STAGED_BARS), changes.read(INSTRUMENTS))
+        changes.replace(mart, MARTS[mart](bars))
     changes.notes[mart.name] = _basis(changes)
 
 
@@ -31,8 +34,7 @@ def write_marts(changes: Transaction) -> None:
 
 def catch_up_marts(changes: Transaction) -> None:
     """Rebuild the marts unless both were computed from the staging layer as it is now."""
-    basis = _basis(changes)
-    if not all(mart in changes and changes.notes.get(mart.name, []) == basis for mart in MARTS):
+    if any(mart not in changes or changes.notes.get(mart.name) != _basis(changes) for mart in MARTS):
         write_marts(changes)
 
 
@@ -70,10 +72,8 @@ def partial_refresh(warehouse: Warehouse, now: datetime | None = None) -> DataFr
     with warehouse.transaction() as changes:
         changes.create(INSTRUMENTS, STAGED_BARS)
         catch_up_marts(changes)
-        register_instruments(changes, changes.read(RAW_BARS), now)
-        return refresh_marts(changes, stage_bars(changes))
+        return refresh_marts(changes, catch_up_staging(changes, now))
 
 
-def _basis(snapshot: Snapshot) -> list[str]:
-    """What identifies a state of the staging layer: its folders, which never change once written."""
-    return sorted(snapshot.folders(INSTRUMENTS) + snapshot.folders(STAGED_BARS))
+def _basis(snapshot: Snapshot) -> dict:
+    return snapshot.state_of(INSTRUMENTS, STAGED_BARS)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import UTC, datetime
 from functools import partial, reduce
 
@@ -30,28 +31,42 @@ def register_instruments(changes: Transaction, rows: DataFrame, now: datetime |
     changes.replace(INSTRUMENTS, instruments.unionByName(added))
 
 
-def quarantine_orphans(changes: Transaction) -> DataFrame:
+def quarantine_orphans(changes: Transaction, periods: Collection[str] | None = None) -> DataFrame:
     """Copy the staged bars of unknown instruments into `stg_bars_quarantine`, and return them."""
-    orphans = materialize(constraints.orphans(changes.read(STAGED_BARS), changes.read(INSTRUMENTS)))
+    orphans = materialize(constraints.orphans(changes.read(STAGED_BARS, periods), changes.read(INSTRUMENTS)))
     changes.create(ORPHAN_BARS)
     changes.merge(ORPHAN_BARS, orphans)
     return orphans
 
 
-def stage_bars(changes: Transaction) -> DataFrame:
+def stage_bars(changes: Transaction, periods: Collection[str] | None = None) -> DataFrame:
     """Move orphans to quarantine and upsert the raw table's winners; return the new and changed bars.
 
-    Only differences are merged, so years without any are not rewritten and a rerun writes nothing.
+    Only differences are merged, so periods without any are not rewritten and a rerun writes nothing.
     """
     changes.create(STAGED_BARS)
-    pending = staging.pending_bars(*map(changes.read, (RAW_BARS, INSTRUMENTS, STAGED_BARS)))
+    raw, staged = changes.read(RAW_BARS, periods), changes.read(STAGED_BARS, periods)
+    pending = staging.pending_bars(raw, changes.read(INSTRUMENTS), staged)
     changed, orphans = run_together(
-        changes.spark, [partial(materialize, pending), partial(quarantine_orphans, changes)]
+        changes.spark, [partial(materialize, pending), partial(quarantine_orphans, changes, periods)]
     )
     changes.merge(STAGED_BARS, changed, delete=orphans)
     return changed
 
 
+def catch_up_staging(changes: Transaction, now: datetime | None = None) -> DataFrame:
+    """Register and stage whatever the raw table holds; return the new and changed bars.
+
+    Periods in which neither layer was written since the last catch-up still agree, and are not even read.
+    """
+    changes.create(RAW_BARS, INSTRUMENTS, STAGED_BARS)
+    periods = changes.periods_changed_since(changes.notes.get(STAGED_BARS.name))
+    register_instruments(changes, changes.read(RAW_BARS, periods), now)
+    changed = stage_bars(changes, periods)
+    changes.notes[STAGED_BARS.name] = changes.state_of(RAW_BARS, INSTRUMENTS, STAGED_BARS)
+    return changed
+
+
 def staging_reports(snapshot: Snapshot) -> Reports:
     instruments, bars = map(snapshot.read, (INSTRUMENTS, STAGED_BARS))
     return {
@@ -73,6 +88,5 @@ def instrument_insert(warehouse: Warehouse, now: datetime | None = None) -> Data
 def staging_load(warehouse: Warehouse, now: datetime | None = None) -> Reports:
     """Bring instruments and staged bars up to date with the raw table, then report on the layer."""
     with warehouse.transaction() as changes:
-        register_instruments(changes, changes.read(RAW_BARS), now)
-        stage_bars(changes)
+        catch_up_staging(changes, now)
     return publish(warehouse, staging_reports(changes))

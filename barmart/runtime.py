@@ -68,8 +68,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 def materialize_as_table(rows: DataFrame) -> DataFrame:
     """As `materialize`, but as Parquet files, whose size the planner measures.
 
-    A checkpoint keeps the estimate of the plan that made it. Joins multiply estimates, so in a loop they
-    would soon have millions of digits, and planning would take longer than the work.
+    A checkpoint keeps the size estimate of the plan that made it. That is far too low for rows that were
+    exploded or widened, which could then be broadcast. And joins multiply estimates, so in a loop they would
+    soon have millions of digits.
     """
     spark = rows.sparkSession
     location = scratch_folder(spark, "table")

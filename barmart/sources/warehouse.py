@@ -13,7 +13,7 @@ import uuid
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barmart.operators import constraints
@@ -63,9 +63,21 @@ class Snapshot:
         """The storage periods in which `rows` have a trade date; None if this warehouse has no periods."""
         if not self._manifest["period"]:
             return None
-        starts = rows.select(F.trunc("trade_date", self._manifest["period"]).alias(_PERIOD)).distinct()
+        starts = rows.select(self._period_start().alias(_PERIOD)).distinct()
         return {row[0] for row in starts.select(F.col(_PERIOD).cast("string")).collect()}
 
+    def state_of(self, *tables: Table) -> dict:
+        """A value that identifies the tables' present content, fit to be kept in `notes`."""
+        return {table.name: dict(self._parts(table)) for table in tables}
+
+    def periods_changed_since(self, state: dict | None) -> set[str] | None:
+        """The periods written since `state_of` gave `state`; None if anything may have changed."""
+        if state is None:
+            return None
+        now = self._manifest["tables"]
+        changed = {part for name in state for part, _ in state[name].items() ^ now[name]["parts"].items()}
+        return None if _WHOLE in changed else changed
+
     def folders(self, table: Table, periods: Collection[str] | None = None) -> list[str]:
         """The Parquet folders of the table, or those that can hold rows of the given periods."""
         return [
@@ -75,12 +87,11 @@ class Snapshot:
         ]
 
     def read(self, table: Table, periods: Collection[str] | None = None) -> DataFrame:
-        """The table's rows. `periods` only skips folders; rows of other periods may still be among them."""
-        folders = self.folders(table, periods)
-        if folders:
-            return self.spark.read.schema(table.ddl).parquet(*folders)
-        nulls = (F.lit(None).cast(kind).alias(name) for name, kind in table.columns.items())
-        return self.spark.range(1).select(*nulls).limit(0)
+        """The table's rows, or only those of the given periods."""
+        rows = self._scan(table, self.folders(table, periods))
+        if periods is None or _WHOLE not in self._parts(table):
+            return rows
+        return rows.where(self._period_start().cast("string").isin(list(periods)))
 
     def sql(self, statement: str) -> DataFrame:
         """Answer a query that names stored tables. The names are bound only while it is analysed."""
@@ -93,6 +104,15 @@ class Snapshot:
             for table in tables:
                 self.spark.catalog.dropTempView(table.name)
 
+    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
+        if folders:
+            return self.spark.read.schema(table.ddl).parquet(*folders)
+        nulls = (F.lit(None).cast(kind).alias(name) for name, kind in table.columns.items())
+        return self.spark.range(1).select(*nulls).limit(0)
+
+    def _period_start(self) -> Column:
+        return F.trunc("trade_date", self._manifest["period"])
+
     def _parts(self, table: Table) -> dict[str, str]:
         if table not in self:
             raise MissingTable(f"{table.name} does not exist in {self._folder.location}")
@@ -149,8 +169,9 @@ class Transaction(Snapshot):
             return
 
         untouched = {part: path for part, path in self._parts(table).items() if not _overlaps(part, periods)}
-        if self.folders(table, periods) or delete is not None:
-            rivals = self.read(table, periods).withColumn(_STANDING, standing).unionByName(incoming)
+        touched = self.folders(table, periods)
+        if touched or delete is not None:
+            rivals = self._scan(table, touched).withColumn(_STANDING, standing).unionByName(incoming)
             merged = _winners(table, self._laid_out(table, rivals), self._layout(table))
         else:
             merged = self._laid_out(table, rows)
@@ -172,8 +193,7 @@ class Transaction(Snapshot):
         return [_PERIOD] if table.is_daily and self._manifest["period"] else []
 
     def _laid_out(self, table: Table, rows: DataFrame) -> DataFrame:
-        period = self._manifest["period"]
-        return rows.withColumn(_PERIOD, F.trunc("trade_date", period)) if self._layout(table) else rows
+        return rows.withColumn(_PERIOD, self._period_start()) if self._layout(table) else rows
 
     def _parents(self, table: Table) -> DataFrame | None:
         return self.read(table.parent) if table.parent else None

@@ -1,6 +1,7 @@
 """Whole jobs on a warehouse that is split by year: reruns, failures, restarts and partial refreshes."""
 
 from functools import partial
+from unittest.mock import ANY, Mock
 
 import pytest
 
@@ -139,6 +140,23 @@ def test_a_partial_refresh_leaves_earlier_years_alone(spark, warehouse):
     assert [folder.rpartition("=")[2] for folder in after if folder in before] == ["2023-01-01"]
 
 
+def test_staging_reads_only_changed_years_unless_instruments_were_edited(spark, warehouse, monkeypatch):
+    raw.raw_load(warehouse, *feed(spark, [candle(1, "A", -9, 8.0), candle(2, "A", 1, 4.0)]))
+    staging.staging_load(warehouse)
+    stage_bars = Mock(wraps=staging.stage_bars)
+    monkeypatch.setattr(staging, "stage_bars", stage_bars)
+
+    raw.upsert_batch(warehouse, frame(spark, CANDLES, [candle(3, "B", 2, 2.0)]))
+    staging.staging_load(warehouse)
+    stage_bars.assert_called_with(ANY, {"2024-01-01"})
+
+    with warehouse.transaction() as changes:
+        changes.replace(INSTRUMENTS, changes.read(INSTRUMENTS).where("ticker = 'B'"))
+    staging.staging_load(warehouse)
+    stage_bars.assert_called_with(ANY, None)
+    assert rows_of(warehouse.read(STAGED_BARS), "instrument_id", "close") == [(2, 2.0), (3, 4.0), (3, 8.0)]
+
+
 def test_a_partial_refresh_notices_marts_that_lag_behind_staging(warehouse, awkward_folder):
     adopt(warehouse, awkward_folder)
     marts.mart_rebuild(warehouse)
