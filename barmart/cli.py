@@ -69,7 +69,9 @@ def _parser() -> argparse.ArgumentParser:
     command("refresh", _refresh)
     command("check-raw", _check_raw)
     command("analyse", _analyse)
-    command("export-dashboard", _export_dashboard)
+    command("export-dashboard", _export_dashboard).add_argument(
+        "--database", help="catalog database in which to keep views of the current exports"
+    )
     command("sql", _sql).add_argument("statement")
     command("create-tables", _create_tables)
     command("drop-tables", _drop_tables)
@@ -154,12 +156,13 @@ def _analyse(warehouse: Warehouse, _: Options) -> Reports:
     return {report.title: report.rows for report in analysis.standard_reports(warehouse)}
 
 
-def _export_dashboard(warehouse: Warehouse, _: Options) -> Reports:
+def _export_dashboard(warehouse: Warehouse, options: Options) -> Reports:
     """Replace the dashboard's series and totals, and name their folders."""
     exports = analysis.refresh_dashboard(warehouse)
-    snapshot = warehouse.snapshot()
-    tables = (table for table in snapshot.tables if table.name in exports)
-    return {f"{table.name} in {snapshot.folders(table)[0]}": exports[table.name] for table in tables}
+    if options.database:
+        analysis.point_dashboard_views(warehouse, options.database)
+    folders = analysis.dashboard_folders(warehouse)
+    return {f"{name} in {folders[name]}": rows for name, rows in exports.items()}
 
 
 def _sql(warehouse: Warehouse, options: Options) -> Reports:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barmart.functions.dates import year_label
-from barmart.operators.correlation import as_matrix
+from barmart.operators.tiles import as_matrix
 
 _GRAM = "year int, gram binary"
 # How many partial matrices one task adds up before the final sum.

@@ -24,6 +24,7 @@ from barmart.functions.dates import year_label
 from barmart.operators import sessions
 from barmart.operators.components import connected_components
 from barmart.operators.metrics import usable_returns
+from barmart.operators.tiles import as_matrix, linked_pairs, spanning_links
 from barmart.runtime import materialize_as_table
 
 _SERIES = ["year", "instrument_id"]
@@ -90,31 +91,12 @@ def yearly_series(bars: DataFrame, min_returns: int = 100) -> DataFrame:
     return materialize_as_table(sparse.select(*_SERIES, vector.alias("vector")))
 
 
-def as_matrix(vectors: pd.Series) -> np.ndarray:
-    """Packed vectors of one year as the rows of a matrix."""
-    return np.frombuffer(b"".join(vectors)).reshape(len(vectors), -1)
-
-
 def correlated_pairs(series: DataFrame, search: Search = Search(miss_chance=1e-3)) -> DataFrame:
     """The linked pairs of each year, the lower id first, with their correlation."""
-
-    def pairs_in(tile: pd.DataFrame) -> pd.DataFrame:
-        left, right, products = _multiply(tile)
-        rows, columns = np.nonzero(products >= search.threshold)
-        ordered = left[rows] < right[columns] if tile["diagonal"].iat[0] else slice(None)
-        rows, columns = rows[ordered], columns[ordered]
-        return pd.DataFrame(
-            {
-                "year": tile["year"].iat[0],
-                "instrument_a": np.minimum(left[rows], right[columns]),
-                "instrument_b": np.maximum(left[rows], right[columns]),
-                "correlation": np.minimum(products[rows, columns], 1.0),
-            }
-        )
-
     members = _bucket_members(series, search).withColumn("settled", F.lit(False))
-    found = _with_vectors(_all_tiles(members, search), series).applyInPandas(
-        pairs_in, "year int, instrument_a bigint, instrument_b bigint, correlation double"
+    found = _with_vectors(_all_tiles(members, search), series).applyInArrow(
+        lambda tile: linked_pairs(tile, search.threshold),
+        "year int, instrument_a bigint, instrument_b bigint, correlation double",
     )
     distinct = found.groupBy("year", "instrument_a", "instrument_b").agg(
         F.max("correlation").alias("correlation")
@@ -192,7 +174,8 @@ def _settle_crowds(
 
     labelled = _with_component(members, components)
     counts = labelled.groupBy(*_BUCKET, "component").count()
-    largest = materialize_as_table(counts.groupBy(*_BUCKET).agg(F.max_by("component", "count").alias("largest")))
+    most_common = F.max_by("component", "count").alias("largest")
+    largest = materialize_as_table(counts.groupBy(*_BUCKET).agg(most_common))
     settled = F.col("component").eqNullSafe(F.col("largest")).alias("settled")
     links = components.withColumnsRenamed({"node": "a", "component": "b"})
     return labelled.join(largest, _BUCKET, "left").select(*members.columns, settled), links
@@ -223,41 +206,10 @@ def _all_tiles(members: DataFrame, search: Search) -> DataFrame:
 
 
 def _spanning_links(tiles: DataFrame, series: DataFrame, search: Search) -> DataFrame:
-    """Links `(year, a, b)` from each series to the lowest id that it is connected with inside a tile."""
-
-    def links_in(tile: pd.DataFrame) -> pd.DataFrame:
-        left, right, products = _multiply(tile)
-        linked = products >= search.threshold
-        unreached = linked.sum(axis=1) > (1 if tile["diagonal"].iat[0] else 0)
-        links = []
-        while unreached.any():
-            rows, columns = _reach(linked, unreached.argmax())
-            unreached &= ~rows
-            lowest, *others = np.union1d(left[rows], right[columns])
-            links += [(tile["year"].iat[0], lowest, other) for other in others]
-        return pd.DataFrame(links, columns=["year", "a", "b"])
-
-    return _with_vectors(tiles, series).applyInPandas(links_in, "year int, a bigint, b bigint")
-
-
-def _reach(linked: np.ndarray, start: int) -> tuple[np.ndarray, np.ndarray]:
-    """Masks of the rows and columns that a path of links connects with row `start`."""
-    frontier = np.arange(len(linked)) == start
-    rows, columns = frontier.copy(), np.zeros(linked.shape[1], dtype=bool)
-    while frontier.any():
-        new_columns = linked[frontier].any(axis=0) & ~columns
-        frontier = linked[:, new_columns].any(axis=1) & ~rows
-        columns |= new_columns
-        rows |= frontier
-    return rows, columns
-
-
-def _multiply(tile: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The ids of a tile's two blocks, and the correlations between them."""
-    ids, vectors = tile["instrument_id"].to_numpy(), as_matrix(tile["vector"])
-    left = tile["is_left"].to_numpy()
-    right = left if tile["diagonal"].iat[0] else ~left
-    return ids[left], ids[right], vectors[left] @ vectors[right].T
+    """Just enough links `(year, a, b)` to connect what is connected inside each tile."""
+    return _with_vectors(tiles, series).applyInArrow(
+        lambda tile: spanning_links(tile, search.threshold), "year int, a bigint, b bigint"
+    )
 
 
 def _with_vectors(tiles: DataFrame, series: DataFrame) -> GroupedData:

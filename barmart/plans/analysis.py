@@ -73,10 +73,7 @@ def report_lines(reports: list[Report]) -> DataFrame:
 
 
 def refresh_dashboard(warehouse: Warehouse) -> Reports:
-    """Replace the dashboard's series and totals together, from the stored marts.
-
-    Each is one plain Parquet folder, which `Snapshot.folders` names.
-    """
+    """Replace the dashboard's series and totals together, from the stored marts."""
     snapshot = warehouse.snapshot()
     instruments = snapshot.read(INSTRUMENTS)
     returns = snapshot.read(MARKET_DATA).withColumn("return", simple_return())
@@ -87,3 +84,17 @@ def refresh_dashboard(warehouse: Warehouse) -> Reports:
             DASHBOARD_TOTALS: summaries.dashboard_totals(returns, instruments),
         },
     )
+
+
+def dashboard_folders(warehouse: Warehouse) -> dict[str, str]:
+    """The plain Parquet folder that holds the current export of each dashboard table."""
+    snapshot = warehouse.snapshot()
+    exports = (table for table in snapshot.tables if table.name in (DASHBOARD_FEED, DASHBOARD_TOTALS))
+    return {table.name: snapshot.folders(table)[0] for table in exports}
+
+
+def point_dashboard_views(warehouse: Warehouse, database: str) -> None:
+    """Point catalog views at the current exports, so that a dashboard finds each refresh under one name."""
+    for name, folder in dashboard_folders(warehouse).items():
+        schema, files = (text.replace("`", "``") for text in (database, folder))
+        warehouse.spark.sql(f"CREATE OR REPLACE VIEW `{schema}`.{name} AS SELECT * FROM parquet.`{files}`")

@@ -184,10 +184,7 @@ class Transaction(Snapshot):
         checked = constraints.guarded(table, rows, self._parents(table), layout)
         with constraints.raising_violations():
             checked.write.parquet(self._folder.resolve(path), partitionBy=layout or None)
-        if not layout:
-            return {_WHOLE: path}
-        names = (name for name in self._folder.names_in(path) if name.startswith(_PERIOD))
-        return {name.partition("=")[2]: f"{path}/{name}" for name in names}
+        return _period_folders(self._folder, path) if layout else {_WHOLE: path}
 
     def _layout(self, table: Table) -> list[str]:
         return [_PERIOD] if table.is_daily and self._manifest["period"] else []
@@ -250,7 +247,7 @@ class Warehouse:
 
     def purge(self, keep_versions: int = 1) -> None:
         """Remove the folders that this object wrote and that the newest versions no longer use."""
-        for path in self._own_folders - self._folders_in_use(keep_versions):
+        for path in self._unused_among(self._own_folders, keep_versions):
             self._folder.remove(path)
             self._own_folders.discard(path)
 
@@ -259,19 +256,25 @@ class Warehouse:
 
         Ask while no job is writing: the folders of an unfinished transaction are not in use yet either.
         """
-        present = {f"data/{name}" for name in self._folder.names_in("data")}
-        return [self._folder.resolve(path) for path in sorted(present - self._folders_in_use(keep_versions))]
+        present = [f"data/{name}" for name in self._folder.names_in("data")]
+        return [self._folder.resolve(path) for path in self._unused_among(present, keep_versions)]
 
-    def _folders_in_use(self, keep_versions: int) -> set[str]:
+    def _unused_among(self, folders: Collection[str], keep_versions: int) -> list[str]:
+        """Each folder that is not in use at all, and of the others the periods that are not."""
         if keep_versions < 1:
             raise ValueError("The current version must be kept")
         latest = self._latest_version()
-        return {
-            path.partition(f"/{_PERIOD}=")[0]
+        used = {
+            path
             for version in range(max(1, latest - keep_versions + 1), latest + 1)
             for entry in self._manifest(version)["tables"].values()
             for path in entry["parts"].values()
         }
+        unused = []
+        for folder in set(folders) - used:
+            periods = set(_period_folders(self._folder, folder).values())
+            unused += periods - used if periods & used else [folder]
+        return sorted(unused)
 
     def _latest_version(self) -> int:
         version = self._version
@@ -311,6 +314,11 @@ def _winners(table: Table, rivals: DataFrame, layout: list[str]) -> DataFrame:
     return judged.where("goes IS NOT TRUE").select(*table.columns, *layout)
 
 
+def _period_folders(root: Folder, path: str) -> dict[str, str]:
+    names = (name for name in root.names_in(path) if name.startswith(_PERIOD))
+    return {name.partition("=")[2]: f"{path}/{name}" for name in names}
+
+
 def _overlaps(part: str, periods: Collection[str] | None) -> bool:
     return periods is None or part == _WHOLE or part in periods
 

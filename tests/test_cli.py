@@ -36,7 +36,8 @@ def test_rebuild_analyse_export_and_drop(run, landed, warehouse):
     assert "report_mart_summary" in run("rebuild", "--candles", landed, *selection)
     assert warehouse.read(MARKET_METRICS).count() == 3
     assert "Best daily returns" in run("analyse")
-    assert "dashboard_feed in file:" in run("export-dashboard")
+    assert "dashboard_feed in file:" in run("export-dashboard", "--database", "default")
+    assert warehouse.spark.table("default.dashboard_feed").count() == 3
     assert "0.2" in run("sql", "SELECT max(return) FROM dashboard_feed")
     assert "mart_market_metrics-" in run("drop-tables")
     assert RAW_BARS not in warehouse.snapshot()

@@ -36,10 +36,10 @@ def linked_folder(tmp_path_factory):
 
 
 class AlwaysHashed(Search):
-    """Hashes as if every year held many more series."""
+    """Hashes even a small year, with 40 bands of 4 bits, which miss a link once in 10**13."""
 
     def hashing_for(self, series):
-        return super().hashing_for(500 * self.block_size)
+        return 40, 4
 
 
 def true_pairs(folder):

@@ -133,13 +133,16 @@ def test_dropping_removes_only_what_this_run_wrote(spark, warehouse, tmp_path):
         warehouse.read(RAW_BARS)
 
 
-def test_purge_spares_kept_versions_and_folders_that_are_partly_in_use(warehouse):
+def test_purge_spares_kept_versions_and_periods_that_are_still_in_use(warehouse):
     store(warehouse, RAW_BARS, [raw_bar("A", -400, 1.0), raw_bar("A", 1, 1.0)])
     for close in (2.0, 3.0, 4.0):
         merge(warehouse, [raw_bar("A", 1, close)])
     warehouse.purge(keep_versions=2)
     assert len(data_folders(warehouse)) == 3
+    assert len(warehouse.unused_folders()) == 1
     warehouse.purge()
+    periods_on_disk = Path(urlsplit(warehouse.location).path).glob("data/*/period_start=*")
+    assert {f"file:{path}" for path in periods_on_disk} == set(warehouse.snapshot().folders(RAW_BARS))
     assert len(data_folders(warehouse)) == 2
     assert rows_of(warehouse.read(RAW_BARS), "close") == [(1.0,), (4.0,)]
 
