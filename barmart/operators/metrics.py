@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from barmart import defaults
 from barmart.functions import series
 from barmart.operators.frames import Deviation, Mean, with_trailing
+from barmart.runtime import broadcast_if_small
 
 FRAMES = (defaults.SHORT_FRAME, defaults.LONG_FRAME)
 
@@ -85,7 +86,7 @@ def metrics_since_change(bars: DataFrame, changed_bars: DataFrame) -> DataFrame:
     whole history. Other instruments are not computed at all.
     """
     starts = changed_bars.groupBy("instrument_id").agg(F.min("trade_date").alias("changed_from"))
-    recomputed = with_metrics(bars.join(starts, "instrument_id"))
+    recomputed = with_metrics(bars.join(broadcast_if_small(starts), "instrument_id"))
     return recomputed.where(F.col("trade_date") >= F.col("changed_from"))
 
 

@@ -40,7 +40,7 @@ def deepest_drawdowns(metrics: DataFrame, count: int = 10, drop_nulls: bool = Fa
 
 def volume_spikes(metrics: DataFrame, count: int = 10) -> DataFrame:
     """The bars whose volume stands highest above its trailing average."""
-    compared = metrics.withColumn("compared", F.round("volume_ratio_20", _RATIO_DECIMALS))
+    compared = metrics.withColumn("compared", F.rint(F.col("volume_ratio_20") * 10**_RATIO_DECIMALS))
     return _top(compared, F.desc_nulls_last("compared"), count, "volume_ratio_20")
 
 

@@ -47,8 +47,9 @@ def upsert_batch(warehouse: Warehouse, candles: DataFrame) -> DataFrame:
     """Upsert all storable candles, requested or not, and return each winner with what it did."""
     with warehouse.transaction() as changes:
         changes.create(RAW_BARS)
-        winners = loading.latest_candles(loading.storable(candles))
-        actions = materialize(loading.with_upsert_action(winners, changes.read(RAW_BARS)))
+        batch = loading.storable(candles)
+        stored = changes.read(RAW_BARS, changes.periods_of(batch))
+        actions = materialize(loading.with_upsert_action(loading.latest_candles(batch), stored))
         changes.merge(RAW_BARS, actions)
     return actions
 

@@ -78,6 +78,15 @@ def materialize_as_table(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(location)
 
 
+def broadcast_if_small(rows: DataFrame, max_rows: int = 500_000) -> DataFrame:
+    """Narrow rows, materialized and counted, and marked for broadcast only if they are few.
+
+    Adaptive execution would find that out too, but only after it has shuffled the other side of the join.
+    """
+    rows = materialize(rows)
+    return rows.hint("broadcast") if rows.count() <= max_rows else rows
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions side by side; once all have ended, return results or raise."""
     with ThreadPoolExecutor() as pool:

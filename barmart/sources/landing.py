@@ -7,6 +7,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barmart.runtime import materialize_as_table
 from barmart.sources.files import Folder
 from barmart.tables import Table
 
@@ -48,15 +49,12 @@ def same_request(
     """
     if tickers is not None and not tickers.replace(",", "").strip():
         raise ValueError("The ticker list is empty")
-    return (
-        candles.select("load_id")
-        .distinct()
-        .withColumns(
-            {
-                "requested_at": F.lit(datetime.now(UTC)),
-                "tickers": F.lit(tickers).cast("string"),
-                "start_date": F.lit(start).cast("date"),
-                "end_date": F.lit(end).cast("date"),
-            }
-        )
+    requests = candles.select("load_id").distinct().withColumns(
+        {
+            "requested_at": F.lit(datetime.now(UTC)),
+            "tickers": F.lit(tickers).cast("string"),
+            "start_date": F.lit(start).cast("date"),
+            "end_date": F.lit(end).cast("date"),
+        }
     )
+    return materialize_as_table(requests)

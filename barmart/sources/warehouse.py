@@ -147,7 +147,8 @@ class Transaction(Snapshot):
 
     def insert(self, table: Table, rows: DataFrame) -> None:
         """Append rows to a keyed table, or refuse them all if any would break a constraint."""
-        constraints.require_insertable(table, rows, self.read(table), self._parents(table))
+        stored = self.read(table, self.periods_of(rows) if table.is_daily else None)
+        constraints.require_insertable(table, rows, stored, self._parents(table))
         self.merge(table, rows)
 
     def merge(

@@ -13,7 +13,7 @@ from barmart.functions import series
 from barmart.operators import metrics, staging
 from barmart.plans.marts import catch_up_marts, refresh_marts
 from barmart.plans.staging import register_instruments
-from barmart.runtime import materialize, run_together
+from barmart.runtime import broadcast_if_small, materialize, run_together
 from barmart.sources.warehouse import Transaction, Warehouse
 from barmart.streaming import sinks
 from barmart.tables import (
@@ -61,7 +61,7 @@ def refresh_layers(raw_bars: DataFrame, warehouse: Warehouse, interval: str | No
                 partial(register_instruments, changes, batch),
             ],
         )
-        days = batch.select(*TICKER_DAY).distinct()
+        days = broadcast_if_small(batch.select(*TICKER_DAY).distinct())
         rivals = changes.read(RAW_BARS, periods).join(days, list(TICKER_DAY), "left_semi")
         pending = staging.pending_bars(rivals, changes.read(INSTRUMENTS), changes.read(STAGED_BARS, periods))
         changed = materialize(pending)
@@ -121,10 +121,9 @@ def _returns_affected_by(arrivals: DataFrame, closes: DataFrame) -> DataFrame:
     slot = F.least(F.greatest(day, F.date_sub("first", 1)), F.date_add("last", 1))
     distance = F.abs(F.datediff(day, slot))
     nearby = (
-        closes.join(spans, "instrument_id")
+        closes.join(broadcast_if_small(spans), "instrument_id")
         .groupBy("instrument_id", "first", slot)
         .agg(F.min_by(day, distance).alias("trade_date"), F.min_by("close", distance).alias("close"))
     )
-    return metrics.with_returns(nearby).where(day >= F.col("first")).select(
-        *BAR_KEY, "prev_close", "close", "return"
-    )
+    affected = metrics.with_returns(nearby).where(day >= F.col("first"))
+    return affected.select(*BAR_KEY, "prev_close", "close", "return")

@@ -150,6 +150,13 @@ def test_the_median_of_a_crowded_day_is_exact(spark):
     assert_same_rows(breadth(bars).select(*exact.columns), exact)
 
 
+@pytest.mark.parametrize(("size", "join"), [(10, "BroadcastHashJoin"), (11, "SortMergeJoin")])
+def test_a_side_is_broadcast_only_after_it_was_counted(spark, configure, size, join):
+    configure(NO_BROADCASTS)
+    side = runtime.broadcast_if_small(spark.range(size), max_rows=10)
+    assert join in final_plan(spark.range(1000).join(side, "id"))
+
+
 def test_checkpoints_go_to_the_shared_folder(spark):
     runtime.materialize(spark.range(3))
     assert runtime.shared_folder(spark).removeprefix("file:") in spark.sparkContext.getCheckpointDir()
