@@ -75,5 +75,10 @@ def partial_refresh(warehouse: Warehouse, now: datetime | None = None) -> DataFr
         return refresh_marts(changes, catch_up_staging(changes, now))
 
 
+def named_metrics(warehouse: Warehouse) -> DataFrame:
+    """The stored metrics mart with its tickers."""
+    return staging.with_ticker(*map(warehouse.snapshot().read, (MARKET_METRICS, INSTRUMENTS)))
+
+
 def _basis(snapshot: Snapshot) -> dict:
     return snapshot.state_of(INSTRUMENTS, STAGED_BARS)

@@ -112,14 +112,14 @@ def full_rebuild(spark: SparkSession, folder: str) -> DataFrame:
     """The metrics of a warehouse that is built from the requested candles alone."""
     warehouse = new_warehouse(spark, folder)
     loads.full_rebuild(warehouse, *read_each(spark, folder, CANDLES, LOAD_REQUESTS))
-    return stored_metrics(warehouse).select(*TICKER_DAY, "instrument_id", "close", *METRICS)
+    return marts.named_metrics(warehouse).select(*TICKER_DAY, "instrument_id", "close", *METRICS)
 
 
 def incremental_load(spark: SparkSession, folder: str) -> DataFrame:
     """The metrics after the requested candles have been added to the stored layers."""
     warehouse = new_warehouse(spark, folder, *_STORED_LAYERS)
     loads.incremental_load(warehouse, *read_each(spark, folder, CANDLES, LOAD_REQUESTS))
-    flagged = with_is_new(stored_metrics(warehouse), read(spark, folder, INSTRUMENTS))
+    flagged = with_is_new(marts.named_metrics(warehouse), read(spark, folder, INSTRUMENTS))
     return flagged.select(*TICKER_DAY, "instrument_id", "is_new", "close", *METRICS)
 
 
@@ -156,11 +156,6 @@ def table_sql(spark: SparkSession, folder: str, statement: str = YEARLY_TRADING_
     return new_warehouse(spark, folder, INSTRUMENTS, STAGED_BARS).sql(statement)
 
 
-def stored_metrics(warehouse: Warehouse) -> DataFrame:
-    """The warehouse's metrics mart with its tickers."""
-    return with_ticker(*map(warehouse.snapshot().read, (MARKET_METRICS, INSTRUMENTS)))
-
-
 def _warehouse_with_copies(spark: SparkSession, folder: str, *tables: Table) -> Warehouse:
     warehouse = new_warehouse(spark, folder)
     maintenance.import_tables(warehouse, {table: read(spark, folder, table) for table in tables})

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barmart.operators.staging import with_is_new
+from barmart.plans.marts import named_metrics
 from barmart.queries.inputs import new_warehouse, read, stream
-from barmart.queries.jobs import stored_metrics
 from barmart.runtime import scratch_folder
 from barmart.sources.landing import read_files
 from barmart.streaming import bars, candles
@@ -49,7 +49,7 @@ def stream_mart_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The metrics mart after all raw bars have streamed through staging."""
     warehouse = new_warehouse(spark, folder)
     bars.refresh_layers(stream(spark, folder, RAW_BARS), warehouse).awaitTermination()
-    return stored_metrics(warehouse).select(*TICKER_DAY, "close", *METRICS)
+    return named_metrics(warehouse).select(*TICKER_DAY, "close", *METRICS)
 
 
 def stream_latest_drawdown(spark: SparkSession, folder: str) -> DataFrame:

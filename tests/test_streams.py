@@ -7,8 +7,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from barmart import Warehouse
+from barmart.plans.marts import named_metrics
 from barmart.queries import landing_sql, streams_sql
-from barmart.queries.jobs import stored_metrics
 from barmart.sources.landing import read_files, stream_files
 from barmart.streaming import bars, candles
 from barmart.tables import CANDLES, INSTRUMENTS, MARKET_DATA, METRICS, RAW_BARS, STAGED_BARS, TICKER_DAY
@@ -101,7 +101,7 @@ def test_feed_monitor(awkward_folder, run_in_parts):
 def test_mart_refresh(warehouse, awkward_folder, run_in_parts):
     for snapshot in run_in_parts(bars.refresh_layers, RAW_BARS):
         assert snapshot.read(MARKET_DATA).count() == snapshot.read(STAGED_BARS).count() > 0
-    metrics = stored_metrics(warehouse).select(*TICKER_DAY, "close", *METRICS)
+    metrics = named_metrics(warehouse).select(*TICKER_DAY, "close", *METRICS)
     assert_same_rows(metrics, run_sql(awkward_folder, streams_sql.RAW_METRICS))
 
 
