@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import copy
 import json
+import threading
 import uuid
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
@@ -28,6 +29,8 @@ _WHOLE = "all"
 # In a merge, the highest standing decides a key. A removal outranks every row.
 _STANDING = "merge_standing"
 _REMOVAL = 2**63 - 1
+# A session's threads share its view names, so only one snapshot may bind them at a time.
+_VIEW_NAMES = threading.Lock()
 
 
 class MissingTable(LookupError):
@@ -96,13 +99,14 @@ class Snapshot:
     def sql(self, statement: str) -> DataFrame:
         """Answer a query that names stored tables. The names are bound only while it is analysed."""
         tables = self.tables
-        try:
-            for table in tables:
-                self.read(table).createOrReplaceTempView(table.name)
-            return self.spark.sql(statement)
-        finally:
-            for table in tables:
-                self.spark.catalog.dropTempView(table.name)
+        with _VIEW_NAMES:
+            try:
+                for table in tables:
+                    self.read(table).createOrReplaceTempView(table.name)
+                return self.spark.sql(statement)
+            finally:
+                for table in tables:
+                    self.spark.catalog.dropTempView(table.name)
 
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
         if folders:

@@ -1,5 +1,7 @@
 """Every query that has a SQL form returns what DuckDB computes from it."""
 
+from functools import partial
+
 import pytest
 
 from barmart.queries import (
@@ -18,6 +20,7 @@ from barmart.queries import (
     streams,
     streams_sql,
 )
+from barmart.runtime import run_together
 from tests.comparing import assert_same_rows, run_sql
 
 CASES = [
@@ -119,5 +122,13 @@ SORTED = {
 
 
 @pytest.mark.parametrize(("query", "sql"), CASES, ids=[query.__name__ for query, _ in CASES])
-def test_query_matches_its_sql(spark, any_folder, query, sql):
-    assert_same_rows(query(spark, any_folder), run_sql(any_folder, sql), in_order=query in SORTED)
+def test_query_matches_its_sql(spark, realistic_folder, awkward_folder, empty_folder, query, sql):
+    def compare_on(folder):
+        try:
+            assert_same_rows(query(spark, folder), run_sql(folder, sql), in_order=query in SORTED)
+        except Exception as error:
+            error.add_note(f"on the tables in {folder}")
+            raise
+
+    folders = (realistic_folder, awkward_folder, empty_folder)
+    run_together(spark, [partial(compare_on, folder) for folder in folders])
