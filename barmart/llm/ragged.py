@@ -40,6 +40,12 @@ class Ragged:
         rows = map(zstandard.ZstdDecompressor().decompress, column.to_pylist())
         return cls.from_binary(pa.array(rows, pa.large_binary()), dtype)
 
+    @classmethod
+    def from_list(cls, column: pa.Array) -> Ragged:
+        """A column of lists of numbers; a null is an empty row."""
+        values = column.flatten().to_numpy(zero_copy_only=False)
+        return cls.from_lengths(values, column.value_lengths().fill_null(0).to_numpy())
+
     def __len__(self) -> int:
         return len(self.bounds) - 1
 
@@ -155,3 +161,17 @@ def mix(keys: np.ndarray) -> np.ndarray:
 def in_word(text: np.ndarray) -> np.ndarray:
     """Which bytes are not ASCII white space."""
     return (text != 0x20) & ((text < 0x09) | (text > 0x0D))
+
+
+def starts_character(text: np.ndarray) -> np.ndarray:
+    """Which UTF-8 bytes are the first of a code point."""
+    return (text & 0xC0) != 0x80
+
+
+def as_strings(texts: pa.Array) -> pa.Array:
+    """UTF-8 bytes as strings. A null becomes empty, and broken sequences become U+FFFD."""
+    texts = texts.fill_null(b"")
+    try:
+        return texts.cast(pa.string())
+    except pa.ArrowInvalid:
+        return pa.array([text.decode(errors="replace") for text in texts.to_pylist()], pa.string())
