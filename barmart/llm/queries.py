@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barmart.llm import passages
+from barmart.llm import language, mixing, passages, quality, sentence_pieces
+from barmart.runtime import materialize_as_table
+
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
@@ -20,5 +25,43 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per draw of a document, with sources as even as the repetition limit allows."""
+    documents = _read(spark, folder, "documents")
+    counted = materialize_as_table(documents.select("doc_id", "source", mixing.word_count().alias("n_tokens")))
+    return mixing.mix_sources(counted, tokens=F.col("n_tokens"))
+
+
+def sampled_pieces(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """A sampled SentencePiece segmentation of each document, and whether it decodes to the text."""
+    vocabulary = sentence_pieces.Vocabulary.load(tokenizer_file(PIECE_MODEL, tokenizers))
+    encoded = sentence_pieces.encode(_read(spark, folder, "documents"), vocabulary)
+    return encoded.select("doc_id", F.array_size("token_ids").alias("n_tokens"), "token_ids", "round_trip")
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's predicted language. A quarter of the documents is held out of the training."""
+    documents = _read(spark, folder, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+    model = language.train_language_model(documents.where(~held_out))
+    return language.identify_language(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score")
+    )
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's statistics, and whether the base rules and the trees learned from `labels` keep it."""
+    documents = _read(spark, folder, "documents")
+    model = quality.train_quality_model(documents, _read(spark, folder, "labels"))
+    statistics = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    judged = quality.judge_quality(documents, model)
+    return judged.select("doc_id", *statistics, "base_failed", "kept", "quality_score")
+
+
+def tokenizer_file(name: str, tokenizers: str | None = None) -> str:
+    """A vocabulary file in the folder `tokenizers`, by default the one that TOKENIZER_DIR names."""
+    return os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], name)
+
+
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{table}.parquet")
