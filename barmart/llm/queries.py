@@ -4,13 +4,32 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barmart.llm import language, mixing, passages, quality, sentence_pieces
-from barmart.runtime import materialize_as_table
+from barmart.llm import (
+    embeddings,
+    language,
+    mixing,
+    passages,
+    pii,
+    quality,
+    sentence_pieces,
+    simhash,
+    token_shards,
+    urls,
+)
+from barmart.llm.pii_examples import starter_examples
+from barmart.runtime import materialize_as_table, scratch_folder
 
 PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_PAIR_RANKS = "byte_bpe_50k.tiktoken"
+URL_RULES = (
+    urls.Rule(urls.BLOCK, "net"),
+    urls.Rule(urls.ALLOW, "example.net", "/en/"),
+    urls.Rule(urls.BLOCK, "example.com", "/de/"),
+    urls.Rule(urls.ALLOW, "org", "/fr/"),
+)
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,6 +58,49 @@ def sampled_pieces(spark: SparkSession, folder: str, tokenizers: str | None = No
     return encoded.select("doc_id", F.array_size("token_ids").alias("n_tokens"), "token_ids", "round_trip")
 
 
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the pattern matches counted and digested, and all spans including the tagger's."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def counted(kind: str) -> Column:
+        return F.size(F.filter(matches, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    matches = F.filter("pii_spans", lambda span: span.by_pattern)
+    tagger = pii.train_tagger(starter_examples(spark))
+    return pii.find_personal_data(_read(spark, folder, "documents"), tagger).select(
+        "doc_id",
+        *map(counted, pii.PATTERN_KINDS),
+        F.sha2(listed(matches), 256).alias("base_sha256"),
+        listed(F.col("pii_spans")).alias("spans"),
+    )
+
+
+def training_shards(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Write all documents as binary shards in the shared folder, and return the index of their sequences."""
+    tokenizer = token_shards.BytePairs.load(tokenizer_file(BYTE_PAIR_RANKS, tokenizers))
+    location = scratch_folder(spark, "token-shards")
+    return token_shards.write_token_shards(_read(spark, folder, "documents"), tokenizer, location)
+
+
+def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's SimHash fingerprint, and the first document of its group of near duplicates."""
+    groups = simhash.near_duplicate_groups(_read(spark, folder, "documents"))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page is allowed, by `URL_RULES` or else by its host's standing in the link graph."""
+    judged = urls.filter_urls(_read(spark, folder, "pages"), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "trust", "distrust")
+
+
+def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's number of near duplicates under its label, and the first vector of its group."""
+    return embeddings.near_duplicate_vectors(_read(spark, folder, "embeddings"))
+
+
 def languages(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's predicted language. A quarter of the documents is held out of the training."""
     documents = _read(spark, folder, "documents")
