@@ -10,10 +10,14 @@ from typing import TypeVar
 from urllib.parse import urlsplit
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 T = TypeVar("T")
 
+BROADCAST_ROWS = 500_000
+BROADCAST_TEXT_BYTES = 32 * 2**20
+
 # Joins of tables that grow carry no hints: Spark broadcasts a side by its size and splits hot keys.
 SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -78,13 +82,28 @@ def materialize_as_table(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(location)
 
 
-def broadcast_if_small(rows: DataFrame, max_rows: int = 500_000) -> DataFrame:
-    """Narrow rows, materialized and counted, and marked for broadcast only if they are few.
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def fits_broadcast(rows: DataFrame, max_rows: int | None = None) -> Column:
+    """An aggregate over narrow `rows`: whether they are few, and their texts short, enough to broadcast."""
+    texts = (name for name, kind in rows.dtypes if kind in ("string", "binary"))
+    text_bytes = sum((F.zeroifnull(F.sum(F.octet_length(name))) for name in texts), F.lit(0))
+    return (F.count("*") <= (max_rows or BROADCAST_ROWS)) & (text_bytes <= BROADCAST_TEXT_BYTES)
+
+
+def is_small(rows: DataFrame, max_rows: int | None = None) -> bool:
+    return rows.agg(fits_broadcast(rows, max_rows)).first()[0]
+
+
+def broadcast_if_small(rows: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """Narrow rows, materialized and measured, and marked for broadcast only if they are small.
 
     Adaptive execution would find that out too, but only after it has shuffled the other side of the join.
     """
     rows = materialize(rows)
-    return rows.hint("broadcast") if rows.count() <= max_rows else rows
+    return rows.hint("broadcast") if is_small(rows, max_rows) else rows
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
