@@ -20,9 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barmart.llm.cap_filters import CapFilters
-from barmart.llm.frames import salted_lookup
 from barmart.llm.linking import as_stars, components
 from barmart.llm.ragged import Ragged
+from barmart.operators.joins import salted_lookup
 from barmart.runtime import materialize_as_table
 
 _NO_CORE = 0

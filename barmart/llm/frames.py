@@ -62,22 +62,7 @@ def unwrapped(rows: DataFrame, **results: Column | str) -> DataFrame:
     )
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def count_blocks(rows: DataFrame, text: str, block_bytes: int) -> int:
     """How many blocks of `block_bytes` the texts fill. Every row counts for something, even an empty one."""
     size = F.coalesce(F.octet_length(text_bytes(text)), F.lit(0)).cast("long") + 64
     return max(1, math.ceil((rows.agg(F.sum(size)).first()[0] or 0) / block_bytes))
-
-
-def salted_lookup(rows: DataFrame, table: DataFrame, key: str, spread: Column | str) -> DataFrame:
-    """Left-join a table with one row per key, however many of `rows` share a key.
-
-    Rows are salted by `spread`, such as their id. A row of the table is copied only to the salts that occur
-    with its key, so rare keys cost nothing extra. `rows` are read twice; materialize costly ones.
-    """
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread), F.lit(shuffle_partitions(rows))))
-    copies = salted.select(key, "salt").distinct().join(table, key)
-    return salted.join(copies, [key, "salt"], "left").drop("salt")

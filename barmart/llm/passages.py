@@ -27,9 +27,10 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barmart.llm.frames import count_blocks, shuffle_partitions, text_bytes, unwrapped, whole_row
+from barmart.llm.frames import count_blocks, text_bytes, unwrapped, whole_row
 from barmart.llm.ragged import Ragged, grouped, mix, ranges, run_bounds
 from barmart.llm.suffix_array import common_prefixes, eight_bytes, sort_suffixes
+from barmart.runtime import shuffle_partitions
 
 _LAST = np.iinfo(np.int64).max
 _WINDOWS_PER_PIECE = 32

@@ -21,9 +21,10 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barmart.llm.frames import salted_lookup, unwrapped, whole_row, with_text_fields
+from barmart.llm.frames import unwrapped, whole_row, with_text_fields
 from barmart.llm.linking import as_stars, components
 from barmart.llm.ragged import Ragged, mix, ranges, slices
+from barmart.operators.joins import salted_lookup
 from barmart.runtime import materialize_as_table
 
 _HASH_SEED = 42

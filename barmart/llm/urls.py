@@ -14,8 +14,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barmart.llm.frames import salted_lookup, shuffle_partitions, unwrapped, whole_row
-from barmart.runtime import materialize_as_table
+from barmart.llm.frames import unwrapped, whole_row
+from barmart.operators.joins import salted_lookup
+from barmart.runtime import materialize_as_table, shuffle_partitions
 
 ALLOW, BLOCK = "allow", "block"
 
