@@ -1,68 +1,65 @@
 """Instruments whose returns move almost as one.
 
-A year of an instrument's returns becomes a centred unit vector, so a correlation is a dot product. Random
-hyperplanes hash the vectors into buckets (Charikar, 2002), and only vectors that share a bucket are
-compared. The hashing is sized to each year: just fine enough to keep buckets small, and repeated until the
-chance of separating a true pair every time is below a stated limit. A year with few series needs no
-hashing, and then nothing can be missed.
+A year of an instrument's returns becomes a centred unit vector, so a correlation is a dot product. The caller
+chooses how candidates are found, and that choice holds at every size.
 
-No bucket is capped. A large one is cut into blocks, and a task multiplies one tile of two blocks. Only
+- Hashed: random hyperplanes sort the vectors into buckets (Charikar, 2002), in so many bands that the chance
+  of separating a true pair in all of them is below a stated limit.
+- Exact: the vectors are sorted into rings by their angle to the year's mean direction. By the triangle
+  inequality, rings that lie further apart than the linking angle share no link, and are not compared.
+
+Nothing is capped. A large bucket or ring is cut into blocks, and a task multiplies one tile of two blocks. Only
 pairs that reach the threshold leave a task, with their exact correlation.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barmart.functions.dates import year_label
 from barmart.operators import sessions
 from barmart.operators.components import connected_components
 from barmart.operators.metrics import usable_returns
-from barmart.operators.tiles import as_matrix, linked_pairs, spanning_links
+from barmart.operators.tiles import Tile, as_matrix, linked_pairs, spanning_links, tiles_in
 from barmart.runtime import materialize_as_table
 
 _SERIES = ["year", "instrument_id"]
 _BUCKET = ["year", "band", "bucket"]
-_MAX_BITS = 48
-# How often unrelated series, which share only the market's movement, fall on one side of a hyperplane.
-# This steers cost only; results do not depend on it.
-_BACKGROUND_AGREEMENT = 0.6
+# So many rings make up the linking angle.
+_RING_REACH = 4
 # A bucket of more blocks than this is first searched for one large group.
 _CROWDED_BLOCKS = 4
 
 
 @dataclass(frozen=True)
 class Search:
-    """What counts as linked, how likely a link may go unseen (0: never), and the vectors per block."""
+    """What counts as linked, and how likely a link may go unseen: 0 is the exact search, more is hashing.
+
+    `bits` per band and the vectors per block steer the cost only. With the default, a year of a million series
+    has a few hundred in a bucket.
+    """
 
     threshold: float = 0.9
-    miss_chance: float = 1e-12
+    miss_chance: float = 0.0
+    bits: int = 16
     block_size: int = 2048
 
     def __post_init__(self) -> None:
-        if not (0 < self.threshold < 1 and 0 <= self.miss_chance < 1 and self.block_size > 0):
+        if not (0 < self.threshold < 1 and 0 <= self.miss_chance < 1 and 0 < self.bits < 32 and self.block_size > 0):
             raise ValueError(f"Out of range: {self}")
 
-    def hashing_for(self, series: int) -> tuple[int, int]:
-        """The `(bands, bits)` that meet the miss chance with the fewest shuffled copies of each vector."""
+    @property
+    def bands(self) -> int:
         agreement = 1 - math.acos(self.threshold) / math.pi
-        choices = [(1, 0)] + [
-            (math.ceil(math.log(self.miss_chance) / math.log1p(-(agreement**bits))), bits)
-            for bits in range(1, _MAX_BITS + 1)
-            if self.miss_chance
-        ]
-
-        def copies(choice: tuple[int, int]) -> float:
-            bands, bits = choice
-            return bands * (1 + series * _BACKGROUND_AGREEMENT**bits / self.block_size)
-
-        return min(choices, key=copies)
+        return math.ceil(math.log(self.miss_chance) / math.log1p(-(agreement**self.bits)))
 
 
 def yearly_series(bars: DataFrame, min_returns: int = 100) -> DataFrame:
@@ -91,17 +88,15 @@ def yearly_series(bars: DataFrame, min_returns: int = 100) -> DataFrame:
     return materialize_as_table(sparse.select(*_SERIES, vector.alias("vector")))
 
 
-def correlated_pairs(series: DataFrame, search: Search = Search(miss_chance=1e-3)) -> DataFrame:
-    """The linked pairs of each year, the lower id first, with their correlation."""
-    members = _bucket_members(series, search).withColumn("settled", F.lit(False))
-    found = _with_vectors(_all_tiles(members, search), series).applyInArrow(
-        lambda tile: linked_pairs(tile, search.threshold),
-        "year int, instrument_a bigint, instrument_b bigint, correlation double",
-    )
-    distinct = found.groupBy("year", "instrument_a", "instrument_b").agg(
-        F.max("correlation").alias("correlation")
-    )
-    return distinct.withColumn("year", year_label("year"))
+def correlated_pairs(series: DataFrame, search: Search = Search(miss_chance=1e-6)) -> DataFrame:
+    """The linked pairs of each year, the lower id first, with their correlation.
+
+    A pair is reported only by the first band in which it collides, so no copies need to be merged.
+    """
+    series = _placed(series, search)
+    tiles = _all_tiles(_members(series).withColumn("settled", F.lit(False)), search)
+    columns = "instrument_a bigint, instrument_b bigint, correlation double"
+    return _search_tiles(tiles, series, search, linked_pairs, columns).withColumn("year", year_label("year"))
 
 
 def comovement_groups(series: DataFrame, search: Search = Search()) -> DataFrame:
@@ -110,7 +105,8 @@ def comovement_groups(series: DataFrame, search: Search = Search()) -> DataFrame
     A group of many near copies has quadratically many links but needs few of them. So a tile reports at
     most one link per series, and members of a bucket that are known to be connected are not compared.
     """
-    members, known_links = _settle_crowds(_bucket_members(series, search), series, search)
+    series = _placed(series, search)
+    members, known_links = _settle_crowds(_members(series), series, search)
     links = _spanning_links(_all_tiles(members, search), series, search)
     if known_links is not None:
         links = links.unionByName(known_links)
@@ -134,24 +130,45 @@ def _unit_vectors(lengths: pd.Series, slots: pd.Series, returns: pd.Series) -> p
     return pd.Series(map(unit_vector, lengths, slots, returns))
 
 
-def _bucket_members(series: DataFrame, search: Search) -> DataFrame:
-    """One row per series and band, with the bucket it falls into."""
-    hashing = {year: search.hashing_for(count) for year, count in series.groupBy("year").count().collect()}
-
-    def signatures(years: pd.Series, vectors: pd.Series) -> pd.Series:
-        parts = []
-        for year, own in vectors.groupby(years):
-            bands, bits = hashing[year]
+def _placed(series: DataFrame, search: Search) -> DataFrame:
+    """The series, materialized, with their `buckets` (one per band) and their `ring`."""
+    if search.miss_chance:
+        return materialize_as_table(series.withColumns({"buckets": _hashed(search), "ring": F.lit(0)}))
+    # A little wider than needed, so that rounding cannot push a true pair one ring too far apart.
+    ring_width = math.acos(search.threshold) / _RING_REACH + 1e-6
+    sums = "year int, vector binary"
+    axes = series.mapInPandas(lambda batches: map(_yearly_sums, batches), sums).groupBy("year")
+    axes = axes.applyInPandas(lambda parts: _yearly_sums(parts), sums).withColumnRenamed("vector", "axis")
+    ring = F.floor(F.pandas_udf(_angles, "double")("vector", "axis") / ring_width)
+    ringed = series.join(F.broadcast(axes), "year").withColumns({"buckets": F.lit([0]), "ring": ring})
+    return materialize_as_table(ringed.drop("axis"))
+
+
+def _hashed(search: Search) -> Column:
+    def signatures(vectors: pd.Series) -> pd.Series:
+        planes = np.random.default_rng(0).standard_normal((search.bands, 366, search.bits))
+        weights, parts = 1 << np.arange(search.bits, dtype=np.int32), []
+        for _, own in vectors.groupby(vectors.map(len)):
             matrix = as_matrix(own)
-            planes = np.random.default_rng(year).standard_normal((bands, matrix.shape[1], bits))
-            buckets = np.column_stack([(matrix @ band > 0) @ (1 << np.arange(bits)) for band in planes])
+            buckets = np.column_stack([(matrix @ band[: matrix.shape[1]] > 0) @ weights for band in planes])
             parts.append(pd.Series(list(buckets), own.index))
         return pd.concat(parts).sort_index()
 
-    if not any(bits for _, bits in hashing.values()):
-        return series.select(*_SERIES, F.lit(0).alias("band"), F.lit(0).alias("bucket"))
-    signed = series.select(*_SERIES, F.pandas_udf(signatures, "array<bigint>")("year", "vector").alias("all"))
-    return materialize_as_table(signed).select(*_SERIES, F.posexplode("all").alias("band", "bucket"))
+    return F.pandas_udf(signatures, "array<int>")("vector")
+
+
+def _yearly_sums(rows: pd.DataFrame) -> pd.DataFrame:
+    return rows.groupby("year", as_index=False)["vector"].agg(lambda own: as_matrix(own).sum(axis=0).tobytes())
+
+
+def _angles(vectors: pd.Series, axes: pd.Series) -> pd.Series:
+    pairs = zip(map(np.frombuffer, vectors), map(np.frombuffer, axes), strict=True)
+    cosines = [vector @ axis / (np.linalg.norm(axis) or 1) for vector, axis in pairs]
+    return pd.Series(np.arccos(np.clip(cosines, -1, 1)))
+
+
+def _members(series: DataFrame) -> DataFrame:
+    return series.select(*_SERIES, "ring", F.posexplode("buckets").alias("band", "bucket"))
 
 
 def _settle_crowds(
@@ -182,41 +199,63 @@ def _settle_crowds(
 
 
 def _all_tiles(members: DataFrame, search: Search) -> DataFrame:
-    """Send each member to the tiles of its block, except those in which both blocks are settled."""
-    settled, open_blocks, settled_blocks = F.col("settled"), F.col("open_blocks"), F.col("settled_blocks")
-    sizes = members.groupBy(*_BUCKET).agg(
-        F.count("*").alias("size"),
-        _blocks(F.count_if(~settled), search).alias("open_blocks"),
-        _blocks(F.count_if(settled), search).alias("settled_blocks"),
+    """Send each member to the tiles of its block, unless the other block is out of reach or both are settled.
+
+    Blocks are cut from a bucket's cells, which hold the settled or the open members of one ring.
+    """
+    ring, settled = F.col("ring"), F.col("settled")
+    first_block = F.shiftleft(2 * ring + settled.cast("long"), 32)
+    cell = F.struct(ring, settled, first_block.alias("first"), _blocks(F.col("count"), search).alias("blocks"))
+    buckets = (
+        members.groupBy(*_BUCKET, ring, settled)
+        .count()
+        .groupBy(*_BUCKET)
+        .agg(F.collect_list(cell).alias("cells"), F.sum("count").alias("size"))
     )
-    searched = materialize_as_table(sizes.where((F.col("size") > 1) & (open_blocks > 0)))
-
-    draw = F.xxhash64("instrument_id")
-    block = F.when(settled, open_blocks + F.pmod(draw, settled_blocks)).otherwise(F.pmod(draw, open_blocks))
-    partners = F.sequence(F.lit(0), open_blocks + F.when(settled, 0).otherwise(settled_blocks) - 1)
-    placed = members.join(searched, _BUCKET).withColumn("block", block)
-    return placed.withColumn("partner", F.explode(partners)).withColumns(
-        {
-            "low": F.least("block", "partner"),
-            "high": F.greatest("block", "partner"),
-            "diagonal": F.col("block") == F.col("partner"),
-            "is_left": F.col("block") <= F.col("partner"),
-        }
+    own = F.filter("cells", lambda cell: cell["first"] == first_block)[0]
+    near = F.filter("cells", lambda cell: (F.abs(cell.ring - ring) <= _RING_REACH) & ~(cell.settled & settled))
+    partners = F.transform(near, lambda cell: F.sequence(cell["first"], cell["first"] + cell.blocks - 1))
+    return (
+        members.join(materialize_as_table(buckets.where("size > 1")), _BUCKET)
+        .withColumn("block", first_block + F.pmod(F.xxhash64("instrument_id"), own.blocks))
+        .withColumn("partner", F.explode(F.flatten(partners)))
+        .withColumns(
+            {
+                "low": F.least("block", "partner"),
+                "high": F.greatest("block", "partner"),
+                "diagonal": F.col("block") == F.col("partner"),
+                "is_left": F.col("block") <= F.col("partner"),
+            }
+        )
     )
 
 
 def _spanning_links(tiles: DataFrame, series: DataFrame, search: Search) -> DataFrame:
     """Just enough links `(year, a, b)` to connect what is connected inside each tile."""
-    return _with_vectors(tiles, series).applyInArrow(
-        lambda tile: spanning_links(tile, search.threshold), "year int, a bigint, b bigint"
-    )
+    return _search_tiles(tiles, series, search, spanning_links, "a bigint, b bigint")
 
 
-def _with_vectors(tiles: DataFrame, series: DataFrame) -> GroupedData:
+def _search_tiles(
+    tiles: DataFrame, series: DataFrame, search: Search, find: Callable[[Tile, float], dict], columns: str
+) -> DataFrame:
     """Join the vectors last, and by a shuffle, which spreads the making of their copies over all tasks."""
-    tile = [*_BUCKET, "low", "high"]
-    places = tiles.select(*tile, "instrument_id", "diagonal", "is_left")
-    return places.join(series.hint("merge"), _SERIES).groupBy(*tile)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for year, tile in zip(batch["year"], tiles_in(batch), strict=True):
+                found = pa.record_batch(find(tile, search.threshold))
+                if len(found):
+                    yield found.add_column(0, "year", pa.repeat(year, len(found)))
+
+    tile = [*_BUCKET, "low", "high", "diagonal"]
+    member = F.struct("instrument_id", "is_left", "vector", F.slice("buckets", 1, F.col("band")).alias("earlier"))
+    return (
+        tiles.select(*tile, "instrument_id", "is_left")
+        .join(series.hint("merge"), _SERIES)
+        .groupBy(*tile)
+        .agg(F.collect_list(member).alias("members"))
+        .mapInArrow(apply, f"year int, {columns}")
+    )
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:

@@ -1,64 +1,69 @@
-"""What a task does with one tile of the correlation search: two blocks of unit vectors, multiplied.
-
-A tile has the columns `year`, `instrument_id`, `vector`, `is_left`, which tells its two blocks apart, and
-`diagonal`, which is true where a single block is compared with itself.
-"""
+"""What a task does with one tile of the correlation search: two blocks of unit vectors, multiplied."""
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
 
+class Tile(NamedTuple):
+    """The members' ids and buckets in earlier bands, which of them form each block, and their correlations.
+
+    On the diagonal, a single block is compared with itself.
+    """
+
+    ids: np.ndarray
+    earlier: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
+    products: np.ndarray
+    diagonal: bool
+
+
 def as_matrix(vectors: Collection[bytes]) -> np.ndarray:
     """Packed vectors of one length as the rows of a matrix."""
     return np.frombuffer(b"".join(vectors)).reshape(len(vectors), -1)
 
 
-def linked_pairs(tile: pa.Table, threshold: float) -> pa.Table:
-    """`(year, instrument_a, instrument_b, correlation)` for each pair that reaches the threshold."""
-    left, right, products = _multiply(tile)
-    rows, columns = np.nonzero(products >= threshold)
-    if _is_diagonal(tile):
-        rows, columns = rows[rows < columns], columns[rows < columns]
-    return pa.table(
-        {
-            "year": pa.repeat(tile["year"][0], len(rows)),
-            "instrument_a": np.minimum(left[rows], right[columns]),
-            "instrument_b": np.maximum(left[rows], right[columns]),
-            "correlation": np.minimum(products[rows, columns], 1.0),
-        }
-    )
-
-
-def spanning_links(tile: pa.Table, threshold: float) -> pa.Table:
-    """`(year, a, b)` from each series `b` to the lowest id `a` that links inside the tile connect it with."""
-    left, right, products = _multiply(tile)
-    linked = products >= threshold
-    unreached = linked.sum(axis=1) > (1 if _is_diagonal(tile) else 0)
+def tiles_in(batch: pa.RecordBatch) -> Iterator[Tile]:
+    for members, diagonal in zip(batch["members"], batch["diagonal"].to_pylist(), strict=True):
+        ids, is_left, vectors, earlier = members.values.flatten()
+        matrix, left = as_matrix(vectors.to_pylist()), np.flatnonzero(is_left)
+        right = left if diagonal else np.flatnonzero(~np.asarray(is_left))
+        earlier = earlier.flatten().to_numpy().reshape(len(ids), -1)
+        yield Tile(ids.to_numpy(), earlier, left, right, matrix[left] @ matrix[right].T, diagonal)
+
+
+def linked_pairs(tile: Tile, threshold: float) -> dict[str, np.ndarray]:
+    """The pairs that reach the threshold and shared no bucket in an earlier band."""
+    linked = tile.products >= threshold
+    rows, columns = np.nonzero(np.triu(linked, 1) if tile.diagonal else linked)
+    for first in range(0, tile.earlier.shape[1], 16):
+        bands = tile.earlier[:, first : first + 16]
+        unseen = (bands[tile.left[rows]] != bands[tile.right[columns]]).all(axis=1)
+        rows, columns = rows[unseen], columns[unseen]
+    one, other = tile.ids[tile.left[rows]], tile.ids[tile.right[columns]]
+    return {
+        "instrument_a": np.minimum(one, other),
+        "instrument_b": np.maximum(one, other),
+        "correlation": np.minimum(tile.products[rows, columns], 1.0),
+    }
+
+
+def spanning_links(tile: Tile, threshold: float) -> dict[str, np.ndarray]:
+    """A link from each series `b` to the lowest id `a` that links inside the tile connect it with."""
+    left, right, linked = tile.ids[tile.left], tile.ids[tile.right], tile.products >= threshold
+    unreached = linked.sum(axis=1) > (1 if tile.diagonal else 0)
     leaders: dict[int, int] = {}
     while unreached.any():
         rows, columns = _reach(linked, unreached.argmax())
         unreached &= ~rows
         lowest, *others = np.union1d(left[rows], right[columns]).tolist()
         leaders |= dict.fromkeys(others, lowest)
-    return pa.table(
-        {
-            "year": pa.repeat(tile["year"][0], len(leaders)),
-            "a": pa.array(leaders.values(), pa.int64()),
-            "b": pa.array(leaders.keys(), pa.int64()),
-        }
-    )
-
-
-def _multiply(tile: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The ids of the two blocks, and the correlations between them."""
-    ids, vectors = tile["instrument_id"].to_numpy(), as_matrix(tile["vector"].to_numpy())
-    left = tile["is_left"].to_numpy()
-    right = left if _is_diagonal(tile) else ~left
-    return ids[left], ids[right], vectors[left] @ vectors[right].T
+    return {"a": np.fromiter(leaders.values(), np.int64), "b": np.fromiter(leaders, np.int64)}
 
 
 def _reach(linked: np.ndarray, start: int) -> tuple[np.ndarray, np.ndarray]:
@@ -71,7 +76,3 @@ def _reach(linked: np.ndarray, start: int) -> tuple[np.ndarray, np.ndarray]:
         columns |= new_columns
         rows |= frontier
     return rows, columns
-
-
-def _is_diagonal(tile: pa.Table) -> bool:
-    return tile["diagonal"][0].as_py()

@@ -35,13 +35,6 @@ def linked_folder(tmp_path_factory):
     return write_folder(tmp_path_factory.mktemp("linked"), {STAGED_BARS: bars})
 
 
-class AlwaysHashed(Search):
-    """Hashes even a small year, with 40 bands of 4 bits, which miss a link once in 10**13."""
-
-    def hashing_for(self, series):
-        return 40, 4
-
-
 def true_pairs(folder):
     return {
         (year, one, other): value
@@ -75,7 +68,13 @@ def test_groups(spark, any_folder):
     assert rows_of(groups, *groups.columns) == true_groups(any_folder)
 
 
-@pytest.mark.parametrize("search", [Search(), Search(block_size=12), AlwaysHashed(block_size=12)], ids=repr)
+def test_the_queries_find_crowds_and_chains(spark, linked_folder):
+    assert_true_pairs(market.approx_correlated_pairs(spark, linked_folder), linked_folder)
+    groups = market.comovement_groups(spark, linked_folder)
+    assert rows_of(groups, *groups.columns) == true_groups(linked_folder)
+
+
+@pytest.mark.parametrize("search", [Search(block_size=12), Search(0.9, 1e-12, 4, 12)], ids=repr)
 def test_tiling_and_hashing_do_not_change_the_result(spark, linked_folder, search):
     series = correlation.yearly_series(staged_bars(spark, linked_folder))
     assert_true_pairs(correlation.correlated_pairs(series, search), linked_folder)
@@ -84,14 +83,19 @@ def test_tiling_and_hashing_do_not_change_the_result(spark, linked_folder, searc
     assert rows_of(groups.select("group_size").distinct(), "group_size") == [(1,), (15,), (55,)]
 
 
-@pytest.mark.parametrize("series", [10, 10**6, 10**9])
-def test_hashing_meets_the_miss_chance_and_grows_slowly(series):
-    search = Search(miss_chance=1e-3)
-    bands, bits = search.hashing_for(series)
-    agreement = 1 - math.acos(search.threshold) / math.pi
-    assert (1 - agreement**bits) ** bands <= search.miss_chance
-    assert bands <= series**0.3
-    assert Search(miss_chance=0).hashing_for(series) == (1, 0)
+def test_pairs_just_above_the_threshold_are_missed_only_by_hashing_and_as_rarely_as_stated(spark):
+    chance = np.random.default_rng(0)
+    planes = np.linalg.qr(chance.normal(size=(600, 20, 2)) + chance.exponential(size=(600, 1, 1)))[0]
+    vectors = planes @ [[1, 0.9001], [0, math.sqrt(1 - 0.9001**2)]]
+    rows = [(2024, number, vectors[number // 2, :, number % 2].tobytes()) for number in range(1200)]
+    series = spark.createDataFrame(rows, "year int, instrument_id bigint, vector binary")
+
+    def missed(search):
+        pairs = correlation.correlated_pairs(series, search)
+        return 600 - pairs.where("instrument_a div 2 = instrument_b div 2").count()
+
+    assert missed(Search()) == 0
+    assert 25 < missed(Search(miss_chance=0.1)) < 85
 
 
 def test_components_of_a_long_chain_stay_within_their_scope(spark):
