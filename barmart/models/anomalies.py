@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from barmart import defaults
 from barmart.functions import series
-from barmart.operators.metrics import with_returns
 from barmart.operators.ordering import numbered
 from barmart.runtime import materialize, materialize_as_table
 from barmart.tables import BAR_KEY
@@ -22,6 +21,8 @@ _PRIOR_BARS = 20
 _SMALLEST_SPREAD = 1e-4
 # Bars within this many deviations in every feature teach how the features move together.
 _ORDINARY_DEVIATIONS = 4
+# A close that differs from the recent level by this share has left it.
+_FAR_OFF = 0.3
 _RIDGE = 0.01
 _SCORE_DECIMALS = 6
 
@@ -49,12 +50,20 @@ def anomaly_scores(bars: DataFrame) -> DataFrame:
 
 
 def _features(bars: DataFrame) -> DataFrame:
-    """Scale-free features that are roughly bell-shaped on sound bars."""
+    """Scale-free features that are roughly bell-shaped on sound bars.
+
+    After a close that lay far off the median of the last three, a bar that is back near that median is measured
+    against it. Otherwise every misprint would also cast suspicion on the sound bar after it.
+    """
     log_volume = F.when(F.col("volume") <= 0, 0.0).otherwise(F.ln("volume"))
     usual_volume = F.avg(log_volume).over(series.history().rowsBetween(-defaults.SHORT_FRAME, -1))
-    return with_returns(bars).select(
+    earlier = [series.previous("close", back) for back in (1, 2, 3)]
+    levelled = bars.withColumns({"prev_close": earlier[0], "level": F.sort_array(F.array(*earlier))[1]})
+    was_off, is_off = (F.abs(series.growth(close, "level")) for close in ("prev_close", "close"))
+    base = F.when((was_off > _FAR_OFF) & (is_off < _FAR_OFF), F.col("level")).otherwise(F.col("prev_close"))
+    return levelled.select(
         *BAR_KEY,
-        F.coalesce("log_return", "return").alias("return"),
+        F.coalesce(series.log_ratio("close", base), series.growth("close", base)).alias("return"),
         F.sqrt(F.abs(series.log_ratio("high", "low"))).alias("range"),
         (log_volume - usual_volume).alias("volume"),
     )

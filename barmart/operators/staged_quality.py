@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barmart.functions import series, values
@@ -11,6 +13,10 @@ from barmart.operators import staging
 from barmart.tables import BAR_KEY, TICKER_DAY
 
 STAGED_RULES = ("bad_high_low", "open_outside_range", "close_outside_range", "bad_volume")
+SPLIT_RATIOS = (1.5, 2, 2.5, 3, 4, 5, 10, 20, 50, 100, 1000)
+
+# How far, as a log return, the price may move on the day of a split for its ratio still to be recognised.
+_SPLIT_DAY_MOVE = 0.12
 
 
 def profile(bars: DataFrame, instruments: DataFrame) -> DataFrame:
@@ -83,26 +89,41 @@ def price_jumps(bars: DataFrame, factor: float = 2.0) -> DataFrame:
 
 
 def adjusted_closes(bars: DataFrame, factor: float = 1.8) -> DataFrame:
-    """The positive closes restated at the latest price level, so that a split no longer looks like a crash.
+    """Every bar's close restated at the latest price level, so that a split no longer looks like a crash.
 
-    A jump by `factor` counts as a split, in the nearest whole ratio, if the bars on both sides confirm their
-    levels. It scales all closes before it. A jump that the next bar takes back is a misprint, and gets no
-    adjusted close. `factor` is below 2 because the price also moves on the day that it is halved.
+    Misprints are found first: closes that lie `factor` times off both neighbours, and off most of the three
+    closes on either side. They get no adjusted close, nor do closes that are null or not positive. Among the others, a
+    jump by `factor` that a later bar confirms is a split, and scales all closes before it by the nearest of the
+    `SPLIT_RATIOS`, or by the nearest whole ratio if none is close. `factor` is below 2 because the price also
+    moves on the day that it is halved.
     """
 
-    def nearer(neighbour: str, one: str, other: str) -> Column:
-        return F.abs(series.log_ratio(neighbour, one)) < F.abs(series.log_ratio(neighbour, other))
+    def among(marked: str) -> WindowSpec:
+        return Window.partitionBy("instrument_id", marked).orderBy("trade_date")
 
-    is_rebound = F.coalesce(nearer("older_close", "close", "prev_close"), F.lit(False))
-    leaves = _far("close", "prev_close", factor) & ~is_rebound
-    comes_back = nearer("next_close", "prev_close", "close")
-    ratio = F.col("ratio")
-    split = F.when(leaves & ~comes_back, F.when(ratio > 1, F.rint(ratio)).otherwise(1 / F.rint(1 / ratio)))
+    def stands_out(direction: int) -> Column:
+        side = (F.lag("close", direction * steps).over(among("is_priced")) for steps in (1, 2, 3))
+        nearest, second, third = (_far("close", other, factor) for other in side)
+        return nearest.eqNullSafe(True) & (F.coalesce(second, F.lit(True)) | third.eqNullSafe(True))
+
+    sound = (
+        bars.repartition("instrument_id")
+        .withColumn("is_priced", F.coalesce(F.col("close") > 0, F.lit(False)))
+        .withColumn("is_sound", F.col("is_priced") & ~(stands_out(1) & stands_out(-1)))
+        .withColumn("prev_close", F.lag("close").over(among("is_sound")))
+        .withColumn("next_close", F.lead("close").over(among("is_sound")))
+    )
+    jump = F.abs(series.log_ratio("close", "prev_close"))
+    nearest = F.least(*(F.struct(F.abs(jump - math.log(each)), F.lit(float(each))) for each in SPLIT_RATIOS))
+    size = F.when(nearest["col1"] < _SPLIT_DAY_MOVE, nearest["col2"]).otherwise(F.rint(F.exp(jump)))
+    lasts = F.abs(series.log_ratio("next_close", "close")) < F.abs(series.log_ratio("next_close", "prev_close"))
+    is_split = F.col("is_sound") & _far("close", "prev_close", factor) & lasts
+    split = F.when(is_split, F.pow(size, F.signum(F.col("close") - F.col("prev_close"))))
 
     newest_first = Window.partitionBy("instrument_id").orderBy(F.desc("trade_date"))
     later_splits = F.product(split).over(newest_first.rowsBetween(Window.unboundedPreceding, -1))
-    scaled = _with_neighbours(bars).withColumn("adjustment", F.coalesce(later_splits, F.lit(1.0)))
-    adjusted = F.when(leaves & comes_back, None).otherwise(F.col("close") * F.col("adjustment"))
+    scaled = sound.withColumn("adjustment", F.coalesce(later_splits, F.lit(1.0)))
+    adjusted = F.when(F.col("is_sound"), F.col("close") * F.col("adjustment"))
     return scaled.select(*BAR_KEY, "close", "adjustment", adjusted.alias("adjusted_close"))
 
 
@@ -132,8 +153,9 @@ def _with_neighbours(bars: DataFrame) -> DataFrame:
     return positive.withColumn("ratio", F.col("close") / F.col("prev_close"))
 
 
-def _far(one: str, other: str, factor: float) -> Column:
-    return (F.col(one) >= factor * F.col(other)) | (F.col(other) >= factor * F.col(one))
+def _far(one: str, other: Column | str, factor: float) -> Column:
+    other = F.col(other) if isinstance(other, str) else other
+    return (F.col(one) >= factor * other) | (other >= factor * F.col(one))
 
 
 def _repeated(rows: DataFrame, key: tuple[str, ...], label: str) -> DataFrame:

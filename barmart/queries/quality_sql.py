@@ -174,21 +174,36 @@ FROM around WHERE greatest(close, prev_close) >= 2 * least(close, prev_close)
 """
 
 ADJUSTED_CLOSES = f"""
-WITH {_AROUND}, jumps AS (
-    SELECT instrument_id, trade_date, abs(ln(later / prev_close)) < abs(ln(later / close)) AS is_misprint,
-           if(close > prev_close, round_even(close / prev_close, 0),
-              1 / round_even(prev_close / close, 0)) AS ratio
-    FROM around
-    WHERE greatest(close, prev_close) >= 1.8 * least(close, prev_close)
-      AND (abs(ln(older / close)) < abs(ln(older / prev_close))) IS NOT TRUE
+WITH sides AS (
+    SELECT *, list(close) OVER (history ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING) AS earlier,
+           list(close) OVER (history ROWS BETWEEN 1 FOLLOWING AND 3 FOLLOWING) AS later,
+           [(greatest(x, close) >= 1.8 * least(x, close))::INT FOR x IN earlier] AS behind,
+           [(greatest(x, close) >= 1.8 * least(x, close))::INT FOR x IN later] AS ahead
+    FROM stg_bars_daily WHERE close > 0 {HISTORY}
+), sound AS (
+    SELECT instrument_id, trade_date, close AS price, lag(close) OVER history AS prev_price,
+           lead(close) OVER history AS next_price
+    FROM sides
+    WHERE (behind[-1] + ahead[1] = 2 AND list_avg(behind) > 0.5 AND list_avg(ahead) > 0.5) IS NOT TRUE
+    {HISTORY}
+), jumps AS (
+    SELECT *, abs(ln(price / prev_price)) AS jump FROM sound
+    WHERE greatest(price, prev_price) >= 1.8 * least(price, prev_price)
+      AND abs(ln(next_price / price)) < abs(ln(next_price / prev_price))
+), splits AS (
+    SELECT instrument_id, trade_date, pow(coalesce((
+        SELECT arg_min(usual, abs(jump - ln(usual)))
+        FROM unnest([1.5, 2, 2.5, 3, 4, 5, 10, 20, 50, 100, 1000]::DOUBLE[]) ratios(usual)
+        WHERE abs(jump - ln(usual)) < 0.12
+    ), round_even(exp(jump), 0)), sign(price - prev_price)) AS ratio
+    FROM jumps
 ), scaled AS (
     SELECT *, (
-        SELECT coalesce(product(ratio), 1) FROM jumps
-        WHERE NOT is_misprint AND instrument_id = bar.instrument_id AND trade_date > bar.trade_date
+        SELECT coalesce(product(ratio), 1) FROM splits
+        WHERE instrument_id = bar.instrument_id AND trade_date > bar.trade_date
     ) AS adjustment
-    FROM around bar
+    FROM stg_bars_daily bar
 )
-SELECT instrument_id, trade_date, close, adjustment,
-       if(is_misprint, NULL, close * adjustment) AS adjusted_close
-FROM scaled LEFT JOIN jumps USING (instrument_id, trade_date)
+SELECT instrument_id, trade_date, close, adjustment, price * adjustment AS adjusted_close
+FROM scaled LEFT JOIN sound USING (instrument_id, trade_date)
 """

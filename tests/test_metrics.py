@@ -106,6 +106,15 @@ def test_jumps_are_told_apart(spark):
 
 
 def test_splits_are_undone_and_misprints_blanked(spark):
-    bars = frame(spark, STAGED_BARS, history(1, [80.0, 800.0, 80.0, 21.0, 20.0, 41.0, 40.0]))
-    adjusted = column(staged_quality.adjusted_closes(bars), "adjusted_close")
-    assert adjusted == [40.0, None, 40.0, 42.0, 40.0, 41.0, 40.0]
+    cases = [
+        ([80, 800, 80, 21, 20, 41, 40], [40, None, 40, 42, 40, 41, 40]),
+        ([100, 1000, 100, 1000, 100, 100], [100, None, 100, None, 100, 100]),
+        ([100, 100, 50, 500, 50, 50], [50, 50, 50, None, 50, 50]),
+        ([100, 100, 40, 40], [40, 40, 40, 40]),
+        ([70, None, 70, 0, 10, -1, 10], [10, None, 10, None, 10, None, 10]),
+        ([5, 5, 5, 50, 50, 5, 5, 5], [5] * 8),
+        ([8, 8, 2], [8, 8, 2]),
+    ]
+    bars = [bar for number, (closes, _) in enumerate(cases) for bar in history(number, closes)]
+    adjusted = column(staged_quality.adjusted_closes(frame(spark, STAGED_BARS, bars)), "adjusted_close")
+    assert adjusted == pytest.approx([close for _, expected in cases for close in expected])

@@ -176,6 +176,13 @@ def test_planted_errors_that_pass_the_fixed_checks_rank_first(spark):
     ]
 
 
+def test_the_sound_bar_after_a_misprint_is_no_anomaly(spark):
+    closes = 100 * np.exp(np.cumsum(np.random.default_rng(1).normal(0, 0.01, 200)))
+    closes[[49, 99]] *= [10, 0.1]
+    scores = anomalies.anomaly_scores(frame(spark, STAGED_BARS, history(1, closes.tolist())))
+    assert rows_of(scores.where("score > 10"), "trade_date") == [(day(50),), (day(100),)]
+
+
 def test_every_trading_day_gets_a_regime(spark, any_folder):
     days = to_pandas(market.market_regimes(spark, any_folder), "trade_date")
     assert list(days["trade_date"]) == sorted(set(bars_with_returns(any_folder)["trade_date"]))
