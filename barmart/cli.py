@@ -10,10 +10,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from barmart import defaults
-from barmart.plans import analysis, loads, maintenance, marts, raw, staging
-from barmart.plans.reporting import Reports
+from barmart.operators.loading import Requests, Selection
+from barmart.plans import analysis, feeds, loads, maintenance, marts, raw, staging
+from barmart.plans.reporting import Reports, export
 from barmart.runtime import build_session
-from barmart.sources import decoding, landing
+from barmart.sources import landing
 from barmart.sources.warehouse import PERIODS, Warehouse
 from barmart.streaming import bars as bar_streams
 from barmart.streaming import candles as candle_streams
@@ -34,7 +35,7 @@ _TABLES = {table.name: table for table in WAREHOUSE_TABLES}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one command, and show the first rows of each of its results."""
+    """Run one command, and preview the first rows of each of its results."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("barmart").setLevel(logging.INFO)
@@ -56,23 +57,31 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument(
             "--period", choices=[*PERIODS, "none"], default="year", help="how a new warehouse splits tables"
         )
-        sub.add_argument("--rows", type=int, default=20, help="rows to show of each result")
+        sub.add_argument("--rows", type=int, default=20, help="rows to preview of each result")
         return sub
 
     _add_feed_options(command("rebuild", _rebuild))
     load = _add_feed_options(command("load", _load))
     load.add_argument("--run-id", help="give the same id again to resume a stopped load")
     _add_feed_options(command("load-raw", _load_raw))
-    command("load-responses", _load_responses).add_argument("location", help="Parquet table of responses")
+    command("load-csv", _load_csv).add_argument("location", help="folder of seven-field CSV files")
+    responses = command("load-responses", _load_responses)
+    responses.add_argument("location", help="a Parquet table, or JSON files in one folder per ticker")
+    responses.add_argument("--format", choices=["parquet", "json"], default="parquet")
     command("stage", _stage)
     command("build-marts", _build_marts)
     command("refresh", _refresh)
-    command("check-raw", _check_raw)
-    command("analyse", _analyse)
-    command("export-dashboard", _export_dashboard).add_argument(
-        "--database", help="catalog database in which to keep views of the current exports"
+    _add_output(command("check-raw", _check_raw))
+    _add_output(command("analyse", _analyse))
+    _add_output(command("export-dashboard", _export_dashboard)).add_argument(
+        "--database", help="catalog database in which to keep views of the exports"
     )
-    command("sql", _sql).add_argument("statement")
+    _add_output(command("export", _export)).add_argument(
+        "--sql", default=analysis.YEARLY_TRADING_SUMMARY, help="query to export (default: trading per year)"
+    )
+    sql = command("sql", _sql)
+    sql.add_argument("statement")
+    sql.add_argument("--output", help=f"folder in which to store the whole result as {analysis.SQL_RESULT}")
     command("create-tables", _create_tables)
     command("drop-tables", _drop_tables)
     command("unused-folders", _unused_folders).add_argument("--keep-versions", type=int, default=10)
@@ -99,12 +108,17 @@ def _add_feed_options(sub: argparse.ArgumentParser) -> argparse.ArgumentParser:
     return sub
 
 
-def _feed(warehouse: Warehouse, options: Options) -> tuple[DataFrame, DataFrame]:
+def _add_output(sub: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    sub.add_argument("--output", help="folder for the whole results (default: exports in the warehouse)")
+    return sub
+
+
+def _feed(warehouse: Warehouse, options: Options) -> tuple[DataFrame, Requests]:
     """The landed candles and what was asked of them."""
     candles = landing.read_files(warehouse.spark, options.candles, CANDLES, options.format)
     selection = (options.tickers, options.start, options.end)
     if not options.requests:
-        return candles, landing.same_request(candles, *selection)
+        return candles, Selection.typed(*selection)
     if any(value is not None for value in selection):
         raise SystemExit("--requests cannot be combined with --tickers, --start or --end")
     return candles, landing.read_files(warehouse.spark, options.requests, LOAD_REQUESTS)
@@ -125,10 +139,18 @@ def _load_raw(warehouse: Warehouse, options: Options) -> Reports:
     return raw.raw_load(warehouse, *_feed(warehouse, options))
 
 
+def _load_csv(warehouse: Warehouse, options: Options) -> Reports:
+    """Upsert CSV feed files into the raw table, each as one load, and keep their bad lines apart."""
+    return feeds.load_csv_lines(warehouse, landing.read_csv_lines(warehouse.spark, options.location))
+
+
 def _load_responses(warehouse: Warehouse, options: Options) -> Reports:
     """Decode JSON feed responses and upsert them into the raw table, each as one load."""
-    responses = landing.read_files(warehouse.spark, options.location, CANDLE_RESPONSES)
-    return raw.raw_load(warehouse, *decoding.responses_as_loads(responses))
+    if options.format == "json":
+        responses = landing.read_response_files(warehouse.spark, options.location)
+    else:
+        responses = landing.read_files(warehouse.spark, options.location, CANDLE_RESPONSES)
+    return feeds.load_responses(warehouse, responses)
 
 
 def _stage(warehouse: Warehouse, _: Options) -> Reports:
@@ -146,28 +168,37 @@ def _refresh(warehouse: Warehouse, _: Options) -> Reports:
     return {"Refreshed rows": marts.partial_refresh(warehouse)}
 
 
-def _check_raw(warehouse: Warehouse, _: Options) -> Reports:
-    """Audit the raw table."""
-    return {"Raw layer audit": raw.raw_checks(warehouse).orderBy("ticker", "check_name", "min_date")}
+def _check_raw(warehouse: Warehouse, options: Options) -> Reports:
+    """Audit the raw table, and export the findings."""
+    order = ("ticker", "check_name", "min_date")
+    stored = export(warehouse, {"raw_checks": raw.raw_checks(warehouse).orderBy(*order)}, options.output)
+    return {"Raw layer audit": stored["raw_checks"].orderBy(*order)}
 
 
-def _analyse(warehouse: Warehouse, _: Options) -> Reports:
-    """Show the nine standard reports."""
-    return {report.title: report.rows for report in analysis.standard_reports(warehouse)}
+def _analyse(warehouse: Warehouse, options: Options) -> Reports:
+    """Export the nine standard reports."""
+    reports = analysis.standard_reports(warehouse.snapshot())
+    stored = export(warehouse, {report.name: report.rows for report in reports}, options.output)
+    return {report.title: analysis.in_report_order(stored[report.name]) for report in reports}
 
 
 def _export_dashboard(warehouse: Warehouse, options: Options) -> Reports:
-    """Replace the dashboard's series and totals, and name their folders."""
-    exports = analysis.refresh_dashboard(warehouse)
+    """Replace the dashboard's series and totals at their fixed paths."""
+    exports = analysis.refresh_dashboard(warehouse, options.output)
     if options.database:
-        analysis.point_dashboard_views(warehouse, options.database)
-    folders = analysis.dashboard_folders(warehouse)
-    return {f"{name} in {folders[name]}": rows for name, rows in exports.items()}
+        analysis.create_dashboard_views(warehouse, options.database, options.output)
+    return exports
+
+
+def _export(warehouse: Warehouse, options: Options) -> Reports:
+    """Export all reports, the raw checks, a SQL result and the dashboard's series."""
+    return analysis.export_everything(warehouse, options.output, options.sql)
 
 
 def _sql(warehouse: Warehouse, options: Options) -> Reports:
     """Answer a Spark SQL query over the stored tables."""
-    return {"Result": warehouse.sql(options.statement)}
+    result = {analysis.SQL_RESULT: warehouse.sql(options.statement)}
+    return export(warehouse, result, options.output) if options.output else result
 
 
 def _create_tables(warehouse: Warehouse, _: Options) -> Reports:

@@ -1,13 +1,15 @@
 """From landed candles to raw-table rows: reshaping, request filters, load outcomes and winners.
 
 One ticker, load or redelivered candle may dominate the input. Aggregates here combine on the map side.
-Candles meet their requests in a join of two plainly shuffled sides, which adaptive execution turns into a
-broadcast if the requests are small, and otherwise splits where a key is hot.
+A `Selection` is a filter that reaches the scan. A table of requests is broadcast if it is measured to be small,
+and otherwise joined to candles that were salted or first reduced to one per load, ticker and day.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from datetime import UTC, date, datetime
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,12 +19,42 @@ from barmart import defaults
 from barmart.functions.dates import trade_date_of, utc_day
 from barmart.functions.tickers import ticker_list
 from barmart.functions.values import five_values, nan_as_null
+from barmart.operators.joins import salted_lookup
+from barmart.runtime import broadcast_if_small, is_small
 from barmart.tables import RAW_BARS, TICKER_DAY, VALUES
 
 _LOAD_TICKER = ["load_id", "ticker"]
 _LANDED_FIGURES = ["landed_rows", "undatable_rows", "wanted_rows"]
 
 
+@dataclass(frozen=True)
+class Selection:
+    """The same tickers and inclusive dates for every load."""
+
+    tickers: tuple[str, ...]
+    start: date
+    end: date
+
+    @classmethod
+    def typed(cls, tickers: str | None = None, start: date | None = None, end: date | None = None) -> Selection:
+        """From a comma-separated list. Omitted values mean the default ticker, the default start and today."""
+        entries = (defaults.TICKER if tickers is None else tickers).upper().split(",")
+        listed = tuple(dict.fromkeys(filter(None, map(str.strip, entries))))
+        if not listed:
+            raise ValueError("The ticker list is empty")
+        return cls(listed, start or defaults.START_DATE, end or datetime.now(UTC).date())
+
+    def holds(self) -> Column:
+        """Whether a dated candle is selected. The bounds are put on `begin`, which a scan can test."""
+        begin, last = F.col("begin"), self.end.isoformat()
+        in_time = (begin >= self.start.isoformat()) & ((begin < last) | begin.startswith(last))
+        return F.col("ticker").isin(*self.tickers) & in_time & F.isnotnull("trade_date")
+
+
+# What is asked of the loads: a table with each load's own request, or one selection for all.
+Requests = DataFrame | Selection
+
+
 def dated(candles: DataFrame) -> DataFrame:
     """Add `trade_date`, null where `begin` is no date, and turn NaN prices into null."""
     return candles.withColumns({"trade_date": trade_date_of("begin"), **nan_as_null()})
@@ -59,26 +91,32 @@ def request_entries(requests: DataFrame) -> DataFrame:
     )
 
 
-def requested(dated_candles: DataFrame, requests: DataFrame) -> DataFrame:
+def requested(dated_candles: DataFrame, requests: Requests) -> DataFrame:
     """The candles whose ticker and date their load asked for."""
-    matched = dated_candles.join(request_entries(requests), _LOAD_TICKER)
-    return matched.where(_within_request()).drop("start_date", "end_date")
+    return _with_wanted(dated_candles, requests).where("wanted").drop("wanted")
 
 
-def accepted(candles: DataFrame, requests: DataFrame) -> DataFrame:
-    """The requested candles of the loads that hold no undatable candle; other loads are rejected whole."""
-    rejected = dated(candles).where(F.isnull("trade_date")).select("load_id").distinct()
-    return requested(dated(candles), requests.join(rejected, "load_id", "left_anti"))
+def accepted(candles: DataFrame, requests: Requests, landed: DataFrame) -> DataFrame:
+    """The requested candles that can still win their day, of the loads that hold no undatable candle.
 
+    `landed` is the result of `landed_counts`, which saves a scan for the loads to reject.
+    """
+    candles, rejected = dated(candles), landed.where("undatable_rows > 0").select("load_id").distinct()
+    if isinstance(requests, Selection):
+        return candles.where(requests.holds()).join(broadcast_if_small(rejected), "load_id", "left_anti")
+    entries = request_entries(requests.join(rejected, "load_id", "left_anti"))
+    if is_small(request_entries(requests)):
+        entries = F.broadcast(entries)
+    else:
+        candles = _best_by(candles, [*_LOAD_TICKER, "trade_date"], ["candle_id"])
+    return candles.join(entries, _LOAD_TICKER).where(_within_request()).drop("start_date", "end_date")
 
-def latest_candles(candles: DataFrame, source: str = defaults.SOURCE) -> DataFrame:
-    """A raw row per ticker and day from dated candles: the last fetched wins, then the highest id.
 
-    Works on a stream too, where it keeps the best candle so far as state.
-    """
-    best = F.max(F.struct("fetched_at", "candle_id", *VALUES)).alias("best")
-    winners = candles.groupBy(*TICKER_DAY).agg(best).select(*TICKER_DAY, "best.*")
-    return with_raw_defaults(winners, source).select(*RAW_BARS.columns)
+def latest_candles(
+    candles: DataFrame, source: str = defaults.SOURCE, ties: Sequence[str] = ("candle_id",)
+) -> DataFrame:
+    """A raw row per ticker and day from dated candles: the last fetched wins, then the highest in `ties`."""
+    return with_raw_defaults(_best_by(candles, TICKER_DAY, ties), source).select(*RAW_BARS.columns, *ties)
 
 
 def with_upsert_action(batch: DataFrame, raw: DataFrame) -> DataFrame:
@@ -93,25 +131,30 @@ def with_upsert_action(batch: DataFrame, raw: DataFrame) -> DataFrame:
     )
 
 
-def landed_counts(candles: DataFrame, requests: DataFrame) -> DataFrame:
+def landed_counts(candles: DataFrame, requests: Requests) -> DataFrame:
     """Per load and ticker, how many distinct candles landed, are undatable and were wanted."""
-    distinct = dated(candles).select("candle_id", *_LOAD_TICKER, "trade_date").distinct()
+    distinct = candles.select("candle_id", *_LOAD_TICKER, F.substring("begin", 1, 10).alias("begin")).distinct()
     return (
-        distinct.join(request_entries(requests), _LOAD_TICKER, "left")
-        # Grouping by the bare join keys would rely on the join's partitions, and bar splitting a hot one.
-        .groupBy(F.struct(*_LOAD_TICKER).alias("entry"))
+        _with_wanted(distinct.withColumn("trade_date", trade_date_of("begin")), requests)
+        .groupBy(*_LOAD_TICKER)
         .agg(
             F.count("*").alias("landed_rows"),
             F.count_if(F.isnull("trade_date")).alias("undatable_rows"),
-            F.count_if(_within_request()).alias("wanted_rows"),
+            F.count_if("wanted").alias("wanted_rows"),
         )
-        .select("entry.*", *_LANDED_FIGURES)
     )
 
 
-def fetch_counts(landed: DataFrame, requests: DataFrame) -> DataFrame:
-    """From `landed_counts`: the candles per request and listed ticker, zeros included, and their total."""
+def fetch_counts(landed: DataFrame, requests: Requests) -> DataFrame:
+    """From `landed_counts`: the candles per listed ticker, zeros included.
+
+    A table of requests gives them load by load, with each load's total.
+    """
     fetched = F.coalesce("landed_rows", F.lit(0))
+    if isinstance(requests, Selection):
+        listed = landed.sparkSession.range(1).select(F.explode(F.lit(list(requests.tickers))).alias("ticker"))
+        totals = landed.groupBy("ticker").agg(F.sum("landed_rows").alias("landed_rows"))
+        return listed.join(totals, "ticker", "left").select("ticker", fetched.alias("fetched_rows"))
     return (
         request_entries(requests)
         .join(landed, _LOAD_TICKER, "left")
@@ -123,27 +166,22 @@ def fetch_counts(landed: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
-def outcomes(landed: DataFrame, requests: DataFrame) -> DataFrame:
-    """From `landed_counts`: each request's status (no_tickers, rolled_back, no_data, applied) and counts."""
-    counts = landed.groupBy("load_id").agg(*(F.sum(name).alias(name) for name in _LANDED_FIGURES))
+def outcomes(landed: DataFrame, requests: Requests) -> DataFrame:
+    """From `landed_counts`: each load's status (no_tickers, rolled_back, no_data, applied) and counts."""
+    loads = landed.groupBy("load_id").agg(*(F.sum(name).alias(name) for name in _LANDED_FIGURES))
+    if isinstance(requests, Selection):
+        loads = loads.withColumn("listed", F.lit(len(requests.tickers)))
+    else:
+        listed = requests.select("load_id", F.size(ticker_list("tickers")).alias("listed"))
+        loads = listed.join(loads, "load_id", "left").fillna(0, _LANDED_FIGURES)
     status = (
         F.when(F.col("listed") == 0, "no_tickers")
         .when(F.col("undatable_rows") > 0, "rolled_back")
         .when(F.col("wanted_rows") == 0, "no_data")
         .otherwise("applied")
     )
-    return (
-        requests.select("load_id", F.size(ticker_list("tickers")).alias("listed"))
-        .join(counts, "load_id", "left")
-        .fillna(0, _LANDED_FIGURES)
-        .select(
-            "load_id",
-            status.alias("status"),
-            "landed_rows",
-            "undatable_rows",
-            F.when(status == "applied", F.col("wanted_rows")).otherwise(0).alias("affected_rows"),
-        )
-    )
+    affected = F.when(status == "applied", F.col("wanted_rows")).otherwise(0).alias("affected_rows")
+    return loads.select("load_id", status.alias("status"), "landed_rows", "undatable_rows", affected)
 
 
 def combine_feeds(feeds: Mapping[str, DataFrame]) -> DataFrame:
@@ -155,5 +193,21 @@ def combine_feeds(feeds: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, batches).where(F.isnotnull("trade_date"))
 
 
+def _best_by(candles: DataFrame, key: Sequence[str], ties: Sequence[str]) -> DataFrame:
+    best = F.max(F.struct("fetched_at", *ties, *VALUES)).alias("best")
+    return candles.groupBy(*key).agg(best).select(*key, "best.*")
+
+
+def _with_wanted(dated_candles: DataFrame, requests: Requests) -> DataFrame:
+    if isinstance(requests, Selection):
+        return dated_candles.withColumn("wanted", requests.holds())
+    entries = request_entries(requests)
+    if is_small(entries):
+        bounded = dated_candles.join(F.broadcast(entries), _LOAD_TICKER, "left")
+    else:
+        bounded = salted_lookup(dated_candles, entries, _LOAD_TICKER, "candle_id")
+    return bounded.withColumn("wanted", _within_request()).drop("start_date", "end_date")
+
+
 def _within_request() -> Column:
     return F.col("trade_date").between(F.col("start_date"), F.col("end_date"))

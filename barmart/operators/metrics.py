@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from barmart import defaults
 from barmart.functions import series
 from barmart.operators.frames import Deviation, Mean, with_trailing
-from barmart.runtime import broadcast_if_small
 
 FRAMES = (defaults.SHORT_FRAME, defaults.LONG_FRAME)
 
@@ -79,15 +78,21 @@ def with_metrics(bars: DataFrame, frames: Sequence[int] = FRAMES) -> DataFrame:
     return _relative_volume(with_trailing(running, statistics), frames[0])
 
 
-def metrics_since_change(bars: DataFrame, changed_bars: DataFrame) -> DataFrame:
-    """The bars that a change can have affected, with fresh metrics and the date `changed_from`.
+def metrics_since_change(bars: DataFrame, restarts: DataFrame) -> DataFrame:
+    """The bars from each instrument's `changed_from` on, with the metrics that its whole history would give.
 
-    A correction can move the first or the highest close, so changed instruments are computed over their
-    whole history. Other instruments are not computed at all.
+    `restarts` come from `outlines.restarts`, and `bars` need hold only the periods that they name.
     """
-    starts = changed_bars.groupBy("instrument_id").agg(F.min("trade_date").alias("changed_from"))
-    recomputed = with_metrics(bars.join(broadcast_if_small(starts), "instrument_id"))
-    return recomputed.where(F.col("trade_date") >= F.col("changed_from"))
+    recent = bars.join(restarts.drop("read_days"), "instrument_id").where("trade_date >= read_from")
+    peak = F.greatest("rolling_max_close", "skipped_peak")
+    whole_history = {
+        "first_close": F.col("origin_close"),
+        "cumulative_return": series.growth("close", "origin_close"),
+        "rolling_max_close": peak,
+        "drawdown": series.growth("close", peak),
+    }
+    changed = with_metrics(recent).where("trade_date >= changed_from")
+    return changed.withColumns(whole_history).drop("read_from", "origin_close", "skipped_peak")
 
 
 def with_ewma_volatility(bars: DataFrame, decay: float = 0.94) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Jobs that read the marts: the standard reports and the dashboard's tables."""
+"""Jobs that read the marts: the standard reports, the dashboard's tables and their export."""
 
 from __future__ import annotations
 
@@ -9,14 +9,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barmart.functions.series import simple_return
-from barmart.operators import rankings, summaries
+from barmart.operators import rankings, raw_quality, summaries
 from barmart.operators.staging import with_ticker
-from barmart.plans.reporting import Reports, publish
-from barmart.sources.warehouse import Warehouse
-from barmart.tables import INSTRUMENTS, MARKET_DATA, MARKET_METRICS
+from barmart.plans.reporting import Reports, export, export_location
+from barmart.sources.warehouse import Snapshot, Warehouse
+from barmart.tables import INSTRUMENTS, MARKET_DATA, MARKET_METRICS, RAW_BARS
 
 DASHBOARD_FEED = "dashboard_feed"
 DASHBOARD_TOTALS = "dashboard_totals"
+SQL_RESULT = "table_sql"
+
+YEARLY_TRADING_SUMMARY = """
+    SELECT exchange, currency, format_string('%04d', year(trade_date)) AS year,
+           count(DISTINCT instrument_id) AS instruments,
+           count(*) AS bars,
+           sum(volume) AS total_volume,
+           sum(close * volume) FILTER (WHERE close > 0 AND volume > 0) AS traded_value
+    FROM stg_bars_daily JOIN stg_instruments USING (instrument_id)
+    GROUP BY exchange, currency, year(trade_date)
+"""
 
 
 @dataclass(frozen=True)
@@ -47,9 +58,8 @@ class Report:
         )
 
 
-def standard_reports(warehouse: Warehouse) -> list[Report]:
+def standard_reports(snapshot: Snapshot) -> list[Report]:
     """The nine reports. Each scans only its own columns of the stored metrics."""
-    snapshot = warehouse.snapshot()
     metrics, instruments = snapshot.read(MARKET_METRICS), snapshot.read(INSTRUMENTS)
     named = with_ticker(metrics, instruments)
     returns = summaries.yearly_mean(metrics, instruments, "return", "avg_return")
@@ -67,34 +77,65 @@ def standard_reports(warehouse: Warehouse) -> list[Report]:
     ]
 
 
+def in_report_order(rows: DataFrame) -> DataFrame:
+    """A stored report in its own order again: by position, or by year and ticker."""
+    order = [name for name in ("position", "year", "ticker") if name in rows.columns]
+    return rows.orderBy(*order) if order else rows
+
+
 def report_lines(reports: list[Report]) -> DataFrame:
     """All reports, one after the other, as a single table."""
     return reduce(DataFrame.unionByName, (report.lines() for report in reports))
 
 
-def refresh_dashboard(warehouse: Warehouse) -> Reports:
-    """Replace the dashboard's series and totals together, from the stored marts."""
+def refresh_dashboard(warehouse: Warehouse, location: str | None = None) -> Reports:
+    """Replace the dashboard's series and totals at their fixed paths, from the stored marts."""
     snapshot = warehouse.snapshot()
     instruments = snapshot.read(INSTRUMENTS)
     returns = snapshot.read(MARKET_DATA).withColumn("return", simple_return())
-    return publish(
-        warehouse,
-        {
-            DASHBOARD_FEED: summaries.dashboard_series(snapshot.read(MARKET_METRICS), instruments),
-            DASHBOARD_TOTALS: summaries.dashboard_totals(returns, instruments),
-        },
-    )
+    tables = {
+        DASHBOARD_FEED: summaries.dashboard_series(snapshot.read(MARKET_METRICS), instruments),
+        DASHBOARD_TOTALS: summaries.dashboard_totals(returns, instruments),
+    }
+    return export(warehouse, tables, location)
 
 
-def dashboard_folders(warehouse: Warehouse) -> dict[str, str]:
-    """The plain Parquet folder that holds the current export of each dashboard table."""
-    snapshot = warehouse.snapshot()
-    exports = (table for table in snapshot.tables if table.name in (DASHBOARD_FEED, DASHBOARD_TOTALS))
-    return {table.name: snapshot.folders(table)[0] for table in exports}
+def create_dashboard_views(warehouse: Warehouse, database: str, location: str | None = None) -> None:
+    """Name the dashboard's exports in a catalog, for dashboards that read through SQL."""
+    schema, folder = (text.replace("`", "``") for text in (database, export_location(warehouse, location)))
+    for name in (DASHBOARD_FEED, DASHBOARD_TOTALS):
+        source = f"SELECT * FROM parquet.`{folder}/{name}`"
+        warehouse.spark.sql(f"CREATE OR REPLACE VIEW `{schema}`.{name} AS {source}")
 
 
-def point_dashboard_views(warehouse: Warehouse, database: str) -> None:
-    """Point catalog views at the current exports, so that a dashboard finds each refresh under one name."""
-    for name, folder in dashboard_folders(warehouse).items():
-        schema, files = (text.replace("`", "``") for text in (database, folder))
-        warehouse.spark.sql(f"CREATE OR REPLACE VIEW `{schema}`.{name} AS SELECT * FROM parquet.`{files}`")
+def export_everything(
+    warehouse: Warehouse, location: str | None = None, statement: str = YEARLY_TRADING_SUMMARY
+) -> Reports:
+    """Deliver the nine reports, four raw checks, a SQL result and the dashboard series from one snapshot."""
+    snapshot = warehouse.snapshot()
+    raw, metrics, instruments = map(snapshot.read, (RAW_BARS, MARKET_METRICS, INSTRUMENTS))
+    outputs = {
+        **{report.name: report.rows for report in standard_reports(snapshot)},
+        "raw_duplicates": raw_quality.duplicates(raw),
+        "raw_null_counts": raw_quality.null_counts(raw),
+        "raw_anomalies": raw_quality.anomalies(raw),
+        "raw_coverage": raw_quality.coverage(raw).orderBy("ticker"),
+        SQL_RESULT: snapshot.sql(statement),
+        DASHBOARD_FEED: summaries.dashboard_series(metrics, instruments),
+    }
+    return export(warehouse, outputs, location)
+
+
+def control_totals(outputs: Reports) -> DataFrame:
+    """Per output and ticker, its rows and the sum of its last column, by which a receiver can check them."""
+
+    def figures(name: str, rows: DataFrame) -> DataFrame:
+        ticker = F.col("ticker") if "ticker" in rows.columns else F.lit(summaries.EVERYTHING)
+        term = rows[-1].try_cast("double")
+        return rows.select(F.lit(name).alias("output_name"), ticker.alias("ticker"), term.alias("term"))
+
+    return (
+        reduce(DataFrame.union, (figures(name, rows) for name, rows in outputs.items()))
+        .groupBy("output_name", "ticker")
+        .agg(F.count("*").alias("row_count"), F.sum("term").alias("control_total"))
+    )

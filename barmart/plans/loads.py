@@ -10,22 +10,15 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from barmart.operators.loading import Requests
 from barmart.operators.staging import with_instrument_id
+from barmart.plans import staging
 from barmart.plans.marts import mart_reports, write_mart, write_marts
 from barmart.plans.raw import apply_loads, load_records, raw_reports
 from barmart.plans.reporting import Reports, publish
-from barmart.plans.staging import register_instruments, stage_bars, staging_reports
 from barmart.runtime import run_together
 from barmart.sources.warehouse import Transaction, Warehouse
-from barmart.tables import (
-    INSTRUMENTS,
-    MARKET_DATA,
-    MARKET_METRICS,
-    ORPHAN_BARS,
-    RAW_BARS,
-    STAGED_BARS,
-    WAREHOUSE_TABLES,
-)
+from barmart.tables import INSTRUMENTS, MARKET_DATA, MARKET_METRICS, RAW_BARS, STAGED_BARS, WAREHOUSE_TABLES
 
 log = logging.getLogger(__name__)
 
@@ -44,19 +37,21 @@ _PROGRESS = "load_progress"
 
 
 def full_rebuild(
-    warehouse: Warehouse, candles: DataFrame, requests: DataFrame, now: datetime | None = None
+    warehouse: Warehouse, candles: DataFrame, requests: Requests, now: datetime | None = None
 ) -> Reports:
     """Discard all five tables and build them again from the requested candles.
 
-    It is one transaction: the first failure stops it, and the earlier warehouse stays whole.
+    It is one transaction: the first failure stops it, and the earlier warehouse stays whole. Streams start over
+    afterwards.
     """
     with warehouse.transaction() as changes:
-        # Quarantined bars go too, because their ids mean nothing once instruments are numbered afresh.
-        changes.drop(ORPHAN_BARS, *reversed(WAREHOUSE_TABLES))
-        changes.notes.clear()
+        # Instruments are numbered afresh, so whatever else holds their ids would describe the wrong ones.
+        by_id = (table for table in changes.tables if "instrument_id" in table.columns)
+        changes.reset(*by_id, *reversed(WAREHOUSE_TABLES))
         apply_loads(changes, candles, requests)
-        register_instruments(changes, changes.read(RAW_BARS), now)
+        staging.register_instruments(changes, changes.read(RAW_BARS), now)
         changes.replace(STAGED_BARS, with_instrument_id(changes.read(RAW_BARS), changes.read(INSTRUMENTS)))
+        staging.note_all_staged(changes)
         write_marts(changes)
     return _report(warehouse)
 
@@ -64,7 +59,7 @@ def full_rebuild(
 def incremental_load(
     warehouse: Warehouse,
     candles: DataFrame,
-    requests: DataFrame,
+    requests: Requests,
     now: datetime | None = None,
     run_id: str | None = None,
     before_step: Callable[[Step], None] = lambda step: log.info("Writing %s", step),
@@ -76,8 +71,8 @@ def incremental_load(
     """
     actions: dict[Step, Callable[[Transaction], object]] = {
         Step.RAW: lambda changes: apply_loads(changes, candles, requests),
-        Step.INSTRUMENTS: lambda changes: register_instruments(changes, changes.read(RAW_BARS), now),
-        Step.STAGED_BARS: stage_bars,
+        Step.INSTRUMENTS: lambda changes: staging.catch_up_instruments(changes, now),
+        Step.STAGED_BARS: staging.catch_up_bars,
         Step.MARKET_DATA: lambda changes: write_mart(changes, MARKET_DATA),
         Step.MARKET_METRICS: lambda changes: write_mart(changes, MARKET_METRICS),
     }
@@ -97,5 +92,5 @@ def incremental_load(
 
 def _report(warehouse: Warehouse) -> Reports:
     snapshot = warehouse.snapshot()
-    validations = raw_reports(snapshot) | staging_reports(snapshot) | mart_reports(snapshot)
+    validations = raw_reports(snapshot) | staging.staging_reports(snapshot) | mart_reports(snapshot)
     return load_records(snapshot) | publish(warehouse, validations)

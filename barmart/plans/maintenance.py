@@ -24,14 +24,13 @@ def create_tables(warehouse: Warehouse) -> None:
 
 
 def drop_tables(warehouse: Warehouse) -> list[str]:
-    """Drop the five warehouse tables, dependents first, and nothing else.
+    """Drop the five warehouse tables, dependents first, and nothing else. Streams start over afterwards.
 
     Data that this `Warehouse` object wrote is removed. Folders from earlier runs are never deleted here;
     they are returned, for a retention policy to remove.
     """
     with warehouse.transaction() as changes:
-        changes.drop(*reversed(WAREHOUSE_TABLES))
-        changes.notes.clear()
+        changes.reset(*reversed(WAREHOUSE_TABLES))
     warehouse.purge()
     return warehouse.unused_folders()
 

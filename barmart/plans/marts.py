@@ -7,10 +7,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from barmart.operators import metrics, staged_quality, staging
+from barmart.operators import metrics, outlines, staged_quality, staging
+from barmart.plans.outlines import catch_up_outline
 from barmart.plans.reporting import Reports, publish
 from barmart.plans.staging import catch_up_staging, quarantine_orphans
-from barmart.runtime import materialize, run_together
+from barmart.runtime import broadcast_if_small, materialize, run_together
 from barmart.sources.warehouse import Snapshot, Transaction, Warehouse
 from barmart.tables import INSTRUMENTS, MARKET_DATA, MARKET_METRICS, STAGED_BARS, Table
 
@@ -25,6 +26,9 @@ def write_mart(changes: Transaction, mart: Table) -> None:
     if changes.folders(STAGED_BARS):
         bars = staging.of_instruments(changes.read(STAGED_BARS), changes.read(INSTRUMENTS))
         changes.replace(mart, MARTS[mart](bars))
+        if mart is MARKET_DATA:
+            # The quicker of the two marts also prepares what a later partial refresh starts from.
+            catch_up_outline(changes, STAGED_BARS)
     changes.notes[mart.name] = _basis(changes)
 
 
@@ -41,9 +45,13 @@ def catch_up_marts(changes: Transaction) -> None:
 def refresh_marts(changes: Transaction, changed_bars: DataFrame) -> DataFrame:
     """Merge the rows that `changed_bars` can have affected into both marts, and return those rows.
 
-    The marts must have been current before the change, which `catch_up_marts` sees to.
+    The marts must have been current before the change, which `catch_up_marts` sees to. Of the periods before a
+    change, only those that hold its longest frame are read; the outline supplies the first and highest close.
     """
-    refreshed = materialize(metrics.metrics_since_change(changes.read(STAGED_BARS), changed_bars))
+    outline = catch_up_outline(changes, STAGED_BARS)
+    restarts = broadcast_if_small(outlines.restarts(outline, changed_bars, max(metrics.FRAMES)))
+    periods = changes.periods_of(restarts.selectExpr("explode(read_days) AS trade_date"))
+    refreshed = materialize(metrics.metrics_since_change(changes.read(STAGED_BARS, periods), restarts))
     run_together(changes.spark, [partial(changes.merge, mart, refreshed) for mart in MARTS])
     changes.notes.update(dict.fromkeys((mart.name for mart in MARTS), _basis(changes)))
     return refreshed

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barmart.operators import loading, raw_quality
-from barmart.plans.reporting import Reports, export, publish, read_results, write_results
+from barmart.plans.reporting import Reports, publish, read_results, store, write_results
 from barmart.runtime import materialize, run_together
 from barmart.sources.warehouse import Snapshot, Transaction, Warehouse
 from barmart.tables import RAW_BARS, WAREHOUSE_TABLES
@@ -21,10 +21,35 @@ _OUTCOMES, _COUNTS = "report_load_outcomes", "report_load_counts"
 _TURNED_AWAY = ("no_tickers", "rolled_back")
 
 
-def apply_loads(changes: Transaction, candles: DataFrame, requests: DataFrame) -> None:
-    """Create missing tables, upsert the accepted candles, and record what became of every load."""
+def apply_loads(changes: Transaction, candles: DataFrame, requests: loading.Requests) -> None:
+    """Create missing tables, upsert the accepted candles, and record what became of every load.
+
+    The candles are scanned twice: their keys for the counts, and the requested ones for the upsert.
+    """
     changes.create(*WAREHOUSE_TABLES)
-    run_together(changes.spark, [partial(step, changes, candles, requests) for step in (_upsert, _record)])
+    landed = materialize(loading.landed_counts(candles, requests))
+    records = loading.outcomes(landed, requests), loading.fetch_counts(landed, requests)
+    steps = [
+        lambda: upsert(changes, loading.latest_candles(loading.accepted(candles, requests, landed))),
+        partial(record_loads, changes, *records),
+    ]
+    run_together(changes.spark, steps)
+
+
+def upsert(changes: Transaction, winners: DataFrame) -> None:
+    if changes.folders(RAW_BARS):
+        changes.merge(RAW_BARS, materialize(RAW_BARS.conform(winners)))
+    else:
+        changes.replace(RAW_BARS, winners)
+
+
+def record_loads(changes: Transaction, outcomes: DataFrame, counts: DataFrame) -> None:
+    """Store the two reports of `load_records`, and log the totals."""
+    write_results(changes, {_OUTCOMES: outcomes, _COUNTS: counts})
+    totals = load_records(changes)[_OUTCOMES].groupBy("status").agg(F.count("*"), F.sum("affected_rows"))
+    for status, loads, rows in sorted(totals.collect()):
+        level = logging.WARNING if status in _TURNED_AWAY else logging.INFO
+        log.log(level, "%s: %d loads, %d rows upserted", status, loads, rows)
 
 
 def load_records(snapshot: Snapshot) -> Reports:
@@ -36,7 +61,7 @@ def raw_reports(snapshot: Snapshot) -> Reports:
     return {"report_raw_coverage": raw_quality.coverage(snapshot.read(RAW_BARS)).orderBy("ticker")}
 
 
-def raw_load(warehouse: Warehouse, candles: DataFrame, requests: DataFrame) -> Reports:
+def raw_load(warehouse: Warehouse, candles: DataFrame, requests: loading.Requests) -> Reports:
     """Apply the requested loads to the raw table. A failed or empty run leaves its rows as they were."""
     with warehouse.transaction() as changes:
         apply_loads(changes, candles, requests)
@@ -60,7 +85,7 @@ def store_combined_batch(warehouse: Warehouse, feeds: Mapping[str, DataFrame]) -
     if all(loading.combine_feeds({name: feed}).isEmpty() for name, feed in feeds.items()):
         log.warning("No feed delivered a datable candle; nothing was written")
         return batch
-    return export(warehouse, "landed_bars", batch)
+    return store(warehouse, "landed_bars", batch)
 
 
 def raw_checks(warehouse: Warehouse) -> DataFrame:
@@ -72,23 +97,3 @@ def quarantine_suspect_bars(warehouse: Warehouse) -> Reports:
     """Split the raw table into `raw_bars_clean` and `raw_bars_quarantine`, leaving it as it is."""
     clean, suspect = raw_quality.split_suspect(warehouse.read(RAW_BARS))
     return publish(warehouse, {"raw_bars_clean": clean, "raw_bars_quarantine": suspect})
-
-
-def _upsert(changes: Transaction, candles: DataFrame, requests: DataFrame) -> None:
-    winners = loading.latest_candles(loading.accepted(candles, requests))
-    if changes.folders(RAW_BARS):
-        changes.merge(RAW_BARS, materialize(winners))
-    else:
-        changes.replace(RAW_BARS, winners)
-
-
-def _record(changes: Transaction, candles: DataFrame, requests: DataFrame) -> None:
-    landed = materialize(loading.landed_counts(candles, requests))
-    write_results(
-        changes,
-        {_OUTCOMES: loading.outcomes(landed, requests), _COUNTS: loading.fetch_counts(landed, requests)},
-    )
-    totals = load_records(changes)[_OUTCOMES].groupBy("status").agg(F.count("*"), F.sum("affected_rows"))
-    for status, loads, rows in sorted(totals.collect()):
-        level = logging.WARNING if status in _TURNED_AWAY else logging.INFO
-        log.log(level, "%s: %d loads, %d rows upserted", status, loads, rows)

@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from barmart.runtime import run_together
+from barmart.sources.exports import deliver
 from barmart.sources.warehouse import Snapshot, Transaction, Warehouse
 from barmart.tables import Table
 
@@ -40,6 +41,25 @@ def publish(warehouse: Warehouse, results: Reports) -> Reports:
     return read_results(changes, results)
 
 
-def export(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
-    """Store one result as a plain Parquet folder that replaces the earlier one whole, and read it back."""
+def store(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
+    """Publish one result, and read it back."""
     return publish(warehouse, {name: rows})[name]
+
+
+def export_location(warehouse: Warehouse, location: str | None = None) -> str:
+    return location or f"{warehouse.location}/exports"
+
+
+def export(warehouse: Warehouse, results: Reports, location: str | None = None) -> Reports:
+    """Deliver each result whole to the fixed path `location/name`, and read it back.
+
+    Without a location they go to the warehouse's folder `exports`, and its SQL can then name them too.
+    """
+    folder = export_location(warehouse, location)
+    delivered = deliver(warehouse.spark, folder, results)
+    if not location:
+        with warehouse.transaction() as changes:
+            for name, rows in delivered.items():
+                changes.adopt(Table.like(name, rows), f"{folder}/{name}")
+    log.info("Exported %s to %s", ", ".join(results), folder)
+    return delivered

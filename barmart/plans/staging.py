@@ -54,25 +54,43 @@ def stage_bars(changes: Transaction, periods: Collection[str] | None = None) ->
     return changed
 
 
+def catch_up_instruments(changes: Transaction, now: datetime | None = None) -> None:
+    """Register the tickers of the raw periods that are not staged yet."""
+    changes.create(RAW_BARS, INSTRUMENTS, STAGED_BARS)
+    periods = _unstaged_periods(changes)
+    register_instruments(changes, changes.read(RAW_BARS, periods), now)
+    if periods is not None:
+        changes.notes[STAGED_BARS.name].update(changes.state_of(INSTRUMENTS))
+
+
+def catch_up_bars(changes: Transaction) -> DataFrame:
+    """After `catch_up_instruments`, stage the same periods; return the new and changed bars."""
+    changed = stage_bars(changes, _unstaged_periods(changes))
+    note_all_staged(changes)
+    return changed
+
+
 def catch_up_staging(changes: Transaction, now: datetime | None = None) -> DataFrame:
     """Register and stage whatever the raw table holds; return the new and changed bars.
 
     Periods in which neither layer was written since the last catch-up still agree, and are not even read.
     """
-    changes.create(RAW_BARS, INSTRUMENTS, STAGED_BARS)
-    periods = changes.periods_changed_since(changes.notes.get(STAGED_BARS.name))
-    register_instruments(changes, changes.read(RAW_BARS, periods), now)
-    changed = stage_bars(changes, periods)
+    catch_up_instruments(changes, now)
+    return catch_up_bars(changes)
+
+
+def note_all_staged(changes: Transaction) -> None:
     changes.notes[STAGED_BARS.name] = changes.state_of(RAW_BARS, INSTRUMENTS, STAGED_BARS)
-    return changed
 
 
 def staging_reports(snapshot: Snapshot) -> Reports:
+    """Repeated days are looked for only among bars whose key no write has checked."""
     instruments, bars = map(snapshot.read, (INSTRUMENTS, STAGED_BARS))
+    unchecked = bars.limit(0) if snapshot.is_checked(STAGED_BARS) else bars
     return {
         "report_instruments": staging.instrument_list(instruments),
         "report_staging_profile": staged_quality.profile(bars, instruments),
-        "report_staging_duplicates": staged_quality.duplicates(bars, instruments),
+        "report_staging_duplicates": staged_quality.duplicates(unchecked, instruments),
     }
 
 
@@ -90,3 +108,7 @@ def staging_load(warehouse: Warehouse, now: datetime | None = None) -> Reports:
     with warehouse.transaction() as changes:
         catch_up_staging(changes, now)
     return publish(warehouse, staging_reports(changes))
+
+
+def _unstaged_periods(snapshot: Snapshot) -> set[str] | None:
+    return snapshot.periods_changed_since(snapshot.notes.get(STAGED_BARS.name))

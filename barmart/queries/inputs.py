@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barmart.runtime import scratch_folder
-from barmart.sources.files import Folder
 from barmart.sources.landing import read_files, stream_files
-from barmart.sources.warehouse import Warehouse, period_for
-from barmart.tables import CANDLES, RAW_BARS, STAGED_BARS, Table
+from barmart.sources.warehouse import Warehouse
+from barmart.tables import STAGED_BARS, Table
 
 
 def read(spark: SparkSession, folder: str, table: Table) -> DataFrame:
@@ -26,10 +25,8 @@ def staged_bars(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def new_warehouse(spark: SparkSession, folder: str, *tables: Table) -> Warehouse:
-    """A scratch warehouse, laid out for the size of the input, that starts with the given input tables."""
-    inputs = Folder(spark, folder)
-    size = max(inputs.size(f"{table.name}.parquet") for table in (CANDLES, RAW_BARS, STAGED_BARS))
-    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"), period_for(size))
+    """A scratch warehouse with the default layout, which starts with the given input tables."""
+    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
     with warehouse.transaction() as changes:
         for table in tables:
             changes.adopt(table, _location(folder, table))

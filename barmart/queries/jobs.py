@@ -5,13 +5,14 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from barmart.operators.staging import with_instrument_id, with_is_new, with_ticker
-from barmart.plans import loads, maintenance, marts, raw, recovery, staging
+from barmart.plans import feeds, loads, maintenance, marts, raw, recovery, staging
+from barmart.plans.analysis import YEARLY_TRADING_SUMMARY
 from barmart.queries.inputs import new_warehouse, read, read_each
 from barmart.runtime import materialize
-from barmart.sources.decoding import responses_as_loads
 from barmart.sources.warehouse import Warehouse
 from barmart.tables import (
     BAR_KEY,
+    CANDLE_CSV_LINES,
     CANDLE_RESPONSES,
     CANDLES,
     INSTRUMENTS,
@@ -27,19 +28,9 @@ from barmart.tables import (
     Table,
 )
 
-# A fixed clock for new instruments, which makes their creation time repeatable.
+# A fixed clock for the jobs that stamp rows with the time of their run, which makes their results repeatable.
 RUN_TIME = datetime(2026, 3, 17, tzinfo=UTC)
 
-YEARLY_TRADING_SUMMARY = """
-    SELECT exchange, currency, format_string('%04d', year(trade_date)) AS year,
-           count(DISTINCT instrument_id) AS instruments,
-           count(*) AS bars,
-           sum(volume) AS total_volume,
-           sum(close * volume) FILTER (WHERE close > 0 AND volume > 0) AS traded_value
-    FROM stg_bars_daily JOIN stg_instruments USING (instrument_id)
-    GROUP BY exchange, currency, year(trade_date)
-"""
-
 _STORED_LAYERS = (RAW_BARS, INSTRUMENTS, STAGED_BARS)
 
 
@@ -53,7 +44,14 @@ def raw_load(spark: SparkSession, folder: str) -> DataFrame:
 def response_load(spark: SparkSession, folder: str) -> DataFrame:
     """The raw table after every undecoded feed response has been loaded, or rejected whole."""
     warehouse = new_warehouse(spark, folder, RAW_BARS)
-    raw.raw_load(warehouse, *responses_as_loads(read(spark, folder, CANDLE_RESPONSES)))
+    feeds.load_responses(warehouse, read(spark, folder, CANDLE_RESPONSES))
+    return warehouse.read(RAW_BARS)
+
+
+def csv_feed_load(spark: SparkSession, folder: str, now: datetime = RUN_TIME) -> DataFrame:
+    """The raw table after every CSV feed file has been loaded without its bad lines, or rejected whole."""
+    warehouse = new_warehouse(spark, folder, RAW_BARS)
+    feeds.load_csv_lines(warehouse, read(spark, folder, CANDLE_CSV_LINES), now)
     return warehouse.read(RAW_BARS)
 
 

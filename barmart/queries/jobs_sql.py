@@ -6,19 +6,19 @@ from barmart.queries.inputs_sql import (
     NAMED_METRICS,
     RAW_WINNERS,
     REQUESTED,
+    TRADE_DATE,
     VALUES,
     YEAR,
     metrics_of,
 )
-from barmart.queries.landing_sql import DECODED_RESPONSES
+from barmart.queries.landing_sql import DECODED_RESPONSES, NUMBERED_CSV_CANDLES
 
+_UPSERTED = "FROM loaded UNION ALL FROM raw_bars_daily ANTI JOIN loaded USING (source, ticker, trade_date)"
 _LOADED = f"""{REQUESTED}, loaded AS (
     SELECT 'main' AS source, ticker, trade_date, {VALUES}, fetched_at AS ingested_at
     FROM requested WHERE load_id NOT IN (SELECT load_id FROM dated WHERE trade_date IS NULL)
     QUALIFY row_number() OVER (PARTITION BY ticker, trade_date ORDER BY fetched_at DESC, candle_id DESC) = 1
-), upserted AS (
-    FROM loaded UNION ALL FROM raw_bars_daily ANTI JOIN loaded USING (source, ticker, trade_date)
-)"""
+), upserted AS ({_UPSERTED})"""
 
 
 def _staged_from(raw: str) -> str:
@@ -44,15 +44,28 @@ def _staged_from(raw: str) -> str:
 LOADED_RAW_BARS = f"WITH {_LOADED} FROM upserted"
 
 RAW_BARS_FROM_RESPONSES = f"""
-WITH load_requests AS (
-    SELECT DISTINCT response_id AS load_id, fetched_at AS requested_at, ticker AS tickers,
-           NULL::DATE AS start_date, NULL::DATE AS end_date
-    FROM candle_responses
-), candles AS (
-    SELECT decoded.*, position AS candle_id, load_id, requested_at AS fetched_at
-    FROM ({DECODED_RESPONSES}) decoded JOIN load_requests ON load_id = response_id
-), {_LOADED}
-FROM upserted
+WITH records AS (
+    SELECT *, {TRADE_DATE} AS trade_date
+    FROM ({DECODED_RESPONSES}) NATURAL JOIN (SELECT DISTINCT response_id, fetched_at FROM candle_responses)
+), loaded AS (
+    SELECT DISTINCT ON (ticker, trade_date)
+           'main' AS source, ticker, trade_date, {VALUES}, fetched_at AS ingested_at
+    FROM records ANTI JOIN (FROM records WHERE trade_date IS NULL) USING (response_id)
+    ORDER BY fetched_at DESC, response_id DESC, position DESC
+)
+{_UPSERTED}
+"""
+
+RAW_BARS_FROM_CSV_LINES = f"""
+WITH records AS (
+    SELECT *, {TRADE_DATE} AS trade_date FROM ({NUMBERED_CSV_CANDLES}) WHERE bad_line IS NULL
+), loaded AS (
+    SELECT DISTINCT ON (ticker, trade_date)
+           'main' AS source, ticker, trade_date, {VALUES}, TIMESTAMPTZ '2026-03-17 00:00:00+00' AS ingested_at
+    FROM records ANTI JOIN (FROM records WHERE trade_date IS NULL) USING (file_id)
+    WHERE ticker IS NOT NULL ORDER BY file_id DESC, line_no DESC
+)
+{_UPSERTED}
 """
 
 EXTENDED_INSTRUMENTS = f"""

@@ -30,15 +30,15 @@ FROM elements
 _CSV_PRICES = ", ".join(
     f"nullif(try_cast(cell[{number}] AS DOUBLE), 'NaN') AS {name}" for number, name in enumerate(PRICES, 3)
 )
-DECODED_CSV_LINES = rf"""
+NUMBERED_CSV_CANDLES = rf"""
 WITH cut AS (
-    SELECT file_id, line_text,
+    SELECT file_id, line_no, line_text,
            regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^",][^,]*|),', 1) AS fields
     FROM candle_csv_lines WHERE line_no <> 1 AND line_text <> ''
 ), unquoted AS (
     SELECT *, [if(f LIKE '"%', replace(f[2:-2], '""', '"'), f) FOR f IN fields] AS cells FROM cut
 ), judged AS (
-    SELECT file_id, line_text,
+    SELECT file_id, line_no, line_text,
            CASE WHEN len(fields) = 7 AND array_to_string(fields, ',') = line_text
                  AND list_bool_and([regexp_full_match(price, '|NaN|[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
                                     FOR price IN cells[3:6]])
@@ -47,10 +47,11 @@ WITH cut AS (
                 THEN cells END AS cell
     FROM unquoted
 )
-SELECT file_id, nullif(cell[1], '') AS ticker, nullif(cell[2], '') AS "begin", {_CSV_PRICES},
+SELECT file_id, line_no, nullif(cell[1], '') AS ticker, nullif(cell[2], '') AS "begin", {_CSV_PRICES},
        try_cast(cell[7] AS BIGINT) AS volume, if(cell IS NULL, line_text, NULL) AS bad_line
 FROM judged
 """
+DECODED_CSV_LINES = f"SELECT * EXCLUDE (line_no) FROM ({NUMBERED_CSV_CANDLES})"
 
 COMBINED_FEEDS = f"""
 WITH {DATED}, feeds AS (

@@ -17,8 +17,10 @@ from barmart.operators.metrics import (
 from barmart.operators.staging import with_ticker
 from barmart.plans import analysis, marts
 from barmart.plans.reporting import export
+from barmart.plans.staging import catch_up_staging
 from barmart.queries.inputs import new_warehouse, read_each
-from barmart.tables import INSTRUMENTS, MARKET_METRICS, STAGED_BARS
+from barmart.runtime import materialize, scratch_folder
+from barmart.tables import INSTRUMENTS, MARKET_METRICS, RAW_BARS, STAGED_BARS
 
 
 def analysis_reports(spark: SparkSession, folder: str) -> DataFrame:
@@ -26,7 +28,25 @@ def analysis_reports(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = new_warehouse(spark, folder, INSTRUMENTS, STAGED_BARS)
     with warehouse.transaction() as changes:
         marts.write_mart(changes, MARKET_METRICS)
-    return analysis.report_lines(analysis.standard_reports(warehouse))
+    return analysis.report_lines(analysis.standard_reports(warehouse.snapshot()))
+
+
+def report_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Control totals of all exports at one location, before and after the raw table has been staged."""
+    warehouse = new_warehouse(spark, folder, RAW_BARS, INSTRUMENTS, STAGED_BARS)
+    location = scratch_folder(spark, "exports")
+
+    def exported(edition: int) -> DataFrame:
+        totals = analysis.control_totals(analysis.export_everything(warehouse, location))
+        return materialize(totals.select(F.lit(edition).alias("edition"), "*"))
+
+    with warehouse.transaction() as changes:
+        marts.write_marts(changes)
+    first = exported(1)
+    with warehouse.transaction() as changes:
+        catch_up_staging(changes)
+        marts.write_marts(changes)
+    return first.union(exported(2))
 
 
 def worst_returns(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,14 +121,14 @@ def dashboard_feed(spark: SparkSession, folder: str) -> DataFrame:
     """The dashboard's series, exported and read back."""
     bars, instruments = read_each(spark, folder, STAGED_BARS, INSTRUMENTS)
     series = summaries.dashboard_series(with_metrics(bars), instruments)
-    return export(new_warehouse(spark, folder), analysis.DASHBOARD_FEED, series)
+    return export(new_warehouse(spark, folder), {analysis.DASHBOARD_FEED: series})[analysis.DASHBOARD_FEED]
 
 
 def dashboard_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """The dashboard's totals per ticker and for the market by month, year and all time, as stored."""
     bars, instruments = read_each(spark, folder, STAGED_BARS, INSTRUMENTS)
     totals = summaries.dashboard_totals(with_returns(bars), instruments)
-    return export(new_warehouse(spark, folder), analysis.DASHBOARD_TOTALS, totals)
+    return export(new_warehouse(spark, folder), {analysis.DASHBOARD_TOTALS: totals})[analysis.DASHBOARD_TOTALS]
 
 
 def _with_and_without_nulls(ranking: Callable[..., DataFrame], metrics: DataFrame) -> DataFrame:

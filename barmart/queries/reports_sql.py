@@ -1,6 +1,8 @@
 """The results of the report queries in DuckDB SQL."""
 
 from barmart.queries.inputs_sql import NAMED_METRICS, STAGED_METRICS, YEAR
+from barmart.queries.jobs_sql import LOADED_STAGING, YEARLY_TRADING
+from barmart.queries.quality_sql import RAW_ANOMALIES, RAW_COVERAGE, RAW_DUPLICATES, RAW_NULL_COUNTS
 
 
 def _top(order: str, columns: str, count: int = 10, condition: str = "true") -> str:
@@ -123,3 +125,27 @@ FROM (SELECT instrument_id, volume, return, ticker AS name, {YEAR} AS year,
              left(trade_date::TEXT, 7) AS month FROM named)
 GROUP BY ROLLUP (name), ROLLUP (year, month) HAVING bars > 0
 """
+
+_EDITION_TOTALS = f"""
+SELECT output_name, ticker, count(*) AS row_count, sum(term)::DOUBLE AS control_total
+FROM (
+    SELECT report AS output_name, ticker, value AS term FROM ({REPORT_LINES}) WHERE report NOT LIKE 'days_%'
+    UNION ALL SELECT 'raw_duplicates', ticker, duplicate_count FROM ({RAW_DUPLICATES})
+    UNION ALL SELECT 'raw_null_counts', 'ALL', null_volume FROM ({RAW_NULL_COUNTS})
+    UNION ALL SELECT 'raw_anomalies', 'ALL', bad_volume FROM ({RAW_ANOMALIES})
+    UNION ALL SELECT 'raw_coverage', ticker, total_rows FROM ({RAW_COVERAGE})
+    UNION ALL SELECT 'table_sql', 'ALL', traded_value FROM ({YEARLY_TRADING})
+    UNION ALL SELECT 'dashboard_feed', ticker, volume_ratio_20 FROM ({DASHBOARD_SERIES})
+)
+GROUP BY ALL
+"""
+EXPORT_CONTROL_TOTALS = f"""
+WITH restaged AS MATERIALIZED ({LOADED_STAGING})
+SELECT 1 AS edition, * FROM ({_EDITION_TOTALS})
+UNION ALL
+SELECT 2, * FROM (
+    WITH stg_bars_daily AS (SELECT * EXCLUDE (ticker, exchange, currency) FROM restaged),
+         stg_instruments AS (SELECT DISTINCT instrument_id, ticker, exchange, currency FROM restaged)
+    {_EDITION_TOTALS}
+)
+"""

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barmart.functions.values import nan_as_null
-from barmart.runtime import materialize_as_table
-from barmart.tables import CANDLES, LOAD_REQUESTS, VALUES
+from barmart.tables import CANDLES, VALUES
 
 _VALUE_FIELDS = ", ".join(f"{name} {CANDLES.columns[name]}" for name in VALUES)
 
@@ -51,31 +52,16 @@ def decode_responses(responses: DataFrame) -> DataFrame:
     )
 
 
-def responses_as_loads(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Candles and requests for the loader, taking each response as one load of its ticker.
-
-    Within a response the later element wins. An unreadable one yields a candle without a date, so its load
-    is reported as rolled back. The candles are materialized, because the loader reads them several times.
-    """
-    decoded = decode_responses(responses)
-    candles = decoded.withColumnsRenamed({"response_id": "load_id", "position": "candle_id"})
-    renamed = {"response_id": "load_id", "fetched_at": "requested_at", "ticker": "tickers"}
-    unbounded = {"start_date": F.lit(None), "end_date": F.lit(None)}
-    requests = LOAD_REQUESTS.conform(responses.withColumnsRenamed(renamed).withColumns(unbounded))
-    return materialize_as_table(CANDLES.conform(candles)), requests.distinct()
-
-
-def decode_csv_lines(lines: DataFrame) -> DataFrame:
-    """One row per data line: its seven typed fields, or its whole text in `bad_line`."""
+def decode_csv_lines(lines: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """One row per data line: its seven typed fields, or its whole text in `bad_line`; and `carry`."""
     text = F.col("line_text")
     parsed = lines.where((F.col("line_no") != 1) & (text != "")).select(
-        "file_id",
-        text,
-        _once(F.when(text.rlike(_CSV_LINE), F.from_csv(text, _CSV_CANDLE, _CSV_OPTIONS))).alias("candle"),
+        "*", _once(F.when(text.rlike(_CSV_LINE), F.from_csv(text, _CSV_CANDLE, _CSV_OPTIONS))).alias("candle")
     )
     well_formed = F.isnotnull("candle") & F.isnull("candle.unparsed")
     return parsed.select(
         "file_id",
+        *carry,
         *(F.when(well_formed, F.col("candle")[name]).alias(name) for name in _CSV_FIELDS),
         F.when(~well_formed, text).alias("bad_line"),
     ).withColumns(nan_as_null())

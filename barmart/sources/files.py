@@ -19,11 +19,6 @@ class Folder:
         """The full form of a relative path; a path that is already full stays as it is."""
         return path if urlsplit(path).scheme else f"{self.location}/{path}"
 
-    def size(self, pattern: str) -> int:
-        """The bytes in and below the paths that match a glob pattern."""
-        matches = self._system.globStatus(self._path(pattern)) or []
-        return sum(self._system.getContentSummary(match.getPath()).getLength() for match in matches)
-
     def is_file(self) -> bool:
         return self._system.isFile(self._root)
 
@@ -51,7 +46,12 @@ class Folder:
             stream.close()
 
     def rename(self, path: str, target: str) -> bool:
-        """Move a file unless the target exists, and tell whether it moved."""
+        """Move a file or folder unless the target exists, and tell whether it moved.
+
+        Against a rival that aims at the same target, this is safe only where a rename refuses to overwrite, as
+        on HDFS. On a local disk or an object store, the check and the move are two steps.
+        """
+        self._system.mkdirs(self._path(target).getParent())
         return not self.exists(target) and self._system.rename(self._path(path), self._path(target))
 
     def remove(self, path: str) -> None:

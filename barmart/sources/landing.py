@@ -2,12 +2,9 @@
 
 from __future__ import annotations
 
-from datetime import UTC, date, datetime
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barmart.runtime import materialize_as_table
 from barmart.sources.files import Folder
 from barmart.tables import Table
 
@@ -40,21 +37,30 @@ def stream_files(
     return spark.readStream.load(source, file_format, table.ddl, **options)
 
 
-def same_request(
-    candles: DataFrame, tickers: str | None = None, start: date | None = None, end: date | None = None
-) -> DataFrame:
-    """A request table that asks every load among `candles` for the same tickers and dates.
+def read_csv_lines(spark: SparkSession, location: str) -> DataFrame:
+    """The undecoded lines of CSV feed files, with the file's path as `file_id`.
 
-    `tickers` is a comma-separated list. Omitted values mean the default ticker, the default start and today.
+    `line_no` counts from 1. Where Spark splits a large file, a later part counts on from its byte offset, which
+    keeps the lines in order without passing the whole file through one task.
     """
-    if tickers is not None and not tickers.replace(",", "").strip():
-        raise ValueError("The ticker list is empty")
-    requests = candles.select("load_id").distinct().withColumns(
-        {
-            "requested_at": F.lit(datetime.now(UTC)),
-            "tickers": F.lit(tickers).cast("string"),
-            "start_date": F.lit(start).cast("date"),
-            "end_date": F.lit(end).cast("date"),
-        }
+    lines = spark.read.text(str(location)).select(
+        F.col("_metadata.file_path").alias("file_id"),
+        F.col("_metadata.file_block_start").alias("offset"),
+        F.monotonically_increasing_id().alias("arrival"),
+        F.col("value").alias("line_text"),
+    )
+    in_part = F.row_number().over(Window.partitionBy("file_id", "offset").orderBy("arrival"))
+    return lines.select("file_id", (F.col("offset") + in_part).alias("line_no"), "line_text")
+
+
+def read_response_files(spark: SparkSession, location: str) -> DataFrame:
+    """Undecoded responses, one per file under `location/TICKER/`, fetched when the file was last written."""
+    files = spark.read.text(str(location), wholetext=True, recursiveFileLookup=True)
+    path = F.col("_metadata.file_path")
+    escaped_folder = F.replace(F.element_at(F.split(path, "/"), -2), F.lit("+"), F.lit("%2B"))
+    return files.select(
+        path.alias("response_id"),
+        F.url_decode(escaped_folder).alias("ticker"),
+        F.col("_metadata.file_modification_time").alias("fetched_at"),
+        F.col("value").alias("body"),
     )
-    return materialize_as_table(requests)

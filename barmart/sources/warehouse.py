@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barmart.operators import constraints
+from barmart.runtime import fits_broadcast
 from barmart.sources.files import Folder
 from barmart.tables import Table
 
@@ -62,6 +63,19 @@ class Snapshot:
         """Small values that jobs publish together with their tables, such as their progress."""
         return self._manifest["notes"]
 
+    @property
+    def generation(self) -> int:
+        """How often the warehouse was reset. Instrument ids and stream progress hold within one generation."""
+        return self._manifest.get("generation", 0)
+
+    def is_checked(self, table: Table) -> bool:
+        """Whether all the table's rows have passed its constraints. Adopted and imported ones have not."""
+        return self._manifest["tables"][table.name].get("checked", False)
+
+    def period(self) -> Column:
+        """The name of the storage period that a row's trade date falls in."""
+        return self._period_start().cast("string") if self._manifest["period"] else F.lit(_WHOLE)
+
     def periods_of(self, rows: DataFrame) -> set[str] | None:
         """The storage periods in which `rows` have a trade date; None if this warehouse has no periods."""
         if not self._manifest["period"]:
@@ -138,13 +152,20 @@ class Transaction(Snapshot):
 
     def adopt(self, table: Table, location: str) -> None:
         """Use existing Parquet files as the table, unchecked and in place. They are only ever read."""
-        self._set(table, {_WHOLE: Folder(self.spark, location).location})
+        self._set(table, {_WHOLE: Folder(self.spark, location).location}, checked=False)
 
     def drop(self, *tables: Table) -> None:
         """Drop the tables where they exist."""
         for table in tables:
             self._manifest["tables"].pop(table.name, None)
 
+    def reset(self, *tables: Table) -> None:
+        """Drop the tables, forget every job's progress, and begin a new generation."""
+        if any(table in self for table in tables):
+            self.drop(*tables)
+            self.notes.clear()
+            self._manifest["generation"] = self.generation + 1
+
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make `rows` the whole content of the table."""
         self._set(table, self._write(table, self._laid_out(table, table.conform(rows))))
@@ -161,7 +182,8 @@ class Transaction(Snapshot):
         """Insert `rows`, each replacing the stored row with its key, and remove the keys in `delete`.
 
         With `latest`, a stored row stays if it is later in that timestamp column. Only the periods that hold
-        a given key are rewritten. Finding them takes a pass over the input, so materialize a costly one.
+        a given key are rewritten. If the keys can be broadcast, the other rows of those periods are copied
+        without a shuffle. The input is read several times, so materialize a costly one.
         """
         rows = table.conform(rows)
         standing = 2 * F.unix_micros(latest) if latest else F.lit(0)
@@ -169,24 +191,29 @@ class Transaction(Snapshot):
         if delete is not None:
             removals = delete.select(*table.key, F.lit(_REMOVAL).alias(_STANDING))
             incoming = incoming.unionByName(removals, allowMissingColumns=True)
-        periods = self.periods_of(incoming) if table.is_daily else None
-        if periods == set() or (periods is None and incoming.isEmpty()):
+        keys, key = incoming.select(*table.key), list(table.key)
+        period = self.period() if table.is_daily else F.lit(_WHOLE)
+        count, is_small, periods = keys.agg(F.count("*"), fits_broadcast(keys), F.collect_set(period)).first()
+        if not count:
             return
 
         untouched = {part: path for part, path in self._parts(table).items() if not _overlaps(part, periods)}
         touched = self.folders(table, periods)
-        if touched or delete is not None:
-            rivals = self._scan(table, touched).withColumn(_STANDING, standing).unionByName(incoming)
-            merged = _winners(table, self._laid_out(table, rivals), self._layout(table))
-        else:
-            merged = self._laid_out(table, rows)
-        self._set(table, untouched | self._write(table, merged))
-
-    def _write(self, table: Table, rows: DataFrame) -> dict[str, str]:
+        stored, spared = self._scan(table, touched), None
+        if touched and is_small and self.is_checked(table) and not table.unique:
+            spared = self._laid_out(table, stored.join(F.broadcast(keys), key, "left_anti"))
+            stored = stored.join(F.broadcast(keys), key, "left_semi") if latest else stored.limit(0)
+        rivals = stored.withColumn(_STANDING, standing).unionByName(incoming)
+        merged = _winners(table, self._laid_out(table, rivals), self._layout(table))
+        self._set(table, untouched | self._write(table, merged, spared))
+
+    def _write(self, table: Table, rows: DataFrame, checked_earlier: DataFrame | None = None) -> dict[str, str]:
         """Write laid-out rows to a new folder, and return the path of each part."""
         path, layout = f"data/{table.name}-{uuid.uuid4().hex}", self._layout(table)
         self.written.append(path)
         checked = constraints.guarded(table, rows, self._parents(table), layout)
+        if checked_earlier is not None:
+            checked = checked.unionByName(checked_earlier)
         with constraints.raising_violations():
             checked.write.parquet(self._folder.resolve(path), partitionBy=layout or None)
         return _period_folders(self._folder, path) if layout else {_WHOLE: path}
@@ -200,8 +227,9 @@ class Transaction(Snapshot):
     def _parents(self, table: Table) -> DataFrame | None:
         return self.read(table.parent) if table.parent else None
 
-    def _set(self, table: Table, parts: dict[str, str]) -> None:
-        self._manifest["tables"][table.name] = {"columns": dict(table.columns), "parts": parts}
+    def _set(self, table: Table, parts: dict[str, str], checked: bool = True) -> None:
+        entry = {"columns": dict(table.columns), "parts": parts, "checked": checked and bool(table.key)}
+        self._manifest["tables"][table.name] = entry
 
 
 class Warehouse:
@@ -301,13 +329,6 @@ class Warehouse:
             raise ConcurrentWrite(f"Version {version} of {self.location} was published by another writer")
 
 
-def period_for(table_bytes: int) -> str | None:
-    """A period that suits daily tables of this size. Splitting a small one would only multiply its files."""
-    if table_bytes < 2**30:
-        return None
-    return "year" if table_bytes < 2**40 else "month"
-
-
 def _winners(table: Table, rivals: DataFrame, layout: list[str]) -> DataFrame:
     """The rows that no row with their key outranks. Two incoming ones both stay, and fail the write."""
     if table.parent:

@@ -10,8 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from barmart import defaults
 from barmart.functions import series
-from barmart.operators import metrics, staging
+from barmart.operators import metrics, outlines, staging
 from barmart.plans.marts import catch_up_marts, refresh_marts
+from barmart.plans.outlines import catch_up_outline
 from barmart.plans.staging import register_instruments
 from barmart.runtime import broadcast_if_small, materialize, run_together
 from barmart.sources.warehouse import Transaction, Warehouse
@@ -97,12 +98,15 @@ def alert_extreme_moves(
     """Keep the moves beyond `threshold` in `extreme_move_alerts`, for the warehouse's instruments.
 
     A bar decides its own return and that of its successor. Both are judged again when it arrives, which
-    raises, corrects or withdraws their alerts.
+    raises, corrects or withdraws their alerts. Only the batch's own periods are read; a neighbour in any other
+    is the first or last bar there, which the outline holds.
     """
 
     def apply(changes: Transaction, batch: DataFrame) -> None:
         changes.merge(WATCHED_CLOSES, batch.select(*WATCHED_CLOSES.columns).distinct())
-        returns = _returns_affected_by(batch, changes.read(WATCHED_CLOSES))
+        edges = outlines.edge_closes(catch_up_outline(changes, WATCHED_CLOSES))
+        closes = changes.read(WATCHED_CLOSES, changes.periods_of(batch)).unionByName(edges)
+        returns = _returns_affected_by(batch, closes)
         judged = materialize(staging.with_ticker(returns, changes.read(INSTRUMENTS)))
         extreme = F.coalesce(F.abs("return") > threshold, F.lit(False))
         changes.merge(ALERTS, judged.where(extreme), delete=judged.where(~extreme))
@@ -111,19 +115,21 @@ def alert_extreme_moves(
 
 
 def _returns_affected_by(arrivals: DataFrame, closes: DataFrame) -> DataFrame:
-    """The returns from each instrument's first arriving bar through the successor of its last.
+    """The returns of the arriving bars and their successors, given `closes` that hold their neighbours.
 
-    Of the history on either side only the nearest bar matters. It is picked on the map side, so the rest
-    is scanned but not shuffled again.
+    Before an instrument's first arrival and after its last, only the nearest bar matters. It is picked on the
+    map side, so the others are scanned but not shuffled.
     """
     day = F.col("trade_date")
     spans = arrivals.groupBy("instrument_id").agg(F.min(day).alias("first"), F.max(day).alias("last"))
     slot = F.least(F.greatest(day, F.date_sub("first", 1)), F.date_add("last", 1))
-    distance = F.abs(F.datediff(day, slot))
+    nearest = (F.min_by(name, F.abs(F.datediff(day, slot))).alias(name) for name in ("trade_date", "close"))
     nearby = (
-        closes.join(broadcast_if_small(spans), "instrument_id")
-        .groupBy("instrument_id", "first", slot)
-        .agg(F.min_by(day, distance).alias("trade_date"), F.min_by("close", distance).alias("close"))
+        arrivals.select(*WATCHED_CLOSES.columns, F.lit(True).alias("arrived"))
+        .unionByName(closes.withColumn("arrived", F.lit(False)))
+        .join(broadcast_if_small(spans), "instrument_id")
+        .groupBy("instrument_id", slot)
+        .agg(*nearest, F.max("arrived").alias("arrived"))
     )
-    affected = metrics.with_returns(nearby).where(day >= F.col("first"))
-    return affected.select(*BAR_KEY, "prev_close", "close", "return")
+    judged = metrics.with_returns(nearby).withColumn("follows_arrival", series.previous("arrived"))
+    return judged.where("arrived OR follows_arrival").select(*BAR_KEY, "prev_close", "close", "return")

@@ -16,12 +16,17 @@ from barmart.functions.tickers import is_named
 from barmart.functions.values import bar_rules
 from barmart.operators import loading
 from barmart.plans.staging import register_instruments
-from barmart.runtime import run_together
+from barmart.runtime import broadcast_if_small, materialize, run_together
 from barmart.sources.warehouse import Transaction, Warehouse
 from barmart.streaming import sinks
-from barmart.tables import CANDLES, INSTRUMENTS, RAW_BARS, TICKER_DAY, VALUES, Table
+from barmart.tables import CANDLES, INSTRUMENTS, RAW_BARS, TICKER_DAY, Table
 
 REJECTED_CANDLES = Table("candles_quarantine", {**CANDLES.columns, "problem": "string"}, key=("candle_id",))
+STREAMED_IDS = Table(
+    "streamed_candle_ids",
+    {"ticker": "string", "trade_date": "date", "ingested_at": "timestamp", "candle_id": "bigint"},
+    key=TICKER_DAY,
+)
 TICKER_ACTIVITY = Table(
     "ticker_activity",
     {"ticker": "string", "first_fetched_at": "timestamp", "last_fetched_at": "timestamp"},
@@ -50,26 +55,34 @@ def deduplicate(
 def upsert_raw(candles: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Keep the raw table current, never letting a late delivery overwrite a newer row.
 
-    The state holds the best candle of each ticker and day, because a tie in time goes to the higher candle
-    id, which the raw table does not keep. Candles without ticker or date go to `candles_quarantine`.
+    A tie in time goes to the higher candle id, which the raw table does not keep. So the winners' ids are kept
+    in `streamed_candle_ids`, split by period like the raw table, and the stream needs no state. Candles without
+    ticker or date go to `candles_quarantine`.
     """
-    problem = loading.key_problem()
-    # A candle with a problem competes with no other, so its id is part of its key.
-    alone = F.when(problem.isNotNull(), F.col("candle_id")).alias("alone")
-    best = F.max(F.struct("fetched_at", "candle_id", "load_id", "begin", *VALUES)).alias("best")
-    leaders = loading.dated(candles).groupBy(*TICKER_DAY, alone).agg(best)
 
-    def apply(changes: Transaction, updated: DataFrame) -> None:
-        rows = loading.with_raw_defaults(updated.where(F.isnull("problem")))
+    def upsert(changes: Transaction, batch: DataFrame) -> None:
+        key, standing = list(TICKER_DAY), F.struct("ingested_at", "candle_id")
+        winners = materialize(loading.latest_candles(loading.storable(batch)))
+        if changes.folders(STREAMED_IDS):
+            earlier = changes.read(STREAMED_IDS, changes.periods_of(winners))
+            rivals = earlier.join(broadcast_if_small(winners.select(key)), key, "left_semi")
+            contested = winners.join(rivals.select(*key, standing.alias("rival")), key, "left")
+            winners = materialize(contested.where(F.isnull("rival") | (standing > F.col("rival"))))
         merges = [
-            partial(changes.merge, RAW_BARS, rows, latest="ingested_at"),
-            partial(changes.merge, REJECTED_CANDLES, updated.where(F.isnotnull("problem"))),
+            partial(changes.merge, RAW_BARS, winners, latest="ingested_at"),
+            partial(changes.merge, STREAMED_IDS, winners),
         ]
         run_together(changes.spark, merges)
 
-    updates = leaders.select(*TICKER_DAY, "best.*", problem.alias("problem"))
-    tables = [RAW_BARS, REJECTED_CANDLES]
-    return sinks.apply_batches(updates, warehouse, "raw_upsert", tables, apply, interval)
+    def quarantine(changes: Transaction, batch: DataFrame) -> None:
+        flagged = loading.dated(batch).withColumn("problem", loading.key_problem())
+        changes.merge(REJECTED_CANDLES, flagged.where(F.isnotnull("problem")).distinct())
+
+    def apply(changes: Transaction, batch: DataFrame) -> None:
+        run_together(changes.spark, [partial(step, changes, batch) for step in (upsert, quarantine)])
+
+    tables = [RAW_BARS, STREAMED_IDS, REJECTED_CANDLES]
+    return sinks.apply_batches(candles, warehouse, "raw_upsert", tables, apply, interval)
 
 
 def register_tickers(candles: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:

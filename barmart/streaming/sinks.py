@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from barmart.runtime import materialize
-from barmart.sources.warehouse import Transaction, Warehouse
-from barmart.tables import Table
+from barmart.sources.warehouse import ConcurrentWrite, Transaction, Warehouse
+from barmart.tables import WAREHOUSE_TABLES, Table
 
 # Readers of a table may lag this many batches behind before their files are removed.
 KEPT_VERSIONS = 10
@@ -32,18 +32,25 @@ def apply_batches(
     """Create the missing `tables`, then apply each batch of new or updated rows in one transaction.
 
     After a stop Spark may deliver the last batch again, so `apply` must be safe to repeat, as a merge is.
-    The stream's progress is kept in the warehouse under `name`.
+    The stream's progress is kept in the warehouse under `name`. A rebuild or drop ends a running stream, and
+    its next start empties its own tables and reads its input from the beginning.
     """
 
     def on_batch(batch: DataFrame, _: int) -> None:
         with warehouse.transaction() as changes:
+            if changes.generation != setup.generation:
+                raise ConcurrentWrite(f"{warehouse.location} was reset; start the stream {name} again")
             apply(changes, materialize(batch))
         warehouse.purge(KEPT_VERSIONS)
 
     with warehouse.transaction() as setup:
+        progress = f"streams/{name}-{setup.generation}"
+        if progress not in setup.notes:
+            setup.drop(*(table for table in tables if table not in WAREHOUSE_TABLES))
+            setup.notes[progress] = "started"
         setup.create(*tables)
     writer = rows.writeStream.outputMode("update").foreachBatch(on_batch)
-    return start(writer, f"{warehouse.location}/streams/{name}", interval)
+    return start(writer, f"{warehouse.location}/{progress}", interval)
 
 
 def merge_batches(

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from barmart import Warehouse, build_session
+from barmart.sources.warehouse import Snapshot
 from tests import samples
 
 
@@ -42,8 +43,23 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def scanned(monkeypatch):
+    """The (table, year) of every period folder that is opened for reading."""
+    opened, scan = set(), Snapshot._scan
+
+    def recording(self, table, folders):
+        opened.update((table.name, int(folder[-10:-6])) for folder in folders if "period_start=" in folder)
+        return scan(self, table, folders)
+
+    monkeypatch.setattr(Snapshot, "_scan", recording)
+    return opened
+
+
 @pytest.fixture(scope="session")
 def realistic_folder():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the test data")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -1,8 +1,9 @@
-"""The command line, from landed files to printed reports."""
+"""The command line, from landed files to printed reports. The broken files are made up for the tests."""
 
 import pytest
 
 from barmart.cli import main
+from barmart.plans.feeds import FEED_QUARANTINE
 from barmart.tables import CANDLES, LOAD_REQUESTS, MARKET_METRICS, RAW_BARS
 from tests.comparing import rows_of
 from tests.samples import candle, day, frame, raw_bar, request, write_folder
@@ -36,7 +37,7 @@ def test_rebuild_analyse_export_and_drop(run, landed, warehouse):
     assert "report_mart_summary" in run("rebuild", "--candles", landed, *selection)
     assert warehouse.read(MARKET_METRICS).count() == 3
     assert "Best daily returns" in run("analyse")
-    assert "dashboard_feed in file:" in run("export-dashboard", "--database", "default")
+    assert "dashboard_totals" in run("export-dashboard", "--database", "default")
     assert warehouse.spark.table("default.dashboard_feed").count() == 3
     assert "0.2" in run("sql", "SELECT max(return) FROM dashboard_feed")
     assert "mart_market_metrics-" in run("drop-tables")
@@ -58,6 +59,35 @@ def test_text_formats_and_the_default_ticker(spark, run, warehouse, tmp_path, fi
     assert rows_of(warehouse.read(RAW_BARS), "ticker", "close") == [("ZORVA", 7.0)]
 
 
+def test_reports_are_stored_whole_although_only_a_preview_is_printed(spark, run, tmp_path):
+    tickers = [f"T{number:02d}" for number in range(30)]
+    write_folder(tmp_path, {CANDLES: [candle(number, ticker, 1, 1.0) for number, ticker in enumerate(tickers)]})
+    run("rebuild", "--candles", tmp_path / "candles.parquet", "--tickers", ",".join(tickers))
+    for name, *command in (
+        ("yearly_avg_return", "analyse"),
+        ("raw_checks", "check-raw"),
+        ("table_sql", "sql", "SELECT ticker FROM stg_instruments ORDER BY ticker"),
+    ):
+        assert "T29" not in run(*command, "--output", tmp_path / "out")
+        assert set(tickers) <= {row.ticker for row in spark.read.parquet(str(tmp_path / "out" / name)).collect()}
+
+
+def test_feed_files_are_loaded_as_they_landed(run, warehouse, tmp_path):
+    files = {
+        "csv/day.csv": "\ufeffticker,begin,open,high,low,close,volume\r\nAAA,2024-01-01,1,1,1,2,5\r\nbroken\r\n",
+        "json/A B+C/1.json": '[\n{"begin": "2009-01-05", "close": 3}\n]',
+        "json/CCC/1.json": "<html>",
+    }
+    for name, text in files.items():
+        (tmp_path / name).parent.mkdir(parents=True)
+        (tmp_path / name).write_text(text)
+    assert "applied" in run("load-csv", tmp_path / "csv")
+    assert "rolled_back" in run("load-responses", tmp_path / "json", "--format", "json")
+    assert rows_of(warehouse.read(RAW_BARS), "ticker", "close") == [("A B+C", 3.0), ("AAA", 2.0)]
+    set_aside = rows_of(warehouse.read(FEED_QUARANTINE), "reason", "position", "text")
+    assert set_aside == [("malformed", 3, "broken"), ("unreadable", 0, None)]
+
+
 def test_a_stream_into_an_adopted_table(run, landed, warehouse, tmp_path):
     write_folder(tmp_path, {RAW_BARS: [raw_bar("OLD", 1, 1.0)]})
     run("adopt", RAW_BARS.name, tmp_path / "raw_bars_daily.parquet")

@@ -6,15 +6,15 @@ from unittest.mock import ANY, Mock
 import pytest
 
 from barmart import Warehouse
+from barmart.operators.loading import Selection
 from barmart.operators.metrics import with_metrics
-from barmart.plans import analysis, loads, marts, raw, recovery, staging
-from barmart.queries import jobs_sql, reports_sql
+from barmart.plans import loads, marts, raw, recovery, staging
+from barmart.queries import jobs_sql
 from barmart.queries.inputs import read_each
 from barmart.tables import (
     CANDLES,
     INSTRUMENTS,
     LOAD_REQUESTS,
-    MARKET_DATA,
     MARKET_METRICS,
     ORPHAN_BARS,
     RAW_BARS,
@@ -22,7 +22,7 @@ from barmart.tables import (
     WAREHOUSE_TABLES,
 )
 from tests.comparing import assert_same_rows, rows_of, run_sql
-from tests.samples import candle, day, frame, history, instrument, raw_bar, request, write_folder
+from tests.samples import candle, day, frame, history, hour, instrument, raw_bar, request, write_folder
 
 
 def adopt(warehouse, folder, tables=(RAW_BARS, INSTRUMENTS, STAGED_BARS)):
@@ -185,14 +185,63 @@ def test_empty_feeds_write_nothing(spark, warehouse):
     assert warehouse.snapshot().tables == []
 
 
-def test_a_dashboard_refresh_replaces_the_earlier_export(warehouse, awkward_folder, realistic_folder):
-    for folder in (realistic_folder, awkward_folder):
-        adopt(warehouse, folder)
-        marts.mart_rebuild(warehouse)
-        analysis.refresh_dashboard(warehouse)
-    for name, sql in [
-        (analysis.DASHBOARD_FEED, reports_sql.DASHBOARD_SERIES),
-        (analysis.DASHBOARD_TOTALS, reports_sql.DASHBOARD_TOTALS),
-    ]:
-        assert_same_rows(warehouse.sql(f"SELECT * FROM {name}"), run_sql(awkward_folder, sql))
-    assert warehouse.read(MARKET_DATA).count() == warehouse.read(MARKET_METRICS).count()
+def test_a_selection_loads_what_the_same_request_for_every_load_would(spark, tmp_path, awkward_folder):
+    (candles,) = read_each(spark, awkward_folder, CANDLES)
+    asked = (" zorva,\tянд,,UNSEEN,zorva", day(-5), day(20))
+    by_table, by_selection = (Warehouse(spark, str(tmp_path / name)) for name in ("table", "selection"))
+    expected = raw.raw_load(by_table, candles, frame(spark, LOAD_REQUESTS, [request(n, *asked) for n in range(11)]))
+    reports = raw.raw_load(by_selection, candles, Selection.typed(*asked))
+
+    assert_same_rows(by_selection.read(RAW_BARS), by_table.read(RAW_BARS))
+    assert_same_rows(reports["report_load_outcomes"], expected["report_load_outcomes"])
+    assert rows_of(reports["report_load_outcomes"].where("status = 'rolled_back'"), "load_id") == [(7,)]
+    totals = expected["report_load_counts"].groupBy("ticker").sum("fetched_rows").toDF("ticker", "fetched_rows")
+    assert_same_rows(reports["report_load_counts"], totals)
+
+
+def test_a_new_day_reads_no_old_year_and_corrections_still_equal_a_rebuild(spark, warehouse, scanned):
+    closes = {number: 50.0 + number % 7 for number in range(-1000, 5, 3)} | {-700: 90.0}
+    loads.full_rebuild(warehouse, *feed(spark, [candle(n, "A", n, close) for n, close in closes.items()]))
+    scanned.clear()
+    assert marts.partial_refresh(warehouse).isEmpty() and not scanned
+
+    raw.upsert_batch(warehouse, frame(spark, CANDLES, [candle(5, "A", 5, 45.0)]))
+    assert rows_of(marts.partial_refresh(warehouse), "drawdown") == [(-0.5,)]
+    # The 50-bar frames reach into the year before, and nothing else does.
+    assert {read for read in scanned if read[1] < 2024} == {(STAGED_BARS.name, 2023)}
+    assert_marts_are_current(warehouse)
+
+    for number, close in ((-700, 51.0), (-1000, 25.0)):
+        raw.upsert_batch(warehouse, frame(spark, CANDLES, [candle(6, "A", number, close, at=1)]))
+        marts.partial_refresh(warehouse)
+        assert_marts_are_current(warehouse)
+
+
+def test_an_incremental_load_stages_only_the_years_it_touches(spark, warehouse, monkeypatch):
+    loads.incremental_load(warehouse, *feed(spark, [candle(1, "A", -9, 8.0), candle(2, "A", 1, 4.0)]))
+    stage_bars = Mock(wraps=staging.stage_bars)
+    monkeypatch.setattr(staging, "stage_bars", stage_bars)
+    loads.incremental_load(warehouse, *feed(spark, [candle(3, "B", 2, 2.0)]))
+    stage_bars.assert_called_once_with(ANY, {"2024-01-01"})
+    assert rows_of(warehouse.read(MARKET_METRICS), "instrument_id", "close") == [(1, 4.0), (1, 8.0), (2, 2.0)]
+
+
+def test_the_validation_reports_by_hand(spark, warehouse):
+    candles = [candle(1, "B", 1, 10.0), candle(2, "B", 3, 15.0), candle(3, "A", 2, 7.0)]
+    reports = loads.full_rebuild(warehouse, *feed(spark, candles), now=hour(5))
+    listed = frame(spark, INSTRUMENTS, [(0, ticker, "MAIN", "RUB", hour(5)) for ticker in "AB"])
+    assert_same_rows(reports["report_instruments"], listed.drop("instrument_id"), in_order=True)
+    coverage = [("A", day(2), day(2), 1), ("B", day(1), day(3), 2)]
+    assert list(map(tuple, reports["report_raw_coverage"].collect())) == coverage
+    previews = [(day(1), 10.0, None), (day(2), 7.0, None), (day(3), 15.0, 10.0)]
+    assert sorted(map(tuple, reports["report_market_data_preview"].collect())) == previews
+    assert rows_of(reports["report_metrics_preview"], "ma_20", "return") == [(7.0, None), (10.0, None), (12.5, 0.5)]
+
+
+def test_a_mart_rebuild_quarantines_orphans_and_previews_ten_rows(warehouse, tmp_path):
+    contents = {INSTRUMENTS: [instrument(1, "A")], STAGED_BARS: history(1, [1.0] * 12) + history(2, [9.0])}
+    adopt(warehouse, write_folder(tmp_path, contents), contents)
+    reports = marts.mart_rebuild(warehouse)
+    assert rows_of(warehouse.read(ORPHAN_BARS), "instrument_id", "trade_date", "close") == [(2, day(1), 9.0)]
+    assert tuple(reports["report_mart_summary"].first()) == (12, 12, day(1), day(12))
+    assert reports["report_market_data_preview"].count() == reports["report_metrics_preview"].count() == 10

@@ -35,6 +35,7 @@ CASES = [
     (landing.candle_revisions, landing_sql.BAR_VERSIONS),
     (jobs.raw_load, jobs_sql.LOADED_RAW_BARS),
     (jobs.response_load, jobs_sql.RAW_BARS_FROM_RESPONSES),
+    (jobs.csv_feed_load, jobs_sql.RAW_BARS_FROM_CSV_LINES),
     (jobs.instrument_insert, jobs_sql.EXTENDED_INSTRUMENTS),
     (jobs.resolve_instrument_id, jobs_sql.RESOLVED_RAW_BARS),
     (jobs.staging_load, jobs_sql.LOADED_STAGING),
@@ -82,6 +83,7 @@ CASES = [
     (series.moving_average_crossings, series_sql.CROSSINGS),
     (series.drawdown_episodes, series_sql.DRAWDOWN_EPISODES),
     (reports.analysis_reports, reports_sql.REPORT_LINES),
+    (reports.report_export, reports_sql.EXPORT_CONTROL_TOTALS),
     (reports.worst_returns, reports_sql.WORST_RETURNS),
     (reports.best_returns, reports_sql.BEST_RETURNS),
     (reports.deepest_drawdowns, reports_sql.DEEPEST_DRAWDOWNS),

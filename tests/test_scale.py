@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from barmart import runtime
 from barmart.operators import loading, metrics, ordering, revisions
 from barmart.operators.market import breadth
-from barmart.queries import landing, landing_sql, market, quality, reports, series
+from barmart.queries import jobs, jobs_sql, landing, landing_sql, market, quality, reports, series
 from barmart.queries.inputs import read, read_each, staged_bars
 from barmart.tables import CANDLES, LOAD_REQUESTS, MARKET_METRICS, PRICES
 from tests.comparing import assert_same_rows, run_sql
-from tests.samples import request, write_folder
+from tests.samples import day, request, write_folder
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -40,6 +40,7 @@ def shuffle_keys(rows):
         series.drawdown_episodes,
         quality.stale_price_runs,
         quality.price_jumps,
+        quality.split_adjusted_closes,
         market.review_sample,
         market.clipped_return_stats,
         market.garch_volatility,
@@ -94,21 +95,36 @@ def hot_folder(spark, tmp_path_factory):
     return write_folder(folder, {LOAD_REQUESTS: [request(load, None) for load in range(50)]})
 
 
-def load_winners(spark, folder):
-    return loading.latest_candles(loading.accepted(*read_each(spark, folder, CANDLES, LOAD_REQUESTS)))
+def test_a_hot_load_is_split_when_requests_are_too_large_to_broadcast(spark, configure, hot_folder, monkeypatch):
+    monkeypatch.setattr(runtime, "BROADCAST_ROWS", 1)
+    configure(NO_BROADCASTS | NO_COALESCING)
+    candles, requests = read_each(spark, hot_folder, CANDLES, LOAD_REQUESTS)
+    accepted = loading.accepted(candles, requests, loading.landed_counts(candles, requests))
+    for joined in (landing.request_filter(spark, hot_folder), accepted):
+        tasks = joined.groupBy(F.spark_partition_id()).count()
+        assert tasks.agg(F.max("count")).first()[0] < 60_000 / 3
 
 
-@pytest.mark.parametrize("query", [load_winners, landing.request_filter, landing.load_outcomes])
-def test_a_hot_load_is_split_when_requests_are_too_large_to_broadcast(spark, configure, hot_folder, query):
-    small_limits = {
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-    }
-    configure(NO_BROADCASTS | NO_COALESCING | small_limits)
-    plan = final_plan(query(spark, hot_folder))
-    assert re.search(r"SortMergeJoin\(skew=true\) \[load_id#\w+, ticker", plan)
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [
+        (landing.request_filter, landing_sql.REQUESTED_CANDLES),
+        (landing.load_outcomes, landing_sql.LOAD_OUTCOMES),
+        (jobs.raw_load, jobs_sql.LOADED_RAW_BARS),
+    ],
+)
+def test_results_do_not_depend_on_broadcasts(spark, awkward_folder, monkeypatch, query, sql):
+    monkeypatch.setattr(runtime, "BROADCAST_ROWS", 1)
+    assert_same_rows(query(spark, awkward_folder), run_sql(awkward_folder, sql))
+
+
+def test_a_selection_reaches_the_only_scan_of_the_upsert(spark, awkward_folder, configure):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    candles, selection = read(spark, awkward_folder, CANDLES), loading.Selection.typed("aaa,new", day(1), day(9))
+    landed = runtime.materialize(loading.landed_counts(candles, selection))
+    (pushed,) = re.findall(r"PushedFilters: .*ReadSchema", final_plan(loading.accepted(candles, selection, landed)))
+    assert "In(ticker, [AAA,NEW])" in pushed
+    assert "GreaterThanOrEqual(begin,2024-01-01)" in pushed and "LessThan(begin,2024-01-09)" in pushed
 
 
 def test_versions_of_a_bar_that_was_delivered_over_and_over(spark, configure, hot_folder):
@@ -157,6 +173,10 @@ def test_a_side_is_broadcast_only_after_it_was_counted(spark, configure, size, j
     assert join in final_plan(spark.range(1000).join(side, "id"))
 
 
+def test_a_few_rows_of_long_texts_are_not_small(spark):
+    assert not runtime.is_small(spark.range(40).selectExpr("repeat('X', 1000000) AS ticker"))
+
+
 def test_checkpoints_go_to_the_shared_folder(spark):
     runtime.materialize(spark.range(3))
     assert runtime.shared_folder(spark).removeprefix("file:") in spark.sparkContext.getCheckpointDir()

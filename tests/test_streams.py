@@ -7,6 +7,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from barmart import Warehouse
+from barmart.operators.loading import Selection
+from barmart.plans import loads, maintenance
 from barmart.plans.marts import named_metrics
 from barmart.queries import landing_sql, streams_sql
 from barmart.sources.landing import read_files, stream_files
@@ -130,6 +132,46 @@ def test_a_late_bar_withdraws_the_alert_after_it(spark, warehouse, land):
     assert alerts_after((-5, 104.0)) == []
 
 
+def test_an_alert_finds_its_neighbours_in_other_years_without_reading_them(spark, warehouse, land, scanned):
+    with warehouse.transaction() as changes:
+        changes.replace(INSTRUMENTS, samples.frame(spark, INSTRUMENTS, [samples.instrument(1, "A")]))
+    stored = samples.history(1, [99.0, 98.0, 100.0], -800) + samples.history(1, [101.0, 102.0, 103.0], 800)
+    bars.alert_extreme_moves(land(STAGED_BARS, stored), warehouse).awaitTermination()
+    scanned.clear()
+    bars.alert_extreme_moves(land(STAGED_BARS, samples.history(1, [50.0])), warehouse).awaitTermination()
+    assert {year for _, year in scanned} == {2024}
+    assert rows_of(warehouse.read(bars.ALERTS), "prev_close", "close") == [(50.0, 101.0), (100.0, 50.0)]
+
+
+def test_a_ticker_that_inherits_an_id_in_a_rebuild_inherits_no_close(spark, warehouse, tmp_path):
+    for ticker, number, close in (("M", 1, 200.0), ("A", 2, 10.0)):
+        landed = samples.frame(spark, CANDLES, [samples.candle(1, ticker, number, close)])
+        loads.full_rebuild(warehouse, landed, Selection.typed(ticker))
+        assert bars.WATCHED_CLOSES not in warehouse.snapshot()
+        warehouse.read(STAGED_BARS).write.parquet(str(tmp_path / "bars"), mode="overwrite")
+        stream = stream_files(spark, str(tmp_path / "bars"), STAGED_BARS)
+        bars.alert_extreme_moves(stream, warehouse).awaitTermination()
+        assert rows_of(warehouse.read(bars.WATCHED_CLOSES), "instrument_id", "close") == [(1, close)]
+    assert warehouse.read(bars.ALERTS).isEmpty()
+
+
+def test_a_stream_refills_a_dropped_table(spark, warehouse, land):
+    stream = land(CANDLES, [samples.candle(1, "A", 1, 5.0)])
+    candles.upsert_raw(stream, warehouse).awaitTermination()
+    maintenance.drop_tables(Warehouse(spark, warehouse.location))
+    candles.upsert_raw(stream, Warehouse(spark, warehouse.location)).awaitTermination()
+    assert rows_of(warehouse.read(RAW_BARS), "ticker", "close") == [("A", 5.0)]
+
+
+def test_a_tie_in_time_goes_to_the_higher_id_whenever_it_arrives(warehouse, land):
+    for candle_id in (2, 3, 1):
+        stream = land(CANDLES, [samples.candle(candle_id, "A", 1, 10.0 * candle_id)])
+        query = candles.upsert_raw(stream, warehouse)
+        query.awaitTermination()
+    assert rows_of(warehouse.read(RAW_BARS), "close") == [(30.0,)]
+    assert not query.lastProgress["stateOperators"]
+
+
 def test_deduplicate(spark, awkward_folder, land, tmp_path):
     output = str(tmp_path / "firsts")
     for part in shuffled_thirds(CANDLES):

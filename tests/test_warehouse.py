@@ -1,14 +1,17 @@
 """Transactions, merges, constraints and clean-up."""
 
 from pathlib import Path
+from unittest.mock import Mock
 from urllib.parse import urlsplit
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from barmart import Warehouse
+from barmart import Warehouse, runtime
+from barmart.operators import constraints
 from barmart.operators.constraints import ConstraintViolation
 from barmart.plans import maintenance
-from barmart.sources.warehouse import ConcurrentWrite, MissingTable, period_for
+from barmart.sources.warehouse import ConcurrentWrite, MissingTable
 from barmart.tables import INSTRUMENTS, LOAD_REQUESTS, RAW_BARS, STAGED_BARS
 from tests.comparing import rows_of
 from tests.samples import day, frame, history, instrument, raw_bar, request, write_folder
@@ -65,8 +68,32 @@ def test_a_warehouse_keeps_the_period_it_was_created_with(spark, warehouse):
     assert rows_of(reopened.read(RAW_BARS), "close") == [(1.0,), (2.0,)]
 
 
-def test_larger_tables_get_shorter_periods():
-    assert [period_for(size) for size in (10**6, 10**10, 10**14)] == [None, "year", "month"]
+@pytest.mark.parametrize(("broadcast_rows", "checked"), [(100, 2), (1, 51)])
+def test_a_small_merge_shuffles_and_checks_only_its_own_rows(warehouse, monkeypatch, broadcast_rows, checked):
+    store(warehouse, RAW_BARS, [raw_bar("A", number, 1.0) for number in range(1, 51)])
+    plans, guarded, write = [], Mock(wraps=constraints.guarded), DataFrameWriter.parquet
+
+    def explaining(writer, *arguments, **options):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(runtime, "BROADCAST_ROWS", broadcast_rows)
+    monkeypatch.setattr(constraints, "guarded", guarded)
+    monkeypatch.setattr(DataFrameWriter, "parquet", explaining)
+    merge(warehouse, [raw_bar("A", 50, 2.0), raw_bar("A", 51, 2.0)])
+
+    assert rows_of(warehouse.read(RAW_BARS), "close") == [(1.0,)] * 49 + [(2.0,)] * 2
+    assert guarded.call_args.args[1].count() == checked
+    stored_side = plans[0].rpartition("\n   +- ")[2]
+    assert "FileScan" in stored_side and ("Exchange hashpartitioning" in stored_side) == (checked > 2)
+
+
+def test_the_first_merge_checks_adopted_rows_too(warehouse, tmp_path):
+    write_folder(tmp_path, {RAW_BARS: [raw_bar("A", 1, 1.0)] * 2})
+    with warehouse.transaction() as changes:
+        changes.adopt(RAW_BARS, str(tmp_path / "raw_bars_daily.parquet"))
+    with pytest.raises(ConstraintViolation, match="repeated key"):
+        merge(warehouse, [raw_bar("B", 400, 1.0)])
 
 
 @pytest.mark.parametrize("write", ["replace", "merge", "insert"])
