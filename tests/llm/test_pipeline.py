@@ -27,7 +27,8 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert set(books) == {*range(40, 50), 53} and max(books.values()) == 2
     assert 35 < sum(row.source == "web" for row in result) < 40
     redacted = f"{prose(53, 150)} <EMAIL>"
-    assert {(row.text, row.lang, row.n_chars) for row in result if row.doc_id == 53} == {(redacted, "aa", len(redacted))}
+    changed = {(row.text, row.lang, row.n_chars) for row in result if row.doc_id == 53}
+    assert changed == {(redacted, "aa", len(redacted))}
     assert all(row.round_trip and (row.doc_id == 53 or row.text == rows[row.doc_id][1]) for row in result)
 
 

@@ -30,7 +30,8 @@ def test_links_connect_what_all_pairs_would(spark, max_distance, max_cell):
     rng = np.random.default_rng(max_distance)
     values = rng.integers(0, 2**64, 30, np.uint64).tolist()
     for _ in range(600):
-        values.append(values[rng.integers(len(values))] ^ sum(1 << int(bit) for bit in set(rng.integers(0, 64, rng.integers(1, 6)))))
+        flipped = rng.choice(64, rng.integers(1, 6), replace=False).tolist()
+        values.append(values[rng.integers(len(values))] ^ sum(1 << bit for bit in flipped))
     values += [values[0] ^ int(bits) << 46 for bits in rng.integers(0, 2**18, 400)]
     fingerprints = np.unique(np.array(values, np.uint64))
     signed = fingerprints.view(np.int64).tolist()
