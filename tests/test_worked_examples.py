@@ -65,4 +65,5 @@ def test_the_snapshot_tells_the_years_high_from_the_highest_ever(result):
 def test_the_risk_summary_takes_the_worst_twentieth(result):
     contents = {STAGED_BARS: history(1, [100.0, 50.0, 40.0, *[68.0] * 19]), INSTRUMENTS: [instrument(1, "A")]}
     volatility = math.sqrt(252 * (0.5**2 + 0.2**2 + 0.7**2) / 21)
-    assert result(reports.instrument_risk_summary, contents) == [pytest.approx(("A", 21, 0, volatility, -0.2, -0.35, -0.6))]
+    (summary,) = result(reports.instrument_risk_summary, contents)
+    assert summary == pytest.approx(("A", 21, 0, volatility, -0.2, -0.35, -0.6))
