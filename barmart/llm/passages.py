@@ -26,6 +26,7 @@ import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from barmart.llm.frames import count_blocks, text_bytes, unwrapped, whole_row
 from barmart.llm.ragged import Ragged, grouped, mix, ranges, run_bounds
@@ -95,8 +96,9 @@ def remove_repeated_passages(
         .withColumns({"n_bytes": F.lit(None).cast("long"), "kept_bytes": F.lit(None).cast("binary")})
         .schema
     )
+    # Timestamps arrive labelled with the session's zone, and must leave labelled as UTC.
     cut = blocks.cogroup(repeats.groupBy("block")).applyInArrow(
-        lambda block, answers: search.cut_out(block, answers), schema
+        lambda block, answers: search.cut_out(block, answers).cast(to_arrow_schema(schema)), schema
     )
     left = F.when(F.col("n_bytes").isNotNull(), F.make_valid_utf8(F.col("kept_bytes").cast("string")))
     return unwrapped(

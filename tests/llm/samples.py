@@ -42,15 +42,22 @@ ODD_DOCUMENTS = [
     document(10, "12345 67890"),
 ]
 
+_TYPED = {
+    "seen_at": "TIMESTAMP '2024-05-06 07:08:09'",
+    "tags": "map('a', array(1.50, NULL))",
+    "origin": "named_struct('day', DATE '2024-05-06', 'bytes', X'00FF')",
+}
+
 
 def with_clashes(rows: DataFrame, *results: str) -> DataFrame:
-    """Add columns that are named like results, or like the operators' working columns."""
+    """Add columns that are named like results or like the operators' working columns, and some of odd types."""
     names = ("row", "block", "rank", "salt", "count", "node", "key", "odd.name", *results)
-    return rows.withColumns(dict.fromkeys(names, F.lit("mine")))
+    return rows.withColumns(dict.fromkeys(names, F.lit("mine")) | {name: F.expr(sql) for name, sql in _TYPED.items()})
 
 
 def assert_carried(result: DataFrame) -> None:
     """The clashing columns are untouched, and no name appears twice."""
     assert len(set(result.columns)) == len(result.columns)
-    carried = result.select("row", "block", "rank", "salt", "count", "node", "key", "`odd.name`")
-    assert [set(row) for row in carried.distinct().collect()] == [{"mine"}]
+    unchanged = (f"string({name}) = string({sql})" for name, sql in _TYPED.items())
+    carried = result.selectExpr("row", "block", "rank", "salt", "count", "node", "key", "`odd.name`", *unchanged)
+    assert {value for row in carried.collect() for value in row} == {"mine", True}
