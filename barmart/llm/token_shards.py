@@ -18,6 +18,7 @@ from collections.abc import Iterator
 from dataclasses import asdict, dataclass, replace
 from functools import cached_property
 from pathlib import Path
+from urllib.parse import quote, urlsplit
 
 import numpy as np
 import pyarrow as pa
@@ -146,7 +147,7 @@ def write_token_shards(
 
 def read_sequences(location: str, first_slot: int = 0) -> Iterator[np.ndarray]:
     """The sequences in training order from `first_slot` on, without Spark. `location` is absolute or a URI."""
-    files, root = FileSystem.from_uri(location)
+    files, root = _file_system(location)
     with files.open_input_stream(f"{root}/layout.json") as description:
         layout = Layout(**json.load(description))
     slot = first_slot
@@ -199,7 +200,7 @@ def _write_shard(parcels: pa.Table, location: str, layout: Layout) -> pa.Table:
     shard, rows = parcels["shard"][0].as_py(), Ragged.from_binary(parcels["rows"], _SEQUENCE).values
     order = np.argsort(rows["slot"])
     ids = Ragged.from_compressed(parcels["ids"], layout.dtype).values.reshape(len(rows), -1)[order]
-    files, root = FileSystem.from_uri(location)
+    files, root = _file_system(location)
     draft = f"{root}/shards/.{uuid.uuid4().hex}"
     files.create_dir(f"{root}/shards")
     with files.open_output_stream(draft) as content:
@@ -215,5 +216,10 @@ def _write_shard(parcels: pa.Table, location: str, layout: Layout) -> pa.Table:
     )
 
 
+def _file_system(location: str) -> tuple[FileSystem, str]:
+    """Spark spells locations without escapes, which a URI needs."""
+    return FileSystem.from_uri(quote(location, safe=":/@") if urlsplit(location).scheme else location)
+
+
 def _shard_path(root: str, shard: int) -> str:
     return f"{root}/shards/{shard:08d}.bin"

@@ -73,7 +73,7 @@ def test_files_depend_on_the_seed_but_not_on_the_partitioning(spark, tokenizer,
         return np.array(list(read_sequences(str(tmp_path / name)))).tobytes()
 
     first = written("first", documents.coalesce(1), 0)
-    assert written("second", documents.repartition(3), 0) == first != written("third", documents.coalesce(1), 1)
+    assert written("a second one", documents.repartition(3), 0) == first != written("third", documents.coalesce(1), 1)
 
 
 def test_an_empty_table_writes_no_shard(no_documents, tokenizer, tmp_path):
