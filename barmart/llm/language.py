@@ -46,7 +46,7 @@ class LanguageModel:
             words, codes = words.distinct()
             evidence, known = self._word_evidence(_padded_letters(words))
             worded = counts > 0
-            totals = starts.holding(evidence.take(codes, axis=0)).sums(np.float64)
+            totals = np.column_stack([starts.holding(own[codes]).sums(np.float64) for own in evidence.T])
             means = totals[worded] / counts[worded, None]
             coverage = starts.holding(known[codes]).sums()[worded] / counts[worded]
             best[worded] = means.argmax(axis=1)

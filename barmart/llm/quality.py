@@ -46,6 +46,10 @@ FEATURES = {
     ("n_words", "n_lines"): 0,
 }
 
+_CLASS_OF_BYTE = sum(
+    np.isin(range(256), list(members)) * np.uint8(number)
+    for number, members in enumerate(_CHARACTER_CLASSES.values(), 1)
+)
 _SCHEMA = ", ".join(f"{name} long" for name in STATISTICS)
 
 
@@ -133,7 +137,7 @@ def _statistics(column: pa.Array) -> dict[str, np.ndarray]:
     words_before = np.searchsorted(word_starts.values, [line_starts.values, line_starts.values + lines.lengths])
     has_word = words_before[1] > words_before[0]
     line_types = _pair_codes(line_starts.owners(), lines.distinct()[1])
-    byte_counts = np.bincount(256 * texts.owners() + texts.values, minlength=256 * len(texts)).reshape(-1, 256)
+    classes = _CLASS_OF_BYTE[texts.values]
     return {
         "n_words": word_starts.lengths,
         "word_chars": word_starts.holding(widths).sums(),
@@ -143,7 +147,7 @@ def _statistics(column: pa.Array) -> dict[str, np.ndarray]:
         "n_repeat_words": _count(word_starts, repeated),
         "n_lines": _count(line_starts, has_word),
         "n_dup_lines": _count(line_starts, has_word & ~_is_first(line_types)),
-        **{name: byte_counts[:, list(members)].sum(axis=1) for name, members in _CHARACTER_CLASSES.items()},
+        **{name: _count(texts, classes == number) for number, name in enumerate(_CHARACTER_CLASSES, 1)},
     }
 
 

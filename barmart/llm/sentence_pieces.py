@@ -25,6 +25,7 @@ from barmart.llm.ragged import Ragged, mix, slices, starts_character
 _NO_PIECE = -1
 # The log weight of a missing edge. It is finite so that positions inside a character do not turn into NaN.
 _NEVER = -1e30
+_LATTICE_BYTES = 2 << 20
 
 
 @dataclass(frozen=True)
@@ -90,22 +91,17 @@ class Vocabulary:
         cuts = np.ones(len(texts.values) + 1, bool)
         cuts[1:-1] = ~self.joinable.take(texts.values[:-1].astype(np.uint16) << 8 | texts.values[1:])
         cuts[texts.bounds] = True
-        words = Ragged(texts.values, np.flatnonzero(cuts))
-        different, codes = words.distinct()
-        lattice = self._lattice(different)
-        chances = _filter_forward(different, lattice, np.append(alpha * self.log_probabilities, _NEVER))
-
-        # A draw depends only on the row's seed and the offset in its text, never on the batch.
-        streams = np.repeat(seeds - texts.starts, np.diff(np.searchsorted(words.starts, texts.bounds)))
-        positions, nodes = words.bounds[1:] - 1, different.bounds[codes + 1] - 1
-        chosen = np.full(len(texts.values), _NO_PIECE, np.int32)
-        while len(positions):
-            draws = (mix(streams + positions) >> 40).astype(np.float32) / (1 << 24)
-            steps = np.argmax(chances.take(nodes, axis=0) > draws[:, None], axis=1)
-            chosen[positions] = lattice[steps, nodes]
-            going = np.flatnonzero(~cuts[positions - steps])
-            steps = steps[going] + 1
-            positions, nodes, streams = positions[going] - steps, nodes[going] - steps, streams[going]
+        bounds, log_weights = np.flatnonzero(cuts), np.append(alpha * self.log_probabilities, _NEVER)
+        chosen = np.empty(len(texts.values), np.int32)
+        for part in slices(np.diff(bounds), _LATTICE_BYTES):
+            first, stop = bounds[part.start], bounds[part.stop]
+            words = Ragged(texts.values[first:stop], bounds[part.start : part.stop + 1] - first)
+            # A draw depends only on the row's seed and the offset in its text, never on the batch.
+            streams = (seeds - texts.starts + first)[texts.rows_at(bounds[part])]
+            different, codes = words.distinct()
+            lattice = self._lattice(different)
+            chances = _filter_forward(different, lattice, log_weights)
+            chosen[first:stop] = _sample_backward(words, different.bounds[codes + 1] - 1, lattice, chances, streams)
         ends = np.flatnonzero(chosen != _NO_PIECE)
         return Ragged(chosen[ends], np.searchsorted(ends, texts.bounds))
 
@@ -206,3 +202,20 @@ def _filter_forward(words: Ragged, lattice: np.ndarray, log_weights: np.ndarray)
         totals[before + 1] = best + np.log(running[-1])
         chances[lasts, : offset + 1] = (running / running[-1]).T
     return chances
+
+
+def _sample_backward(
+    words: Ragged, nodes: np.ndarray, lattice: np.ndarray, chances: np.ndarray, streams: np.ndarray
+) -> np.ndarray:
+    """At each byte of the words, the drawn piece that ends there. `nodes` are their last bytes in the lattice."""
+    chosen, starts_word = np.full(len(words.values), _NO_PIECE, np.int32), np.zeros(len(words.values), bool)
+    starts_word[words.starts] = True
+    positions = words.bounds[1:] - 1
+    while len(positions):
+        draws = (mix(streams + positions) >> 40).astype(np.float32) / (1 << 24)
+        steps = np.argmax(chances.take(nodes, axis=0) > draws[:, None], axis=1)
+        chosen[positions] = lattice[steps, nodes]
+        going = np.flatnonzero(~starts_word[positions - steps])
+        steps = steps[going] + 1
+        positions, nodes, streams = positions[going] - steps, nodes[going] - steps, streams[going]
+    return chosen

@@ -68,7 +68,7 @@ def filter_urls(
     links = pages.select(_lower(host).alias("host"), F.explode(linked).alias("target"))
     standing = host_standing(links.withColumn("target", _lower(F.col("target"))), seeds, damping, tolerance)
 
-    judged = salted_lookup(rows, standing, "host", F.struct("path", F.col("row")[url]))
+    judged = salted_lookup(rows, standing, "host", F.to_json("row"))
     judged = judged.fillna(0.0, ["trust", "distrust"])
     distrusted = (F.col("distrust") >= min_distrust) & (F.col("distrust") > F.col("trust"))
     verdict = F.coalesce("ruling.verdict", F.when(distrusted, BLOCK).otherwise(ALLOW))

@@ -8,10 +8,10 @@ import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from barmart.llm import queries
+from barmart.llm import queries, sentence_pieces
 from barmart.llm.ragged import mix
 from barmart.llm.sentence_pieces import Vocabulary, decode, encode
-from tests.llm.samples import ODD_DOCUMENTS, assert_carried, with_clashes
+from tests.llm.samples import ODD_DOCUMENTS, assert_carried, prose, with_clashes
 
 
 @pytest.fixture(scope="module")
@@ -57,6 +57,13 @@ def test_any_bytes_round_trip_whatever_their_batch(vocabulary, texts):
     assert alone[0].tolist() == ids[len(texts) - 1].tolist()
 
 
+def test_a_long_text_is_drawn_the_same_in_strips(vocabulary, monkeypatch):
+    texts, seeds = pa.array([prose(seed, 400, "bb").encode() for seed in (1, 2)]), np.array([7, -7])
+    whole = vocabulary.sample(texts, seeds, 0.3).to_list()
+    monkeypatch.setattr(sentence_pieces, "_LATTICE_BYTES", 100)
+    assert vocabulary.sample(texts, seeds, 0.3).to_list() == whole
+
+
 def test_draws_depend_on_key_and_seed_but_not_on_partitioning(spark, vocabulary):
     documents = spark.range(40).selectExpr("id AS doc_id", "repeat('another thing ', 30) AS text")
 
