@@ -44,11 +44,11 @@ class LanguageModel:
         best, scores = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
         if counts.any():
             words, codes = words.distinct()
-            evidence, known = self._word_evidence(_padded_letters(words))
+            evidence, familiarity = self._word_evidence(_padded_letters(words))
             worded = counts > 0
             totals = np.column_stack([starts.holding(own[codes]).sums(np.float64) for own in evidence.T])
             means = totals[worded] / counts[worded, None]
-            coverage = starts.holding(known[codes]).sums()[worded] / counts[worded]
+            coverage = starts.holding(familiarity[codes]).sums(np.float64)[worded] / counts[worded]
             best[worded] = means.argmax(axis=1)
             scores[worded] = coverage / np.exp(means - means.max(axis=1, keepdims=True)).sum(axis=1)
         return {"lang_pred": pa.array([*self.languages, UNDETERMINED]).take(best), "lang_score": scores}
@@ -58,16 +58,17 @@ class LanguageModel:
         return pd.Index(self.features)
 
     def _word_evidence(self, words: Ragged) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's score per language, and whether the model knew anything of it."""
-        evidence, known = np.zeros((len(words), len(self.languages))), np.zeros(len(words), bool)
+        """Each word's score per language, and its familiarity, which falls from 1 to 0 with the backoff."""
+        evidence, familiarity = np.zeros((len(words), len(self.languages))), np.zeros(len(words))
         for gram in (_WHOLE_WORD, *range(self.longest_gram, 0, -1)):
-            unknown = np.flatnonzero(~known)
+            unknown = np.flatnonzero(familiarity == 0)
             features = _features(words.take(unknown), gram)
             rows = self._index.get_indexer(features.values)
             hits = features.holding(rows >= 0).sums()
             totals = Ragged.from_lengths(self.evidence.take(rows[rows >= 0], axis=0), hits).sums(np.float64)
-            evidence[unknown], known[unknown] = totals / np.maximum(hits, 1)[:, None], hits > 0
-        return evidence, known
+            evidence[unknown] = totals / np.maximum(hits, 1)[:, None]
+            familiarity[unknown[hits > 0]] = 1 if gram == _WHOLE_WORD else gram / self.longest_gram
+        return evidence, familiarity
 
 
 def train_language_model(
@@ -95,14 +96,9 @@ def train_language_model(
     partial = labelled.dropna().mapInArrow(count, "language string, gram long, feature long, n double")
     counts = materialize_as_table(partial.groupBy("language", "gram", "feature").agg(F.sum("n").alias("n")))
     totals = broadcast_if_small(counts.groupBy("language", "gram").agg(F.sum("n").alias("total")))
-    frequent = (
-        counts.join(totals, ["language", "gram"])
-        .select("language", "feature", F.log(F.col("n") / F.col("total")).alias("log_frequency"))
-        .orderBy(F.desc("log_frequency"), "feature", "language")
-        .limit(model_size)
-        .toArrow()
-        .to_pandas()
-    )
+    log_frequency = F.log(F.col("n") / F.col("total")).alias("log_frequency")
+    relative = counts.join(totals, ["language", "gram"]).select("language", "feature", log_frequency)
+    frequent = _most_frequent(relative, model_size)
     columns, languages = pd.factorize(frequent["language"], sort=True)
     rows, features = pd.factorize(frequent["feature"])
     evidence = np.zeros((len(features), len(languages)), np.float32)
@@ -114,10 +110,10 @@ def train_language_model(
 def identify_language(documents: DataFrame, model: LanguageModel, *, text: str = "text") -> DataFrame:
     """Add `lang_pred` and its confidence `lang_score`, from the whole text and nothing else.
 
-    The score, from 0 to 1, is the winner's share of the likelihood per word, times the share of words of which
-    the model knew anything. So mixed texts and foreign scripts score low. Ties go to the first language by
-    name. A text that is null or has no letter is `und` with score 0, as is every text under a model that was
-    trained on nothing. Repeated rows get equal results, and an empty table gives no rows.
+    The score, from 0 to 1, is the winner's share of the likelihood per word, lowered by every word that the model
+    knew only by short n-grams or not at all. So mixed texts, gibberish and foreign scripts score low. Ties go to
+    the first language by name. A text that is null or has no letter is `und` with score 0, as is every text under
+    a model that was trained on nothing. Repeated rows get equal results, and an empty table gives no rows.
     """
     return with_text_fields(documents, model.predict, "lang_pred string, lang_score double", text)
 
@@ -130,6 +126,18 @@ def keep_identified(
     return identified.where((F.col("lang_pred") != UNDETERMINED) & (F.col("lang_score") >= min_score))
 
 
+def _most_frequent(features: DataFrame, count: int) -> pd.DataFrame:
+    """A histogram finds the cut first. Otherwise every partition would send `count` rows to a single task."""
+    band = F.floor(8 * F.col("log_frequency"))
+    lowest, reached = 0, 0
+    for lowest, size in sorted(features.groupBy(band).count().collect(), reverse=True):
+        reached += size
+        if reached >= count:
+            break
+    ranked = features.where(band >= lowest).orderBy(F.desc("log_frequency"), "feature", "language")
+    return ranked.limit(count).toArrow().to_pandas()
+
+
 def _feature_counts(texts: pa.Array, language: pa.Scalar, longest_gram: int) -> Iterator[pa.RecordBatch]:
     words, codes = _words(texts)[1].distinct()
     letters, occurrences = _padded_letters(words), np.bincount(codes)

@@ -34,15 +34,16 @@ def brute_force(text):
     def log_frequencies(feature, gram):
         return [math.log(counts[name, gram][feature] / counts[name, gram].total() or unseen) for name in SYLLABLES]
 
-    words, scores = regex.findall(r"\p{L}+", text.lower()), []
+    words, scores, familiar = regex.findall(r"\p{L}+", text.lower()), [], 0
     for word in words:
         for gram in (0, 4, 3, 2, 1):
             known = [each for each in features(word, gram) if any(counts[name, gram][each] for name in SYLLABLES)]
             if known:
                 scores.append(np.mean([log_frequencies(each, gram) for each in known], axis=0))
+                familiar += (gram or 4) / 4
                 break
     likelihoods = np.exp(np.sum(scores, axis=0) / len(words))
-    return list(SYLLABLES)[likelihoods.argmax()], likelihoods.max() / likelihoods.sum() * len(scores) / len(words)
+    return list(SYLLABLES)[likelihoods.argmax()], likelihoods.max() / likelihoods.sum() * familiar / len(words)
 
 
 def test_backoff_matches_brute_force(spark, model):
@@ -53,12 +54,19 @@ def test_backoff_matches_brute_force(spark, model):
         assert (row.lang_pred, pytest.approx(row.lang_score, abs=1e-5)) == brute_force(row.text)
 
 
-def test_letterless_foreign_and_evenly_mixed_texts_are_rejected(spark, model):
-    texts = [prose(60, 30, "cc"), None, "12 - 34 ²", "日本語 の 文章", "ka stro жи"]
+def test_letterless_foreign_garbled_and_evenly_mixed_texts_are_rejected(spark, model):
+    texts = [prose(60, 30, "cc"), None, "12 - 34 ²", "日本語 の 文章", "ka stro жи", "xqzw hcvf jwgb"]
     documents = spark.createDataFrame([document(*row) for row in enumerate(texts)], DOCUMENTS)
     assert [(row.doc_id, row.lang_pred) for row in keep_identified(documents, model).collect()] == [(0, "cc")]
 
 
+def test_a_smaller_model_keeps_the_most_frequent_features(spark, model):
+    small = train_language_model(spark.createDataFrame(TRAINING, DOCUMENTS), model_size=40)
+    assert np.count_nonzero(small.evidence) == 40
+    strongest, kept = model.evidence.max(axis=1), np.isin(model.features, small.features)
+    assert strongest[kept].min() >= strongest[~kept].max()
+
+
 def test_odd_rows_and_clashing_columns(odd_documents, no_documents):
     documents = with_clashes(odd_documents, "lang_pred", "language")
     result = identify_language(documents, train_language_model(documents))
