@@ -38,6 +38,8 @@ from barmart.sources.files import Folder
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _TOKENIZED_BYTES = 12 << 20
+# Lower levels overlook repeats as short as the two or three ids of a word.
+_ZSTD_LEVEL = 3
 _DOCUMENT = np.dtype([("order", "<i8"), ("n_tokens", "<i8")])
 _SEQUENCE = np.dtype([("slot", "<i8"), ("sequence", "<i8"), ("n_tokens", "<i8")])
 
@@ -192,7 +194,7 @@ def _parcels(name: str, destinations: np.ndarray, rows: np.ndarray, ids: Ragged)
     """One shuffle row for each destination, with its rows' descriptions and their compressed ids."""
     destinations, members = grouped(destinations)
     ids = ids.take(members.values)
-    content = Ragged(ids.values, ids.bounds[members.bounds]).to_compressed()
+    content = Ragged(ids.values, ids.bounds[members.bounds]).to_compressed(_ZSTD_LEVEL)
     return pa.table({name: destinations, "rows": members.holding(rows[members.values]).to_binary(), "ids": content})
 
 
