@@ -63,13 +63,12 @@ def require_insertable(table: Table, batch: DataFrame, stored: DataFrame, parent
         raise ConstraintViolation(f"{table.name}: repeated key")
 
 
-def guarded(table: Table, rows: DataFrame, parents: DataFrame | None, layout: Sequence[str]) -> DataFrame:
+def guarded(table: Table, rows: DataFrame, parents: DataFrame | None) -> DataFrame:
     """The same rows, but computing one that breaks a constraint of `table` fails the job.
 
-    The checks ride along with a write. The key is counted in a window that sorts rows by `layout` and key,
-    the order wanted in the files anyway, and it needs no shuffle if they are already partitioned by part
-    of the key. The failure sits in a projection because a filter could be pushed below an earlier join,
-    and would then see rows that were never going to be written.
+    The checks ride along with a write. The key is counted in a window, which needs no shuffle if the rows
+    are already partitioned by part of the key. The failure sits in a projection because a filter could be
+    pushed below an earlier join, and would then see rows that were never going to be written.
     """
     columns = rows.columns
     faults = {f"null in {name}": F.isnull(name) for name in table.required}
@@ -80,7 +79,7 @@ def guarded(table: Table, rows: DataFrame, parents: DataFrame | None, layout: Se
     for name in table.unique:
         faults[f"repeated {name}"] = F.count("*").over(Window.partitionBy(name)) > 1
     if table.key:
-        faults["repeated key"] = F.count("*").over(Window.partitionBy(*layout, *table.key)) > 1
+        faults["repeated key"] = F.count("*").over(Window.partitionBy(*table.key)) > 1
     if not faults:
         return rows
 

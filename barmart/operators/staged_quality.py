@@ -139,7 +139,7 @@ def mart_summary(market_data: DataFrame, metrics: DataFrame) -> DataFrame:
 
 def preview(mart: DataFrame, rows: int = 10) -> DataFrame:
     """Any few rows of a mart, for a look by eye. They are fetched now, which reads only the first files."""
-    return mart.sparkSession.createDataFrame(mart.limit(rows).toArrow(), mart.schema)
+    return mart.sparkSession.createDataFrame(mart.limit(rows).toArrow(), mart.schema).coalesce(1)
 
 
 def _with_neighbours(bars: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from barmart.operators.loading import Requests
 from barmart.operators.staging import with_instrument_id
 from barmart.plans import staging
 from barmart.plans.marts import mart_reports, write_mart, write_marts
+from barmart.plans.outlines import catch_up_outline
 from barmart.plans.raw import apply_loads, load_records, raw_reports
 from barmart.plans.reporting import Reports, publish
 from barmart.runtime import run_together
@@ -85,7 +86,10 @@ def incremental_load(
     finished = progress["stages"] if run_id and progress.get("run_id") == run_id else 0
     for number, stage in enumerate(_STAGES[finished:], start=finished + 1):
         with warehouse.transaction() as changes:
-            run_together(warehouse.spark, [partial(perform, changes, step) for step in stage])
+            steps = [partial(perform, changes, step) for step in stage]
+            if Step.MARKET_METRICS in stage:
+                steps.append(partial(catch_up_outline, changes, STAGED_BARS))
+            run_together(warehouse.spark, steps)
             changes.notes[_PROGRESS] = {"run_id": run_id, "stages": number}
     return _report(warehouse)
 

@@ -26,14 +26,13 @@ def write_mart(changes: Transaction, mart: Table) -> None:
     if changes.folders(STAGED_BARS):
         bars = staging.of_instruments(changes.read(STAGED_BARS), changes.read(INSTRUMENTS))
         changes.replace(mart, MARTS[mart](bars))
-        if mart is MARKET_DATA:
-            # The quicker of the two marts also prepares what a later partial refresh starts from.
-            catch_up_outline(changes, STAGED_BARS)
     changes.notes[mart.name] = _basis(changes)
 
 
 def write_marts(changes: Transaction) -> None:
-    run_together(changes.spark, [partial(write_mart, changes, mart) for mart in MARTS])
+    """Replace both marts, and bring up to date the outline that a later partial refresh starts from."""
+    writes = [partial(write_mart, changes, mart) for mart in MARTS]
+    run_together(changes.spark, [*writes, partial(catch_up_outline, changes, STAGED_BARS)])
 
 
 def catch_up_marts(changes: Transaction) -> None:

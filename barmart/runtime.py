@@ -86,15 +86,19 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def fits_broadcast(rows: DataFrame, max_rows: int | None = None) -> Column:
-    """An aggregate over narrow `rows`: whether they are few, and their texts short, enough to broadcast."""
+def size_of(rows: DataFrame) -> list[Column]:
+    """Aggregates that measure narrow rows: how many `rows` there are, and their `text_bytes`."""
     texts = (name for name, kind in rows.dtypes if kind in ("string", "binary"))
     text_bytes = sum((F.zeroifnull(F.sum(F.octet_length(name))) for name in texts), F.lit(0))
-    return (F.count("*") <= (max_rows or BROADCAST_ROWS)) & (text_bytes <= BROADCAST_TEXT_BYTES)
+    return [F.count("*").alias("rows"), text_bytes.alias("text_bytes")]
+
+
+def fits_broadcast(rows: int, text_bytes: int, max_rows: int | None = None) -> bool:
+    return rows <= (max_rows or BROADCAST_ROWS) and text_bytes <= BROADCAST_TEXT_BYTES
 
 
 def is_small(rows: DataFrame, max_rows: int | None = None) -> bool:
-    return rows.agg(fits_broadcast(rows, max_rows)).first()[0]
+    return fits_broadcast(*rows.agg(*size_of(rows)).first(), max_rows)
 
 
 def broadcast_if_small(rows: DataFrame, max_rows: int | None = None) -> DataFrame:

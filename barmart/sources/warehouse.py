@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barmart.operators import constraints
-from barmart.runtime import fits_broadcast
+from barmart.runtime import fits_broadcast, size_of
 from barmart.sources.files import Folder
 from barmart.tables import Table
 
@@ -168,7 +168,7 @@ class Transaction(Snapshot):
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make `rows` the whole content of the table."""
-        self._set(table, self._write(table, self._laid_out(table, table.conform(rows))))
+        self._set(table, self._write(table, table.conform(rows)))
 
     def insert(self, table: Table, rows: DataFrame) -> None:
         """Append rows to a keyed table, or refuse them all if any would break a constraint."""
@@ -192,28 +192,33 @@ class Transaction(Snapshot):
             removals = delete.select(*table.key, F.lit(_REMOVAL).alias(_STANDING))
             incoming = incoming.unionByName(removals, allowMissingColumns=True)
         keys, key = incoming.select(*table.key), list(table.key)
-        period = self.period() if table.is_daily else F.lit(_WHOLE)
-        count, is_small, periods = keys.agg(F.count("*"), fits_broadcast(keys), F.collect_set(period)).first()
-        if not count:
+        period = self._period_start() if self._layout(table) else F.lit(_WHOLE)
+        sizes = keys.groupBy(period.alias("period")).agg(*size_of(keys))
+        sizes = sizes.withColumn("period", F.col("period").cast("string")).collect()
+        if not sizes:
             return
 
+        periods = {size.period for size in sizes}
+        is_small = fits_broadcast(sum(size.rows for size in sizes), sum(size.text_bytes for size in sizes))
         untouched = {part: path for part, path in self._parts(table).items() if not _overlaps(part, periods)}
         touched = self.folders(table, periods)
         stored, spared = self._scan(table, touched), None
         if touched and is_small and self.is_checked(table) and not table.unique:
-            spared = self._laid_out(table, stored.join(F.broadcast(keys), key, "left_anti"))
+            spared = stored.join(F.broadcast(keys), key, "left_anti")
             stored = stored.join(F.broadcast(keys), key, "left_semi") if latest else stored.limit(0)
         rivals = stored.withColumn(_STANDING, standing).unionByName(incoming)
-        merged = _winners(table, self._laid_out(table, rivals), self._layout(table))
-        self._set(table, untouched | self._write(table, merged, spared))
+        self._set(table, untouched | self._write(table, _winners(table, rivals), spared))
 
     def _write(self, table: Table, rows: DataFrame, checked_earlier: DataFrame | None = None) -> dict[str, str]:
-        """Write laid-out rows to a new folder, and return the path of each part."""
+        """Check and write rows to a new folder, and return the path of each part."""
         path, layout = f"data/{table.name}-{uuid.uuid4().hex}", self._layout(table)
         self.written.append(path)
-        checked = constraints.guarded(table, rows, self._parents(table), layout)
+        checked = self._laid_out(table, constraints.guarded(table, rows, self._parents(table)))
+        if layout:
+            # Otherwise every task would write a small file into every period. Spark splits a large period again.
+            checked = checked.hint("rebalance", *layout).sortWithinPartitions(*layout, *table.key)
         if checked_earlier is not None:
-            checked = checked.unionByName(checked_earlier)
+            checked = checked.unionByName(self._laid_out(table, checked_earlier))
         with constraints.raising_violations():
             checked.write.parquet(self._folder.resolve(path), partitionBy=layout or None)
         return _period_folders(self._folder, path) if layout else {_WHOLE: path}
@@ -329,15 +334,15 @@ class Warehouse:
             raise ConcurrentWrite(f"Version {version} of {self.location} was published by another writer")
 
 
-def _winners(table: Table, rivals: DataFrame, layout: list[str]) -> DataFrame:
+def _winners(table: Table, rivals: DataFrame) -> DataFrame:
     """The rows that no row with their key outranks. Two incoming ones both stay, and fail the write."""
     if table.parent:
         # One shuffle then serves the choice below and the checks of both key and parent.
         rivals = rivals.repartition(*table.parent.key)
     standing = F.col(_STANDING)
-    best = F.max(standing).over(Window.partitionBy(*layout, *table.key))
+    best = F.max(standing).over(Window.partitionBy(*table.key))
     judged = rivals.withColumn("goes", (standing < best) | (standing == _REMOVAL))
-    return judged.where("goes IS NOT TRUE").select(*table.columns, *layout)
+    return judged.where("goes IS NOT TRUE").select(*table.columns)
 
 
 def _period_folders(root: Folder, path: str) -> dict[str, str]:
