@@ -74,10 +74,11 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each of the `near_duplicate_groups`: that with the smallest key, even if repeated."""
     members = _members(documents, shingle_words, max_distance, key, text)
-    firsts = members.where(F.col("id") == F.col("first")).select("id")
-    rows = documents.select(_row_id(key, text), whole_row(documents)).join(firsts, "id", "left_semi")
+    # Unlike a struct, a string needs no cast to be joined, so the window can reuse the join's shuffle.
+    firsts = members.where(F.col("id") == F.col("first")).select(F.to_json("id").alias("id"))
+    rows = documents.select(F.to_json(_row_id(key, text)).alias("id"), whole_row(documents))
     copy = F.row_number().over(Window.partitionBy("id").orderBy("id"))
-    return unwrapped(rows.withColumn("copy", copy).where("copy = 1"))
+    return unwrapped(rows.join(firsts, "id", "left_semi").withColumn("copy", copy).where("copy = 1"))
 
 
 def near_links(fingerprints: DataFrame, max_distance: int = 3, pivots: int = 16, max_cell: int = 1024) -> DataFrame:
