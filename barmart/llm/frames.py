@@ -24,6 +24,16 @@ def text_bytes(column: str) -> Column:
     return F.col(column).cast("string").cast("binary")
 
 
+def limit_batch_bytes(rows: DataFrame) -> None:
+    """Have Spark hand Python 8 MB at a time, unless the session sets a limit of its own.
+
+    With the default of 64 MB, a batch of texts and its results are each held twice outside the JVM's heap.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if rows.sparkSession.conf.get(setting, None) is None:
+        rows.sparkSession.conf.set(setting, "8m")
+
+
 def with_text_fields(
     rows: DataFrame, kernel: Kernel, schema: str, text: str, *others: Column, slice_bytes: int = 1 << 20
 ) -> DataFrame:
@@ -38,6 +48,7 @@ def with_text_fields(
         results = (kernel(*(column[part] for column in columns)) for part in slices(sizes, slice_bytes))
         return pa.concat_arrays([pa.record_batch(dict(result)).to_struct_array() for result in results])
 
+    limit_batch_bytes(rows)
     # Marked so that the optimizer does not evaluate it a second time for a filter on its result.
     function = F.arrow_udf(apply, schema).asNondeterministic()
     name = f"fields_{uuid.uuid4().hex}"

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barmart.llm.frames import text_bytes, with_text_fields
+from barmart.llm.frames import limit_batch_bytes, text_bytes, with_text_fields
 from barmart.llm.ragged import Ragged, as_strings, mix, ranges, slices, starts_character
 from barmart.runtime import broadcast_if_small, materialize_as_table
 
@@ -92,6 +92,7 @@ def train_language_model(
                 for part in slices(pc.binary_length(texts).to_numpy(), _COUNTED_BYTES):
                     yield from _feature_counts(texts[part], name, longest_gram)
 
+    limit_batch_bytes(documents)
     labelled = documents.select(F.col(language).cast("string").alias("language"), text_bytes(text).alias("text"))
     partial = labelled.dropna().mapInArrow(count, "language string, gram long, feature long, n double")
     counts = materialize_as_table(partial.groupBy("language", "gram", "feature").agg(F.sum("n").alias("n")))

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barmart.llm.feistel import permute
-from barmart.llm.frames import count_blocks, text_bytes
+from barmart.llm.frames import count_blocks, limit_batch_bytes, text_bytes
 from barmart.llm.ragged import Ragged, as_strings, grouped, slices
 from barmart.sources.files import Folder
 
@@ -120,6 +120,7 @@ def write_token_shards(
     dtype = "<u2" if tokenizer.end_of_text < 1 << 16 else "<u4"
     layout, root = Layout(sequence_length, sequences_per_shard, dtype, tokenizer.end_of_text, seed), folder.location
 
+    limit_batch_bytes(documents)
     order, n_lanes = F.xxhash64(F.lit(seed), key, text), count_blocks(documents, text, lane_bytes)
     lanes = (
         documents.select(F.pmod(order, n_lanes).alias("lane"), order.alias("order"), text_bytes(text).alias("text"))
