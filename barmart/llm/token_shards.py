@@ -13,10 +13,12 @@ from __future__ import annotations
 
 import base64
 import json
+import re
 import uuid
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass, replace
 from functools import cached_property
+from itertools import cycle
 from pathlib import Path
 from urllib.parse import quote, urlsplit
 
@@ -37,6 +39,9 @@ from barmart.sources.files import Folder
 # The usual way to split a text before byte-level BPE.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# A long match of the split pattern's `\s+(?!\S)`. Only Python takes U+001C to U+001F for white space.
+_LONG_BLANK = re.compile(r"([^\S\x1c-\x1f]{64,})(?![\S\x1c-\x1f])")
+
 _TOKENIZED_BYTES = 12 << 20
 # Lower levels overlook repeats as short as the two or three ids of a word.
 _ZSTD_LEVEL = 3
@@ -69,14 +74,25 @@ class BytePairs:
         words = Ragged(texts.values, np.flatnonzero(cuts))
         different, codes = words.distinct()
         spellings = different.to_binary().cast(pa.string()).to_numpy(zero_copy_only=False)
-        ids = Ragged.from_list(pa.array(map(self._encoding.encode_ordinary, spellings), pa.list_(pa.int32())))
+        ids = Ragged.from_list(pa.array(map(self._word_ids, spellings), pa.list_(pa.int32())))
         ids = ids.holding(ids.values.astype(dtype)).take(codes)
         return Ragged(ids.values, ids.bounds[np.searchsorted(words.bounds, texts.bounds)])
 
+    def _word_ids(self, word: str) -> list[int]:
+        """Long runs of white space are split off beforehand, as they overflow the stack of tiktoken's matcher."""
+        if len(word) < 64:
+            return self._encoding.encode_ordinary(word)
+        parts = zip(cycle((self._encoding, self._blank_encoding)), _LONG_BLANK.split(word))
+        return [token for encoding, part in parts for token in encoding.encode_ordinary(part)]
+
     @cached_property
     def _encoding(self) -> tiktoken.Encoding:
         return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=self.ranks, special_tokens={})
 
+    @cached_property
+    def _blank_encoding(self) -> tiktoken.Encoding:
+        return tiktoken.Encoding("blanks", pat_str=r"\s+", mergeable_ranks=self.ranks, special_tokens={})
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -112,7 +128,8 @@ def write_token_shards(
     `byte_offset`, `n_tokens` (without padding, which is the end-of-text id) and `checksum` (XXH64). The files
     depend on the rows and the parameters, not on the partitioning, and appear by renaming, so a retried task
     does no harm. Null and empty texts are left out, repeated rows are written each, a null key is a key like
-    any other, and other columns are ignored. An empty table gives an empty index and no shard.
+    any other, and other columns are ignored. A very long text is encoded whole and fills many sequences. An
+    empty table gives an empty index and no shard.
     """
     folder = Folder(documents.sparkSession, location)
     if folder.exists("index") or folder.exists("shards"):

@@ -44,6 +44,19 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(tokenizer, encoding,
     assert ids.to_list().to_pylist() == [encoding.encode_ordinary(text) for text in texts]
 
 
+@settings(deadline=None, database=None, max_examples=300)
+@given(st.lists(st.tuples(st.sampled_from(" \n\t\x1c\x85\u00a0\u3000's1!"), st.sampled_from([1, 2, 63, 64, 65, 200]))))
+def test_splitting_off_long_blanks_changes_no_id(tokenizer, encoding, runs):
+    text = "".join(character * count for character, count in runs)
+    assert tokenizer.encode(pa.array([text.encode()]), "<u2")[0].tolist() == encoding.encode_ordinary(text)
+
+
+@pytest.mark.parametrize("blank", [" ", "\n", "\u00a0"])
+def test_over_a_million_blanks_in_a_row(tokenizer, encoding, blank):
+    text = f"before{blank * 1_100_000}after"
+    assert encoding.decode(tokenizer.encode(pa.array([text.encode()]), "<u2")[0].tolist()) == text
+
+
 def test_odd_rows_come_back_from_the_files(odd_documents, tokenizer, encoding, tmp_path):
     documents = with_clashes(odd_documents, "lane", "order", "slot")
     options = {"sequence_length": 128, "sequences_per_shard": 500, "lane_bytes": 400_000}
