@@ -8,8 +8,12 @@ different word of a batch.
 
 from __future__ import annotations
 
+import math
+from collections import deque
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from operator import add
 
 import numpy as np
 import pandas as pd
@@ -26,6 +30,8 @@ _NO_PIECE = -1
 # The log weight of a missing edge. It is finite so that positions inside a character do not turn into NaN.
 _NEVER = -1e30
 _LATTICE_BYTES = 2 << 20
+# All words advance together for so many bytes. Longer ones are too few to fill arrays, and go on one by one.
+_LONG_WORD = 1 << 11
 
 
 @dataclass(frozen=True)
@@ -153,7 +159,8 @@ def encode(
     `alpha` 0 draws all segmentations alike, and a large one nearly always the likeliest. The draw is a
     function of `seed`, the row's key and its text, so retries and repartitioning change nothing, and repeated
     rows get equal ids; pass another seed for each epoch. A null key is a key like any other. An empty text
-    gives no ids and a null text null. An empty table gives no rows.
+    gives no ids and a null text null. A very long text is sampled whole, even if it is one unbroken word. An
+    empty table gives no rows.
     """
 
     def kernel(texts: pa.Array, seeds: pa.Array) -> dict:
@@ -189,33 +196,71 @@ def _filter_forward(words: Ragged, lattice: np.ndarray, log_weights: np.ndarray)
     """At `[i, n]`, the chance that a path which ends with byte `i` has a last piece of at most `n + 1` bytes."""
     longest_first = np.argsort(-words.lengths, kind="stable")
     starts, lengths = words.starts[longest_first], words.lengths[longest_first]
-    unfinished = np.searchsorted(-lengths, -np.arange(lengths.max(initial=0)))
+    unfinished = np.searchsorted(-lengths, -np.arange(min(lengths.max(initial=0), _LONG_WORD)))
     # Each word has one more total than bytes: that of the empty path, which is log 1.
     totals, origins = np.zeros(len(words.values) + len(words)), starts + longest_first
     chances = np.ones(lattice.shape[::-1], np.float32)
     back = np.arange(len(lattice))[:, None]
-    for offset, count in enumerate(unfinished):
-        lasts, before = starts[:count] + offset, origins[:count] + offset
-        scores = totals[before - back[: offset + 1]] + log_weights[lattice[: offset + 1].take(lasts, axis=1)]
+
+    def advance(lasts: np.ndarray, before: np.ndarray, reach: int) -> None:
+        scores = totals[before - back[:reach]] + log_weights[lattice[:reach].take(lasts, axis=1)]
         best = scores.max(axis=0)
         running = np.exp(scores - best).cumsum(axis=0)
         totals[before + 1] = best + np.log(running[-1])
-        chances[lasts, : offset + 1] = (running / running[-1]).T
+        chances[lasts, :reach] = (running / running[-1]).T
+
+    for offset, count in enumerate(unfinished):
+        advance(starts[:count] + offset, origins[:count] + offset, offset + 1)
+    for word in np.flatnonzero(lengths > _LONG_WORD):
+        for first in range(_LONG_WORD, lengths[word], _LONG_WORD):
+            offsets = np.arange(first, min(first + _LONG_WORD, lengths[word]))
+            lasts, before = starts[word] + offsets, origins[word] + offsets
+            totals[before + 1] = list(_next_totals(totals[before[0] - back[:, 0]], log_weights[lattice[:, lasts]]))
+            advance(lasts, before, len(lattice))
     return chances
 
 
+def _next_totals(latest_first: np.ndarray, log_weights: np.ndarray) -> Iterator[float]:
+    """Continue one word's log totals over the bytes whose incoming edges are the columns of `log_weights`."""
+    recent = deque(latest_first.tolist(), len(latest_first))
+    for edges in log_weights.T.tolist():
+        scores = list(map(add, recent, edges))
+        best = max(scores)
+        recent.appendleft(best + math.log(sum([math.exp(score - best) for score in scores])))
+        yield recent[0]
+
+
 def _sample_backward(
     words: Ragged, nodes: np.ndarray, lattice: np.ndarray, chances: np.ndarray, streams: np.ndarray
 ) -> np.ndarray:
     """At each byte of the words, the drawn piece that ends there. `nodes` are their last bytes in the lattice."""
     chosen, starts_word = np.full(len(words.values), _NO_PIECE, np.int32), np.zeros(len(words.values), bool)
     starts_word[words.starts] = True
-    positions = words.bounds[1:] - 1
+    positions, lengths = words.bounds[1:] - 1, words.lengths
+    for word in np.flatnonzero(lengths > _LONG_WORD):
+        backwards = positions[word] - np.arange(lengths[word])
+        steps = _draw(chances[nodes[word] :: -1][: lengths[word]], streams[word] + backwards)
+        path = np.fromiter(_visited(steps.tolist()), np.int64)
+        chosen[backwards[path]] = lattice[steps[path], nodes[word] - path]
+    short = lengths <= _LONG_WORD
+    positions, nodes, streams = positions[short], nodes[short], streams[short]
     while len(positions):
-        draws = (mix(streams + positions) >> 40).astype(np.float32) / (1 << 24)
-        steps = np.argmax(chances.take(nodes, axis=0) > draws[:, None], axis=1)
+        steps = _draw(chances.take(nodes, axis=0), streams + positions)
         chosen[positions] = lattice[steps, nodes]
         going = np.flatnonzero(~starts_word[positions - steps])
         steps = steps[going] + 1
         positions, nodes, streams = positions[going] - steps, nodes[going] - steps, streams[going]
     return chosen
+
+
+def _draw(chances: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """For each row of cumulative chances, the column that the hash of its key falls in."""
+    draws = (mix(keys) >> 40).astype(np.float32) / (1 << 24)
+    return np.argmax(chances > draws[:, None], axis=1)
+
+
+def _visited(skips: list[int]) -> Iterator[int]:
+    place = 0
+    while place < len(skips):
+        yield place
+        place += skips[place] + 1

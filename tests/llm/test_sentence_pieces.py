@@ -64,6 +64,14 @@ def test_a_long_text_is_drawn_the_same_in_strips(vocabulary, monkeypatch):
     assert vocabulary.sample(texts, seeds, 0.3).to_list() == whole
 
 
+def test_unbroken_words_are_drawn_the_same_one_by_one(vocabulary, monkeypatch):
+    words = ["a" * 700, " " * 641 + "x", "theresa" * 90, "привет" * 50 + " or " + "=" * 65, "a" * 700]
+    texts, seeds = pa.array([word.encode() for word in words]), np.arange(len(words)) * 1000
+    together = vocabulary.sample(texts, seeds, 0.3).to_list()
+    monkeypatch.setattr(sentence_pieces, "_LONG_WORD", 64)
+    assert vocabulary.sample(texts, seeds, 0.3).to_list() == together
+
+
 def test_draws_depend_on_key_and_seed_but_not_on_partitioning(spark, vocabulary):
     documents = spark.range(40).selectExpr("id AS doc_id", "repeat('another thing ', 30) AS text")
 
