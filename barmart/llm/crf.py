@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from collections import deque
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 
@@ -31,16 +30,19 @@ class Sequences:
         counts = np.searchsorted(-lengths, -np.arange(lengths.max(initial=1)))
         rows = longest_first[ranges(0, counts)]
         self.tokens = types.starts[rows] + np.repeat(np.arange(len(counts)), counts)
-        self.steps = [slice(*ends) for ends in pairwise([0, *np.cumsum(counts).tolist()])]
+        self.step_bounds = np.concatenate(([0], np.cumsum(counts)))
 
         spaced = np.full(len(types.values) + _REACH * (len(types) + 1), len(attributes), np.int32)
         places = self.tokens + _REACH * (rows + 1)
         spaced[places] = types.values[self.tokens]
         self.context = [spaced[places + offset] for offset in _OFFSETS]
 
-    def links(self) -> list[tuple[slice, slice]]:
+    def links(self, backwards: bool = False) -> Iterator[tuple[slice, slice]]:
         """For each step after the first, the predecessors of its tokens and the tokens."""
-        return [(slice(last.start, last.start + now.stop - now.start), now) for last, now in pairwise(self.steps)]
+        steps = range(1, len(self.step_bounds) - 1)
+        for step in reversed(steps) if backwards else steps:
+            last, start, stop = self.step_bounds[step - 1 : step + 2].tolist()
+            yield slice(last, last + stop - start), slice(start, stop)
 
     def attribute_rows(self, known: dict[str, int]) -> np.ndarray:
         """Each type's rows in the weights. Unknown attributes share the row after the known ones."""
@@ -63,14 +65,14 @@ class Crf:
     def viterbi(self, sequences: Sequences) -> np.ndarray:
         """The labels of each sequence's likeliest path, in the tokens' own order."""
         type_weights = self.weights[sequences.attribute_rows(self.attributes)].sum(axis=1)
-        best, links = sequences.emissions(type_weights).T.copy(), sequences.links()
-        for before, now in links:
+        best, firsts = sequences.emissions(type_weights).T.copy(), slice(sequences.step_bounds[1])
+        for before, now in sequences.links():
             best[:, now] += (best[:, None, before] + self.transitions[:, :, None]).max(axis=0)
         path = np.empty(len(sequences.tokens), np.int64)
-        for before, now in reversed(links):
+        for before, now in sequences.links(backwards=True):
             path[now] = best[:, now].argmax(axis=0)
             best[:, before] += self.transitions[:, path[now]]
-        path[sequences.steps[0]] = best[:, sequences.steps[0]].argmax(axis=0)
+        path[firsts] = best[:, firsts].argmax(axis=0)
         labels = np.empty_like(path)
         labels[sequences.tokens] = path
         return labels
@@ -79,7 +81,7 @@ class Crf:
 def train_crf(sequences: Sequences, labels: np.ndarray, n_labels: int, l2: float = 0.1, steps: int = 70) -> Crf:
     """Maximise the conditional likelihood of the tokens' labels, with an L2 penalty."""
     known = {name: row for row, name in enumerate(sorted({n for names in sequences.attributes for n in names}))}
-    rows, links = sequences.attribute_rows(known), sequences.links()
+    rows, links = sequences.attribute_rows(known), list(sequences.links())
     truth = np.eye(n_labels)[labels[sequences.tokens]]
     true_pairs = sum((truth[before].T @ truth[now] for before, now in links), np.zeros((n_labels, n_labels)))
 
@@ -107,7 +109,7 @@ def _forward_backward(
     sequences: Sequences, emissions: np.ndarray, transitions: np.ndarray
 ) -> tuple[float, np.ndarray, np.ndarray]:
     """The log of the sum over all paths, each token's label probabilities, and the expected transitions."""
-    peaks, moves, links = emissions.max(axis=1, keepdims=True), np.exp(transitions), sequences.links()
+    peaks, moves, links = emissions.max(axis=1, keepdims=True), np.exp(transitions), list(sequences.links())
     local = np.exp(emissions - peaks)
     scales = local.sum(axis=1, keepdims=True)
     forward, backward, pairs = local / scales, np.ones_like(local), np.zeros_like(moves)
