@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barmart.functions.values import nan_as_null
+from barmart.runtime import is_small, materialize
 from barmart.tables import CANDLES, VALUES
 
 _VALUE_FIELDS = ", ".join(f"{name} {CANDLES.columns[name]}" for name in VALUES)
@@ -37,7 +38,7 @@ def decode_responses(responses: DataFrame) -> DataFrame:
     """
     body = F.col("body")
     candles = F.when(_is_array_of_objects(body), F.from_json(body, _JSON_CANDLES, _STRICT_JSON))
-    elements = responses.distinct().select(
+    elements = _without_copies(responses).select(
         "*", F.posexplode(candles.otherwise(F.array(F.lit(None)))).alias("index", "candle")
     )
     readable, begin = F.isnotnull("candle"), F.col("candle.begin")
@@ -67,6 +68,16 @@ def decode_csv_lines(lines: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     ).withColumns(nan_as_null())
 
 
+def _without_copies(responses: DataFrame) -> DataFrame:
+    """One row per id. If the repeated ids can be broadcast, no other body crosses a shuffle."""
+    key = ["response_id"]
+    repeated = materialize(responses.groupBy(key).count().where("count > 1").select(key))
+    if not is_small(repeated):
+        return responses.dropDuplicates(key)
+    single, copied = (responses.join(F.broadcast(repeated), key, how) for how in ("left_anti", "left_semi"))
+    return single.unionByName(copied.dropDuplicates(key))
+
+
 def _once(parse: Column) -> Column:
     """The value unchanged, behind a generator so that a later filter cannot inline and repeat the parse."""
     return F.explode(F.array(parse))

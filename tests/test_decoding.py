@@ -6,6 +6,9 @@ import re
 from contextlib import suppress
 from datetime import date
 
+import pytest
+
+from barmart import runtime
 from barmart.functions.dates import trade_date_of
 from barmart.functions.tickers import ticker_list
 from barmart.queries import landing, landing_sql
@@ -57,6 +60,16 @@ def test_corrupted_responses(spark):
     assert not differing, [(bodies[row[0]], row) for row in differing]
 
 
+@pytest.mark.parametrize("broadcast_rows", [1, 2])
+def test_repeated_responses_count_once(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(runtime, "BROADCAST_ROWS", broadcast_rows)
+    body = '[{"volume":5},{"volume":5}]'
+    rows = [(1, "A", hour(0), body), *[(2, "A", hour(0), body)] * 40, *[(3, "B", hour(1), None)] * 2]
+    decoded = decode_responses(frame(spark, CANDLE_RESPONSES, rows))
+    expected = [(1, 1, 5), (1, 2, 5), (2, 1, 5), (2, 2, 5), (3, 0, None)]
+    assert sorted(rows_of(decoded, "response_id", "position", "volume")) == expected
+
+
 def test_corrupted_csv_lines(spark, tmp_path):
     originals = ["AB,2024-01-02,1.5,2,-1,NaN,10", '"A,B","x","1",,"",2.,"7"']
     lines = corruptions(originals, [*',"\\\'# \t\r\n\0.-+e1я', '""', "\ufeff", "null"])
