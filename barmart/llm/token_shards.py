@@ -18,7 +18,7 @@ import uuid
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass, replace
 from functools import cached_property
-from itertools import cycle
+from itertools import chain
 from pathlib import Path
 from urllib.parse import quote, urlsplit
 
@@ -68,22 +68,31 @@ class BytePairs:
     def encode(self, column: pa.Array, dtype: str) -> Ragged:
         """Each text's ids. No token runs from a visible character into a space, so words are encoded once."""
         texts = Ragged.from_binary(as_strings(column))
-        cuts = np.ones(len(texts.values) + 1, bool)
-        cuts[1:-1] = (texts.values[1:] == 0x20) & (texts.values[:-1] > 0x20) & (texts.values[:-1] < 0x7F)
+        cuts = _word_cuts(texts.values)
         cuts[texts.bounds] = True
         words = Ragged(texts.values, np.flatnonzero(cuts))
         different, codes = words.distinct()
-        spellings = different.to_binary().cast(pa.string()).to_numpy(zero_copy_only=False)
-        ids = Ragged.from_list(pa.array(map(self._word_ids, spellings), pa.list_(pa.int32())))
-        ids = ids.holding(ids.values.astype(dtype)).take(codes)
+        ids = self._word_ids(different, dtype).take(codes)
         return Ragged(ids.values, ids.bounds[np.searchsorted(words.bounds, texts.bounds)])
 
-    def _word_ids(self, word: str) -> list[int]:
+    def _word_ids(self, words: Ragged, dtype: str) -> Ragged:
+        """Words that no token could join go to tiktoken as one text, and the tokens' widths part them again."""
+        could_join = words.bounds[~_word_cuts(words.values)[words.bounds]]
+        runs = Ragged(words.values, np.concatenate(([0], could_join, [len(words.values)])))
+        parts = (part for run in runs.to_binary().to_pylist() for part in self._encoded_parts(run.decode()))
+        ids = np.fromiter(chain.from_iterable(parts), dtype)
+        return Ragged(ids, np.searchsorted(np.cumsum(self._widths[ids]), words.bounds, "right"))
+
+    def _encoded_parts(self, text: str) -> Iterator[list[int]]:
         """Long runs of white space are split off beforehand, as they overflow the stack of tiktoken's matcher."""
-        if len(word) < 64:
-            return self._encoding.encode_ordinary(word)
-        parts = zip(cycle((self._encoding, self._blank_encoding)), _LONG_BLANK.split(word))
-        return [token for encoding, part in parts for token in encoding.encode_ordinary(part)]
+        for number, part in enumerate(_LONG_BLANK.split(text)):
+            yield (self._blank_encoding if number % 2 else self._encoding).encode_ordinary(part)
+
+    @cached_property
+    def _widths(self) -> np.ndarray:
+        widths = np.zeros(self.end_of_text, np.int64)
+        widths[list(self.ranks.values())] = list(map(len, self.ranks))
+        return widths
 
     @cached_property
     def _encoding(self) -> tiktoken.Encoding:
@@ -181,6 +190,13 @@ def read_sequences(location: str, first_slot: int = 0) -> Iterator[np.ndarray]:
         slot = stop
 
 
+def _word_cuts(text: np.ndarray) -> np.ndarray:
+    """Marks both ends, and every space that follows a visible ASCII character."""
+    cuts = np.ones(len(text) + 1, bool)
+    cuts[1:-1] = (text[1:] == 0x20) & (text[:-1] > 0x20) & (text[:-1] < 0x7F)
+    return cuts
+
+
 def _tokenize(batches: Iterator[pa.RecordBatch], tokenizer: BytePairs, layout: Layout) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(pc.binary_length(batch["text"]).to_numpy(), _TOKENIZED_BYTES):
