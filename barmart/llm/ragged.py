@@ -102,9 +102,9 @@ class Ragged:
     def to_binary(self) -> pa.Array:
         return self._large_binary().cast(pa.binary())
 
-    def to_compressed(self, level: int = 1) -> pa.Array:
+    def to_compressed(self) -> pa.Array:
         """One zstd frame per row. Spark's default shuffle codec has no entropy coder, which text needs."""
-        compress = zstandard.ZstdCompressor(level).compress
+        compress = zstandard.ZstdCompressor(1).compress
         return pa.array([compress(self[row].tobytes()) for row in range(len(self))], pa.binary())
 
     def to_list(self) -> pa.Array:

@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 
 from barmart.llm.feistel import permute
 from barmart.llm.frames import count_blocks, limit_batch_bytes, text_bytes
+from barmart.llm.id_packing import pack, unpack
 from barmart.llm.ragged import Ragged, as_strings, grouped, slices
 from barmart.sources.files import Folder
 
@@ -43,8 +44,6 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _LONG_BLANK = re.compile(r"([^\S\x1c-\x1f]{64,})(?![\S\x1c-\x1f])")
 
 _TOKENIZED_BYTES = 12 << 20
-# Lower levels overlook repeats as short as the two or three ids of a word.
-_ZSTD_LEVEL = 3
 _DOCUMENT = np.dtype([("order", "<i8"), ("n_tokens", "<i8")])
 _SEQUENCE = np.dtype([("slot", "<i8"), ("sequence", "<i8"), ("n_tokens", "<i8")])
 
@@ -214,7 +213,7 @@ def _measure(lane: pa.Table, layout: Layout) -> pa.Table:
 def _deal(lane: pa.Table, numbering: pa.Table, layout: Layout) -> pa.Table:
     """Cut a lane into sequences, and address each to the shard of its slot."""
     documents, length = Ragged.from_binary(lane["rows"], _DOCUMENT).values, layout.sequence_length
-    ids = Ragged.from_lengths(Ragged.from_compressed(lane["ids"], layout.dtype).values, documents["n_tokens"])
+    ids = Ragged.from_lengths(unpack(lane["ids"], layout.dtype), documents["n_tokens"])
     ids = ids.take(np.argsort(documents["order"])).values
     starts = np.arange(0, len(ids), length)
     numbers = numbering["first"][0].as_py() + np.arange(len(starts))
@@ -228,14 +227,14 @@ def _parcels(name: str, destinations: np.ndarray, rows: np.ndarray, ids: Ragged)
     """One shuffle row for each destination, with its rows' descriptions and their compressed ids."""
     destinations, members = grouped(destinations)
     ids = ids.take(members.values)
-    content = Ragged(ids.values, ids.bounds[members.bounds]).to_compressed(_ZSTD_LEVEL)
+    content = pack(Ragged(ids.values, ids.bounds[members.bounds]))
     return pa.table({name: destinations, "rows": members.holding(rows[members.values]).to_binary(), "ids": content})
 
 
 def _write_shard(parcels: pa.Table, location: str, layout: Layout) -> pa.Table:
     shard, rows = parcels["shard"][0].as_py(), Ragged.from_binary(parcels["rows"], _SEQUENCE).values
     order = np.argsort(rows["slot"])
-    ids = Ragged.from_compressed(parcels["ids"], layout.dtype).values.reshape(len(rows), -1)[order]
+    ids = unpack(parcels["ids"], layout.dtype).reshape(len(rows), -1)[order]
     files, root = _file_system(location)
     draft = f"{root}/shards/.{uuid.uuid4().hex}"
     files.create_dir(f"{root}/shards")
