@@ -4,7 +4,8 @@ A year of an instrument's returns becomes a centred unit vector, so a correlatio
 chooses how candidates are found, and that choice holds at every size.
 
 - Hashed: random hyperplanes sort the vectors into buckets (Charikar, 2002), in so many bands that the chance
-  of separating a true pair in all of them is below a stated limit.
+  of separating a true pair in all of them is below a stated limit. Only short sketches travel to the buckets.
+  A vector then goes once to each block of its year in which a sketch resembled its own.
 - Exact: the vectors are sorted into rings by their angle to the year's mean direction. By the triangle
   inequality, rings that lie further apart than the linking angle share no link, and are not compared.
 
@@ -17,6 +18,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -28,11 +30,13 @@ from barmart.functions.dates import year_label
 from barmart.operators import sessions
 from barmart.operators.components import connected_components
 from barmart.operators.metrics import usable_returns
-from barmart.operators.tiles import Tile, as_matrix, linked_pairs, spanning_links, tiles_in
+from barmart.operators.tiles import Tile, as_matrix, likely_partners, linked_pairs, spanning_links, tiles_in
 from barmart.runtime import materialize_as_table
 
 _SERIES = ["year", "instrument_id"]
 _BUCKET = ["year", "band", "bucket"]
+_TILE = [*_BUCKET, "low", "high"]
+_SKETCH_BITS = 1024
 # So many rings make up the linking angle.
 _RING_REACH = 4
 # A bucket of more blocks than this is first searched for one large group.
@@ -56,10 +60,25 @@ class Search:
         if not (0 < self.threshold < 1 and 0 <= self.miss_chance < 1 and 0 < self.bits < 32 and self.block_size > 0):
             raise ValueError(f"Out of range: {self}")
 
+    @property
+    def agreement(self) -> float:
+        """The chance that a random hyperplane leaves a pair at the threshold on one side."""
+        return 1 - math.acos(self.threshold) / math.pi
+
     @property
     def bands(self) -> int:
-        agreement = 1 - math.acos(self.threshold) / math.pi
-        return math.ceil(math.log(self.miss_chance) / math.log1p(-(agreement**self.bits)))
+        return math.ceil(math.log(self.miss_chance) / math.log1p(-(self.agreement**self.bits)))
+
+    @property
+    def sketch_distance(self) -> int:
+        """In how many bits a candidate's sketches may differ. It spends what the bands leave of `miss_chance`."""
+        spare = self.miss_chance - (1 - self.agreement**self.bits) ** self.bands
+        for distance in range(_SKETCH_BITS, 0, -1):
+            one_way = distance * math.log1p(-self.agreement) + (_SKETCH_BITS - distance) * math.log(self.agreement)
+            spare -= math.exp(math.log(math.comb(_SKETCH_BITS, distance)) + one_way)
+            if spare < 0:
+                return distance
+        return 0
 
 
 def yearly_series(bars: DataFrame, min_returns: int = 100) -> DataFrame:
@@ -91,10 +110,10 @@ def yearly_series(bars: DataFrame, min_returns: int = 100) -> DataFrame:
 def correlated_pairs(series: DataFrame, search: Search = Search(miss_chance=1e-6)) -> DataFrame:
     """The linked pairs of each year, the lower id first, with their correlation.
 
-    A pair is reported only by the first band in which it collides, so no copies need to be merged.
+    The vectors of a pair meet in one tile at most, so no copies need to be merged.
     """
     series = _placed(series, search)
-    tiles = _all_tiles(_members(series).withColumn("settled", F.lit(False)), search)
+    tiles = _needed_tiles(_members(series).withColumn("settled", F.lit(False)), series, search)
     columns = "instrument_a bigint, instrument_b bigint, correlation double"
     return _search_tiles(tiles, series, search, linked_pairs, columns).withColumn("year", year_label("year"))
 
@@ -107,7 +126,7 @@ def comovement_groups(series: DataFrame, search: Search = Search()) -> DataFrame
     """
     series = _placed(series, search)
     members, known_links = _settle_crowds(_members(series), series, search)
-    links = _spanning_links(_all_tiles(members, search), series, search)
+    links = _spanning_links(_needed_tiles(members, series, search), series, search)
     if known_links is not None:
         links = links.unionByName(known_links)
     labelled = _with_component(series.select(*_SERIES), connected_components(links, "year"))
@@ -131,9 +150,10 @@ def _unit_vectors(lengths: pd.Series, slots: pd.Series, returns: pd.Series) -> p
 
 
 def _placed(series: DataFrame, search: Search) -> DataFrame:
-    """The series, materialized, with their `buckets` (one per band) and their `ring`."""
+    """The series, materialized, with their `buckets` (one per band) and their `ring`; if hashed, a `sketch` too."""
     if search.miss_chance:
-        return materialize_as_table(series.withColumns({"buckets": _hashed(search), "ring": F.lit(0)}))
+        hashes = {"buckets": _hashed(search), "sketch": F.pandas_udf(_sketches, "binary")("vector")}
+        return materialize_as_table(series.withColumns(hashes | {"ring": F.lit(0)}))
     # A little wider than needed, so that rounding cannot push a true pair one ring too far apart.
     ring_width = math.acos(search.threshold) / _RING_REACH + 1e-6
     sums = "year int, vector binary"
@@ -157,6 +177,16 @@ def _hashed(search: Search) -> Column:
     return F.pandas_udf(signatures, "array<int>")("vector")
 
 
+def _sketches(vectors: pd.Series) -> pd.Series:
+    """On which side of further random hyperplanes each vector lies, as packed bits."""
+    planes, parts = np.random.default_rng(1).standard_normal((_SKETCH_BITS // 64, 366, 64)), []
+    for _, own in vectors.groupby(vectors.map(len)):
+        matrix = as_matrix(own)
+        packed = np.hstack([np.packbits(matrix @ word[: matrix.shape[1]] > 0, axis=1) for word in planes])
+        parts.append(pd.Series([row.tobytes() for row in packed], own.index))
+    return pd.concat(parts).sort_index()
+
+
 def _yearly_sums(rows: pd.DataFrame) -> pd.DataFrame:
     return rows.groupby("year", as_index=False)["vector"].agg(lambda own: as_matrix(own).sum(axis=0).tobytes())
 
@@ -198,6 +228,24 @@ def _settle_crowds(
     return labelled.join(largest, _BUCKET, "left").select(*members.columns, settled), links
 
 
+def _needed_tiles(members: DataFrame, series: DataFrame, search: Search) -> DataFrame:
+    """The tiles that each vector must be sent to.
+
+    A hashed series has a bucket in every band, which would be over a hundred copies of its vector. So the buckets
+    compare sketches. Each year is then cut into blocks once, and a series joins only those tiles of its block
+    that hold one of its likely partners.
+    """
+    tiles = _all_tiles(members, search)
+    if not search.miss_chance:
+        return tiles
+    years = series.groupBy("year").agg(_blocks(F.count("*"), search).alias("blocks"))
+    block = F.pmod(F.xxhash64("instrument_id"), "blocks").alias("block")
+    sketches = series.join(F.broadcast(years), "year").select(*_SERIES, "sketch", block)
+    compare = partial(likely_partners, key=_TILE, distance=search.sketch_distance)
+    partners = _filled(tiles, sketches).mapInArrow(compare, "year int, instrument_id long, block long, partner long")
+    return _with_tile(partners.distinct().withColumns({"band": F.lit(0), "bucket": F.lit(0)}))
+
+
 def _all_tiles(members: DataFrame, search: Search) -> DataFrame:
     """Send each member to the tiles of its block, unless the other block is out of reach or both are settled.
 
@@ -215,21 +263,34 @@ def _all_tiles(members: DataFrame, search: Search) -> DataFrame:
     own = F.filter("cells", lambda cell: cell["first"] == first_block)[0]
     near = F.filter("cells", lambda cell: (F.abs(cell.ring - ring) <= _RING_REACH) & ~(cell.settled & settled))
     partners = F.transform(near, lambda cell: F.sequence(cell["first"], cell["first"] + cell.blocks - 1))
-    return (
+    return _with_tile(
         members.join(materialize_as_table(buckets.where("size > 1")), _BUCKET)
         .withColumn("block", first_block + F.pmod(F.xxhash64("instrument_id"), own.blocks))
         .withColumn("partner", F.explode(F.flatten(partners)))
-        .withColumns(
-            {
-                "low": F.least("block", "partner"),
-                "high": F.greatest("block", "partner"),
-                "diagonal": F.col("block") == F.col("partner"),
-                "is_left": F.col("block") <= F.col("partner"),
-            }
-        )
     )
 
 
+def _with_tile(members: DataFrame) -> DataFrame:
+    """Name the tile in which a member's `block` meets the block `partner`, and the member's side of it."""
+    return members.withColumns(
+        {
+            "low": F.least("block", "partner"),
+            "high": F.greatest("block", "partner"),
+            "diagonal": F.col("block") == F.col("partner"),
+            "is_left": F.col("block") <= F.col("partner"),
+        }
+    )
+
+
+def _filled(tiles: DataFrame, contents: DataFrame) -> DataFrame:
+    """A row per member with its `contents`, tile after tile and the left block first.
+
+    They are joined last, and by a shuffle, which spreads the making of their copies over all tasks.
+    """
+    members = tiles.select(*_TILE, "diagonal", "instrument_id", "is_left").join(contents.hint("merge"), _SERIES)
+    return members.repartition(*_TILE).sortWithinPartitions(*_TILE, F.desc("is_left"))
+
+
 def _spanning_links(tiles: DataFrame, series: DataFrame, search: Search) -> DataFrame:
     """Just enough links `(year, a, b)` to connect what is connected inside each tile."""
     return _search_tiles(tiles, series, search, spanning_links, "a bigint, b bigint")
@@ -248,7 +309,7 @@ def _search_tiles(
                     yield found.add_column(0, "year", pa.repeat(year, len(found)))
 
     tile = [*_BUCKET, "low", "high", "diagonal"]
-    member = F.struct("instrument_id", "is_left", "vector", F.slice("buckets", 1, F.col("band")).alias("earlier"))
+    member = F.struct("instrument_id", "is_left", "vector")
     return (
         tiles.select(*tile, "instrument_id", "is_left")
         .join(series.hint("merge"), _SERIES)

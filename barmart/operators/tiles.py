@@ -1,22 +1,24 @@
-"""What a task does with one tile of the correlation search: two blocks of unit vectors, multiplied."""
+"""What a task does with the tiles of the correlation search: two blocks of sketches or unit vectors, compared."""
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
+# About so many pairs of sketches are compared at a time.
+_STRIP_PAIRS = 2**15
+
 
 class Tile(NamedTuple):
-    """The members' ids and buckets in earlier bands, which of them form each block, and their correlations.
+    """The members' ids, which of them form each block, and their correlations.
 
     On the diagonal, a single block is compared with itself.
     """
 
     ids: np.ndarray
-    earlier: np.ndarray
     left: np.ndarray
     right: np.ndarray
     products: np.ndarray
@@ -28,23 +30,46 @@ def as_matrix(vectors: Collection[bytes]) -> np.ndarray:
     return np.frombuffer(b"".join(vectors)).reshape(len(vectors), -1)
 
 
+def whole_tiles(batches: Iterable[pa.RecordBatch], key: Sequence[str]) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Cut members that are sorted by `key` so that no tile is split. Gives the rows and the borders of their tiles."""
+    held = None
+    for batch in filter(len, batches):
+        rows = pa.Table.from_batches([batch] if held is None else [*held.to_batches(), batch])
+        differs = np.any([np.diff(rows[name].to_numpy()) != 0 for name in key], axis=0)
+        borders = np.flatnonzero(np.r_[True, differs])
+        if len(borders) > 1:
+            yield rows.slice(0, borders[-1]), borders
+        held = rows.slice(borders[-1])
+    if held is not None:
+        yield held, np.array([0, len(held)])
+
+
+def likely_partners(batches: Iterable[pa.RecordBatch], key: Sequence[str], distance: int) -> Iterator[pa.RecordBatch]:
+    """Each member with the block of every `partner` in its tile whose sketch differs in at most `distance` bits."""
+    for rows, borders in whole_tiles(batches, key):
+        sketches = as_matrix(rows["sketch"].to_numpy()).view(np.uint64)
+        blocks = rows["block"].to_numpy()
+        members, span = rows.select(["year", "instrument_id", "block"]), blocks.max() + 1
+        for one, other in _pair_strips(borders, rows["is_left"].to_numpy(), rows["diagonal"].to_numpy()):
+            is_near = np.bitwise_count(sketches[one] ^ sketches[other]).sum(axis=1) <= distance
+            one, other = one[is_near], other[is_near]
+            if len(one):
+                wanted = np.unique(np.r_[one * span + blocks[other], other * span + blocks[one]])
+                yield from members.take(wanted // span).append_column("partner", pa.array(wanted % span)).to_batches()
+
+
 def tiles_in(batch: pa.RecordBatch) -> Iterator[Tile]:
     for members, diagonal in zip(batch["members"], batch["diagonal"].to_pylist(), strict=True):
-        ids, is_left, vectors, earlier = members.values.flatten()
+        ids, is_left, vectors = members.values.flatten()
         matrix, left = as_matrix(vectors.to_pylist()), np.flatnonzero(is_left)
         right = left if diagonal else np.flatnonzero(~np.asarray(is_left))
-        earlier = earlier.flatten().to_numpy().reshape(len(ids), -1)
-        yield Tile(ids.to_numpy(), earlier, left, right, matrix[left] @ matrix[right].T, diagonal)
+        yield Tile(ids.to_numpy(), left, right, matrix[left] @ matrix[right].T, diagonal)
 
 
 def linked_pairs(tile: Tile, threshold: float) -> dict[str, np.ndarray]:
-    """The pairs that reach the threshold and shared no bucket in an earlier band."""
+    """The pairs that reach the threshold."""
     linked = tile.products >= threshold
     rows, columns = np.nonzero(np.triu(linked, 1) if tile.diagonal else linked)
-    for first in range(0, tile.earlier.shape[1], 16):
-        bands = tile.earlier[:, first : first + 16]
-        unseen = (bands[tile.left[rows]] != bands[tile.right[columns]]).all(axis=1)
-        rows, columns = rows[unseen], columns[unseen]
     one, other = tile.ids[tile.left[rows]], tile.ids[tile.right[columns]]
     return {
         "instrument_a": np.minimum(one, other),
@@ -66,6 +91,20 @@ def spanning_links(tile: Tile, threshold: float) -> dict[str, np.ndarray]:
     return {"a": np.fromiter(leaders.values(), np.int64), "b": np.fromiter(leaders, np.int64)}
 
 
+def _pair_strips(
+    borders: np.ndarray, is_left: np.ndarray, diagonal: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The row numbers of all pairs in all tiles, a strip at a time. In a tile the left block comes first."""
+    rows, sizes = np.arange(borders[-1]), np.diff(borders)
+    right_starts = borders[:-1] + np.add.reduceat(is_left.astype(np.int64), borders[:-1])
+    first = np.where(diagonal, rows + 1, np.repeat(right_starts, sizes))
+    counts = np.where(is_left, np.repeat(borders[1:], sizes) - first, 0)
+    before = np.cumsum(counts) - counts
+    for strip in np.split(rows, np.flatnonzero(np.diff(before // _STRIP_PAIRS)) + 1):
+        one = np.repeat(strip, counts[strip])
+        yield one, first[one] + np.arange(len(one)) - (before[one] - before[strip[0]])
+
+
 def _reach(linked: np.ndarray, start: int) -> tuple[np.ndarray, np.ndarray]:
     """Masks of the rows and columns that a path of links connects with row `start`."""
     frontier = np.arange(len(linked)) == start

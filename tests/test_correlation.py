@@ -1,6 +1,7 @@
 """Correlated pairs, their groups and the market factor, against full correlation matrices."""
 
 import math
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -98,6 +99,26 @@ def test_pairs_just_above_the_threshold_are_missed_only_by_hashing_and_as_rarely
     assert 25 < missed(Search(miss_chance=0.1)) < 85
 
 
+def unit_series(spark, moves):
+    vectors = moves / np.linalg.norm(moves, axis=1, keepdims=True)
+    rows = [(2024, number, vector.tobytes()) for number, vector in enumerate(vectors)]
+    return spark.createDataFrame(rows, "year int, instrument_id bigint, vector binary")
+
+
+def test_hashing_sends_a_vector_only_to_its_likely_partners(spark, monkeypatch):
+    chance = np.random.default_rng(2)
+    loners = chance.normal(size=(300, 250)) + chance.normal(size=250)
+    twins = loners[:20] + chance.normal(size=(20, 250)) * 0.1
+    search_tiles = Mock(wraps=correlation._search_tiles)
+    monkeypatch.setattr(correlation, "_search_tiles", search_tiles)
+
+    series = unit_series(spark, np.vstack([loners, twins]))
+    pairs = correlation.correlated_pairs(series, Search(miss_chance=1e-6, block_size=50))
+
+    assert rows_of(pairs, "instrument_a", "instrument_b") == [(number, 300 + number) for number in range(20)]
+    assert search_tiles.call_args.args[0].count() == 40
+
+
 def test_components_of_a_long_chain_stay_within_their_scope(spark):
     chain = spark.range(3000).select(F.lit(1).alias("graph"), F.col("id").alias("a"), F.expr("id + 1 AS b"))
     pairs = chain.where("a % 2 = 0").withColumn("graph", F.lit(2))
