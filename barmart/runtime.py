@@ -17,6 +17,8 @@ T = TypeVar("T")
 
 BROADCAST_ROWS = 500_000
 BROADCAST_TEXT_BYTES = 32 * 2**20
+# Prices and metrics rarely repeat, so they pack better without a dictionary.
+PARQUET_OPTIONS = {"compression": "zstd", "parquet.enable.dictionary": "false"}
 
 # Joins of tables that grow carry no hints: Spark broadcasts a side by its size and splits hot keys.
 SESSION_SETTINGS = {

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barmart.operators import constraints
-from barmart.runtime import fits_broadcast, size_of
+from barmart.runtime import PARQUET_OPTIONS, fits_broadcast, size_of
 from barmart.sources.files import Folder
 from barmart.tables import Table
 
@@ -213,16 +213,26 @@ class Transaction(Snapshot):
         """Check and write rows to a new folder, and return the path of each part."""
         path, layout = f"data/{table.name}-{uuid.uuid4().hex}", self._layout(table)
         self.written.append(path)
-        checked = self._laid_out(table, constraints.guarded(table, rows, self._parents(table)))
-        if layout:
-            # Otherwise every task would write a small file into every period. Spark splits a large period again.
-            checked = checked.hint("rebalance", *layout).sortWithinPartitions(*layout, *table.key)
+        checked = self._arranged(table, constraints.guarded(table, rows, self._parents(table)))
         if checked_earlier is not None:
             checked = checked.unionByName(self._laid_out(table, checked_earlier))
         with constraints.raising_violations():
-            checked.write.parquet(self._folder.resolve(path), partitionBy=layout or None)
+            checked.write.options(**PARQUET_OPTIONS).parquet(self._folder.resolve(path), partitionBy=layout or None)
         return _period_folders(self._folder, path) if layout else {_WHOLE: path}
 
+    def _arranged(self, table: Table, rows: DataFrame) -> DataFrame:
+        """The rows in the tasks and the order in which they are written.
+
+        Years are few, so a task writes its own file into each. With shorter periods that would make hundreds of
+        small files, so the rows are shuffled by period first. Spark splits a large period again.
+        """
+        rows, layout = self._laid_out(table, rows), self._layout(table)
+        if not layout:
+            return rows
+        if self._manifest["period"] != "year":
+            rows = rows.hint("rebalance", *layout)
+        return rows.sortWithinPartitions(*layout, *table.key)
+
     def _layout(self, table: Table) -> list[str]:
         return [_PERIOD] if table.is_daily and self._manifest["period"] else []
 
@@ -336,9 +346,10 @@ class Warehouse:
 
 def _winners(table: Table, rivals: DataFrame) -> DataFrame:
     """The rows that no row with their key outranks. Two incoming ones both stay, and fail the write."""
-    if table.parent:
-        # One shuffle then serves the choice below and the checks of both key and parent.
-        rivals = rivals.repartition(*table.parent.key)
+    if table.is_daily:
+        # One shuffle then serves the choice below and the checks of both key and parent. It also keeps each
+        # history together, which compresses well.
+        rivals = rivals.repartition(*table.history_key)
     standing = F.col(_STANDING)
     best = F.max(standing).over(Window.partitionBy(*table.key))
     judged = rivals.withColumn("goes", (standing < best) | (standing == _REMOVAL))

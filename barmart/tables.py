@@ -40,6 +40,11 @@ class Table:
     def is_daily(self) -> bool:
         return "trade_date" in self.key
 
+    @property
+    def history_key(self) -> list[str]:
+        """The columns that name one history of a daily table."""
+        return [name for name in self.key if name != "trade_date"]
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """This table's columns of `rows`, in its order and with its types."""
         return rows.selectExpr(*(f"CAST(`{name}` AS {kind})" for name, kind in self.columns.items()))

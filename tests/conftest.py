@@ -2,6 +2,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from barmart import Warehouse, build_session
 from barmart.sources.warehouse import Snapshot
@@ -56,6 +57,21 @@ def scanned(monkeypatch):
     return opened
 
 
+@pytest.fixture
+def write_plans(monkeypatch):
+    """The plan of the last write of each table, by the table's name."""
+    plans, write = {}, DataFrameWriter.parquet
+
+    def explaining(writer, path, **options):
+        execution = writer._df._jdf.queryExecution()
+        plan = writer._spark._jvm.PythonSQLUtils.explainString(execution, "formatted")
+        plans[Path(path).name.partition("-")[0]] = plan
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explaining)
+    return plans
+
+
 @pytest.fixture(scope="session")
 def realistic_folder():
     if "TEST_DATA_DIR" not in os.environ:
