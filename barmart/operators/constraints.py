@@ -67,7 +67,7 @@ def guarded(table: Table, rows: DataFrame, parents: DataFrame | None) -> DataFra
     """The same rows, but computing one that breaks a constraint of `table` fails the job.
 
     The checks ride along with a write. The key is counted in a window, which needs no shuffle if the rows
-    are already partitioned by part of the key. The failure sits in a projection because a filter could be
+    are already partitioned by part of the key. The failure sits in the last column because a filter could be
     pushed below an earlier join, and would then see rows that were never going to be written.
     """
     columns = rows.columns
@@ -86,7 +86,7 @@ def guarded(table: Table, rows: DataFrame, parents: DataFrame | None) -> DataFra
     rows = rows.withColumn("fault", F.coalesce(*(F.when(found, text) for text, found in faults.items())))
     key_text = F.to_json(F.struct(*table.key))
     refusal = F.raise_error(F.concat(F.lit(f"{_REFUSAL}{table.name}: "), "fault", F.lit(" at "), key_text))
-    carrier = list(table.columns)[-1]
+    carrier = columns[-1]
     checked = F.when(F.isnull("fault"), F.col(carrier)).otherwise(refusal)
     return rows.withColumn(carrier, checked).select(*columns)
 

@@ -2,7 +2,8 @@
 
 One ticker, load or redelivered candle may dominate the input. Aggregates here combine on the map side.
 A `Selection` is a filter that reaches the scan. A table of requests is broadcast if it is measured to be small,
-and otherwise joined to candles that were salted or first reduced to one per load, ticker and day.
+and otherwise joined to candles that were salted or first reduced to one per load, ticker and day. A load
+needs only the requests that turn some candle away, which are far fewer.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from barmart.tables import RAW_BARS, TICKER_DAY, VALUES
 
 _LOAD_TICKER = ["load_id", "ticker"]
 _LANDED_FIGURES = ["landed_rows", "undatable_rows", "wanted_rows"]
+# Candles whose ids differ only in so many low bits are counted in one row, which bounds that row.
+_RUN_BITS = 12
 
 
 @dataclass(frozen=True)
@@ -93,23 +96,35 @@ def request_entries(requests: DataFrame) -> DataFrame:
 
 def requested(dated_candles: DataFrame, requests: Requests) -> DataFrame:
     """The candles whose ticker and date their load asked for."""
-    return _with_wanted(dated_candles, requests).where("wanted").drop("wanted")
+    if isinstance(requests, Selection):
+        return dated_candles.where(requests.holds())
+    return _with_bounds(dated_candles, requests, "candle_id").where(_within_request()).drop("start_date", "end_date")
 
 
 def accepted(candles: DataFrame, requests: Requests, landed: DataFrame) -> DataFrame:
     """The requested candles that can still win their day, of the loads that hold no undatable candle.
 
-    `landed` is the result of `landed_counts`, which saves a scan for the loads to reject.
+    `landed` is the result of `landed_counts`. It names the loads to reject, and the tickers of which a load
+    fetched unwanted candles. Only those are looked up in the requests.
     """
-    candles, rejected = dated(candles), landed.where("undatable_rows > 0").select("load_id").distinct()
+    rejected = landed.where("undatable_rows > 0").select("load_id").distinct()
     if isinstance(requests, Selection):
-        return candles.where(requests.holds()).join(broadcast_if_small(rejected), "load_id", "left_anti")
-    entries = request_entries(requests.join(rejected, "load_id", "left_anti"))
-    if is_small(request_entries(requests)):
-        entries = F.broadcast(entries)
+        return dated(candles).where(requests.holds()).join(broadcast_if_small(rejected), "load_id", "left_anti")
+    doubtful = landed.where("wanted_rows < landed_rows").select(*_LOAD_TICKER, F.lit(True).alias("is_doubtful"))
+    bounds = doubtful.join(request_entries(requests), _LOAD_TICKER, "left")
+    candles = dated(candles).dropna(subset=_LOAD_TICKER)
+    # Every rejected load has a doubtful ticker, so one measurement covers both.
+    if is_small(doubtful):
+        bounds, rejected = F.broadcast(bounds), F.broadcast(rejected)
     else:
         candles = _best_by(candles, [*_LOAD_TICKER, "trade_date"], ["candle_id"])
-    return candles.join(entries, _LOAD_TICKER).where(_within_request()).drop("start_date", "end_date")
+        rejected = broadcast_if_small(rejected)
+    return (
+        candles.join(rejected, "load_id", "left_anti")
+        .join(bounds, _LOAD_TICKER, "left")
+        .where(F.isnull("is_doubtful") | _within_request())
+        .drop("is_doubtful", "start_date", "end_date")
+    )
 
 
 def latest_candles(
@@ -132,15 +147,30 @@ def with_upsert_action(batch: DataFrame, raw: DataFrame) -> DataFrame:
 
 
 def landed_counts(candles: DataFrame, requests: Requests) -> DataFrame:
-    """Per load and ticker, how many distinct candles landed, are undatable and were wanted."""
-    distinct = candles.select("candle_id", *_LOAD_TICKER, F.substring("begin", 1, 10).alias("begin")).distinct()
+    """Per load and ticker, how many distinct candles landed, are undatable and were wanted.
+
+    Candles with neighbouring ids meet their request as one row, so a large table of requests is cheap to join.
+    """
+    is_dated, run = F.isnotnull("trade_date"), F.shiftright("candle_id", _RUN_BITS)
+    bad_begin = F.when(~is_dated, F.substring("begin", 1, 10))
+    # One number holds a candle's day and the low bits of its id.
+    day = F.zeroifnull(F.unix_date("trade_date")).cast("bigint")
+    code = F.shiftleft(day, _RUN_BITS) + F.zeroifnull(F.pmod("candle_id", F.lit(2**_RUN_BITS)))
+    runs = (
+        dated(candles)
+        .groupBy(*_LOAD_TICKER, run.alias("run"), is_dated.alias("is_dated"), bad_begin.alias("bad_begin"))
+        .agg(F.collect_set(code).alias("codes"))
+    )
+    coded_day = F.date_from_unix_date(F.shiftright("code", _RUN_BITS).cast("int"))
     return (
-        _with_wanted(distinct.withColumn("trade_date", trade_date_of("begin")), requests)
+        _with_bounds(runs, requests, "run")
+        .withColumn("code", F.explode("codes"))
+        .withColumn("trade_date", F.when(F.col("is_dated"), coded_day))
         .groupBy(*_LOAD_TICKER)
         .agg(
             F.count("*").alias("landed_rows"),
             F.count_if(F.isnull("trade_date")).alias("undatable_rows"),
-            F.count_if("wanted").alias("wanted_rows"),
+            F.count_if(_is_wanted(requests)).alias("wanted_rows"),
         )
     )
 
@@ -198,15 +228,19 @@ def _best_by(candles: DataFrame, key: Sequence[str], ties: Sequence[str]) -> Dat
     return candles.groupBy(*key).agg(best).select(*key, "best.*")
 
 
-def _with_wanted(dated_candles: DataFrame, requests: Requests) -> DataFrame:
+def _with_bounds(rows: DataFrame, requests: Requests, spread: str) -> DataFrame:
     if isinstance(requests, Selection):
-        return dated_candles.withColumn("wanted", requests.holds())
+        return rows
     entries = request_entries(requests)
     if is_small(entries):
-        bounded = dated_candles.join(F.broadcast(entries), _LOAD_TICKER, "left")
-    else:
-        bounded = salted_lookup(dated_candles, entries, _LOAD_TICKER, "candle_id")
-    return bounded.withColumn("wanted", _within_request()).drop("start_date", "end_date")
+        return rows.join(F.broadcast(entries), _LOAD_TICKER, "left")
+    return salted_lookup(rows, entries, _LOAD_TICKER, spread)
+
+
+def _is_wanted(requests: Requests) -> Column:
+    if isinstance(requests, Selection):
+        return F.col("ticker").isin(*requests.tickers) & F.col("trade_date").between(requests.start, requests.end)
+    return _within_request()
 
 
 def _within_request() -> Column:

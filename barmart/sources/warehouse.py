@@ -30,6 +30,8 @@ _WHOLE = "all"
 # In a merge, the highest standing decides a key. A removal outranks every row.
 _STANDING = "merge_standing"
 _REMOVAL = 2**63 - 1
+# A span of a history is only a key and dates, so more of them fit a broadcast than of other rows.
+_BROADCAST_SPANS = 2_000_000
 # A session's threads share its view names, so only one snapshot may bind them at a time.
 _VIEW_NAMES = threading.Lock()
 
@@ -168,7 +170,7 @@ class Transaction(Snapshot):
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make `rows` the whole content of the table."""
-        self._set(table, self._write(table, table.conform(rows)))
+        self._set(table, self._write(table, self._guarded(table, table.conform(rows))))
 
     def insert(self, table: Table, rows: DataFrame) -> None:
         """Append rows to a keyed table, or refuse them all if any would break a constraint."""
@@ -183,7 +185,8 @@ class Transaction(Snapshot):
 
         With `latest`, a stored row stays if it is later in that timestamp column. Only the periods that hold
         a given key are rewritten. If the keys can be broadcast, the other rows of those periods are copied
-        without a shuffle. The input is read several times, so materialize a costly one.
+        without a shuffle. A larger daily merge without `latest` shuffles only keys. The input is
+        read several times, so materialize a costly one.
         """
         rows = table.conform(rows)
         standing = 2 * F.unix_micros(latest) if latest else F.lit(0)
@@ -206,20 +209,32 @@ class Transaction(Snapshot):
         if touched and is_small and self.is_checked(table) and not table.unique:
             spared = stored.join(F.broadcast(keys), key, "left_anti")
             stored = stored.join(F.broadcast(keys), key, "left_semi") if latest else stored.limit(0)
-        rivals = stored.withColumn(_STANDING, standing).unionByName(incoming)
-        self._set(table, untouched | self._write(table, _winners(table, rivals), spared))
+        stored = stored.withColumn(_STANDING, standing)
+        rivals = stored.unionByName(incoming)
+        if is_small or latest or table.unique or not table.is_daily:
+            merged = self._guarded(table, _judged(table, rivals).where("NOT goes").select(*table.columns))
+        else:
+            kept = _without_outranked(table, rivals) if touched or delete is not None else incoming
+            claims = kept.select(*table.required, _STANDING).repartition(*table.history_key)
+            # No standing is negative here, so this adds no row. But testing the last column checks every key.
+            checks = self._guarded(table, claims).where(F.col(_STANDING) < 0)
+            merged = kept.unionByName(checks, allowMissingColumns=True).select(*table.columns)
+        self._set(table, untouched | self._write(table, merged, spared))
 
     def _write(self, table: Table, rows: DataFrame, checked_earlier: DataFrame | None = None) -> dict[str, str]:
-        """Check and write rows to a new folder, and return the path of each part."""
+        """Write guarded rows to a new folder, and return the path of each part."""
         path, layout = f"data/{table.name}-{uuid.uuid4().hex}", self._layout(table)
         self.written.append(path)
-        checked = self._arranged(table, constraints.guarded(table, rows, self._parents(table)))
+        checked = self._arranged(table, rows)
         if checked_earlier is not None:
             checked = checked.unionByName(self._laid_out(table, checked_earlier))
         with constraints.raising_violations():
             checked.write.options(**PARQUET_OPTIONS).parquet(self._folder.resolve(path), partitionBy=layout or None)
         return _period_folders(self._folder, path) if layout else {_WHOLE: path}
 
+    def _guarded(self, table: Table, rows: DataFrame) -> DataFrame:
+        return constraints.guarded(table, rows, self._parents(table))
+
     def _arranged(self, table: Table, rows: DataFrame) -> DataFrame:
         """The rows in the tasks and the order in which they are written.
 
@@ -344,16 +359,35 @@ class Warehouse:
             raise ConcurrentWrite(f"Version {version} of {self.location} was published by another writer")
 
 
-def _winners(table: Table, rivals: DataFrame) -> DataFrame:
-    """The rows that no row with their key outranks. Two incoming ones both stay, and fail the write."""
+def _without_outranked(table: Table, rivals: DataFrame) -> DataFrame:
+    """The daily rows that stay. Their keys are judged, and those that go are condensed into spans of days.
+
+    The rows themselves are shuffled only if even the spans are too many to broadcast.
+    """
+    side, day = [*table.history_key, _STANDING], F.col("trade_date")
+    spans = (
+        _judged(table, rivals.select(*table.key, _STANDING))
+        .withColumn("span", F.count_if(~F.col("goes")).over(Window.partitionBy(*side).orderBy(day)))
+        .where(F.col("goes") & (F.col(_STANDING) != _REMOVAL))
+        .groupBy(*side, "span")
+        .agg(F.min(day).alias("span_start"), F.max(day).alias("span_end"))
+    )
+    spans = spans.select(*(F.col(name).alias(f"span_{name}") for name in side), "span_start", "span_end")
+    same_side = [F.col(name) == F.col(f"span_{name}") for name in side]
+    within = [*same_side, day.between(F.col("span_start"), F.col("span_end"))]
+    rows = rivals.where(F.col(_STANDING) != _REMOVAL)
+    return rows.join(broadcast_if_small(spans, _BROADCAST_SPANS), within, "left_anti")
+
+
+def _judged(table: Table, rivals: DataFrame) -> DataFrame:
+    """Add whether a row `goes`, being a removal or outranked. Two incoming ones both stay, and fail the write."""
     if table.is_daily:
         # One shuffle then serves the choice below and the checks of both key and parent. It also keeps each
         # history together, which compresses well.
         rivals = rivals.repartition(*table.history_key)
     standing = F.col(_STANDING)
     best = F.max(standing).over(Window.partitionBy(*table.key))
-    judged = rivals.withColumn("goes", (standing < best) | (standing == _REMOVAL))
-    return judged.where("goes IS NOT TRUE").select(*table.columns)
+    return rivals.withColumn("goes", ((standing < best) | (standing == _REMOVAL)).eqNullSafe(True))
 
 
 def _period_folders(root: Folder, path: str) -> dict[str, str]:

@@ -2,11 +2,18 @@
 
 import re
 
+import pytest
+
+from barmart import runtime
+from barmart.operators import loading
+from barmart.operators.constraints import ConstraintViolation
 from barmart.plans import loads, recovery
-from barmart.tables import MARKET_DATA, MARKET_METRICS
+from barmart.tables import INSTRUMENTS, MARKET_DATA, MARKET_METRICS, RAW_BARS, STAGED_BARS
 from tests.comparing import rows_of
-from tests.samples import candle
+from tests.samples import candle, day, flat, frame, history, instrument, raw_bar
 from tests.test_jobs import assert_marts_are_current, feed
+from tests.test_scale import NO_BROADCASTS
+from tests.test_warehouse import merge, store
 
 TWO_YEARS = [candle(1, "A", -9, 8.0), candle(2, "A", 1, 4.0), candle(3, "A", 3, 5.0), candle(4, "B", 2, 2.0)]
 
@@ -23,3 +30,44 @@ def test_a_restarted_load_writes_the_marts_from_the_tasks_that_computed_them(spa
         assert shuffles_of("close", write_plans[mart.name]) == [["instrument_id"]]
         assert rows_of(warehouse.snapshot().read(mart, {"2023-01-01"}), "close") == [(8.0,)]
     assert_marts_are_current(warehouse)
+
+
+def test_many_requests_cost_no_shuffle_of_candles(spark, configure, monkeypatch):
+    monkeypatch.setattr(runtime, "BROADCAST_ROWS", 3)
+    configure(NO_BROADCASTS)
+    strays = [candle(5, "UNASKED", 1, 1.0), candle(6, "A", -9000, 1.0), candle(7, None, 1, 1.0)]
+    candles, requests = feed(spark, TWO_YEARS + strays, "A,B,C,D,E")
+    accepted = loading.accepted(candles, requests, runtime.materialize(loading.landed_counts(candles, requests)))
+    plan = spark._jvm.PythonSQLUtils.explainString(accepted._jdf.queryExecution(), "formatted")
+    assert shuffles_of("trade_date", plan) == []
+    assert rows_of(accepted, "candle_id") == [(1,), (2,), (3,), (4,)]
+
+
+def test_a_large_merge_shuffles_only_keys(warehouse, monkeypatch, write_plans):
+    monkeypatch.setattr(runtime, "BROADCAST_ROWS", 1)
+    store(warehouse, RAW_BARS, [])
+    merge(warehouse, [raw_bar("A", number, 1.0) for number in range(1, 9)] + [raw_bar("B", 2, 1.0)])
+    gone = frame(warehouse.spark, RAW_BARS, [raw_bar("A", number, None) for number in (6, 7)])
+    merge(warehouse, [raw_bar("A", number, 2.0) for number in (2, 3, 5, 7, 9)], delete=gone)
+    assert shuffles_of("close", write_plans[RAW_BARS.name]) == []
+    closes = {1: 1.0, 2: 2.0, 3: 2.0, 4: 1.0, 5: 2.0, 8: 1.0, 9: 2.0}
+    expected = [("A", day(number), close) for number, close in closes.items()] + [("B", day(2), 1.0)]
+    assert rows_of(warehouse.read(RAW_BARS), "ticker", "trade_date", "close") == expected
+
+
+@pytest.mark.parametrize("stored", [[], history(1, [1.0] * 3)], ids=["empty", "filled"])
+@pytest.mark.parametrize(
+    ("rows", "reason"),
+    [
+        ([(1, None, *flat(1.0)), *history(1, [1.0])], "null in trade_date"),
+        (history(1, [1.0]) * 2, "repeated key"),
+        (history(99, [1.0, 2.0]), "no match in stg_instruments"),
+    ],
+)
+def test_a_large_merge_checks_its_input_by_the_keys(spark, warehouse, monkeypatch, stored, rows, reason):
+    monkeypatch.setattr(runtime, "BROADCAST_ROWS", 1)
+    store(warehouse, INSTRUMENTS, [instrument(1, "A")])
+    store(warehouse, STAGED_BARS, stored)
+    with pytest.raises(ConstraintViolation, match=reason), warehouse.transaction() as changes:
+        changes.merge(STAGED_BARS, frame(spark, STAGED_BARS, rows))
+    assert warehouse.read(STAGED_BARS).count() == len(stored)
