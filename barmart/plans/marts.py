@@ -51,7 +51,7 @@ def refresh_marts(changes: Transaction, changed_bars: DataFrame) -> DataFrame:
     restarts = broadcast_if_small(outlines.restarts(outline, changed_bars, max(metrics.FRAMES)))
     periods = changes.periods_of(restarts.selectExpr("explode(read_days) AS trade_date"))
     refreshed = materialize(metrics.metrics_since_change(changes.read(STAGED_BARS, periods), restarts))
-    run_together(changes.spark, [partial(changes.merge, mart, refreshed) for mart in MARTS])
+    run_together(changes.spark, [partial(changes.merge, mart, refreshed, to_end=True) for mart in MARTS])
     changes.notes.update(dict.fromkeys((mart.name for mart in MARTS), _basis(changes)))
     return refreshed
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barmart.operators import constraints
-from barmart.runtime import PARQUET_OPTIONS, fits_broadcast, size_of
+from barmart.runtime import PARQUET_OPTIONS, broadcast_if_small, fits_broadcast, size_of
 from barmart.sources.files import Folder
 from barmart.tables import Table
 
@@ -179,7 +179,12 @@ class Transaction(Snapshot):
         self.merge(table, rows)
 
     def merge(
-        self, table: Table, rows: DataFrame, delete: DataFrame | None = None, latest: str | None = None
+        self,
+        table: Table,
+        rows: DataFrame,
+        delete: DataFrame | None = None,
+        latest: str | None = None,
+        to_end: bool = False,
     ) -> None:
         """Insert `rows`, each replacing the stored row with its key, and remove the keys in `delete`.
 
@@ -187,6 +192,9 @@ class Transaction(Snapshot):
         a given key are rewritten. If the keys can be broadcast, the other rows of those periods are copied
         without a shuffle. A larger daily merge without `latest` shuffles only keys. The input is
         read several times, so materialize a costly one.
+
+        `to_end` promises that `rows` hold each of their histories from some day to its very end. One date per
+        history then tells which stored rows stay, however many keys there are.
         """
         rows = table.conform(rows)
         standing = 2 * F.unix_micros(latest) if latest else F.lit(0)
@@ -206,15 +214,19 @@ class Transaction(Snapshot):
         untouched = {part: path for part, path in self._parts(table).items() if not _overlaps(part, periods)}
         touched = self.folders(table, periods)
         stored, spared = self._scan(table, touched), None
-        if touched and is_small and self.is_checked(table) and not table.unique:
+        can_spare = touched and self.is_checked(table) and not table.unique
+        if can_spare and is_small:
             spared = stored.join(F.broadcast(keys), key, "left_anti")
             stored = stored.join(F.broadcast(keys), key, "left_semi") if latest else stored.limit(0)
+        elif can_spare and to_end and not latest and delete is None:
+            spared, stored = _before(table, stored, rows), stored.limit(0)
         stored = stored.withColumn(_STANDING, standing)
         rivals = stored.unionByName(incoming)
         if is_small or latest or table.unique or not table.is_daily:
             merged = self._guarded(table, _judged(table, rivals).where("NOT goes").select(*table.columns))
         else:
-            kept = _without_outranked(table, rivals) if touched or delete is not None else incoming
+            is_contested = (touched and spared is None) or delete is not None
+            kept = _without_outranked(table, rivals) if is_contested else incoming
             claims = kept.select(*table.required, _STANDING).repartition(*table.history_key)
             # No standing is negative here, so this adds no row. But testing the last column checks every key.
             checks = self._guarded(table, claims).where(F.col(_STANDING) < 0)
@@ -359,6 +371,13 @@ class Warehouse:
             raise ConcurrentWrite(f"Version {version} of {self.location} was published by another writer")
 
 
+def _before(table: Table, stored: DataFrame, rows: DataFrame) -> DataFrame:
+    """The stored rows that precede all `rows` of their history."""
+    starts = rows.groupBy(*table.history_key).agg(F.min("trade_date").alias("replaced_from"))
+    marked = stored.join(broadcast_if_small(starts, _BROADCAST_SPANS), table.history_key, "left")
+    return marked.where("replaced_from IS NULL OR trade_date < replaced_from").select(*table.columns)
+
+
 def _without_outranked(table: Table, rivals: DataFrame) -> DataFrame:
     """The daily rows that stay. Their keys are judged, and those that go are condensed into spans of days.
 

@@ -7,7 +7,7 @@ import pytest
 from barmart import runtime
 from barmart.operators import loading
 from barmart.operators.constraints import ConstraintViolation
-from barmart.plans import loads, recovery
+from barmart.plans import loads, marts, recovery
 from barmart.tables import INSTRUMENTS, MARKET_DATA, MARKET_METRICS, RAW_BARS, STAGED_BARS
 from tests.comparing import rows_of
 from tests.samples import candle, day, flat, frame, history, instrument, raw_bar
@@ -71,3 +71,12 @@ def test_a_large_merge_checks_its_input_by_the_keys(spark, warehouse, monkeypatc
     with pytest.raises(ConstraintViolation, match=reason), warehouse.transaction() as changes:
         changes.merge(STAGED_BARS, frame(spark, STAGED_BARS, rows))
     assert warehouse.read(STAGED_BARS).count() == len(stored)
+
+
+def test_a_large_partial_refresh_shuffles_no_mart_row(spark, warehouse, monkeypatch, write_plans):
+    loads.full_rebuild(warehouse, *feed(spark, TWO_YEARS))
+    merge(warehouse, [raw_bar("A", 2, 16.0), raw_bar("NEW", 2, 1.0)])
+    monkeypatch.setattr(runtime, "BROADCAST_ROWS", 1)
+    assert rows_of(marts.partial_refresh(warehouse), "close") == [(1.0,), (5.0,), (16.0,)]
+    assert [shuffles_of("close", write_plans[mart.name]) for mart in marts.MARTS] == [[], []]
+    assert_marts_are_current(warehouse)
