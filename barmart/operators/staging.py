@@ -15,7 +15,7 @@ from barmart import defaults
 from barmart.functions.tickers import is_named
 from barmart.functions.values import five_values
 from barmart.operators.ordering import numbered
-from barmart.tables import BAR_KEY, VALUES
+from barmart.tables import BAR_KEY
 
 
 def distinct_tickers(rows: DataFrame) -> DataFrame:
@@ -86,7 +86,19 @@ def winning_bars(raw: DataFrame, series: str = "ticker") -> DataFrame:
 
 
 def pending_bars(raw: DataFrame, instruments: DataFrame, staged: DataFrame) -> DataFrame:
-    """The winning raw bars that staging lacks or holds with other values, under their instrument ids."""
-    winners = winning_bars(with_instrument_id(raw.where(is_named()), instruments), "instrument_id")
-    compared = winners.join(staged.select(*BAR_KEY, five_values().alias("staged")), list(BAR_KEY), "left")
-    return compared.where(~five_values().eqNullSafe(F.col("staged"))).select(*BAR_KEY, *VALUES)
+    """The winning raw bars that staging lacks or holds with other values, under their instrument ids.
+
+    Both layers meet in one shuffle by instrument, which leaves each history together for the write.
+    """
+    resolved = with_instrument_id(raw.where(is_named()), instruments).withColumn("is_raw", F.lit(True))
+    layers = resolved.unionByName(staged.withColumn("is_raw", F.lit(False)), allowMissingColumns=True)
+    is_raw = F.col("is_raw")
+    compared = (
+        layers.repartition("instrument_id")
+        .groupBy(*BAR_KEY)
+        .agg(
+            F.max_by(five_values(), F.when(is_raw, source_precedence())).alias("winner"),
+            F.max(F.when(~is_raw, five_values())).alias("staged"),
+        )
+    )
+    return compared.where("winner IS NOT NULL AND NOT winner <=> staged").select(*BAR_KEY, "winner.*")

@@ -9,7 +9,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barmart.runtime import run_together
+from barmart.runtime import PARQUET_OPTIONS, run_together
 from barmart.sources.files import Folder
 
 # Marks a folder as an export, and holds the name of its edition. Parquet readers skip it.
@@ -31,7 +31,7 @@ def deliver(spark: SparkSession, location: str, outputs: Mapping[str, DataFrame]
     draft, superseded = f"_draft-{edition}", f"_superseded/{edition}"
 
     def write(name: str) -> None:
-        outputs[name].write.parquet(root.resolve(f"{draft}/{name}"))
+        outputs[name].write.options(**PARQUET_OPTIONS).parquet(root.resolve(f"{draft}/{name}"))
         root.create_text(f"{draft}/{name}/{_MARKER}", edition)
 
     try:

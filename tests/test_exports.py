@@ -74,3 +74,10 @@ def test_a_folder_that_is_no_export_is_left_alone(spark, tmp_path):
     with pytest.raises(FileExistsError, match="mine"):
         deliver(spark, str(tmp_path), {"mine": spark.range(1)})
     assert [path.name for path in tmp_path.rglob("*")] == ["mine"]
+
+
+def test_an_export_is_compressed_with_zstd_and_readable_without_spark(spark, tmp_path):
+    deliver(spark, str(tmp_path), {"one": spark.range(50, numPartitions=1)})
+    (stored,) = map(pq.ParquetFile, tmp_path.glob("one/*.parquet"))
+    assert stored.metadata.row_group(0).column(0).compression == "ZSTD"
+    assert stored.read()["id"].to_pylist() == list(range(50))

@@ -5,14 +5,14 @@ import re
 import pytest
 
 from barmart import runtime
-from barmart.operators import loading
+from barmart.operators import loading, staging
 from barmart.operators.constraints import ConstraintViolation
 from barmart.plans import loads, marts, recovery
 from barmart.tables import INSTRUMENTS, MARKET_DATA, MARKET_METRICS, RAW_BARS, STAGED_BARS
 from tests.comparing import rows_of
 from tests.samples import candle, day, flat, frame, history, instrument, raw_bar
 from tests.test_jobs import assert_marts_are_current, feed
-from tests.test_scale import NO_BROADCASTS
+from tests.test_scale import NO_BROADCASTS, shuffle_keys
 from tests.test_warehouse import merge, store
 
 TWO_YEARS = [candle(1, "A", -9, 8.0), candle(2, "A", 1, 4.0), candle(3, "A", 3, 5.0), candle(4, "B", 2, 2.0)]
@@ -80,3 +80,13 @@ def test_a_large_partial_refresh_shuffles_no_mart_row(spark, warehouse, monkeypa
     assert rows_of(marts.partial_refresh(warehouse), "close") == [(1.0,), (5.0,), (16.0,)]
     assert [shuffles_of("close", write_plans[mart.name]) for mart in marts.MARTS] == [[], []]
     assert_marts_are_current(warehouse)
+
+
+def test_raw_and_staged_bars_are_compared_in_one_shuffle(spark, configure):
+    configure(NO_BROADCASTS)
+    raw = [raw_bar("A", 1, None), raw_bar("A", 2, 1.0), raw_bar("A", 2, 3.0, source="mirror"), raw_bar("A", 4, None)]
+    instruments = frame(spark, INSTRUMENTS, [instrument(1, "A")]).hint("broadcast")
+    staged = frame(spark, STAGED_BARS, history(1, [None, 1.0, 1.0]))
+    pending = staging.pending_bars(frame(spark, RAW_BARS, raw), instruments, staged)
+    assert shuffle_keys(pending) == ["instrument_id"]
+    assert rows_of(pending, "trade_date", "close") == [(day(2), 3.0), (day(4), None)]
