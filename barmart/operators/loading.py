@@ -28,6 +28,8 @@ _LOAD_TICKER = ["load_id", "ticker"]
 _LANDED_FIGURES = ["landed_rows", "undatable_rows", "wanted_rows"]
 # Candles whose ids differ only in so many low bits are counted in one row, which bounds that row.
 _RUN_BITS = 12
+# No task gathers more deliveries of one ticker than this.
+_CROWDED_TICKER = 100_000
 
 
 @dataclass(frozen=True)
@@ -127,6 +129,20 @@ def accepted(candles: DataFrame, requests: Requests, landed: DataFrame) -> DataF
     )
 
 
+def by_ticker(candles: DataFrame, landed: DataFrame, crowded_from: int = _CROWDED_TICKER) -> DataFrame:
+    """Dated candles, shuffled by ticker. Choosing their winners, checking and writing them need no other shuffle.
+
+    The tickers that `landed_counts` shows to be crowded are first reduced to one candle a day, on the map side.
+    """
+    candles = candles.select(*TICKER_DAY, "fetched_at", "candle_id", *VALUES)
+    totals = landed.groupBy("ticker").agg(F.sum("deliveries").alias("deliveries"))
+    crowded = broadcast_if_small(totals.where(F.col("deliveries") >= crowded_from).select("ticker"))
+    if not crowded.isEmpty():
+        thinned = _best_by(candles.join(crowded, "ticker", "left_semi"), TICKER_DAY, ["candle_id"])
+        candles = candles.join(crowded, "ticker", "left_anti").unionByName(thinned)
+    return candles.repartition("ticker")
+
+
 def latest_candles(
     candles: DataFrame, source: str = defaults.SOURCE, ties: Sequence[str] = ("candle_id",)
 ) -> DataFrame:
@@ -147,7 +163,7 @@ def with_upsert_action(batch: DataFrame, raw: DataFrame) -> DataFrame:
 
 
 def landed_counts(candles: DataFrame, requests: Requests) -> DataFrame:
-    """Per load and ticker, how many distinct candles landed, are undatable and were wanted.
+    """Per load and ticker, the deliveries, and how many distinct candles landed, are undatable and were wanted.
 
     Candles with neighbouring ids meet their request as one row, so a large table of requests is cheap to join.
     """
@@ -159,15 +175,16 @@ def landed_counts(candles: DataFrame, requests: Requests) -> DataFrame:
     runs = (
         dated(candles)
         .groupBy(*_LOAD_TICKER, run.alias("run"), is_dated.alias("is_dated"), bad_begin.alias("bad_begin"))
-        .agg(F.collect_set(code).alias("codes"))
+        .agg(F.collect_set(code).alias("codes"), F.count("*").alias("deliveries"))
     )
     coded_day = F.date_from_unix_date(F.shiftright("code", _RUN_BITS).cast("int"))
     return (
         _with_bounds(runs, requests, "run")
-        .withColumn("code", F.explode("codes"))
+        .select("*", F.posexplode("codes").alias("position", "code"))
         .withColumn("trade_date", F.when(F.col("is_dated"), coded_day))
         .groupBy(*_LOAD_TICKER)
         .agg(
+            F.sum(F.when(F.col("position") == 0, F.col("deliveries"))).alias("deliveries"),
             F.count("*").alias("landed_rows"),
             F.count_if(F.isnull("trade_date")).alias("undatable_rows"),
             F.count_if(_is_wanted(requests)).alias("wanted_rows"),

@@ -51,7 +51,8 @@ def full_rebuild(
         changes.reset(*by_id, *reversed(WAREHOUSE_TABLES))
         apply_loads(changes, candles, requests)
         staging.register_instruments(changes, changes.read(RAW_BARS), now)
-        changes.replace(STAGED_BARS, with_instrument_id(changes.read(RAW_BARS), changes.read(INSTRUMENTS)))
+        bars = with_instrument_id(changes.read(RAW_BARS), changes.read(INSTRUMENTS))
+        changes.replace(STAGED_BARS, bars.repartition("instrument_id"))
         staging.note_all_staged(changes)
         write_marts(changes)
     return _report(warehouse)

@@ -24,16 +24,18 @@ _TURNED_AWAY = ("no_tickers", "rolled_back")
 def apply_loads(changes: Transaction, candles: DataFrame, requests: loading.Requests) -> None:
     """Create missing tables, upsert the accepted candles, and record what became of every load.
 
-    The candles are scanned twice: their keys for the counts, and the requested ones for the upsert.
+    The candles are scanned twice: their keys for the counts, and the requested ones for the upsert. Crowded
+    tickers take a third scan.
     """
     changes.create(*WAREHOUSE_TABLES)
     landed = materialize(loading.landed_counts(candles, requests))
     records = loading.outcomes(landed, requests), loading.fetch_counts(landed, requests)
-    steps = [
-        lambda: upsert(changes, loading.latest_candles(loading.accepted(candles, requests, landed))),
-        partial(record_loads, changes, *records),
-    ]
-    run_together(changes.spark, steps)
+
+    def upsert_accepted() -> None:
+        accepted = loading.by_ticker(loading.accepted(candles, requests, landed), landed)
+        upsert(changes, loading.latest_candles(accepted))
+
+    run_together(changes.spark, [upsert_accepted, partial(record_loads, changes, *records)])
 
 
 def upsert(changes: Transaction, winners: DataFrame) -> None:

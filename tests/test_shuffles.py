@@ -90,3 +90,17 @@ def test_raw_and_staged_bars_are_compared_in_one_shuffle(spark, configure):
     pending = staging.pending_bars(frame(spark, RAW_BARS, raw), instruments, staged)
     assert shuffle_keys(pending) == ["instrument_id"]
     assert rows_of(pending, "trade_date", "close") == [(day(2), 3.0), (day(4), None)]
+
+
+def test_a_rebuild_shuffles_the_rows_of_each_layer_once(spark, warehouse, write_plans):
+    loads.full_rebuild(warehouse, *feed(spark, TWO_YEARS))
+    assert shuffles_of("trade_date", write_plans[RAW_BARS.name]) == [["ticker"]]
+    assert shuffles_of("trade_date", write_plans[STAGED_BARS.name]) == [["instrument_id"]]
+
+
+def test_a_ticker_that_is_crowded_by_redeliveries_is_thinned_before_it_is_gathered(spark):
+    candles, requests = feed(spark, [candle(1, "A", 1, 1.0)] * 20 + [candle(n, "B", 1, 1.0) for n in range(2, 7)])
+    landed = loading.landed_counts(candles, requests)
+    gathered = loading.by_ticker(loading.accepted(candles, requests, landed), landed, crowded_from=10)
+    assert rows_of(gathered.groupBy("ticker").count(), "ticker", "count") == [("A", 1), ("B", 5)]
+    assert rows_of(loading.latest_candles(gathered), "candle_id") == [(1,), (6,)]
