@@ -85,12 +85,18 @@ def winning_bars(raw: DataFrame, series: str = "ticker") -> DataFrame:
     return raw.groupBy(series, "trade_date").agg(winner).select(series, "trade_date", "winner.*")
 
 
-def pending_bars(raw: DataFrame, instruments: DataFrame, staged: DataFrame) -> DataFrame:
+def pending_bars(
+    raw: DataFrame, instruments: DataFrame, staged: DataFrame, days: DataFrame | None = None
+) -> DataFrame:
     """The winning raw bars that staging lacks or holds with other values, under their instrument ids.
 
-    Both layers meet in one shuffle by instrument, which leaves each history together for the write.
+    Given `days` of `(ticker, trade_date)`, only those count. They and both layers meet in one shuffle by
+    instrument, which leaves each history together for the write.
     """
-    resolved = with_instrument_id(raw.where(is_named()), instruments).withColumn("is_raw", F.lit(True))
+    named = raw.withColumns({"is_raw": F.lit(True), "counts": F.lit(days is None)})
+    if days is not None:
+        named = named.unionByName(days.withColumn("counts", F.lit(True)), allowMissingColumns=True)
+    resolved = with_instrument_id(named.where(is_named()), instruments)
     layers = resolved.unionByName(staged.withColumn("is_raw", F.lit(False)), allowMissingColumns=True)
     is_raw = F.col("is_raw")
     compared = (
@@ -99,6 +105,9 @@ def pending_bars(raw: DataFrame, instruments: DataFrame, staged: DataFrame) -> D
         .agg(
             F.max_by(five_values(), F.when(is_raw, source_precedence())).alias("winner"),
             F.max(F.when(~is_raw, five_values())).alias("staged"),
+            F.bool_or("counts").alias("counts"),
         )
     )
+    if days is not None:
+        compared = compared.where("counts")
     return compared.where("winner IS NOT NULL AND NOT winner <=> staged").select(*BAR_KEY, "winner.*")

@@ -14,7 +14,7 @@ from barmart.operators import metrics, outlines, staging
 from barmart.plans.marts import catch_up_marts, refresh_marts
 from barmart.plans.outlines import catch_up_outline
 from barmart.plans.staging import register_instruments
-from barmart.runtime import broadcast_if_small, materialize, run_together
+from barmart.runtime import broadcast_if_small, is_small, materialize, run_together
 from barmart.sources.warehouse import Transaction, Warehouse
 from barmart.streaming import sinks
 from barmart.tables import (
@@ -62,9 +62,10 @@ def refresh_layers(raw_bars: DataFrame, warehouse: Warehouse, interval: str | No
                 partial(register_instruments, changes, batch),
             ],
         )
-        days = broadcast_if_small(batch.select(*TICKER_DAY).distinct())
-        rivals = changes.read(RAW_BARS, periods).join(days, list(TICKER_DAY), "left_semi")
-        pending = staging.pending_bars(rivals, changes.read(INSTRUMENTS), changes.read(STAGED_BARS, periods))
+        days, rivals = materialize(batch.select(*TICKER_DAY).distinct()), changes.read(RAW_BARS, periods)
+        if is_small(days):
+            rivals = rivals.join(F.broadcast(days), list(TICKER_DAY), "left_semi")
+        pending = staging.pending_bars(rivals, changes.read(INSTRUMENTS), changes.read(STAGED_BARS, periods), days)
         changed = materialize(pending)
         changes.merge(STAGED_BARS, changed)
         refresh_marts(changes, changed)

@@ -104,3 +104,13 @@ def test_a_ticker_that_is_crowded_by_redeliveries_is_thinned_before_it_is_gather
     gathered = loading.by_ticker(loading.accepted(candles, requests, landed), landed, crowded_from=10)
     assert rows_of(gathered.groupBy("ticker").count(), "ticker", "count") == [("A", 1), ("B", 5)]
     assert rows_of(loading.latest_candles(gathered), "candle_id") == [(1,), (6,)]
+
+
+def test_the_days_of_a_large_batch_share_the_shuffle_of_the_comparison(spark, configure):
+    configure(NO_BROADCASTS)
+    raw = frame(spark, RAW_BARS, [raw_bar("A", number, 2.0) for number in (1, 2, 3, 4)])
+    days = frame(spark, RAW_BARS, [raw_bar("A", number, None) for number in (1, 2, 4, 5)])["ticker", "trade_date"]
+    instruments = frame(spark, INSTRUMENTS, [instrument(1, "A")]).hint("broadcast")
+    pending = staging.pending_bars(raw, instruments, frame(spark, STAGED_BARS, history(1, [2.0, 1.0])), days)
+    assert shuffle_keys(pending) == ["instrument_id"]
+    assert rows_of(pending, "trade_date", "close") == [(day(2), 2.0), (day(4), 2.0)]
