@@ -299,24 +299,15 @@ def _spanning_links(tiles: DataFrame, series: DataFrame, search: Search) -> Data
 def _search_tiles(
     tiles: DataFrame, series: DataFrame, search: Search, find: Callable[[Tile, float], dict], columns: str
 ) -> DataFrame:
-    """Join the vectors last, and by a shuffle, which spreads the making of their copies over all tasks."""
+    """Apply `find` to each tile. Members arrive one to a row, so a task holds one tile and one batch of them."""
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for year, tile in zip(batch["year"], tiles_in(batch), strict=True):
-                found = pa.record_batch(find(tile, search.threshold))
-                if len(found):
-                    yield found.add_column(0, "year", pa.repeat(year, len(found)))
-
-    tile = [*_BUCKET, "low", "high", "diagonal"]
-    member = F.struct("instrument_id", "is_left", "vector")
-    return (
-        tiles.select(*tile, "instrument_id", "is_left")
-        .join(series.hint("merge"), _SERIES)
-        .groupBy(*tile)
-        .agg(F.collect_list(member).alias("members"))
-        .mapInArrow(apply, f"year int, {columns}")
-    )
+        for year, tile in tiles_in(batches, _TILE):
+            found = pa.record_batch(find(tile, search.threshold))
+            if len(found):
+                yield found.add_column(0, "year", pa.repeat(year, len(found)))
+
+    return _filled(tiles, series.select(*_SERIES, "vector")).mapInArrow(apply, f"year int, {columns}")
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Iterable, Iterator, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -10,20 +11,24 @@ import pyarrow as pa
 
 # About so many pairs of sketches are compared at a time.
 _STRIP_PAIRS = 2**15
+# So many vectors are multiplied with a block at a time.
+_STRIP_VECTORS = 256
 
 
 class Tile(NamedTuple):
-    """The members' ids, which of them form each block, and their correlations.
+    """The ids and vectors of two blocks. On the diagonal, a single block is compared with itself."""
 
-    On the diagonal, a single block is compared with itself.
-    """
-
-    ids: np.ndarray
+    left_ids: np.ndarray
     left: np.ndarray
+    right_ids: np.ndarray
     right: np.ndarray
-    products: np.ndarray
     diagonal: bool
 
+    def strips(self) -> Iterator[tuple[int, np.ndarray]]:
+        """The correlations of a few left vectors at a time, with the number of the first."""
+        for first in range(0, max(len(self.left), 1), _STRIP_VECTORS):
+            yield first, self.left[first : first + _STRIP_VECTORS] @ self.right.T
+
 
 def as_matrix(vectors: Collection[bytes]) -> np.ndarray:
     """Packed vectors of one length as the rows of a matrix."""
@@ -58,29 +63,36 @@ def likely_partners(batches: Iterable[pa.RecordBatch], key: Sequence[str], dista
                 yield from members.take(wanted // span).append_column("partner", pa.array(wanted % span)).to_batches()
 
 
-def tiles_in(batch: pa.RecordBatch) -> Iterator[Tile]:
-    for members, diagonal in zip(batch["members"], batch["diagonal"].to_pylist(), strict=True):
-        ids, is_left, vectors = members.values.flatten()
-        matrix, left = as_matrix(vectors.to_pylist()), np.flatnonzero(is_left)
-        right = left if diagonal else np.flatnonzero(~np.asarray(is_left))
-        yield Tile(ids.to_numpy(), left, right, matrix[left] @ matrix[right].T, diagonal)
+def tiles_in(batches: Iterable[pa.RecordBatch], key: Sequence[str]) -> Iterator[tuple[pa.Scalar, Tile]]:
+    """Each tile with its year, from members that are sorted by `key` with the left block first."""
+    for rows, borders in whole_tiles(batches, key):
+        for start, end in pairwise(borders):
+            members = rows.slice(start, end - start)
+            ids, matrix = members["instrument_id"].to_numpy(), as_matrix(members["vector"].to_numpy())
+            diagonal, left = members["diagonal"][0].as_py(), slice(members["is_left"].to_numpy().sum())
+            right = left if diagonal else slice(left.stop, None)
+            yield members["year"][0], Tile(ids[left], matrix[left], ids[right], matrix[right], diagonal)
 
 
 def linked_pairs(tile: Tile, threshold: float) -> dict[str, np.ndarray]:
     """The pairs that reach the threshold."""
-    linked = tile.products >= threshold
-    rows, columns = np.nonzero(np.triu(linked, 1) if tile.diagonal else linked)
-    one, other = tile.ids[tile.left[rows]], tile.ids[tile.right[columns]]
+    found = []
+    for first, products in tile.strips():
+        linked = products >= threshold
+        rows, columns = np.nonzero(np.triu(linked, first + 1) if tile.diagonal else linked)
+        found.append((tile.left_ids[first + rows], tile.right_ids[columns], products[rows, columns]))
+    one, other, correlations = map(np.concatenate, zip(*found, strict=True))
     return {
         "instrument_a": np.minimum(one, other),
         "instrument_b": np.maximum(one, other),
-        "correlation": np.minimum(tile.products[rows, columns], 1.0),
+        "correlation": np.minimum(correlations, 1.0),
     }
 
 
 def spanning_links(tile: Tile, threshold: float) -> dict[str, np.ndarray]:
     """A link from each series `b` to the lowest id `a` that links inside the tile connect it with."""
-    left, right, linked = tile.ids[tile.left], tile.ids[tile.right], tile.products >= threshold
+    left, right = tile.left_ids, tile.right_ids
+    linked = np.vstack([products >= threshold for _, products in tile.strips()])
     unreached = linked.sum(axis=1) > (1 if tile.diagonal else 0)
     leaders: dict[int, int] = {}
     while unreached.any():

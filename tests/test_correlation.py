@@ -119,6 +119,25 @@ def test_hashing_sends_a_vector_only_to_its_likely_partners(spark, monkeypatch):
     assert search_tiles.call_args.args[0].count() == 40
 
 
+def test_a_batch_for_python_holds_few_vectors_however_many_tiles_a_task_has(spark, configure, monkeypatch):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "64"})
+    series = unit_series(spark, np.tile(np.random.default_rng(3).normal(size=(450, 250)), (2, 1)))
+    map_in_arrow = type(series).mapInArrow
+
+    def within_limit(batch):
+        assert batch.nbytes < 64 * 2200
+        return batch
+
+    def limited(rows, function, schema):
+        return map_in_arrow(rows, lambda batches: function(map(within_limit, batches)), schema)
+
+    monkeypatch.setattr(type(series), "mapInArrow", limited)
+    groups = correlation.comovement_groups(series, Search(block_size=400))
+    assert rows_of(groups, "instrument_id", "group_id") == [(number, number % 450) for number in range(900)]
+    pairs = correlation.correlated_pairs(series, Search(block_size=900))
+    assert rows_of(pairs, "instrument_a", "instrument_b") == [(number, number + 450) for number in range(450)]
+
+
 def test_components_of_a_long_chain_stay_within_their_scope(spark):
     chain = spark.range(3000).select(F.lit(1).alias("graph"), F.col("id").alias("a"), F.expr("id + 1 AS b"))
     pairs = chain.where("a % 2 = 0").withColumn("graph", F.lit(2))
